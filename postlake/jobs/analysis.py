@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +114,7 @@ def refresh(
             return analyse(spark, landing_dir, output_dir, on_table)
         except Exception as error:
             log.warning("run failed, %d retries left: %s", retries_left, error)
-            time.sleep(pause_seconds)
+            sleep(pause_seconds)
     return analyse(spark, landing_dir, output_dir, on_table)
 
 

@@ -43,15 +43,18 @@ def frequent_tags(posts: DataFrame, share: float = 0.001) -> DataFrame:
     cutting at three quarters reports every tag that has the share and none with under half of it.
     """
     counters = math.ceil(16 / share)
-    sketches = (
+    accumulate = F.expr(f"approx_top_k_accumulate(tag, {counters})")
+    combine = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    estimate = F.expr(f"approx_top_k_estimate(sketch, {counters})")
+    return (
         with_tags(posts)
         .withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(tag, {counters}) AS sketch"), F.count("*").alias("uses"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("uses").alias("uses"))
-    )
-    return (
-        sketches.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")), "uses")
+        .agg(accumulate.alias("sketch"), F.count("*").alias("uses"))
+        # Combining no sketches at all raises; with a constant key there is simply no row.
+        .groupBy(F.lit("all"))
+        .agg(combine.alias("sketch"), F.sum("uses").alias("uses"))
+        .select(F.inline(estimate), "uses")
         .where(F.col("count") >= 0.75 * share * F.col("uses"))
         .select(F.col("item").alias("tag"), F.col("count").alias("use_count"))
     )

@@ -5,13 +5,20 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.crosscheck import with_common_tables
+from postlake.entities import ENTITIES
 from postlake.sources.tables import SCHEMAS
 
 DUCKDB_TYPES = {
@@ -22,6 +29,14 @@ DUCKDB_TYPES = {
     "boolean": "BOOLEAN",
     "timestamp_ntz": "TIMESTAMP",
 }
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "binary": pa.binary(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def dataset(name: str) -> str:
@@ -29,6 +44,51 @@ def dataset(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def write_dataset(folder: Path, **tables: list[dict]) -> str:
+    """Write a dataset folder. Columns that a row leaves out are null; tables left out are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        columns = [column.replace("`", "").split() for column in schema.split(",")]
+        arrow_schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
+        rows = pa.Table.from_pylist(tables.get(name, []), arrow_schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
+def sent_records(data_dir: str) -> Iterator[tuple[str, int, dict, str | None]]:
+    """Each source row's topic and key, its record as it should be sent, and that record's time."""
+    for entity in ENTITIES:
+        for row in table_rows(data_dir, entity.source_table):
+            times = {
+                field: f"{value:%m/%d/%Y, %H:%M:%S}"
+                for field, value in row.items()
+                if isinstance(value, datetime)
+            }
+            yield entity.topic, row[entity.key], row | times, next(iter(times.values()), None)
+
+
+def scattered(rows: DataFrame, count: int) -> list[DataFrame]:
+    """All rows in instalments that follow neither time nor sequence."""
+    instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
+    return [rows.where(instalment == number) for number in range(count)]
+
+
+@contextmanager
+def stop_once(monkeypatch: pytest.MonkeyPatch, owner: object, step: str) -> Iterator[None]:
+    """Make a step fail within the block, and expect the block to fail with it."""
+
+    def stop(*_, **__):
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, step, stop)
+        yield
+
+
 def run_statement(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a complete DuckDB statement over a dataset folder."""
     with duckdb.connect() as connection:
@@ -69,6 +129,28 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     )
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
+    """What a column function makes of each text."""
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    return [row[0] for row in rows.select(function(F.col("text"))).collect()]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action on the same DataFrame, the one that finally ran."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
