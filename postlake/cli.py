@@ -7,10 +7,10 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from postlake.catalog import QUERIES
-from postlake.entities import ENTITIES
+from postlake.entities import ENTITIES, Entity
 from postlake.jobs import analysis, incremental, ingest, screening, tables
 from postlake.session import build_session
 from postlake.sources.database import Database
@@ -92,13 +92,13 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def sample(spark: SparkSession, args: Namespace) -> None:
     """draw a repeatable sample of the source tables that keeps partners together"""
-    sources = read_source_tables(spark, args.data)
+    sources = _source_tables(spark, args.data)
     ingest.sample_tables(spark, sources, args.output, args.fraction, args.seed)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """wrap new source rows in topic envelopes and land their records"""
-    sources = read_source_tables(spark, args.data)
+    sources = _source_tables(spark, args.data)
     ingest.publish_to_topics(spark, sources, args.output, args.landing, args.partitions)
 
 
@@ -154,6 +154,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     finish(RECORD_STREAM_JOBS[args.job](_source(args).stream_records(spark), _target(args)))
 
 
+def _source_tables(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]:
+    """The source tables that ``extract`` or ``sample`` published, or those of a dataset folder."""
+    store = TableStore(spark, folder)
+    if not store.table_names():
+        return read_source_tables(spark, folder)
+    return {entity: store.read(entity.source_table) for entity in ENTITIES}
+
+
 def _source(args: Namespace) -> StreamSource:
     return StreamSource(args.source_format, args.source, dict(args.option))
 
@@ -164,7 +172,9 @@ def _target(args: Namespace) -> Target:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="postlake", description="Analytics over social-media posts.")
-    parser.add_argument("--master", help="Spark master; by default the one that Spark is set up with")
+    parser.add_argument(
+        "--master", help="Spark master; by default the one that Spark is set up with"
+    )
     _add_pairs(parser, "--conf", "a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the ready-made queries")

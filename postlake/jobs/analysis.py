@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.entities import ENTITIES, Entity
 from postlake.operators.combining import stack
+from postlake.operators.pairing import count_pairs
 from postlake.plans import questions
 from postlake.session import concurrently
 from postlake.sources.landing import load_topic
@@ -52,50 +53,55 @@ def analyse(
 ) -> TableStore:
     """Publish the three clean tables and all reports together, replacing those of the last run.
 
-    The JSON is parsed once; reports read the columns that they need from the written tables.
-    ``on_table`` hears of every table written, for progress reports or heartbeats.
+    The job runs in three steps, each reading the tables that the one before wrote. So the JSON is
+    parsed once, and three joins serve all ten reports. ``on_table`` hears of every table written,
+    for progress reports or heartbeats.
     """
     store = TableStore(spark, output_dir)
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        written = store.replace(name, rows)
-        on_table(name)
-        return written
+    def write(tables: Mapping[str, DataFrame]) -> None:
+        def write_one(name: str) -> None:
+            store.replace(name, tables[name])
+            on_table(name)
 
-    posts, locations, users = concurrently(
-        lambda entity: write(entity.name, load_topic(spark, landing_dir, entity)), ENTITIES
-    )
+        concurrently(write_one, tables)
 
-    def by_country() -> None:
-        counts = questions.category_counts(posts, locations, "country")
-        write("category_max_pair_by_country", questions.category_maxima(counts, "country"))
-
-    def by_year() -> None:
-        write("category_counts_by_year", questions.category_counts(posts, locations, "post_year"))
-        write("users_joined_by_year", questions.users_joined(users))
-
-    def by_poster() -> None:
-        reach = write("follower_max_by_country_poster", questions.poster_reach(posts, locations))
-        write("most_followed_country", questions.most_followed(reach))
-
-    def by_age() -> None:
-        counts = write("category_counts_by_age", questions.category_counts(posts, users, "age_group"))
-        write("top_category_by_age", questions.top_categories_by_age(counts))
-
-    def medians() -> None:
-        finest = MEDIAN_REPORTS["median_followers_by_age_and_join_year"]
-        histogram = write("follower_histogram", questions.follower_histogram(posts, users, finest))
-
-        def write_median(name: str) -> None:
-            write(name, questions.median_followers(histogram, MEDIAN_REPORTS[name]).drop("value_count"))
-
-        concurrently(write_median, MEDIAN_REPORTS)
-
-    concurrently(lambda reports: reports(), (medians, by_poster, by_age, by_country, by_year))
+    write({entity.name: load_topic(spark, landing_dir, entity) for entity in ENTITIES})
+    write(_summaries(*(store.read(entity.name) for entity in ENTITIES)))
+    write(_reports_from_summaries(store))
     store.publish()
     return store
 
 
+def _summaries(posts: DataFrame, locations: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """The tables that need the clean records themselves."""
+    place, audience = ["country", "post_year"], ["age_group", "year_joined"]
+    return {
+        "pairs_by_place": count_pairs(locations, place, posts, ["category"]),
+        "pairs_by_audience": count_pairs(users, audience, posts, ["category", "follower_count"]),
+        "follower_max_by_country_poster": questions.poster_reach(posts, locations),
+        "users_joined_by_year": questions.users_joined(users),
+    }
+
+
+def _reports_from_summaries(store: TableStore) -> dict[str, DataFrame]:
+    by_place, by_audience = store.read("pairs_by_place"), store.read("pairs_by_audience")
+    reach = store.read("follower_max_by_country_poster")
+    by_country = questions.as_category_counts(by_place, "country")
+    by_age = questions.as_category_counts(by_audience, "age_group")
+    return {
+        **{
+            name: questions.median_followers(by_audience, by).drop("value_count")
+            for name, by in MEDIAN_REPORTS.items()
+        },
+        "category_max_pair_by_country": questions.category_maxima(by_country, "country"),
+        "category_counts_by_year": questions.as_category_counts(by_place, "post_year"),
+        "most_followed_country": questions.most_followed(reach),
+        "category_counts_by_age": by_age,
+        "top_category_by_age": questions.top_categories_by_age(by_age),
+    }
+
+
 def refresh(
     spark: SparkSession,
     landing_dir: str,
@@ -125,13 +131,13 @@ def report_digest(store: TableStore) -> DataFrame:
         rows = store.read(report)
         *labels, figure = map(F.col, rows.columns)
         label_1, label_2, *_ = *labels, F.lit(None)
-        measure, median = (F.lit(None), figure) if report in MEDIAN_REPORTS else (figure, F.lit(None))
+        is_median = F.lit(report in MEDIAN_REPORTS)
         return rows.select(
             F.lit(report).alias("report"),
             label_1.cast("string").alias("label_1"),
             label_2.cast("string").alias("label_2"),
-            measure.cast("double").alias("measure"),
-            median.cast("double").alias("median_value"),
+            F.when(~is_median, figure).cast("double").alias("measure"),
+            F.when(is_median, figure).cast("double").alias("median_value"),
         )
 
     return stack(map(digest, REPORTS))

@@ -14,12 +14,20 @@ from postlake.plans.audience import distinct_posters
 from postlake.sources.delimited import read_delimited, write_delimited
 from postlake.sources.landing import land_lines, read_lines
 from postlake.sources.scratch import scratch_folder
-from postlake.sources.tables import read_clean, read_raw_tables, read_source_tables, read_table
+from postlake.sources.tables import (
+    read_clean,
+    read_raw_tables,
+    read_source_tables,
+    read_spread,
+    read_table,
+)
 
 
 def batch_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch path: land the topics, clean them, publish the reports and list their rows."""
-    store = analysis.analyse(spark, _land(spark, data_dir, *ENTITIES), scratch_folder(spark, "reports"))
+    """The whole batch path: land and clean the topics, publish the reports and list their rows."""
+    store = analysis.analyse(
+        spark, _land(spark, data_dir, *ENTITIES), scratch_folder(spark, "reports")
+    )
     return analysis.report_digest(store)
 
 
@@ -51,7 +59,7 @@ def _load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 
 def batch_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the source tables to the topics; each envelope comes with what its landed line holds."""
+    """The source tables published as topic envelopes, each with what its landed line holds."""
     landing_dir = scratch_folder(spark, "landing")
     sources = read_source_tables(spark, data_dir)
     store = ingest.publish_to_topics(spark, sources, scratch_folder(spark, "outbox"), landing_dir)
@@ -82,12 +90,14 @@ def sample_linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, locations, users = (
         store.read(entity.source_table).withColumnRenamed(entity.key, "ind") for entity in ENTITIES
     )
-    return posts.join(locations, "ind").join(users, "ind").select("ind", "category", "country", "age")
+    return posts.join(locations, "ind").join(users, "ind").select(
+        "ind", "category", "country", "age"
+    )
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that were not accepted, each with its reason."""
-    lines = read_table(spark, data_dir, "topic_lines")
+    lines = read_spread(spark, data_dir, "topic_lines")
     store = screening.quarantine_lines(lines, scratch_folder(spark, "screened"))
     return store.read(screening.QUARANTINE)
 
@@ -106,11 +116,13 @@ def post_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each user record as its name, age or joining time changes."""
-    lines = read_table(spark, data_dir, "topic_lines")
+    lines = read_spread(spark, data_dir, "topic_lines")
     return tables.publish_user_history(lines, scratch_folder(spark, "history"))
 
 
 def approx_distinct_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct posters per country and year, and over all years, from stored sketches."""
     clean = read_clean(spark, data_dir, POSTS, LOCATIONS)
-    return distinct_posters(tables.publish_poster_sketches(*clean, scratch_folder(spark, "sketches")))
+    return distinct_posters(
+        tables.publish_poster_sketches(*clean, scratch_folder(spark, "sketches"))
+    )

@@ -37,7 +37,9 @@ def publish_post_facts(
         .join(versions(users, ["user_name", "age_group", "year_joined"]), "ind", "left")
         .withColumnRenamed("timestamp", "post_time")
     )
-    return publish_table(facts.hint("rebalance", "post_year"), output_dir, "post_facts", ["post_year"])
+    return publish_table(
+        facts.hint("rebalance", "post_year"), output_dir, "post_facts", ["post_year"]
+    )
 
 
 def publish_poster_sketches(posts: DataFrame, locations: DataFrame, output_dir: str) -> DataFrame:
@@ -72,7 +74,9 @@ def publish_user_history(
     """Publish ``user_history``: a numbered row for each stretch in which a user's values held."""
     values = F.struct(*USERS.clean_columns)
     deliveries = materialize(usable_lines(lines, [USERS], USERS.clean_columns).distinct())
-    blocked = split_large_keys(deliveries, "ind", epoch_seconds(F.col("produced_at")), rows_per_task)
+    blocked = split_large_keys(
+        deliveries, "ind", epoch_seconds(F.col("produced_at")), rows_per_task
+    )
     changes = (
         with_neighbours(blocked, ["ind"], LINE_ORDER, values)
         .where(~values.eqNullSafe(F.col("previous")))

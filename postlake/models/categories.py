@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from postlake.models.features import split_name, words
 
 
-def predict_categories(posts: DataFrame, features: int = 1 << 15, smoothing: float = 0.05) -> DataFrame:
+def predict_categories(
+    posts: DataFrame, features: int = 1 << 15, smoothing: float = 0.05
+) -> DataFrame:
     """Each clean post's ``split``, own category and ``predicted_category``.
 
     Multinomial naive Bayes on the hashed words of title, description and tags trains in one pass
@@ -28,8 +30,12 @@ def predict_categories(posts: DataFrame, features: int = 1 << 15, smoothing: flo
     train = rows.where(F.col("split") == "train")
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(train)
     if indexer.labels:
-        model = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="").fit(indexer.transform(train))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+        model = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="").fit(
+            indexer.transform(train)
+        )
+        naming = IndexToString(
+            inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+        )
         rows = naming.transform(model.transform(rows))
     else:
         rows = rows.withColumn("predicted_category", F.lit(None).cast("string"))

@@ -29,7 +29,11 @@ def predict_log_followers(posts: DataFrame, users: DataFrame, penalty: float = 0
     age = _within(F.col("age"), PLAUSIBLE_AGES)
     joined = _within(F.year("date_joined") + F.dayofyear("date_joined") / 367, PLAUSIBLE_YEARS)
     slopes = {"age": age - PLAUSIBLE_AGES[0], "joined": joined - PLAUSIBLE_YEARS[0]}
-    levels = {"category": F.col("category"), "age_group": age_group(age), "year_joined": F.floor(joined)}
+    levels = {
+        "category": F.col("category"),
+        "age_group": age_group(age),
+        "year_joined": F.floor(joined),
+    }
     can_train = (F.col("split") == "train") & (F.col("log_followers") < float("inf"))
     rows, measured = materialize_measuring(
         posts.join(users, "ind").select(
@@ -37,18 +41,25 @@ def predict_log_followers(posts: DataFrame, users: DataFrame, penalty: float = 0
             split_name(F.col("ind"), label).alias("split"),
             label.alias("log_followers"),
             *(F.zeroifnull(value).alias(name) for name, value in slopes.items()),
-            *(F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in levels.items()),
+            *(
+                F.coalesce(value.cast("string"), F.lit("")).alias(name)
+                for name, value in levels.items()
+            ),
         ),
         train_rows=F.count_if(can_train),
     )
     if measured["train_rows"]:
         hashing = FeatureHasher(inputCols=list(levels), outputCol="levels", numFeatures=LEVEL_SLOTS)
-        rows = VectorAssembler(inputCols=[*slopes, "levels"], outputCol="features").transform(hashing.transform(rows))
+        rows = VectorAssembler(inputCols=[*slopes, "levels"], outputCol="features").transform(
+            hashing.transform(rows)
+        )
         ridge = LinearRegression(labelCol="log_followers", regParam=penalty, solver="normal")
         rows = ridge.fit(rows.where(can_train)).transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(None).cast("double"))
-    return rows.select("ind", "split", "log_followers", F.col("prediction").alias("predicted_log_followers"))
+    return rows.select(
+        "ind", "split", "log_followers", F.col("prediction").alias("predicted_log_followers")
+    )
 
 
 def _within(value: Column, bounds: tuple[int, int]) -> Column:

@@ -13,7 +13,7 @@ from postlake.models.regions import learn_regions
 from postlake.models.suggestions import suggest_tags
 from postlake.models.themes import theme_mixes
 from postlake.operators.cleaning import clean_posts
-from postlake.sources.tables import read_clean, read_table
+from postlake.sources.tables import read_clean, read_spread, read_table
 
 
 def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,8 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follower counts estimated from age, joining time and category."""
-    users = read_table(spark, data_dir, USERS.source_table)
-    return predict_log_followers(_source_posts(spark, data_dir), users)
+    posts = clean_posts(read_table(spark, data_dir, POSTS.source_table))
+    return predict_log_followers(posts, read_table(spark, data_dir, USERS.source_table))
 
 
 def recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's mix of themes, which are learned from the texts and finer than the categories."""
-    return theme_mixes(*read_clean(spark, data_dir, POSTS))
+    return theme_mixes(clean_posts(read_spread(spark, data_dir, POSTS.raw_table)))
 
 
 def _source_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_posts(read_table(spark, data_dir, POSTS.source_table))
+    return clean_posts(read_spread(spark, data_dir, POSTS.source_table))

@@ -5,79 +5,101 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.geo import unit_vector
+from postlake.functions.geo import cell_number, unit_vector
 from postlake.plans.places import CELL, points
-from postlake.session import concurrently
-from postlake.sources.scratch import materialize, materialize_measuring
 
 AXES = ("x", "y", "z")
 MAX_PASSES = 100
+SEARCH_STEPS = 30
 
 
 def learn_regions(
-    locations: DataFrame, regions: int = 12, seed: int = 100, restarts: int = 3, settled_degrees: float = 0.25
+    locations: DataFrame,
+    regions: int = 12,
+    seed: int = 100,
+    restarts: int = 10,
+    settled_degrees: float = 0.25,
 ) -> DataFrame:
     """The centres of at most ``regions`` clusters of points, with the number of points of each.
 
-    The search for good centres runs on the one-degree cells, at most 64,800 weighted rows. Passes
-    over all points then refine them until none is ``settled_degrees`` from its points' mean.
+    One pass sums the points per one-degree cell. Those sums, at most 64,800, are enough to try many
+    starts cheaply. Passes over all points then move the best start's centres until none is
+    ``settled_degrees`` from the mean of its points, which rarely takes more than two.
     """
     vector = unit_vector(F.col("latitude"), F.col("longitude"))
-    located = materialize(points(locations).select(*CELL, *vector).toDF(*CELL, *AXES))
-    centres = _centres_of_cells(located, regions, seed, restarts)
-    for _ in range(MAX_PASSES):
-        centres = sorted(centres, key=_degrees)
-        sums = _sum_by_nearest(located, centres) if centres else []
-        means = [_direction(np.array(row[2:]), centres[row.centre]) for row in sums]
-        closeness = [mean @ centres[row.centre] for mean, row in zip(means, sums)]
-        if min(closeness, default=1) >= math.cos(math.radians(settled_degrees)):
-            break
-        centres = means
-    else:
-        raise RuntimeError(f"the centres did not settle in {MAX_PASSES} passes")
+    located = points(locations).withColumns(dict(zip(AXES, vector)))
+    _, counts, sums = _sum_by(located, cell_number(*map(F.col, CELL)))
+    found = []
+    if len(counts):
+        random, cells = np.random.default_rng(seed), _directions(sums).round(9)
+        starts = (_search(cells, counts, regions, random) for _ in range(restarts))
+        best = max(starts, key=lambda centres: counts @ (cells @ centres.T).max(axis=1))
+        found = _refine(located, best, settled_degrees)
     return locations.sparkSession.createDataFrame(
-        [(number, *_degrees(centres[row.centre]), row.points) for number, row in enumerate(sums)],
+        [(number, *_degrees(centre), int(size)) for number, (centre, size) in enumerate(found)],
         "cluster_id int, latitude double, longitude double, point_count bigint",
     )
 
 
-def _centres_of_cells(located: DataFrame, regions: int, seed: int, restarts: int) -> list[np.ndarray]:
-    # Rounded and in a fixed order, the cells give the same centres however the points are stored.
-    cells, measured = materialize_measuring(
-        located.groupBy(*CELL)
-        .agg(F.count("*").alias("points"), *(F.round(F.avg(axis), 6).alias(axis) for axis in AXES))
-        .repartition(1)
-        .sortWithinPartitions(*CELL),
-        cells=F.count("*"),
+def _refine(
+    located: DataFrame, centres: np.ndarray, settled_degrees: float
+) -> list[tuple[np.ndarray, int]]:
+    """The settled centres that have points, from south to north, each with its number of points."""
+    for _ in range(MAX_PASSES):
+        centres = np.array(sorted(centres, key=_degrees))
+        used, counts, sums = _sum_by(located, _nearest(centres))
+        means = _directions(sums)
+        if (means * centres[used]).sum(axis=1).min() >= math.cos(math.radians(settled_degrees)):
+            return list(zip(centres[used], counts))
+        centres = means
+    raise RuntimeError(f"the centres did not settle in {MAX_PASSES} passes")
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of a point's nearest centre; ties go to the first."""
+    closeness = F.array(
+        *(sum(F.col(axis) * part for axis, part in zip(AXES, xyz)) for xyz in centres.tolist())
+    )
+    return F.array_position(closeness, F.array_max(closeness)) - 1
+
+
+def _sum_by(located: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each group's number, its number of points and their vector sum. The groups must be few."""
+    totals = (
+        located.groupBy(group.alias("group"))
+        .agg(F.count("*"), *map(F.sum, AXES))
+        .toArrow()
+        .sort_by("group")
     )
-    if measured["cells"] <= regions:
-        found = [np.array(cell) for cell in cells.select(*AXES).collect()]
-    else:
-        vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(cells)
-        models = concurrently(
-            lambda attempt: KMeans(k=regions, weightCol="points", seed=seed + attempt).fit(vectors),
-            range(restarts),
-        )
-        found = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
-    return [_direction(centre, np.array([1.0, 0.0, 0.0])) for centre in found]
-
-
-def _sum_by_nearest(located: DataFrame, centres: list[np.ndarray]) -> list:
-    """One row per centre that is nearest to some point: its number, its points and their sum."""
-    closeness = F.array(*(sum(F.col(axis) * float(part) for axis, part in zip(AXES, centre)) for centre in centres))
-    nearest = F.array_position(closeness, F.array_max(closeness)) - 1
-    sums = located.groupBy(nearest.alias("centre")).agg(F.count("*").alias("points"), *map(F.sum, AXES))
-    return sorted(sums.collect())
-
-
-def _direction(vector: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    length = np.linalg.norm(vector)
-    return vector / length if length > 1e-9 else fallback
+    groups, counts, *sums = (column.to_numpy() for column in totals.columns)
+    return groups, counts, np.column_stack(sums)
+
+
+def _search(
+    cells: np.ndarray, counts: np.ndarray, regions: int, random: np.random.Generator
+) -> np.ndarray:
+    """Centres for weighted cells: a k-means++ draw, improved by repeated averaging."""
+    drawn, distance = [], np.full(len(cells), np.inf)
+    odds = counts
+    while len(drawn) < regions and odds.any():
+        drawn.append(random.choice(cells, p=odds / odds.sum()))
+        distance = np.minimum(distance, ((cells - drawn[-1]) ** 2).sum(axis=1))
+        odds = counts * distance
+    centres = np.array(drawn)
+    for _ in range(SEARCH_STEPS):
+        nearest = (cells @ centres.T).argmax(axis=1)
+        sums = [np.bincount(nearest, counts * axis, len(centres)) for axis in cells.T]
+        centres = _directions(np.column_stack(sums))
+    return centres
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors. A sum that cancels out has no direction of its own and gets the first axis."""
+    vectors = np.where(np.linalg.norm(vectors, axis=1, keepdims=True) > 1e-9, vectors, [1, 0, 0])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _degrees(centre: np.ndarray) -> tuple[float, float]:

@@ -1,13 +1,14 @@
 """Suggesting tags to posters, from what posters with the same signature tags use.
 
-A poster's signature is the few tags that set them apart. Everyone who shares a signature tag forms
-an audience, and a tag scores by its use in the poster's audiences plus its use overall. Posters are
-never compared with each other, so the work is linear in the tags used.
+A poster's signature is the tags that set them apart, and everyone who shares a signature tag forms
+its audience. As in association rules, the model is the rules "this audience favours that tag" that
+have enough evidence. A tag scores by those rules plus its use overall, and the suggestions are the
+exact best of all unused tags by that score. Posters are never compared with each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.posts import known_poster
@@ -17,12 +18,14 @@ from postlake.operators.sequences import with_neighbours
 from postlake.plans.tags import with_tags
 from postlake.sources.scratch import materialize, materialize_measuring
 
-SIGNATURE_TAGS = 4
-FAVOURITES_PER_AUDIENCE = 20
-# Use by all posters counts as much as this many audiences.
-OVERALL_WEIGHT = 3
-# Evidence from n posters is trusted by n / (n + this).
-DOUBT = 8
+# Both are shares of a whole, so the rules that apply to one poster are few whatever the data.
+MIN_SIGNATURE_SHARE = 0.05
+MIN_AUDIENCE_SHARE = 0.01
+# Thin evidence is discounted: n posters of a tag, or n uses of an audience, by n / (n + doubt).
+POSTER_DOUBT = 8
+AUDIENCE_DOUBT = 100
+# What use by all posters counts for, where a poster's audiences together count for 1.
+OVERALL_WEIGHT = 0.5
 
 
 def suggest_tags(posts: DataFrame, suggestions: int = 5) -> DataFrame:
@@ -31,32 +34,38 @@ def suggest_tags(posts: DataFrame, suggestions: int = 5) -> DataFrame:
     A poster gets fewer only if no more unused tags exist.
     """
     own_posts = posts.where(known_poster(F.col("poster_name")))
-    uses = materialize(with_tags(own_posts).groupBy("poster_name", "tag").agg(F.count("*").alias("posts")))
-    posters, measured = materialize_measuring(
-        uses.groupBy("poster_name").agg(F.count("*").alias("tags_used")), posters=F.count("*")
+    uses = materialize(
+        with_tags(own_posts).groupBy("poster_name", "tag").agg(F.count("*").alias("posts"))
     )
-    tags = materialize(_by_popularity(uses, max(measured["posters"], 1)))
-    rated_uses = look_up(uses, tags, "tag")
-
-    popular = look_up(_popular_positions(rated_uses, posters, suggestions), tags, "position")
-    candidates = (
-        _audience_scores(rated_uses, uses)
-        .unionByName(popular.select("poster_name", "tag"), allowMissingColumns=True)
+    posters, totals = materialize_measuring(
+        uses.groupBy("poster_name").agg(F.count("*").alias("tags_used")),
+        posters=F.count("*"),
+        uses=F.sum("tags_used"),
+    )
+    tags = materialize(_by_popularity(uses))
+    rated_uses = uses.join(tags, "tag")
+
+    favoured = _audience_scores(_signatures(rated_uses, totals["posters"]), uses)
+    # Tags without a rule score by popularity alone, so only the first unused ones can win.
+    popular = _popular_positions(rated_uses, posters, suggestions).join(tags, "position")
+    unused = (
+        favoured.unionByName(popular.select("poster_name", "tag"), allowMissingColumns=True)
         .unionByName(uses, allowMissingColumns=True)
         .groupBy("poster_name", "tag")
         .agg(F.zeroifnull(F.sum("score")).alias("score"), F.count("posts").alias("used"))
-        .where("used = 0")
+        .where(F.col("used") == 0)
+        .join(tags, "tag")
     )
-    score = F.round(F.col("score") + OVERALL_WEIGHT * F.col("share"), 12)
+    score = F.round(F.col("score") + OVERALL_WEIGHT * F.col("posters") / totals["uses"], 12)
     best = first_places(
-        look_up(candidates, tags, "tag"), ["poster_name"], [score.desc(), "position"], suggestions, "tag_place"
+        unused, ["poster_name"], [score.desc(), "position"], suggestions, "tag_place"
     )
     return best.select("poster_name", "tag_place", "tag")
 
 
-def _by_popularity(uses: DataFrame, poster_count: int) -> DataFrame:
-    """Each tag's ``posters``, their ``share`` of all, and the tag's ``position`` by popularity."""
-    # Most tags tie at one poster. Ordering ties by hash lets the hash's top bits cut them into blocks.
+def _by_popularity(uses: DataFrame) -> DataFrame:
+    """Each tag's number of ``posters`` and its ``position`` by that number."""
+    # Most tags tie at one poster. Ties go by a hash, whose top bits then cut them into blocks.
     rarity, tie_breaker = -F.col("posters"), F.xxhash64("tag")
     counts = (
         uses.groupBy("tag")
@@ -64,23 +73,38 @@ def _by_popularity(uses: DataFrame, poster_count: int) -> DataFrame:
         .withColumn("block", rarity * 1024 + F.shiftright(tie_breaker, 54))
     )
     ranked = with_neighbours(counts, [], [rarity, tie_breaker, "tag"], F.col("tag"))
-    return ranked.select("tag", "posters", (F.col("posters") / poster_count).alias("share"), "position")
+    return ranked.select("tag", "posters", "position")
 
 
-def _audience_scores(rated_uses: DataFrame, uses: DataFrame) -> DataFrame:
+def _signatures(rated_uses: DataFrame, poster_count: int) -> DataFrame:
+    """Each ``audience`` that a poster belongs to, with its ``share`` of what sets them apart."""
     posters = F.col("posters")
-    distinctiveness = F.col("posts") * -F.log("share") * posters / (posters + DOUBT)
-    signatures = materialize(
-        first_places(
-            rated_uses.where(posters > 1), ["poster_name"], [distinctiveness.desc(), "tag"], SIGNATURE_TAGS, "place"
-        ).select("poster_name", F.col("tag").alias("audience"))
+    trust = posters / (posters + POSTER_DOUBT)
+    distinctiveness = F.col("posts") * F.log(poster_count / posters) * trust
+    weighted = rated_uses.where(posters > 1).select(
+        "poster_name", F.col("tag").alias("audience"), distinctiveness.alias("weight")
+    )
+    return materialize(_shares_from(MIN_SIGNATURE_SHARE, weighted, "poster_name", F.sum("weight")))
+
+
+def _audience_scores(signatures: DataFrame, uses: DataFrame) -> DataFrame:
+    """What each rule of a poster's audiences adds to a tag's ``score``."""
+    usage = materialize(
+        uses.join(signatures, "poster_name")
+        .groupBy("audience", "tag")
+        .agg(F.count("*").alias("weight"))
     )
-    usage = look_up(uses, signatures, "poster_name").groupBy("audience", "tag").agg(F.count("*").alias("posters"))
-    # Every member uses the audience's own tag, so the highest count is the audience's size.
-    size = F.max(posters).over(Window.partitionBy("audience"))
-    favourites = first_places(usage, ["audience"], [posters.desc(), "tag"], FAVOURITES_PER_AUDIENCE + 1, "place")
-    scores = favourites.select("audience", "tag", (posters / (size + DOUBT)).alias("score"))
-    return look_up(signatures, scores, "audience").drop("audience")
+    rules = _shares_from(MIN_AUDIENCE_SHARE, usage, "audience", F.sum("weight") + AUDIENCE_DOUBT)
+    applied = signatures.join(rules.withColumnRenamed("share", "confidence"), "audience")
+    score = F.col("share") * F.col("confidence")
+    return applied.select("poster_name", "tag", score.alias("score"))
+
+
+def _shares_from(min_share: float, rows: DataFrame, key: str, whole: Column) -> DataFrame:
+    """The rows whose ``weight`` is a large enough ``share`` of an aggregate over their key."""
+    wholes = rows.groupBy(key).agg(whole.alias("whole"))
+    shares = look_up(rows, wholes, key).withColumn("share", F.try_divide("weight", "whole"))
+    return shares.where(F.col("share") >= min_share).drop("weight", "whole")
 
 
 def _popular_positions(rated_uses: DataFrame, posters: DataFrame, suggestions: int) -> DataFrame:
@@ -88,7 +112,9 @@ def _popular_positions(rated_uses: DataFrame, posters: DataFrame, suggestions: i
 
     Those lie at the top or just after a used tag, and no further down than the poster has tags.
     """
-    near_top = look_up(rated_uses, posters, "poster_name").where(F.col("position") < F.col("tags_used") + suggestions)
-    after = near_top.select("poster_name", "position").union(posters.select("poster_name", F.lit(0)))
     position = F.col("position")
+    near_top = rated_uses.join(posters, "poster_name").where(
+        position < F.col("tags_used") + suggestions
+    )
+    after = near_top.select("poster_name", position).union(posters.select("poster_name", F.lit(0)))
     return after.withColumn("position", F.explode(F.sequence(position + 1, position + suggestions)))

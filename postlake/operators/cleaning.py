@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -53,10 +55,14 @@ def clean(raw: DataFrame, entity: Entity) -> DataFrame:
     """One clean row per raw row; repeats and null keys stay. The key may be text or a number."""
     key = F.col(entity.key)
     is_text = isinstance(raw.schema[entity.key].dataType, StringType)
-    return raw.select(
-        (parse_integer(key) if is_text else key.cast("bigint")).alias("ind"),
-        *(clean_value(name).alias(name) for name in entity.clean_columns),
-    )
+    number = parse_integer(key) if is_text else key.cast("bigint")
+    return raw.select(number.alias("ind"), *_clean_values(raw.sparkSession, entity))
+
+
+@lru_cache(maxsize=12)
+def _clean_values(_owner: SparkSession, entity: Entity) -> tuple[Column, ...]:
+    """Building the rules takes hundreds of calls into a session's JVM, so each does it once."""
+    return tuple(clean_value(name).alias(name) for name in entity.clean_columns)
 
 
 def clean_posts(raw: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """Communities of the tag graph by greedy modularity moves, in the manner of the Louvain method.
 
-Sweeps alternate between moving single tags and merging whole communities. A post only speaks for
-the community that holds most of its tags. That keeps a sweep linear in the tag uses, and it can
-only understate what a move gains.
+In a sweep each post names its lead, the community that holds most of its tags, and pulls all its
+tags towards it by as much as their links into the lead exceed chance. A tag, and later also a whole
+community, follows a pull that raises the modularity. That keeps a sweep linear in the tag uses, and
+a post that has nearly every tag pulls nowhere.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,90 +16,128 @@ from postlake.operators.cooccurrence import TagGraph
 from postlake.sources.scratch import materialize, materialize_measuring
 
 MAX_SWEEPS = 40
+# A merge cannot be undone, so communities first get this many sweeps to take shape.
+SWEEPS_BEFORE_MERGING = 2
 
 
-def communities(graph: TagGraph, min_gain: float = 0.02) -> DataFrame:
+def communities(graph: TagGraph, min_growth: float = 0.05) -> DataFrame:
     """Each tag's ``community``, named after its smallest tag, and its ``link_weight``.
 
-    Stops when a sweep of each kind together add less than ``min_gain`` to the modularity, and keeps
-    the best split seen. Nothing is random, so reruns agree.
+    Stops once a sweep with merges raises the modularity by less than the fraction ``min_growth``,
+    and keeps the best split seen. Nothing is random, so reruns agree.
     """
-    labels = graph.tags.select("tag", "link_weight", F.xxhash64("tag").alias("community"))
-    splits = []
-    for sweep in itertools.islice(itertools.cycle((_move_tags, _merge_communities)), MAX_SWEEPS):
-        members = _members(graph, labels)
-        standings, modularity = _standings(graph, members)
-        splits.append((modularity, labels))
-        if len(splits) > 2 and modularity - splits[-3][0] < min_gain:
+    labels = graph.tags.select(
+        "node",
+        "link_weight",
+        F.xxhash64("tag").alias("community"),
+        F.col("link_weight").alias("volume"),
+    )
+    best, best_modularity = labels, -1.0
+    for sweep in range(MAX_SWEEPS if graph.tag_count else 0):
+        leads, modularity = _leads(graph, labels)
+        growth = modularity - best_modularity
+        if growth > 0:
+            best, best_modularity = labels, modularity
+        if sweep > SWEEPS_BEFORE_MERGING and growth <= min_growth * abs(modularity):
             break
-        labels = materialize(sweep(graph, labels, members, standings))
-
-    _, best = max(splits, key=lambda split: split[0])
-    names = best.groupBy("community").agg(F.min("tag").alias("name"))
-    return look_up(best, names, "community").select("tag", F.col("name").alias("community"), "link_weight")
-
-
-def _members(graph: TagGraph, labels: DataFrame) -> DataFrame:
-    """The tag uses with each tag's community and that community's total link weight, ``volume``."""
-    volumes = labels.groupBy("community").agg(F.sum("link_weight").alias("volume"))
-    return look_up(graph.uses, look_up(labels, volumes, "community"), "tag")
-
-
-def _standings(graph: TagGraph, members: DataFrame) -> tuple[DataFrame, float]:
-    """Per post and community, its ``tags`` there and the post's ``lead``; and the modularity."""
-    present = members.groupBy("ind", "community", "volume").agg(F.count("*").alias("tags"))
-    leads = present.groupBy("ind").agg(
-        F.max(F.struct("tags", "volume", "community")).alias("lead"), F.sum("tags").alias("width")
+        pulls = materialize(_pulls(graph, labels, leads))
+        labels = _move_tags(pulls)
+        if sweep >= SWEEPS_BEFORE_MERGING:
+            labels = _merge_communities(labels, pulls)
+        labels = materialize(_with_total(labels, F.sum("link_weight").alias("volume")))
+
+    tags = best.join(graph.tags.select("node", "tag"), "node")
+    named = _with_total(tags, F.min("tag").alias("name"))
+    return named.select("tag", F.col("name").alias("community"), "link_weight")
+
+
+def _leads(graph: TagGraph, labels: DataFrame) -> tuple[DataFrame, float]:
+    """Each post's lead as ``target``, with its ``tags`` there; and the split's modularity."""
+    tags, volume = F.col("tags"), F.col("volume")
+    # Equally many tags say more in a smaller community. Lone tags gather around the largest.
+    preference = F.when(tags > 1, -volume).otherwise(volume).alias("preference")
+    lead = F.struct(
+        tags, preference, F.col("community").alias("target"), volume.alias("target_volume")
     )
-    tags, total = F.col("tags"), graph.total_weight or 1.0
-    inside, by_chance = tags - 1, (F.col("width") - 1) * (F.col("volume") / total)
-    standings, measured = materialize_measuring(
-        look_up(present, leads, "ind"), surplus=F.sum(tags * (inside - by_chance))
+    others = F.sum(tags) - 1
+    by_chance = others * F.sum(tags * (volume / graph.total_weight))
+    leads, measured = materialize_measuring(
+        graph.uses.join(labels, "node")
+        .groupBy("ind", "community", "volume")
+        .agg(F.count("*").alias("tags"))
+        .groupBy("ind")
+        .agg(
+            F.max(lead).alias("lead"),
+            others.alias("others"),
+            (F.sum(tags * (tags - 1)) - by_chance).alias("surplus"),
+        ),
+        surplus=F.sum("surplus"),
+    )
+    modularity = round(measured["surplus"] / graph.total_weight, 12)
+    return leads.select("ind", "lead.*", "others"), modularity
+
+
+def _pulls(graph: TagGraph, labels: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per tag and target, the ``chance`` that a link ends there and the ``pull`` beyond chance."""
+    itself = _is_home().cast("int")
+    chance = (F.col("target_volume") - itself * F.col("link_weight")) / graph.total_weight
+    surplus = F.col("tags") - itself * F.col("posts") - F.col("others") * chance
+    per_target = (
+        graph.uses.join(leads, "ind")
+        .groupBy("node", "target", "target_volume")
+        .agg(F.count("*").alias("posts"), *(F.sum(name).alias(name) for name in ("tags", "others")))
+    )
+    return (
+        per_target.join(labels, "node")
+        .withColumns({"chance": chance, "pull": F.try_divide(surplus, 1 - chance)})
+        .drop("posts", "tags", "others")
     )
-    return standings, round((measured["surplus"] or 0) / total, 9)
 
 
-def _move_tags(graph: TagGraph, labels: DataFrame, members: DataFrame, standings: DataFrame) -> DataFrame:
-    lead, own = F.col("lead"), F.col("community")
-    alone = F.col("volume") == F.col("link_weight")
-    stay = _option(own, F.col("volume") - F.col("link_weight"), F.col("tags") - 1)
-    go = _option(lead["community"], lead["volume"], lead["tags"])
-    may_go = (lead["community"] != own) & (~alone | _lead_is_larger())
-    return (
-        look_up(members.drop("volume"), standings, "ind", "community")
-        .select("tag", "link_weight", F.inline(F.when(may_go, F.array(stay, go)).otherwise(F.array(stay))))
-        .groupBy("tag", "link_weight", "target", "target_volume")
-        .agg(_gain(graph, "link_weight"))
-        .groupBy("tag", "link_weight")
-        .agg(F.max(F.struct("gain", "target"))["target"].alias("community"))
+def _move_tags(pulls: DataFrame) -> DataFrame:
+    has_company = F.col("volume") > F.col("link_weight")
+    stay, go = _clearest(_is_home()), _clearest(~_is_home() & (has_company | _is_larger()))
+    moves = _gain(go) > F.greatest(_gain(stay), F.lit(0))
+    return pulls.groupBy("node", "link_weight").agg(
+        F.when(moves, go["target"]).otherwise(F.max("community")).alias("community")
     )
 
 
-def _merge_communities(graph: TagGraph, labels: DataFrame, members: DataFrame, standings: DataFrame) -> DataFrame:
-    lead = F.col("lead")
-    go = _option(lead["community"], lead["volume"], F.col("tags") * lead["tags"])
+def _merge_communities(labels: DataFrame, pulls: DataFrame) -> DataFrame:
+    go = _clearest(_is_larger())
     merges = (
-        standings.where(_lead_is_larger())
-        .select("community", "volume", F.inline(F.array(go)))
-        .groupBy("community", "volume", "target", "target_volume")
-        .agg(_gain(graph, "volume"))
-        .where("gain > 0")
+        pulls.groupBy("community", "volume", "target", "target_volume")
+        .agg(F.round(F.sum("pull"), 6).alias("pull"), F.max("chance").alias("chance"))
         .groupBy("community")
-        .agg(F.max(F.struct("gain", "target"))["target"].alias("target"))
+        .agg(F.when(_gain(go) > 0, go["target"]).alias("target"))
     )
     merged = look_up(labels, merges, "community", how="left")
-    return merged.select("tag", "link_weight", F.coalesce("target", "community").alias("community"))
+    return merged.withColumn("community", F.coalesce("target", "community")).drop("target")
+
+
+def _clearest(allowed: Column) -> Column:
+    """An aggregate: the allowed pull that stands out most from what chance would give."""
+    clarity = F.try_divide("pull", F.sqrt("chance")).alias("clarity")
+    return F.max(F.when(allowed, F.struct(clarity, "target", "pull", "chance")))
+
+
+def _gain(option: Column) -> Column:
+    """An aggregate: a target's pull, less its share of all the pulls on the mover.
+
+    Rounding keeps the order of the sum from deciding a tie.
+    """
+    return F.round(option["pull"] - option["chance"] * F.sum("pull"), 6)
 
 
-def _option(target: Column, volume: Column, links: Column) -> Column:
-    return F.struct(target.alias("target"), volume.alias("target_volume"), links.alias("links"))
+def _is_home() -> Column:
+    return F.col("target") == F.col("community")
 
 
-def _gain(graph: TagGraph, moved_weight: str) -> Column:
-    by_chance = F.col(moved_weight) * (F.col("target_volume") / (graph.total_weight or 1.0))
-    return (F.sum("links") - by_chance).alias("gain")
+def _is_larger() -> Column:
+    """Moves happen all at once. If only the smaller joins the larger, two cannot swap."""
+    target = F.struct(F.col("target_volume").alias("volume"), F.col("target").alias("community"))
+    return target > F.struct("volume", "community")
 
 
-def _lead_is_larger() -> Column:
-    """Moves happen all at once. Letting only the smaller join the larger keeps two from swapping."""
-    return F.struct("lead.volume", "lead.community") > F.struct("volume", "community")
+def _with_total(labels: DataFrame, total: Column) -> DataFrame:
+    return look_up(labels, labels.groupBy("community").agg(total), "community")

@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> tuple[DataFrame, bool]:
-    """Each node's ``leader``, and whether all tasks agreed, which leaves no edge between leaders."""
+    """Each node's ``leader``, and whether all tasks agreed, so that no edge joins two leaders."""
     priorities = (F.xxhash64(F.lit(seed), end).alias(f"priority_{end}") for end in "ab")
     proposals = edges.select("a", "b", *priorities).mapInArrow(
         _propose_leaders, "node bigint, leader bigint, priority bigint"
@@ -85,7 +85,9 @@ def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
         nodes = np.concatenate([a, b])[first_seen]
         roots = _smallest_reachable(ends.reshape(2, -1), len(nodes))
-        yield pa.record_batch({"node": nodes, "leader": nodes[roots], "priority": priorities[roots]})
+        yield pa.record_batch(
+            {"node": nodes, "leader": nodes[roots], "priority": priorities[roots]}
+        )
 
 
 def _smallest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:

@@ -23,9 +23,9 @@ class TagGraph:
     """The link graph, held as the posts that make the links."""
 
     uses: DataFrame
-    """``ind`` and ``tag``, for the posts with at least two tags."""
+    """``ind`` and the ``node`` of each of its tags, for the posts with at least two."""
     tags: DataFrame
-    """Per ``tag``, its number of those ``posts`` and its total ``link_weight``."""
+    """Per ``tag``: its ``node`` number, its number of those ``posts`` and its ``link_weight``."""
     tag_count: int
     total_weight: float
 
@@ -33,13 +33,17 @@ class TagGraph:
     def of(cls, post_tags: DataFrame) -> TagGraph:
         """Build and store the graph of distinct rows of ``ind`` and ``tag``."""
         others = post_tags.groupBy("ind").agg((F.count("tag") - 1).alias("others"))
-        uses = materialize(look_up(post_tags, others.where("others > 0"), "ind"))
+        linked = materialize(look_up(post_tags, others.where("others > 0"), "ind"))
         tags, measured = materialize_measuring(
-            uses.groupBy("tag").agg(F.count("*").alias("posts"), F.sum("others").alias("link_weight")),
+            linked.groupBy("tag")
+            .agg(F.count("*").alias("posts"), F.sum("others").alias("link_weight"))
+            .withColumn("node", F.monotonically_increasing_id()),
             tag_count=F.count("*"),
             total_weight=F.sum(F.col("link_weight").cast("double")),
         )
-        return cls(uses.drop("others"), tags, **measured)
+        # Every pass reads the uses. Stored by post, they add up per post before any shuffle.
+        uses = linked.join(tags, "tag").select("ind", "node").hint("rebalance", "ind")
+        return cls(materialize(uses.sortWithinPartitions("ind")), tags, **measured)
 
 
 def frequent_pairs(
@@ -59,17 +63,24 @@ def frequent_pairs(
     widest = [row.ind for row in widths.orderBy(F.desc("width"), "ind").take(min_posts - 1)]
     is_widest = F.col("ind").isin(widest)
 
+    widest_posts = F.collect_list(F.when(is_widest, F.col("ind")))
     frequent_tags = (
         post_tags.groupBy("tag")
-        .agg(F.count("*").alias("posts"), F.collect_list(F.when(is_widest, F.col("ind"))).alias("widest"))
+        .agg(F.count("*").alias("posts"), widest_posts.alias("widest"))
         .where(F.col("posts") >= min_posts)
     )
-    candidates = look_up(look_up(post_tags.where(~is_widest), frequent_tags, "tag"), widths, "ind")
-    in_widest = F.size(F.array_intersect("a.widest", "b.widest"))
+    candidates = look_up(post_tags.where(~is_widest), frequent_tags, "tag").join(widths, "ind")
     pairs = (
         _pairs_by_tile(candidates, tags_per_chunk)
-        .groupBy(*(F.col(f"{end}.{name}").alias(f"{name}_{end}") for name in ("tag", "posts") for end in "ab"))
-        .agg((F.count("*") + F.max(in_widest)).alias("pair_posts"))
+        .selectExpr(
+            "a.tag AS tag_a",
+            "b.tag AS tag_b",
+            "a.posts AS posts_a",
+            "b.posts AS posts_b",
+            "size(array_intersect(a.widest, b.widest)) AS in_widest",
+        )
+        .groupBy("tag_a", "tag_b", "posts_a", "posts_b")
+        .agg((F.count("*") + F.max("in_widest")).alias("pair_posts"))
         .where(F.col("pair_posts") >= min_posts)
     )
     by_chance = F.col("posts_a").cast("double") * F.col("posts_b")

@@ -32,7 +32,9 @@ def decode(rows: DataFrame, payload: Column, fields: Sequence[str]) -> DataFrame
 
 def record_number(topic: Column, record: Column) -> Column:
     """The number of a record that was decoded with :data:`KEY_FIELDS`; posts name it their way."""
-    return parse_integer(F.when(topic == POSTS.topic, record[POSTS.key]).otherwise(record[USERS.key]))
+    return parse_integer(
+        F.when(topic == POSTS.topic, record[POSTS.key]).otherwise(record[USERS.key])
+    )
 
 
 def decoded_records(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

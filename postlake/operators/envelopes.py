@@ -42,7 +42,9 @@ def stream_envelopes(source: DataFrame, entity: Entity, spread_keys: bool = Fals
     """
     name = F.lit(STREAM_PREFIX + entity.topic)
     key = F.col(entity.key).cast("string") if spread_keys else F.lit(f"{entity.topic}-data")
-    body = F.struct(name.alias("StreamName"), _record(entity).alias("Data"), key.alias("PartitionKey"))
+    body = F.struct(
+        name.alias("StreamName"), _record(entity).alias("Data"), key.alias("PartitionKey")
+    )
     return source.select(
         name.alias("stream_name"),
         F.col(entity.key).alias("ind"),

@@ -19,7 +19,9 @@ def offset_words(lines: DataFrame) -> DataFrame:
 
 def merge_words(words: DataFrame) -> DataFrame:
     """The union of offset sets."""
-    return words.groupBy(*WORD).agg(F.bit_or("bits").alias("bits"), F.sum("line_count").alias("line_count"))
+    return words.groupBy(*WORD).agg(
+        F.bit_or("bits").alias("bits"), F.sum("line_count").alias("line_count")
+    )
 
 
 def without_offsets(lines: DataFrame, words: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def without_offsets(lines: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def offset_gaps(words: DataFrame) -> DataFrame:
-    """Per topic partition: lines, distinct ``offsets``, the first and last, and the gaps between."""
+    """Per topic partition: lines, distinct ``offsets``, the first and last, and the gaps."""
     start, bits = F.shiftleft("word", 6), F.bin("bits")
     inner_gaps = F.regexp_extract_all(F.btrim(bits, F.lit("0")), F.lit("0+"), 0)
     last = start + (F.length(bits) - 1)
@@ -43,7 +45,9 @@ def offset_gaps(words: DataFrame) -> DataFrame:
         F.zeroifnull(F.length(F.array_max(inner_gaps))).alias("longest_gap"),
     )
     for shift in _WORD_SHIFTS:
-        stretches = _join_stretches(stretches.withColumn("span", F.shiftright("word", shift)), "span")
+        stretches = _join_stretches(
+            stretches.withColumn("span", F.shiftright("word", shift)), "span"
+        )
     return _join_stretches(stretches).drop("word")
 
 

@@ -34,13 +34,14 @@ def pagerank(graph: TagGraph, damping: float = 0.85, tolerance: float = 0.001) -
         "overlap": F.sum(residual * image / weight),
         "image_norm": F.sum(image * image / weight),
     }
-    state = graph.tags.withColumns(
+    state = graph.tags.drop("tag").withColumns(
         {"share": F.lit(0.0), "residual": F.lit(teleport), "direction": teleport / weight}
     )
     for _ in range(MAX_PASSES):
         state, seen = materialize_measuring(_with_image(graph, state, damping), **measures)
         if (seen["worst"] or 0) <= tolerance * teleport:
-            return state.select("tag", weight, (share * weight).alias("score"))
+            solved = graph.tags.join(state.select("node", share), "node")
+            return solved.select("tag", weight, (share * weight).alias("score"))
         step = seen["norm"] / seen["curvature"]
         # Expanding the square gives the next residual's norm without another job.
         next_norm = seen["norm"] - 2 * step * seen["overlap"] + step**2 * seen["image_norm"]
@@ -59,11 +60,15 @@ def _with_image(graph: TagGraph, state: DataFrame, damping: float) -> DataFrame:
     """Add ``image = (D - damping * W) direction``, summing per post and then per tag."""
     direction = F.col("direction")
     per_post = (
-        look_up(graph.uses, state.select("tag", direction), "tag")
+        graph.uses.join(state.select("node", direction), "node")
         .groupBy("ind")
         .agg(F.sum(direction).alias("gathered"))
     )
-    per_tag = look_up(graph.uses, per_post, "ind").groupBy("tag").agg(F.sum("gathered").alias("gathered"))
+    per_tag = (
+        look_up(graph.uses, per_post, "ind")
+        .groupBy("node")
+        .agg(F.sum("gathered").alias("gathered"))
+    )
     from_neighbours = F.col("gathered") - F.col("posts") * direction
     image = F.col("link_weight") * direction - damping * from_neighbours
-    return per_tag.join(state, "tag").withColumn("image", image).drop("gathered")
+    return per_tag.join(state, "node").withColumn("image", image).drop("gathered")

@@ -6,7 +6,7 @@ aggregate combines likewise, so a large group reaches its reducer as a few candi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +32,26 @@ def commonest(label: str, count: str) -> Column:
     return F.min(F.when(F.col(label).isNotNull(), candidate))["label"]
 
 
-def last_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], **totals: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in the given order, whole."""
+    return _one_per_key(F.min_by, rows, key, order, {})
+
+
+def last_per_key(
+    rows: DataFrame, key: str, order: Sequence[Column | str], **totals: Column
+) -> DataFrame:
     """Each key's last row in the given order, whole. ``totals`` replace columns by aggregates."""
+    return _one_per_key(F.max_by, rows, key, order, totals)
+
+
+def _one_per_key(
+    choose: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column],
+) -> DataFrame:
     carried = [name for name in rows.columns if name != key and name not in totals]
-    last = F.max_by(F.struct(*carried), F.struct(*order)).alias("last")
-    merged = rows.groupBy(key).agg(last, *(total.alias(name) for name, total in totals.items()))
-    return merged.select(key, "last.*", *totals).select(*rows.columns)
+    chosen = choose(F.struct(*carried), F.struct(*order)).alias("chosen")
+    merged = rows.groupBy(key).agg(chosen, *(total.alias(name) for name, total in totals.items()))
+    return merged.select(key, "chosen.*", *totals).select(*rows.columns)

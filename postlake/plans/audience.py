@@ -70,7 +70,7 @@ def poster_summaries(posts: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def cohort_activity(users: DataFrame, locations: DataFrame) -> DataFrame:
-    """How many people of each joining year post in each year. A person is a name and joining time."""
+    """How many people, each a name and a joining time, of each joining year post in each year."""
     person = ["user_name", "date_joined"]
     named = users.where(F.col("date_joined").isNotNull() & (F.col("user_name") != ""))
     # Years have four digits, which bounds the set. The added null stands for cohort membership.
@@ -85,7 +85,9 @@ def cohort_activity(users: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_people"))
     )
     return (
-        people.withColumn("cohort_size", F.expr("max(active_people) OVER (PARTITION BY year_joined)"))
+        people.withColumn(
+            "cohort_size", F.expr("max(active_people) OVER (PARTITION BY year_joined)")
+        )
         .where(F.col("post_year").isNotNull())
         .withColumn("active_share", F.col("active_people") / F.col("cohort_size"))
     )
@@ -110,6 +112,7 @@ def distinct_posters(sketches: DataFrame) -> DataFrame:
 
     Sketches of the same country and year, such as those of several runs, are merged.
     """
-    return sketches.groupingSets([["country", "post_year"], ["country"]], "country", "post_year").agg(
+    levels = [["country", "post_year"], ["country"]]
+    return sketches.groupingSets(levels, "country", "post_year").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("poster_count")
     )

@@ -11,7 +11,7 @@ from postlake.operators.ranking import leaders
 
 
 def top_categories_by_posts(posts: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each country's categories with the most distinct posts, beside the count that repeats give."""
+    """Each country's categories with the most distinct posts, beside the count with repeats."""
     categorised = tally(posts.where(F.col("category").isNotNull()), ["category"])
     counts = (
         pair_tallies(tally(locations, ["country"]), categorised)
@@ -92,7 +92,9 @@ def media_mix(raw_posts: DataFrame) -> DataFrame:
         .groupBy(clean_value("category").alias("category"), "index")
         .agg(*(F.bool_or(holds).alias(name) for name, holds in conditions.items()))
         .groupBy("category")
-        .agg(F.count("*").alias("post_count"), *(F.count_if(name).alias(name) for name in conditions))
+        .agg(
+            F.count("*").alias("post_count"), *(F.count_if(name).alias(name) for name in conditions)
+        )
     )
 
 

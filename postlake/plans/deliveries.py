@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.entities import ENTITIES, POSTS
+from postlake.entities import ENTITIES, LOCATIONS, POSTS, TOPICS, USERS
 from postlake.functions.json_text import NUMBER_MARK, STRING_MARK, mark_kinds, parse_object
-from postlake.functions.values import null_if_any, parse_integer, row_digest
+from postlake.functions.values import interval, null_if_any, parse_integer, row_digest
 from postlake.operators.decoding import decode, usable_lines, usable_records, with_once
 from postlake.operators.envelopes import STREAM_PREFIX, stream_requests
 from postlake.operators.offsets import offset_gaps, offset_words
 
+WAITS_IN_SECONDS = (1, 10, 60, 600, 3600, 6 * 3600, 24 * 3600)
+
 _KINDS = ("bigint", "double", "boolean", "struct", "array", "string")
 _KIND_BITS = {kind: 1 << place for place, kind in enumerate(_KINDS)}
 
@@ -95,6 +100,37 @@ def audit_routes(requests: DataFrame) -> DataFrame:
     )
 
 
+def partner_delays(records: DataFrame, waits: Sequence[int] = WAITS_IN_SECONDS) -> DataFrame:
+    """How many streamed posts meet their location, and their user, within each number of seconds.
+
+    First deliveries are compared, whichever came earlier. The result shows what tolerance a job
+    that links the streams needs.
+    """
+
+    def first_arrival(topic: str) -> Column:
+        return F.min(F.when(F.col("stream_name") == topic, F.col("arrived_at"))).alias(topic)
+
+    def linked_within(topic: str, seconds: int) -> Column:
+        delay = F.abs(F.col(topic) - F.col(POSTS.topic))
+        linked = F.count_if(delay <= interval(timedelta(seconds=seconds)))
+        return F.struct(
+            F.lit(topic).alias("partner_stream"),
+            F.lit(seconds).alias("wait_seconds"),
+            linked.alias("linked_posts"),
+        )
+
+    counts = (linked_within(side.topic, wait) for side in (LOCATIONS, USERS) for wait in waits)
+    return (
+        usable_records(records, ENTITIES)
+        .groupBy("ind")
+        .agg(*map(first_arrival, TOPICS))
+        .select(F.inline(F.array(*counts)), F.count(POSTS.topic).alias("posts"))
+        .where(F.col("posts") > 0)
+        .withColumn("linked_share", F.col("linked_posts") / F.col("posts"))
+        .drop("posts")
+    )
+
+
 def reconcile_with_source(source_posts: DataFrame, raw_posts: DataFrame) -> DataFrame:
     """Posts that were never delivered, are unknown to the source or came with other values.
 
@@ -105,14 +141,19 @@ def reconcile_with_source(source_posts: DataFrame, raw_posts: DataFrame) -> Data
 
     def digests(posts: DataFrame, delivered: bool) -> DataFrame:
         return posts.where(F.col(POSTS.key).isNotNull()).select(
-            F.col(POSTS.key).alias("ind"), digest.alias("digest"), F.lit(delivered).alias("delivered")
+            F.col(POSTS.key).alias("ind"),
+            digest.alias("digest"),
+            F.lit(delivered).alias("delivered"),
         )
 
     per_post = (
         digests(source_posts, False)
         .union(digests(raw_posts, True))
         .groupBy("ind", "digest")
-        .agg(F.count_if("delivered").alias("copies"), F.bool_or(~F.col("delivered")).alias("in_source"))
+        .agg(
+            F.count_if("delivered").alias("copies"),
+            F.bool_or(~F.col("delivered")).alias("in_source"),
+        )
         .groupBy("ind")
         .agg(
             F.bool_or("in_source").alias("in_source"),
@@ -143,7 +184,9 @@ def reconcile_paths(lines: DataFrame, records: DataFrame) -> DataFrame:
                 for entity in ENTITIES
             )
         )
-        return rows.select(topic, "ind", digest, F.lit(path)).toDF("entity", "ind", "digest", "paths")
+        return rows.select(topic, "ind", digest, F.lit(path)).toDF(
+            "entity", "ind", "digest", "paths"
+        )
 
     status = (
         F.when(F.bit_or("paths") == batch, "batch_only")

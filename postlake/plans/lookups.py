@@ -12,7 +12,7 @@ from postlake.functions.values import null_if_any
 from postlake.operators.combining import stack
 from postlake.operators.quantiles import values_at_places
 
-# A 64-bit key is narrowed down 16 bits at a time, so no step orders more than 65,536 rows per table.
+# A 64-bit key is narrowed down 16 bits at a time, so no step orders over 65,536 rows per table.
 _KEY_SHIFTS = (48, 32, 16)
 
 
@@ -34,7 +34,9 @@ def keys_at_offset(sources: Mapping[Entity, DataFrame], row_offset: int | None =
     if row_offset is None:
         row_offset = sources[POSTS].count() // 2
     keys = stack(
-        rows.select(F.lit(entity.source_table), entity.key, F.lit(1)).toDF("table_name", "ind", "weight")
+        rows.select(F.lit(entity.source_table), entity.key, F.lit(1)).toDF(
+            "table_name", "ind", "weight"
+        )
         for entity, rows in sources.items()
     )
     offset = F.lit(row_offset).cast("bigint")
@@ -47,6 +49,8 @@ def keys_at_offset(sources: Mapping[Entity, DataFrame], row_offset: int | None =
     )
     post_key = F.max(F.when(F.col("table_name") == POSTS.source_table, F.col("ind")))
     one_per_table = F.collect_list(F.struct("table_name", offset.alias("row_offset"), "ind"))
-    return found.select(F.inline(one_per_table), post_key.alias("post_key")).select(
-        "table_name", "row_offset", "ind", F.col("ind").eqNullSafe(F.col("post_key")).alias("matches_post")
+    return (
+        found.select(F.inline(one_per_table), post_key.alias("post_key"))
+        .withColumn("matches_post", F.col("ind").eqNullSafe(F.col("post_key")))
+        .drop("post_key")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlake.functions.geo import cell_column, cell_number, cell_row, on_globe
 from postlake.operators.components import connected_components
 from postlake.operators.decoding import with_once
-from postlake.operators.pairing import versions
+from postlake.operators.pairing import keyed, versions
 from postlake.operators.ranking import commonest
 from postlake.sources.scratch import materialize
 
@@ -36,13 +36,18 @@ def points(locations: DataFrame) -> DataFrame:
 
 def grid_density(posts: DataFrame, locations: DataFrame) -> DataFrame:
     """Distinct posts per cell, with the cell's leading category."""
-    located = versions(points(locations), CELL)
-    categories = versions(posts.where(F.col("category").isNotNull()), ["category"])
-    # Rows without a category count every post of a cell, those with one count its posts there.
+    # A post has a row for each of its categories and one without, which counts it in its cell.
+    categories = (
+        keyed(posts)
+        .where(F.col("category").isNotNull())
+        .groupingSets([["ind", "category"], ["ind"]], "ind", "category")
+        .count()
+    )
     counts = (
-        located.unionByName(located.join(categories, "ind"), allowMissingColumns=True)
+        versions(points(locations), CELL)
+        .join(categories, "ind", "left")
         .groupBy(*CELL, "category")
-        .agg(F.count("ind").alias("posts"))
+        .agg(F.count("*").alias("posts"))
     )
     in_a_category = F.when(F.col("category").isNotNull(), F.col("posts")).otherwise(0)
     return counts.groupBy(*CELL).agg(
@@ -60,15 +65,17 @@ def hotspots(locations: DataFrame) -> DataFrame:
     """
     row, column = map(F.col, CELL)
     cells = points(locations).groupBy(*CELL).agg(F.count("*").alias("point_count"))
+    above_mean = F.expr("point_count * count(*) OVER () > sum(point_count) OVER ()")
     busy = materialize(
-        cells.withColumn("is_busy", F.expr("point_count * count(*) OVER () > sum(point_count) OVER ()"))
+        cells.withColumn("is_busy", above_mean)
         .where("is_busy")
         .select(*CELL, "point_count", cell_number(row, column).alias("node"))
     )
-    around = [cell_number(row + north, cell_column(column + east)) for north, east in _NEIGHBOUR_STEPS]
-    touching = busy.select(F.col("node").alias("a"), F.explode(F.array(*around)).alias("b")).join(
-        busy.select(F.col("node").alias("b")), "b"
+    around = F.array(
+        *(cell_number(row + north, cell_column(column + east)) for north, east in _NEIGHBOUR_STEPS)
     )
+    neighbours = busy.select(F.col("node").alias("a"), F.explode(around).alias("b"))
+    touching = neighbours.join(busy.select(F.col("node").alias("b")), "b")
     return busy.join(connected_components(touching), "node").select(
         *CELL,
         "point_count",

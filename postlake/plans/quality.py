@@ -1,4 +1,4 @@
-"""What is wrong with the delivered records: missing values, bad values, repeats and lost partners."""
+"""What is wrong with the delivered records: missing and bad values, repeats, lost partners."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from postlake.entities import LOCATIONS, POSTS, USERS, Entity
 from postlake.functions.posts import AGE_GROUPS, PLACEHOLDERS
 from postlake.functions.values import null_if_any, parse_decimal, row_digest
 from postlake.operators.cleaning import clean_value
-from postlake.operators.combining import stack
+from postlake.operators.combining import look_up, stack
+from postlake.operators.pairing import keyed
+from postlake.operators.ranking import commonest
 
 
 def follower_readings(raw_posts: DataFrame) -> DataFrame:
@@ -24,7 +26,10 @@ def follower_readings(raw_posts: DataFrame) -> DataFrame:
     )
     texts = raw_posts.groupBy(text).agg(F.count("*").alias("row_count"))
     return texts.select(
-        text.alias("follower_text"), followers.alias("followers"), status.alias("status"), "row_count"
+        text.alias("follower_text"),
+        followers.alias("followers"),
+        status.alias("status"),
+        "row_count",
     )
 
 
@@ -98,6 +103,48 @@ def _value_rules(entity: Entity) -> dict[str, Column]:
     }
 
 
+def spelling_variants(labelled: Mapping[str, DataFrame]) -> DataFrame:
+    """The labels that differ from a commoner one only in case or outer spaces.
+
+    Takes clean tables by the name of their label column. Reports compare labels exactly, so each
+    of these spellings takes rows away from its usual one.
+    """
+    spellings = (
+        stack(
+            rows.select(F.lit(name).alias("column_name"), F.col(name).alias("spelling"))
+            for name, rows in labelled.items()
+        )
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("label", F.lower(F.trim("spelling")))
+    )
+    usual = spellings.groupBy("column_name", "label").agg(
+        commonest("spelling", "row_count").alias("usual_spelling")
+    )
+    return (
+        look_up(spellings, usual, "column_name", "label")
+        .where(~F.col("spelling").eqNullSafe(F.col("usual_spelling")))
+        .select("column_name", "spelling", "usual_spelling", "row_count")
+    )
+
+
+def early_posts(users: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per joining year, the posts with both times and how many are dated before their user joined.
+
+    A post counts once, and as early if any of its versions is.
+    """
+    joined = keyed(users).groupBy("ind", "year_joined").agg(F.max("date_joined").alias("joined"))
+    posted = keyed(locations).groupBy("ind").agg(F.min("timestamp").alias("posted"))
+    is_early = F.col("posted") < F.col("joined")
+    return (
+        joined.join(posted, "ind")
+        .where(is_early.isNotNull())
+        .groupBy("year_joined")
+        .agg(F.count("*").alias("post_count"), F.count_if(is_early).alias("early_posts"))
+        .withColumn("early_share", F.col("early_posts") / F.col("post_count"))
+    )
+
+
 def one_per_record(rows: DataFrame) -> DataFrame:
     """One whole clean row per record number, with its numbers of ``deliveries`` and ``versions``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.entities import LOCATIONS, POSTS, USERS, Entity
-from postlake.operators.cleaning import spread_coordinates
+from postlake.operators.cleaning import clean, spread_coordinates
 from postlake.operators.communities import communities
 from postlake.operators.cooccurrence import TagGraph, frequent_pairs
 from postlake.operators.envelopes import unwrap_stream_records, unwrap_topic_records
@@ -21,7 +21,13 @@ from postlake.plans import (
     reposts,
     tags,
 )
-from postlake.sources.tables import read_clean, read_raw_tables, read_source_tables, read_table
+from postlake.sources.tables import (
+    read_clean,
+    read_raw_tables,
+    read_source_tables,
+    read_spread,
+    read_table,
+)
 
 # Cleaning
 
@@ -140,6 +146,17 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_values(read_raw_tables(spark, data_dir))
 
 
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of a category or country that split its counts by case or outer spaces."""
+    posts, locations = read_clean(spark, data_dir, POSTS, LOCATIONS)
+    return quality.spelling_variants({"category": posts, "country": locations})
+
+
+def posts_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts of each joining year are dated before their user joined."""
+    return quality.early_posts(*read_clean(spark, data_dir, USERS, LOCATIONS))
+
+
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row for each post, however often it was delivered."""
     return quality.one_per_record(clean_posts(spark, data_dir))
@@ -163,14 +180,16 @@ def lookup_post(spark: SparkSession, data_dir: str, unique_id: str | None = None
     return lookups.posts_with_id(read_table(spark, data_dir, POSTS.source_table), unique_id)
 
 
-def source_row_at_offset(spark: SparkSession, data_dir: str, row_offset: int | None = None) -> DataFrame:
+def source_row_at_offset(
+    spark: SparkSession, data_dir: str, row_offset: int | None = None
+) -> DataFrame:
     """The key at one offset of each source table, showing whether the three line up."""
     return lookups.keys_at_offset(read_source_tables(spark, data_dir), row_offset)
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types found in each landed topic, revealing drift from the declared ones."""
-    return deliveries.infer_fields(read_table(spark, data_dir, "topic_lines"))
+    return deliveries.infer_fields(read_spread(spark, data_dir, "topic_lines"))
 
 
 def landing_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,30 +199,37 @@ def landing_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_topic_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted topic envelopes unpacked into single records, ready for landing."""
-    return unwrap_topic_records(read_table(spark, data_dir, "gateway_requests"))
+    return unwrap_topic_records(read_spread(spark, data_dir, "gateway_requests"))
 
 
 def unwrap_stream_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream envelopes unpacked into records, each routed to the stream that its path names."""
-    return unwrap_stream_records(read_table(spark, data_dir, "gateway_requests"))
+    return unwrap_stream_records(read_spread(spark, data_dir, "gateway_requests"))
 
 
 def envelope_route_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream envelopes that name another stream than their path, and the load per partition key."""
-    return deliveries.audit_routes(read_table(spark, data_dir, "gateway_requests"))
+    return deliveries.audit_routes(read_spread(spark, data_dir, "gateway_requests"))
+
+
+def partner_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a streamed post has to wait for its location and its user."""
+    return deliveries.partner_delays(read_spread(spark, data_dir, "stream_records"))
 
 
 def source_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that were never delivered, are unknown to the source or came with other values."""
     return deliveries.reconcile_with_source(
-        read_table(spark, data_dir, POSTS.source_table), read_table(spark, data_dir, POSTS.raw_table)
+        read_table(spark, data_dir, POSTS.source_table), read_table(
+            spark, data_dir, POSTS.raw_table
+        )
     )
 
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the batch path and the stream path delivered the same clean records."""
     return deliveries.reconcile_paths(
-        read_table(spark, data_dir, "topic_lines"), read_table(spark, data_dir, "stream_records")
+        read_spread(spark, data_dir, "topic_lines"), read_spread(spark, data_dir, "stream_records")
     )
 
 
@@ -260,27 +286,31 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tags_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used tags of each category."""
-    return tags.top_tags(clean_posts(spark, data_dir))
+    return tags.top_tags(_tagged_posts(spark, data_dir))
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags with at least a thousandth of all uses, with estimated counts."""
-    return tags.frequent_tags(clean_posts(spark, data_dir))
+    return tags.frequent_tags(_tagged_posts(spark, data_dir))
 
 
 def tag_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags that at least three posts use together, and how much more often than by chance."""
-    return frequent_pairs(tags.post_tags(clean_posts(spark, data_dir)), min_posts=3)
+    return frequent_pairs(tags.post_tags(_tagged_posts(spark, data_dir)), min_posts=3)
 
 
 def tag_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each tag is among the tags that it is used with."""
-    return pagerank(TagGraph.of(tags.post_tags(clean_posts(spark, data_dir))))
+    return pagerank(TagGraph.of(tags.post_tags(_tagged_posts(spark, data_dir))))
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of tags that are mostly used with each other."""
-    return communities(TagGraph.of(tags.post_tags(clean_posts(spark, data_dir))))
+    return communities(TagGraph.of(tags.post_tags(_tagged_posts(spark, data_dir))))
+
+
+def _tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean(read_spread(spark, data_dir, POSTS.raw_table), POSTS)
 
 
 # Places

@@ -46,7 +46,9 @@ def category_maxima(counts: DataFrame, by: str) -> DataFrame:
 
     The count need not belong to that category; :func:`top_categories` gives the one that it does.
     """
-    return counts.groupBy(by).agg(*(F.max(name).alias(name) for name in ("category", "category_count")))
+    return counts.groupBy(by).agg(
+        *(F.max(name).alias(name) for name in ("category", "category_count"))
+    )
 
 
 def poster_reach(posts: DataFrame, locations: DataFrame) -> DataFrame:

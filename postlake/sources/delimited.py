@@ -41,4 +41,6 @@ def read_delimited(
 
 def _dialect(header: bool, separator: str) -> dict[str, object]:
     """Quotes are doubled, as in RFC 4180, so a backslash is an ordinary character."""
-    return {"header": header, "sep": separator, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
+    # Left unset, the character that escapes the escape is NUL, which the reader would then drop.
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return {"header": header, "sep": separator, "encoding": "UTF-8", "lineSep": "\n", **quoting}

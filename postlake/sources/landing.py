@@ -1,4 +1,7 @@
-"""The landing folder: JSON lines under ``topics/<topic>/partition=<n>/*.json``."""
+"""The landing folder: JSON lines under ``topics/<topic>/partition=<n>/*.json``.
+
+Readers also take a topic's folder with a prefix, such as ``team.pin`` for ``pin``.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +13,11 @@ from pyspark.sql import functions as F
 
 from postlake.entities import TOPICS, Entity
 from postlake.operators.cleaning import clean
+from postlake.operators.combining import stack
 from postlake.operators.decoding import decode
 from postlake.session import concurrently
 from postlake.sources.files import Files, escape_glob
+from postlake.sources.streams import short_topic
 
 _STAGED_FILE = re.compile(r".*/topic=([^/]+)/(partition=[^/]+)/([^/]+)\.txt")
 
@@ -48,12 +53,13 @@ def land_lines(lines: DataFrame, landing_dir: str, delivery: str) -> None:
 
 def read_lines(spark: SparkSession, landing_dir: str, topic: str) -> DataFrame:
     """The ``partition_id`` and ``line`` of all a topic's files. A topic yet to land is empty."""
-    folder = f"{landing_dir}/topics/{topic}"
+    folders = Files(spark, landing_dir).matching(landing_dir, f"topics/{_folder_pattern(topic)}")
     schema = "value string, partition int"
-    if Files(spark, folder).exists(folder):
-        text = spark.read.schema(schema).text(escape_glob(folder), pathGlobFilter="*.json")
-    else:
-        text = spark.createDataFrame([], schema)
+    scans = [
+        spark.read.schema(schema).text(escape_glob(folder), pathGlobFilter="*.json")
+        for folder in folders
+    ]
+    text = stack(scans) if scans else spark.createDataFrame([], schema)
     lines = text.select(F.col("partition").alias("partition_id"), F.col("value").alias("line"))
     return lines.where(~is_blank(F.col("line")))
 
@@ -71,13 +77,17 @@ def load_topic(spark: SparkSession, landing_dir: str, entity: Entity) -> DataFra
 
 def stream_lines(spark: SparkSession, landing_dir: str, topics: list[str]) -> DataFrame:
     """The ``topic`` and ``line`` of landing files as a stream, which takes in each file once."""
-    pattern = f"{escape_glob(landing_dir)}/topics/{{{','.join(topics)}}}/partition=*/*.json"
+    pattern = f"{escape_glob(landing_dir)}/topics/{_folder_pattern(*topics)}/partition=*/*.json"
     # A file keeps its age when it is moved into place, so no file may be passed over as too old.
     text = spark.readStream.option("maxFileAge", "36500d").text(pattern)
-    topic = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3))
+    topic = short_topic(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)))
     return text.select(topic.alias("topic"), F.col("value").alias("line"))
 
 
+def _folder_pattern(*topics: str) -> str:
+    return "{" + ",".join(f"{topic},*.{topic}" for topic in topics) + "}"
+
+
 def _write_line_files(lines: DataFrame, folder: str) -> None:
     one_line = F.col("line")
     for line_break in "\r\n":

@@ -1,4 +1,4 @@
-"""Stream sources. Jobs take a streaming DataFrame, so any source that gives these layouts will do."""
+"""Stream sources. Jobs take a streaming DataFrame, so any source with these layouts will do."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from postlake.entities import STREAM_RECORD_SCHEMA, TOPIC_LINE_SCHEMA
 
+KINESIS_FORMATS = ("kinesis", "aws-kinesis")
+KINESIS_SEQUENCE_DIGITS = 129
+
 
 @dataclass(frozen=True)
 class StreamSource:
-    """Where a stream comes from: ``kafka``, or a file format whose files have the layout's columns."""
+    """Where a stream comes from: Kafka, Kinesis, or files that have the layout's columns."""
 
     format: str = "parquet"
     path: str | None = None
@@ -29,6 +32,8 @@ class StreamSource:
         """The stream as numbered records."""
         if self.format == "kafka":
             return kafka_stream_records(self._load(spark))
+        if self.format in KINESIS_FORMATS:
+            return kinesis_stream_records(self._load(spark))
         return self._load(spark, STREAM_RECORD_SCHEMA)
 
     def _load(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
@@ -38,7 +43,7 @@ class StreamSource:
 def kafka_topic_lines(messages: DataFrame) -> DataFrame:
     """The Kafka source's columns as topic lines."""
     return messages.select(
-        _short_topic().alias("topic"),
+        short_topic(F.col("topic")).alias("topic"),
         F.col("partition").alias("partition_id"),
         F.col("offset").alias("line_offset"),
         _utc_time().alias("produced_at"),
@@ -50,18 +55,32 @@ def kafka_stream_records(messages: DataFrame, max_partitions: int = 1 << 16) ->
     """The Kafka source's columns as stream records, numbered in each partition's order."""
     return messages.select(
         (F.col("offset") * max_partitions + F.col("partition")).alias("sequence_number"),
-        _short_topic().alias("stream_name"),
+        short_topic(F.col("topic")).alias("stream_name"),
         F.col("key").cast("string").alias("partition_key"),
         _utc_time().alias("arrived_at"),
         F.coalesce("value", F.lit(b"")).alias("data"),
     )
 
 
-def _short_topic() -> Column:
-    """``pin`` for both ``pin`` and ``team.pin``."""
-    return F.substring_index("topic", ".", -1)
+def kinesis_stream_records(records: DataFrame) -> DataFrame:
+    """A Kinesis source's columns as stream records.
+
+    Its sequence numbers are too long for any numeric type, so they stay text, padded to sort right.
+    """
+    return records.select(
+        F.lpad("sequenceNumber", KINESIS_SEQUENCE_DIGITS, "0").alias("sequence_number"),
+        short_topic(F.col("streamName")).alias("stream_name"),
+        F.col("partitionKey").alias("partition_key"),
+        _utc_time("approximateArrivalTimestamp").alias("arrived_at"),
+        "data",
+    )
+
+
+def short_topic(name: Column) -> Column:
+    """``pin`` for ``pin``, ``team.pin`` and ``streaming-team-pin`` alike."""
+    return F.substring_index(F.substring_index(name, ".", -1), "-", -1)
 
 
-def _utc_time() -> Column:
-    since_epoch = F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
+def _utc_time(instant: str = "timestamp") -> Column:
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
     return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch

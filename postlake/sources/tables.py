@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.entities import ENTITIES, STREAM_RECORD_SCHEMA, TOPIC_LINE_SCHEMA, Entity
 from postlake.operators.cleaning import clean
-from postlake.sources.files import escape_glob
+from postlake.sources.files import Files, escape_glob
+
+# Stored bytes: the usual size of a row group, and the least that is worth a task of heavy work.
+ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 512 << 10
 
 # Raw tables hold everything but the key as text; source tables have these types instead.
 _SOURCE_TYPES = {
@@ -41,6 +47,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table for heavy work per row, such as parsing JSON or splitting text.
+
+    A row group is read by one task. A table with so few that three cores in four would idle is
+    dealt out over the cores first; a larger one is not shuffled.
+    """
+    return _spread(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
 def read_clean(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
     """The cleaned raw table of each entity."""
     return [clean(read_table(spark, data_dir, entity.raw_table), entity) for entity in entities]
@@ -61,8 +76,17 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream; files added to its folder arrive as later micro-batches."""
     # The file source takes a folder or a pattern. The braces make a pattern that fits a file too.
-    return (
+    rows = (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", max_batch_bytes)
         .parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
     )
+    return _spread(rows, f"{data_dir}/{name}.parquet")
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    stored_bytes = Files(spark, path).size(path)
+    scan_tasks = math.ceil(stored_bytes / ROW_GROUP_BYTES) or 1
+    tasks = min(stored_bytes // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks >= 4 * scan_tasks else rows

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlake.entities import POSTS, USERS
 from postlake.operators.decoding import usable_records
-from postlake.operators.ranking import last_per_key
+from postlake.operators.ranking import first_per_key, last_per_key
 from postlake.session import cached
 from postlake.sources.store import TableStore
 from postlake.streaming.running import Target, maintain, recall
@@ -46,7 +46,7 @@ def read_first_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first(posts: DataFrame) -> DataFrame:
-    return last_per_key(posts, "ind", [F.bitwise_not("sequence_number")])
+    return first_per_key(posts, "ind", ["sequence_number"])
 
 
 def start_current_users(records: DataFrame, target: Target) -> StreamingQuery:

@@ -27,6 +27,7 @@ WAITING = "waiting_posts"
 
 TOLERANCE = timedelta(minutes=10)
 _PARTNERS = {"location": LOCATIONS, "user": USERS}
+_SHOWN = {"post": "category", "location": "country", "user": "user_name"}
 _POST = ["sequence_number", "ind", "arrived_at"]
 
 
@@ -40,25 +41,26 @@ def link_records(
     """
     span = 2 * tolerance
 
-    def side(entity: Entity, role: str, column: str, slot: Column) -> DataFrame:
-        rows = usable_records(records, [entity], [column]).withColumn("slot", slot).select(
+    def side(entity: Entity, role: str, slot: Column) -> DataFrame:
+        slotted = usable_records(records, [entity], [_SHOWN[role]]).withColumn("slot", slot)
+        rows = slotted.select(
             "ind",
             F.timestamp_seconds(F.col("slot") * int(span.total_seconds())).alias("slot"),
             F.col("sequence_number").alias(f"{role}_sequence"),
             F.col("arrived_at").alias(f"{role}_arrival"),
-            column,
+            _SHOWN[role],
         )
         if max_lateness is None:
             return rows
-        return rows.withWatermark("slot", f"{int((max_lateness + 2 * span).total_seconds())} seconds")
+        delay = max_lateness + 2 * span
+        return rows.withWatermark("slot", f"{int(delay.total_seconds())} seconds")
 
-    linked = side(POSTS, "post", "category", _post_slot(tolerance))
-    for (role, entity), column in zip(_PARTNERS.items(), ("country", "user_name")):
+    linked = side(POSTS, "post", _post_slot(tolerance))
+    for role, entity in _PARTNERS.items():
+        partners = side(entity, role, _partner_slots(tolerance))
         in_time = F.abs(F.col(f"{role}_arrival") - F.col("post_arrival")) <= interval(tolerance)
-        linked = linked.join(side(entity, role, column, _partner_slots(tolerance)), ["ind", "slot"]).where(in_time)
-    return linked.select(
-        "post_sequence", "location_sequence", "user_sequence", "ind", "category", "country", "user_name"
-    )
+        linked = linked.join(partners, ["ind", "slot"]).where(in_time)
+    return linked.select(*(f"{role}_sequence" for role in _SHOWN), "ind", *_SHOWN.values())
 
 
 def start_linking(
@@ -71,7 +73,9 @@ def start_linking(
     return append_to_table(link_records(records, tolerance, max_lateness), target, LINKED)
 
 
-def start_unmatched(records: DataFrame, target: Target, tolerance: timedelta = TOLERANCE) -> StreamingQuery:
+def start_unmatched(
+    records: DataFrame, target: Target, tolerance: timedelta = TOLERANCE
+) -> StreamingQuery:
     """Keep the posts that have no location or no user within the tolerance so far.
 
     Only the outermost partner times of a record number and slot matter, so a post meets one stored
@@ -83,9 +87,12 @@ def start_unmatched(records: DataFrame, target: Target, tolerance: timedelta = T
         with cached(batch):
             is_post = F.col("stream_name") == POSTS.topic
             posts = batch.where(is_post).select(*_POST, F.lit(False).alias("listed"))
-            times = store.merge(PARTNER_TIMES, _partner_times(batch.where(~is_post), tolerance), _outermost)
+            times = store.merge(
+                PARTNER_TIMES, _partner_times(batch.where(~is_post), tolerance), _outermost
+            )
             if WAITING in store:
-                listed = _latest_verdict(recall(store, WAITING, times, "ind")).where(_lacks_partner())
+                earlier = _latest_verdict(recall(store, WAITING, times, "ind"))
+                listed = earlier.where(_lacks_partner())
                 posts = listed.select(*_POST, F.lit(True).alias("listed")).union(posts)
                 times = _outermost(recall(store, PARTNER_TIMES, batch, "ind"))
             verdicts = _judge(posts, times, tolerance).where(F.col("listed") | _lacks_partner())
@@ -134,12 +141,16 @@ def _judge(posts: DataFrame, times: DataFrame, tolerance: timedelta) -> DataFram
         return (in_first_slot | in_second_slot).eqNullSafe(True).alias(f"has_{role}")
 
     slotted = posts.withColumn("slot", _post_slot(tolerance))
-    return look_up(slotted, times, "ind", "slot", how="left").select(*posts.columns, *map(has_partner, _PARTNERS))
+    return look_up(slotted, times, "ind", "slot", how="left").select(
+        *posts.columns, *map(has_partner, _PARTNERS)
+    )
 
 
 def _latest_verdict(verdicts: DataFrame) -> DataFrame:
     """A partner, once found, stays found."""
-    return verdicts.groupBy(*_POST).agg(*(F.max(f"has_{role}").alias(f"has_{role}") for role in _PARTNERS))
+    return verdicts.groupBy(*_POST).agg(
+        *(F.max(f"has_{role}").alias(f"has_{role}") for role in _PARTNERS)
+    )
 
 
 def _lacks_partner() -> Column:

@@ -27,7 +27,7 @@ def add_pairs(
 ) -> DataFrame:
     """Take in a batch of two entities' records and return the pair counts so far, as ``weight``.
 
-    ``topic`` is the column that tells the entities apart; ``sides`` names the column counted of each.
+    The column ``topic`` tells the entities apart; ``sides`` names the column counted of each.
     """
 
     def split(partners: DataFrame) -> list[DataFrame]:

@@ -34,7 +34,9 @@ SESSION_GAP = timedelta(minutes=30)
 _READING = ["poster_name", "sequence_number", "follower_count"]
 
 
-def start_sessions(records: DataFrame, target: Target, gap: timedelta = SESSION_GAP) -> StreamingQuery:
+def start_sessions(
+    records: DataFrame, target: Target, gap: timedelta = SESSION_GAP
+) -> StreamingQuery:
     """Keep each poster's sessions: runs of posts with no pause longer than the gap.
 
     Posts within a slot as long as the gap share a session, so they are counted per slot before the
@@ -52,7 +54,9 @@ def start_sessions(records: DataFrame, target: Target, gap: timedelta = SESSION_
         )
         store.merge(SESSIONS, _join_sessions(slots, gap), partial(_join_sessions, gap=gap))
 
-    posts = usable_records(records, [POSTS], ["poster_name"]).where(known_poster(F.col("poster_name")))
+    posts = usable_records(records, [POSTS], ["poster_name"]).where(
+        known_poster(F.col("poster_name"))
+    )
     return maintain(posts.select("poster_name", arrival), target, SESSIONS, update)
 
 
@@ -82,21 +86,24 @@ def start_follower_changes(
 ) -> StreamingQuery:
     """Compare each readable follower count with the poster's one before, in sequence order.
 
-    A batch normally needs only its posters' last readings. If one of a poster's records comes out of
-    sequence, their stored steps are worked out again and the corrected ones take over.
+    A batch normally needs only its posters' last readings. If one of a poster's records comes out
+    of sequence, their stored steps are worked out again and the corrected ones take over.
     """
 
     def update(store: TableStore, batch: DataFrame) -> None:
         with cached(batch):
             readings = _with_earlier_readings(store, batch) if LAST_READINGS in store else batch
-            blocked = split_large_keys(readings, "poster_name", F.col("sequence_number"), rows_per_task)
+            blocked = split_large_keys(
+                readings, "poster_name", F.col("sequence_number"), rows_per_task
+            )
             reading = F.struct("sequence_number", "follower_count")
             steps = with_neighbours(blocked, ["poster_name"], ["sequence_number"], reading)
             store.merge(FOLLOWER_STEPS, steps.select(*_READING, "previous"), _shortest_steps)
             store.merge(LAST_READINGS, _last_readings(batch), _last_readings)
 
     own = records.where(F.col("stream_name") == POSTS.topic)
-    readable = decode(own, utf8_text(F.col("data")), [POSTS.key, "poster_name", "follower_count"]).where(
+    posts = decode(own, utf8_text(F.col("data")), [POSTS.key, "poster_name", "follower_count"])
+    readable = posts.where(
         parse_integer(F.col(POSTS.key)).isNotNull()
         & known_poster(F.col("poster_name"))
         & parse_scaled_count(F.col("follower_count")).isNotNull()
@@ -108,7 +115,8 @@ def read_follower_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The steps of :func:`start_follower_changes` at which the count changed its exact value."""
     before, after = F.col("previous.follower_count"), F.col("follower_count")
     steps = TableStore(spark, folder).read(FOLLOWER_STEPS, _shortest_steps)
-    return steps.where((before != after) & (exact_scaled_count(before) != exact_scaled_count(after))).select(
+    changed = (before != after) & (exact_scaled_count(before) != exact_scaled_count(after))
+    return steps.where(changed).select(
         "sequence_number",
         "poster_name",
         parse_scaled_count(before).alias("previous_followers"),

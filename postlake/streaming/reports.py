@@ -43,7 +43,9 @@ def start_median_followers(records: DataFrame, target: Target) -> StreamingQuery
     """Keep the exact median follower count of each age group current, from a running histogram."""
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        histogram = add_pairs(store, batch, "stream_name", {USERS: "age_group", POSTS: "follower_count"})
+        histogram = add_pairs(
+            store, batch, "stream_name", {USERS: "age_group", POSTS: "follower_count"}
+        )
         store.replace(MEDIAN_FOLLOWERS, questions.median_followers(histogram, ["age_group"]))
 
     usable = usable_records(records, [USERS, POSTS], ["age", "follower_count"])
@@ -53,12 +55,16 @@ def start_median_followers(records: DataFrame, target: Target) -> StreamingQuery
 def start_users_joined(records: DataFrame, target: Target) -> StreamingQuery:
     """Keep the user records and the distinct record numbers of each joining year current."""
     users = with_dimensions(usable_records(records, [USERS], ["date_joined"]))
-    return _start_totals(users, ["year_joined"], target, USERS_JOINED, number_users_joined=F.count("*"))
+    return _start_totals(
+        users, ["year_joined"], target, USERS_JOINED, number_users_joined=F.count("*")
+    )
 
 
 def start_hourly_volume(records: DataFrame, target: Target) -> StreamingQuery:
     """Keep each stream's records, bytes, unusable records and distinct keys per hour of arrival."""
-    hourly = decoded_records(records).withColumn("window_start", F.window("arrived_at", "1 hour")["start"])
+    hourly = decoded_records(records).withColumn(
+        "window_start", F.window("arrived_at", "1 hour")["start"]
+    )
     return _start_totals(
         hourly,
         ["stream_name", "window_start"],
@@ -76,12 +82,16 @@ def hourly_health(volume: DataFrame) -> DataFrame:
     return volume.withColumn("repeat_count", repeats).drop("distinct_keys")
 
 
-def start_trending(records: DataFrame, target: Target, hours: int = 6, places: int = 3) -> StreamingQuery:
+def start_trending(
+    records: DataFrame, target: Target, hours: int = 6, places: int = 3
+) -> StreamingQuery:
     """Keep the leading categories of the windows of some hours that start at every full hour."""
 
     def update(store: TableStore, counts: DataFrame) -> None:
         order = [F.desc("record_count"), "category"]
-        store.replace(TRENDING, first_places(counts, ["window_start"], order, places, "category_place"))
+        store.replace(
+            TRENDING, first_places(counts, ["window_start"], order, places, "category_place")
+        )
 
     counts = (
         usable_records(records, [POSTS], ["category"])
@@ -116,6 +126,8 @@ def _start_totals(
     def update(store: TableStore, batch: DataFrame) -> None:
         known = store.read(name).unionByName(batch) if name in store else batch
         latest = (F.max(total_name).alias(total_name) for total_name in totals)
-        store.replace(name, known.groupBy(*groups).agg(*latest, F.sum("distinct_keys").alias("distinct_keys")))
+        store.replace(
+            name, known.groupBy(*groups).agg(*latest, F.sum("distinct_keys").alias("distinct_keys"))
+        )
 
     return maintain(touched, target, name, update, output_mode="update")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from postlake.operators.combining import look_up
 from postlake.sources.store import TableStore
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State outgrows the heap, so it is kept in RocksDB unless the session names a store itself. A batch
+# then uploads only its changes, and a join opens one database per partition instead of four.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_DEFAULTS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -104,11 +112,14 @@ def _start(rows: DataFrame, writer: DataStreamWriter, target: Target, name: str)
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", target.checkpoint(name)).trigger(**trigger)
     settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    # State outgrows the heap, so RocksDB is the default. A stream copies the settings as it starts.
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE_SETTING)
+    # A stream copies the settings as it starts, so the session has the defaults only that long.
+    with _starting:
+        unset = [key for key in STATE_DEFAULTS if settings.get(key, None) is None]
+        lent = unset if STATE_STORE in unset else []
+        for key in lent:
+            settings.set(key, STATE_DEFAULTS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in lent:
+                settings.unset(key)

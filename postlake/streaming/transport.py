@@ -32,7 +32,10 @@ def start_publishing(
     """Write streamed source rows as stream envelopes, to one output per stream."""
     return [
         append_to_table(
-            stream_envelopes(rows, entity, spread_keys), target, STREAM_PREFIX + entity.topic, table_format
+            stream_envelopes(rows, entity, spread_keys),
+            target,
+            STREAM_PREFIX + entity.topic,
+            table_format,
         )
         for entity, rows in sources.items()
     ]
@@ -50,7 +53,7 @@ def start_cleaning(
     table_format: str = "parquet",
     entities: Sequence[Entity] = ENTITIES,
 ) -> list[StreamingQuery]:
-    """Clean the streams by the batch rules and append each to its table, with its own checkpoint."""
+    """Clean each stream by the batch rules and append it to its table, with its own checkpoint."""
     return [
         append_to_table(clean_stream(records, entity), target, entity.name, table_format)
         for entity in entities
@@ -71,7 +74,9 @@ def start_landing(lines: DataFrame, landing_dir: str, target: Target) -> Streami
                 landed = recall(store, LANDED_OFFSETS, words, "word", *PARTITION)
                 fresh = without_offsets(fresh, merge_words(landed))
             # The version only moves on when the batch is published, so a replay has the same name.
-            land_lines(fresh, landing_dir, f"{uuid5(NAMESPACE_URL, store.folder).hex}-{store.version}")
+            land_lines(
+                fresh, landing_dir, f"{uuid5(NAMESPACE_URL, store.folder).hex}-{store.version}"
+            )
             store.merge(LANDED_OFFSETS, words, merge_words)
 
     known = lines.where(F.col("topic").isin(*TOPICS)).select(*LINE_POSITION, "line")

@@ -145,7 +145,9 @@ def _json_text(random: Random, value: object) -> str:
 
 
 def _moment(random: Random) -> datetime:
-    return NIGHT + timedelta(minutes=5 * random.randrange(48), microseconds=random.choice([0, 0, 1]))
+    return NIGHT + timedelta(
+        minutes=5 * random.randrange(48), microseconds=random.choice([0, 0, 1])
+    )
 
 
 def _topic_lines(random: Random) -> list[dict]:
@@ -159,7 +161,9 @@ def _topic_lines(random: Random) -> list[dict]:
                 "partition_id": random.choice([0, 0, 0, 1, 12]),
                 "line_offset": offset,
                 "produced_at": _moment(random),
-                "line": random.choice([_json_text(random, _json_record(random, entity))] * 40 + [None]),
+                "line": random.choice(
+                    [_json_text(random, _json_record(random, entity))] * 40 + [None]
+                ),
             }
         )
     return [*lines, *random.choices(lines, k=30)]

@@ -6,6 +6,13 @@ from postlake.session import build_session
 from tests.awkward import write_awkward_dataset
 from tests.support import dataset, write_dataset
 
+# The tests run thousands of tiny jobs, on which the optimising compiler never pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without Hadoop's native library, the default manager starts several processes for each rename.
+CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +21,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.streaming.checkpointFileManagerClass": CHECKPOINT_FILES,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -29,13 +38,13 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+def folders(awkward_dir, tmp_path_factory) -> dict[str, str]:
+    """The dataset folders that queries are checked on, by name."""
+    empty_dir = write_dataset(tmp_path_factory.mktemp("empty"))
+    return {"sf0.01": dataset("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(params=["sf0.01", "awkward"])
-def data_dir(request) -> str:
+def data_dir(request, folders) -> str:
     """Both a shared dataset and the small one of odd rows."""
-    if request.param == "awkward":
-        return request.getfixturevalue("awkward_dir")
-    return dataset(request.param)
+    return folders[request.param]

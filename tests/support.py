@@ -6,7 +6,9 @@ import json
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
@@ -14,13 +16,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.crosscheck import with_common_tables
 from postlake.entities import ENTITIES
 from postlake.sources.tables import SCHEMAS
 
+Rows = DataFrame | Iterable[Sequence]
+
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -39,6 +43,35 @@ ARROW_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class Fetched:
+    """A result that has been computed: its column types by name, and its rows in order."""
+
+    types: dict[str, str]
+    rows: list[Row]
+
+    @classmethod
+    def of(cls, result: DataFrame | Fetched) -> Fetched:
+        return result if isinstance(result, cls) else cls(dict(result.dtypes), result.collect())
+
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
+    """The body of a module's fixture that gives ``run``'s result for a test's parameters.
+
+    A test's jobs are too small to keep the cores busy, so those of all the selected tests that use
+    the fixture are started together.
+    """
+    cases = dict.fromkeys(
+        frozenset(item.callspec.params.items())
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(5)
+    started = {case: pool.submit(run, **dict(case)) for case in cases}
+    yield lambda **parameters: started[frozenset(parameters.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def dataset(name: str) -> str:
     """The folder of one of the shared datasets, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -104,29 +137,28 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     return run_statement(data_dir, with_common_tables(statement))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows equally often, in any order."""
-    got, wanted = (
-        Counter(tuple(map(_comparable, row)) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))
-        for rows in (actual, expected)
-    )
+    got, wanted = _counted(actual), _counted(expected)
     extra, missing = list((got - wanted).items()), list((wanted - got).items())
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected, such as {extra[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | Fetched, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as a complete DuckDB statement gives."""
+    fetched = Fetched.of(result)
     described = [column[:2] for column in run_statement(data_dir, f"DESCRIBE {statement}")]
-    assert [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == described
+    assert [(name, DUCKDB_TYPES[kind]) for name, kind in fetched.types.items()] == described
 
     def with_parsed_json(row: Sequence) -> list:
-        return [json.loads(value) if name == "record_json" else value for name, value in zip(result.columns, row)]
+        named = zip(fetched.types, row)
+        return [json.loads(value) if name == "record_json" else value for name, value in named]
 
-    assert_same_rows(
-        map(with_parsed_json, result.collect()), map(with_parsed_json, run_statement(data_dir, statement))
-    )
+    expected = run_statement(data_dir, statement)
+    assert_same_rows(map(with_parsed_json, fetched.rows), map(with_parsed_json, expected))
 
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
@@ -156,6 +188,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _counted(rows: Rows) -> Counter:
+    listed = rows.collect() if isinstance(rows, DataFrame) else rows
+    return Counter(tuple(map(_comparable, row)) for row in listed)
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return float(f"{value:.13g}")

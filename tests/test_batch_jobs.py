@@ -46,7 +46,9 @@ def lines(spark, awkward_dir):
     return read_table(spark, awkward_dir, "topic_lines")
 
 
-def test_a_refresh_retries_while_readers_keep_the_last_tables(spark, awkward_dir, lines, landing, output):
+def test_a_refresh_retries_while_readers_keep_the_last_tables(
+    spark, awkward_dir, lines, landing, output
+):
     first, second = scattered(lines, 2)
     land_lines(first, landing, "first")
     published = analysis.refresh(spark, landing, output).read("posts").count()
@@ -67,7 +69,9 @@ def test_a_refresh_retries_while_readers_keep_the_last_tables(spark, awkward_dir
     assert_matches_sql(analysis.report_digest(store), awkward_dir, STATEMENTS["batch_analysis_job"])
 
 
-def test_a_refresh_gives_up_after_three_retries_two_minutes_apart(spark, landing, output, monkeypatch):
+def test_a_refresh_gives_up_after_three_retries_two_minutes_apart(
+    spark, landing, output, monkeypatch
+):
     events = []
 
     def fail(*_):
@@ -100,14 +104,17 @@ def test_topic_envelopes_hold_the_source_rows(spark, data_dir):
     )
 
 
-def test_records_land_once_over_stopped_and_repeated_runs(spark, awkward_dir, landing, output, monkeypatch):
+def test_records_land_once_over_stopped_and_repeated_runs(
+    spark, awkward_dir, landing, output, monkeypatch
+):
     sources = read_source_tables(spark, awkward_dir)
     earlier = {entity: scattered(rows, 2)[0] for entity, rows in sources.items()}
     with stop_once(monkeypatch, ingest, "land_lines"):
         ingest.publish_to_topics(spark, earlier, output, landing)
     for _ in range(2):
         store = ingest.publish_to_topics(spark, sources, output, landing)
-        assert store.read(ingest.ENVELOPES).count() == sum(rows.count() for rows in sources.values())
+        sent = store.read(ingest.ENVELOPES).count()
+        assert sent == sum(rows.count() for rows in sources.values())
         assert_same_rows(load_topic(spark, landing, POSTS), clean_posts(sources[POSTS]))
 
 
@@ -126,7 +133,8 @@ def test_an_extract_is_exact_and_balanced_despite_gaps_in_the_keys(spark, awkwar
         for entity, rows in sources.items():
             assert store.read(entity.source_table).dtypes == rows.dtypes
             assert_same_rows(store.read(entity.source_table), rows)
-    shares = database.read_table(spark, "site_posts", "index", 4).groupBy(F.spark_partition_id()).count()
+    posts = database.read_table(spark, "site_posts", "index", 4)
+    shares = posts.groupBy(F.spark_partition_id()).count()
     assert [10 <= row["count"] <= 20 for row in shares.collect()] == [True] * 4
 
 
@@ -139,16 +147,20 @@ def test_a_sample_is_fair_and_keeps_partners_together(spark):
     )
     drawn = set(map(tuple, queries.sample_linked_records(spark, data_dir).collect()))
     assert drawn <= set(population)
-    by_category = ([row for row in population if row[1] == name] for name in {row[1] for row in population})
+    by_category = (
+        [row for row in population if row[1] == name] for name in {row[1] for row in population}
+    )
     for group in (population, population[: len(population) // 2], *by_category):
-        assert abs(len(drawn.intersection(group)) - len(group) / 10) <= 1.5 * math.sqrt(len(group)) + 2
+        deviation = len(drawn.intersection(group)) - len(group) / 10
+        assert abs(deviation) <= 1.5 * math.sqrt(len(group)) + 2
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_storage(spark, awkward_dir, output):
     def keys(sources, seed):
         store = ingest.sample_tables(spark, sources, output, fraction=0.5, seed=seed)
         posts, locations, users = (
-            sorted(row[0] for row in store.read(entity.source_table).collect()) for entity in ENTITIES
+            sorted(row[0] for row in store.read(entity.source_table).collect())
+            for entity in ENTITIES
         )
         assert posts == locations == users
         return posts
@@ -182,7 +194,8 @@ def test_latest_posts_do_not_depend_on_the_order_of_instalments(spark, awkward_d
     columns = ["ind", *POSTS.clean_columns, "produced_at"]
     statement = f"""SELECT DISTINCT ON (ind) {", ".join(columns)} FROM landed_posts
         WHERE ind IS NOT NULL ORDER BY produced_at DESC, partition_id DESC, line_offset DESC"""
-    assert_same_rows(tables.read_latest_posts(spark, output).select(columns), sql_rows(awkward_dir, statement))
+    latest = tables.read_latest_posts(spark, output)
+    assert_same_rows(latest.select(columns), sql_rows(awkward_dir, statement))
 
 
 def test_user_history_is_the_same_when_a_hot_record_is_split(awkward_dir, lines, output):
@@ -206,7 +219,9 @@ def test_a_return_to_earlier_values_is_a_new_version(spark, lines, output):
     )
 
 
-def test_incremental_counts_read_each_file_once(spark, awkward_dir, lines, landing, output, monkeypatch):
+def test_incremental_counts_read_each_file_once(
+    spark, awkward_dir, lines, landing, output, monkeypatch
+):
     incremental.update_category_counts(spark, landing, output)
     assert incremental.read_category_counts(spark, output).count() == 0
     for number, instalment in enumerate(scattered(lines, 3)):
@@ -220,7 +235,8 @@ def test_incremental_counts_read_each_file_once(spark, awkward_dir, lines, landi
     incremental.update_category_counts(spark, landing, output)
     statement = """SELECT country, category, count(category)
         FROM landed_locations JOIN landed_posts USING (ind) GROUP BY ALL"""
-    assert_same_rows(incremental.read_category_counts(spark, output), sql_rows(awkward_dir, statement))
+    counts = incremental.read_category_counts(spark, output)
+    assert_same_rows(counts, sql_rows(awkward_dir, statement))
 
 
 @pytest.fixture

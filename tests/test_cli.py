@@ -14,7 +14,8 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 def test_source_tables_are_published_analysed_and_shown(spark, tmp_path, capsys):
     landing, reports = ["--landing", f"{tmp_path}/landing"], ["--output", f"{tmp_path}/reports"]
-    main(["publish", "--data", dataset("sf0.001"), *landing, "--output", f"{tmp_path}/outbox"])
+    main(["sample", "--data", dataset("sf0.001"), "--fraction", "1", "--output", f"{tmp_path}/all"])
+    main(["publish", "--data", f"{tmp_path}/all", *landing, "--output", f"{tmp_path}/outbox"])
     main(["refresh", *landing, *reports, "--retries", "0"])
     main(["compact", *reports])
     main(["show", *reports, "top_category_by_age"])

@@ -64,7 +64,9 @@ def test_distinct_posters(spark, data_dir):
         WHERE post_year IS NOT NULL AND poster_name <> 'User Info Error'
         GROUP BY country, ROLLUP (post_year)""",
     )
-    estimates = {row[:2]: row.poster_count for row in approx_distinct_posters(spark, data_dir).collect()}
+    estimates = {
+        row[:2]: row.poster_count for row in approx_distinct_posters(spark, data_dir).collect()
+    }
     assert len(estimates) == len(exact)
     for country, year, count in exact:
         assert abs(estimates[country, year] - count) <= max(0.05 * count, 2)
@@ -73,10 +75,14 @@ def test_distinct_posters(spark, data_dir):
 def test_sketches_stay_small_and_count_a_poster_of_two_years_once(spark):
     posts = spark.range(400_000).selectExpr("id AS ind", "string(id % 300000) AS poster_name")
     locations = posts.selectExpr(
-        "ind", "'Korvia' AS country", "make_timestamp_ntz(2020 + ind div 200000, 1, 1, 0, 0, 0) AS timestamp"
+        "ind",
+        "'Korvia' AS country",
+        "make_timestamp_ntz(2020 + ind div 200000, 1, 1, 0, 0, 0) AS timestamp",
     )
     sketches = audience.poster_sketches(posts, locations)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000
-    estimates = {row.post_year: row.poster_count for row in audience.distinct_posters(sketches).collect()}
+    estimates = {
+        row.post_year: row.poster_count for row in audience.distinct_posters(sketches).collect()
+    }
     for year, count in {2020: 200_000, 2021: 200_000, None: 300_000}.items():
         assert abs(estimates[year] - count) <= 0.05 * count

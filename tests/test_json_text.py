@@ -30,7 +30,9 @@ def damaged_texts(count=4000):
         text = list(random.choice(SAMPLES))
         for _ in range(random.randrange(1, 3)):
             place = random.randrange(len(text) + 1)
-            text[place : place + random.randrange(3)] = random.choice(['"', "", *"\\{}[],:.-e07 \t"])
+            text[place : place + random.randrange(3)] = random.choice(
+                ['"', "", *"\\{}[],:.-e07 \t"]
+            )
         yield "".join(text)
 
 
@@ -59,7 +61,9 @@ def test_fields_agree_with_a_strict_parser(spark):
 
 def test_marking_neither_repairs_nor_damages(spark):
     texts = [*SAMPLES, *EDGE_CASES, *damaged_texts()]
-    parsed = evaluate(spark, lambda text: parse_object(mark_kinds(text), "map<string,string>"), texts)
+    parsed = evaluate(
+        spark, lambda text: parse_object(mark_kinds(text), "map<string,string>"), texts
+    )
     for text, fields in zip(texts, parsed):
         assert (fields is None) == (python_object(text) is None), text
 

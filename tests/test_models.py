@@ -66,7 +66,8 @@ def test_every_post_gets_a_category_that_was_trained_on(spark, data_dir):
     held_out = [row for row in rows if row.split == "test"]
     if len(held_out) >= 200:
         guessing_errors = sum(row.category != trained.most_common(1)[0][0] for row in held_out)
-        assert sum(row.category != row.predicted_category for row in held_out) <= guessing_errors / 4
+        errors = sum(row.category != row.predicted_category for row in held_out)
+        assert errors <= guessing_errors / 4
 
 
 def test_follower_estimates_are_finite_and_beat_the_mean(spark, data_dir):
@@ -85,7 +86,9 @@ def test_held_out_labels_do_not_reach_the_models(spark, awkward_dir):
     users = read_table(spark, awkward_dir, "source_users")
 
     def with_held_out(column, value):
-        return posts.withColumn(column, F.when(F.col("ind") % 5 == 0, value).otherwise(posts[column]))
+        return posts.withColumn(
+            column, F.when(F.col("ind") % 5 == 0, value).otherwise(posts[column])
+        )
 
     assert_same_rows(
         predict_categories(with_held_out("category", "other")).select("ind", "predicted_category"),
@@ -105,7 +108,9 @@ def test_models_with_no_or_one_train_row(spark, ind, category, log_followers):
         "ind bigint, title string, description string, tag_list string, category string, "
         "follower_count double",
     )
-    users = posts.selectExpr("ind", "int(null) AS age", "cast(null AS timestamp_ntz) AS date_joined")
+    users = posts.selectExpr(
+        "ind", "int(null) AS age", "cast(null AS timestamp_ntz) AS date_joined"
+    )
     assert [row[-1] for row in predict_categories(posts).collect()] == [category] * 2
     assert [row[-1] for row in predict_log_followers(posts, users).collect()] == [log_followers] * 2
 

@@ -29,7 +29,9 @@ def test_weighted_quantiles_equal_those_of_the_repeated_values(spark):
     random = Random(3)
     histogram = Counter({("only nulls", None): 4})
     for _ in range(3000):
-        value = random.choice([None, 0.0, -3.0, 1e300, random.random(), 1e6 + random.randrange(900)])
+        value = random.choice(
+            [None, 0.0, -3.0, 1e300, random.random(), 1e6 + random.randrange(900)]
+        )
         histogram[random.choice(["a", "b", None]), value] += random.randrange(1, 5)
     shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
 
@@ -69,7 +71,12 @@ def test_the_key_at_an_offset_is_found_anywhere_in_64_bits(spark, awkward_dir, r
 def test_neighbours_do_not_depend_on_blocks(spark, rows_per_task):
     random = Random(4)
     rows = [
-        (random.choice(["hot", "hot", None, f"key {step % 40}"]), step // 3, step, random.choice([None, step]))
+        (
+            random.choice(["hot", "hot", None, f"key {step % 40}"]),
+            step // 3,
+            step,
+            random.choice([None, step]),
+        )
         for step in range(400)
     ]
     by_key = defaultdict(list)
@@ -99,7 +106,8 @@ def test_components_of_long_chains_and_stars_spread_over_many_tasks(spark):
     random.shuffle(edges)
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        labelled = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+        graph = spark.createDataFrame(edges, "a bigint, b bigint")
+        labelled = connected_components(graph).collect()
     found = defaultdict(list)
     for node, component in labelled:
         found[component].append(node)

@@ -7,7 +7,8 @@ import pytest
 from postlake.entities import POSTS
 from postlake.operators.decoding import usable_lines
 from postlake.plans import queries
-from postlake.sources.tables import read_table
+from postlake.sources import tables
+from postlake.sources.tables import read_spread, read_table
 from tests.support import dataset, plan_of, settings
 
 
@@ -23,7 +24,12 @@ def plan(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.clean_posts, queries.clean_locations, queries.clean_users, queries.unwrap_topic_envelopes]
+    "query", [
+        queries.clean_posts,
+        queries.clean_locations,
+        queries.clean_users,
+        queries.unwrap_topic_envelopes,
+    ]
 )
 def test_row_by_row_work_needs_no_shuffle_and_no_python(plan, query):
     assert not re.search("Exchange|Python|Arrow", plan(query))
@@ -48,6 +54,7 @@ def test_a_report_reads_two_columns_of_each_table_and_ranks_before_the_shuffle(p
         (queries.join_cohort_activity, 2),
         (queries.location_grid_density, 2),
         (queries.missing_value_profile, 3),
+        (queries.label_spelling_variants, 2),
         (queries.envelope_route_audit, 1),
         (queries.batch_stream_reconciliation, 2),
     ],
@@ -64,3 +71,15 @@ def test_a_payload_is_parsed_once_whatever_is_filtered(spark):
     lines = read_table(spark, dataset("sf0.001"), "topic_lines")
     posts = usable_lines(lines, [POSTS], POSTS.clean_columns).where("category = 'a' AND ind > 5")
     assert plan_of(posts).count("from_json") == 1
+
+
+def test_only_a_table_with_too_few_row_groups_is_spread_before_parsing(spark, monkeypatch):
+    def parsing():
+        lines = read_spread(spark, dataset("sf0.01"), "topic_lines")
+        return plan_of(usable_lines(lines, [POSTS], ["title"]))
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(tables, "MIN_TASK_BYTES", 1000)
+    assert re.search(r"from_json.*RoundRobin.*EqualTo\(topic,pin\)", parsing(), re.DOTALL)
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 10_000)
+    assert "Exchange" not in parsing()

@@ -4,42 +4,54 @@ import pytest
 
 from postlake.catalog import QUERIES
 from postlake.crosscheck import expected_sql
-from tests.support import assert_matches_sql
+from tests.support import Fetched, assert_matches_sql, side_by_side
 
 STATEMENTS = {
     **expected_sql("postlake.plans"),
     **expected_sql("postlake.jobs"),
     **expected_sql("postlake.streaming"),
 }
+SORT_COLUMNS = {
+    "top_category_by_country": ["country"],
+    "category_max_pair_by_country": ["country"],
+    "category_counts_by_year": ["category"],
+    "follower_max_by_country_poster": ["country"],
+    "category_counts_by_age": ["category"],
+    "top_category_by_age": ["age_group"],
+    "users_joined_by_year": ["year_joined"],
+    "median_followers_by_age": ["age_group"],
+    "median_followers_by_join_year": ["year_joined"],
+    "median_followers_by_age_and_join_year": ["age_group", "year_joined"],
+}
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, folders):
+    yield from side_by_side(
+        request, lambda name, data: Fetched.of(QUERIES[name](spark, folders[data]))
+    )
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize(
-    ("name", "columns"),
-    [
-        ("top_category_by_country", ["country"]),
-        ("category_max_pair_by_country", ["country"]),
-        ("category_counts_by_year", ["category"]),
-        ("follower_max_by_country_poster", ["country"]),
-        ("category_counts_by_age", ["category"]),
-        ("top_category_by_age", ["age_group"]),
-        ("users_joined_by_year", ["year_joined"]),
-        ("median_followers_by_age_and_join_year", ["age_group", "year_joined"]),
-    ],
-)
-def test_reports_are_sorted_with_nulls_first(spark, awkward_dir, name, columns):
-    rows = QUERIES[name](spark, awkward_dir).collect()
-    keys = [[(row[column] is not None, row[column]) for column in columns] for row in rows]
+@pytest.mark.parametrize("data", ["sf0.01", "awkward"])
+def test_query_matches_its_sql(result_of, folders, name, data):
+    assert_matches_sql(result_of(name=name, data=data), folders[data], STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", SORT_COLUMNS)
+@pytest.mark.parametrize("data", ["sf0.01", "awkward"])
+def test_reports_are_sorted_with_nulls_first(result_of, name, data):
+    keys = [
+        [(row[column] is not None, row[column]) for column in SORT_COLUMNS[name]]
+        for row in result_of(name=name, data=data).rows
+    ]
     assert keys == sorted(keys)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
+@pytest.mark.parametrize("data", ["empty"])
+def test_empty_tables_give_an_empty_result(result_of, name, data):
+    rows = result_of(name=name, data=data).rows
     if name == "missing_value_profile":
         assert [row.row_count for row in rows] == [0] * 22
     else:

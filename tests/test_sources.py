@@ -1,7 +1,6 @@
 """Readers and writers: exact round trips, and what readers see when a writer is stopped."""
 
 from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -33,16 +32,25 @@ def test_source_posts_survive_csv(spark, data_dir):
 @pytest.mark.parametrize(("header", "separator"), [(True, ","), (False, "\t"), (True, ";")])
 def test_any_text_survives_delimited_files(spark, tmp_path, header, separator):
     pieces = [*'",;\\\t\r\n #\x00\ufeff\u2028🌿a', "\r\n", '""', "text", "null"]
-    texts = [first + second + third for first in pieces for second in pieces for third in ("", '"', " ")]
+    texts = [
+        first + second + third for first in pieces for second in pieces for third in ("", '"', " ")
+    ]
     rows = [(text, number, text) for number, text in enumerate([*pieces, *texts, None])]
     rows.append((None, None, None))
     frame = spark.createDataFrame(rows, "text string, number bigint, last string")
     write_delimited(frame, str(tmp_path / "out"), header, separator, rows_per_file=100)
-    assert_same_rows(read_delimited(spark, str(tmp_path / "out"), frame.schema, header, separator), rows)
+    read_back = read_delimited(spark, str(tmp_path / "out"), frame.schema, header, separator)
+    assert_same_rows(read_back, rows)
 
 
 def test_landing_layout(spark, tmp_path):
-    lines = [("pin", 0, "a\r\nb"), ("pin", 11, "é"), ("geo", 0, " \n"), ("geo", 0, None), ("x", 0, "c")]
+    lines = [
+        ("pin", 0, "a\r\nb"),
+        ("pin", 11, "é"),
+        ("geo", 0, " \n"),
+        ("geo", 0, None),
+        ("x", 0, "c"),
+    ]
     land_lines(spark.createDataFrame(lines, LINES), str(tmp_path), "first")
     landed = {
         str(file.parent.relative_to(tmp_path)): file.read_text("utf-8")
@@ -53,6 +61,14 @@ def test_landing_layout(spark, tmp_path):
     assert load_topic(spark, str(tmp_path), USERS).count() == 0
 
 
+def test_a_topic_folder_may_carry_a_prefix(spark, tmp_path):
+    for topic, ind in {"team.user": 1, "superuser": 2}.items():
+        folder = tmp_path / "topics" / topic / "partition=0"
+        folder.mkdir(parents=True)
+        (folder / "part.json").write_text(f'{{"ind": {ind}}}')
+    assert_same_rows(load_topic(spark, str(tmp_path), USERS).select("ind"), [(1,)])
+
+
 def test_a_delivery_that_is_cut_short_lands_once_when_repeated(spark, tmp_path, monkeypatch):
     lines = spark.createDataFrame([("pin", number, "line") for number in range(6)], LINES)
     move = Files.move
@@ -99,7 +115,11 @@ def test_merged_parts_are_compacted_by_generation(spark, tmp_path, monkeypatch):
     part_counts = []
     for step in range(10):
         store = TableStore(spark, str(tmp_path))
-        store.merge("t", spark.range(step, step + 2).withColumn("weight", F.lit(1).cast("bigint")), sum_weights)
+        store.merge(
+            "t",
+            spark.range(step, step + 2).withColumn("weight", F.lit(1).cast("bigint")),
+            sum_weights,
+        )
         store.publish()
         part_counts.append(len(store.folders("t")))
     assert part_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]

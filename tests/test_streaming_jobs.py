@@ -12,21 +12,24 @@ from postlake.entities import ENTITIES, POSTS, STREAM_RECORD_SCHEMA, TOPICS
 from postlake.operators.cleaning import spread_coordinates
 from postlake.sources.landing import read_lines
 from postlake.sources.store import TableStore
-from postlake.sources.streams import StreamSource
+from postlake.sources.streams import StreamSource, kinesis_stream_records
 from postlake.sources.tables import read_table, stream_table
 from postlake.streaming import current, linking, posters, queries, reports, transport
-from postlake.streaming.running import Target, finish
+from postlake.streaming.running import STATE_DEFAULTS, Target, finish
 from tests.support import (
+    Fetched,
     assert_matches_sql,
     assert_same_rows,
     scattered,
     sent_records,
+    side_by_side,
     sql_rows,
     stop_once,
 )
 
 STATEMENTS = expected_sql("postlake.streaming")
 NOON = datetime(2024, 1, 1, 12)
+SHOWN_OF_A_POST = "ind sequence_number arrived_at title poster_name follower_count category"
 
 
 def table(name):
@@ -36,9 +39,7 @@ def table(name):
 JOBS = {
     "stream_dedupe_posts": (
         current.start_first_posts,
-        lambda *place: current.read_first_posts(*place).select(
-            "ind", "sequence_number", "arrived_at", "title", "poster_name", "follower_count", "category"
-        ),
+        lambda *place: current.read_first_posts(*place).select(SHOWN_OF_A_POST.split()),
     ),
     "stream_upsert_users": (current.start_current_users, current.read_current_users),
     "stream_link_records": (
@@ -48,7 +49,10 @@ JOBS = {
     "stream_unmatched_posts": (linking.start_unmatched, linking.read_unmatched),
     "stream_top_category_by_country": (reports.start_top_categories, table(reports.TOP_CATEGORIES)),
     "stream_users_joined_by_year": (reports.start_users_joined, table(reports.USERS_JOINED)),
-    "stream_median_followers_by_age": (reports.start_median_followers, table(reports.MEDIAN_FOLLOWERS)),
+    "stream_median_followers_by_age": (
+        reports.start_median_followers,
+        table(reports.MEDIAN_FOLLOWERS),
+    ),
     "stream_hourly_health": (
         reports.start_hourly_volume,
         lambda *place: reports.hourly_health(table(reports.HOURLY_VOLUME)(*place)),
@@ -95,19 +99,35 @@ def records(spark, *rows):
     )
 
 
+@pytest.fixture(scope="module")
+def after_shuffled_batches(request, spark, awkward_dir, tmp_path_factory):
+    """A job's result after three batches out of order, of which the second is replayed."""
+    root = tmp_path_factory.mktemp("shuffled")
+
+    def run(name):
+        start, read = JOBS[name]
+        source = StreamSource(path=f"{root}/{name}/arrivals")
+        target = Target(f"{root}/{name}/output", f"{root}/{name}/checkpoints")
+        batches = scattered(read_table(spark, awkward_dir, "stream_records"), 3)
+        for number, batch in enumerate(batches):
+            arrive(batch, source.path)
+            finish(start(source.stream_records(spark), target))
+            if number == 1:
+                forget_last_commits(target)
+        return Fetched.of(read(spark, target.folder))
+
+    yield from side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_replay_change_nothing(spark, awkward_dir, source, target, name):
-    start, read = JOBS[name]
-    for number, batch in enumerate(scattered(read_table(spark, awkward_dir, "stream_records"), 3)):
-        arrive(batch, source.path)
-        finish(start(source.stream_records(spark), target))
-        if number == 1:
-            forget_last_commits(target)
-    assert_matches_sql(read(spark, target.folder), awkward_dir, STATEMENTS[name])
+def test_shuffled_batches_and_a_replay_change_nothing(after_shuffled_batches, awkward_dir, name):
+    assert_matches_sql(after_shuffled_batches(name=name), awkward_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", ["stream_upsert_users", "stream_hourly_health"])
-def test_a_crash_before_publishing_changes_nothing(spark, awkward_dir, source, target, monkeypatch, name):
+def test_a_crash_before_publishing_changes_nothing(
+    spark, awkward_dir, source, target, monkeypatch, name
+):
     start, read = JOBS[name]
     for batch in scattered(read_table(spark, awkward_dir, "stream_records"), 2):
         arrive(batch, source.path)
@@ -124,7 +144,9 @@ def test_tables_refuse_a_stream_with_another_checkpoint(spark, source, target):
         finish(current.start_current_users(source.stream_records(spark), Target(target.folder)))
 
 
-def test_cleaning_is_stopped_and_resumed_without_loss_or_doubling(spark, awkward_dir, source, target):
+def test_cleaning_is_stopped_and_resumed_without_loss_or_doubling(
+    spark, awkward_dir, source, target
+):
     first, second = scattered(read_table(spark, awkward_dir, "stream_records"), 2)
     arrive(first, source.path)
     continuous = Target(target.folder, target.checkpoint_dir, interval="1 second")
@@ -140,7 +162,9 @@ def test_cleaning_is_stopped_and_resumed_without_loss_or_doubling(spark, awkward
         assert_matches_sql(written, awkward_dir, STATEMENTS[f"stream_clean_{entity.name}"])
 
 
-def test_each_offset_lands_once_across_batches_and_crashes(spark, awkward_dir, source, target, monkeypatch):
+def test_each_offset_lands_once_across_batches_and_crashes(
+    spark, awkward_dir, source, target, monkeypatch
+):
     landing_dir = target.table("landing")
     instalments = scattered(read_table(spark, awkward_dir, "topic_lines"), 2)
     for lines in (instalments[0], instalments[0].union(instalments[1])):
@@ -181,7 +205,23 @@ def test_redeliveries_in_later_batches_are_not_written_again(spark, source, targ
     for number in (1, 2):
         arrive(records(spark, (number, "pin", 0, {"index": 1, "title": f"v{number}"})), source.path)
         finish(current.start_first_posts(source.stream_records(spark), target))
-    assert [row.title for row in table(current.FIRST_POSTS)(spark, target.folder).collect()] == ["v1"]
+    written = table(current.FIRST_POSTS)(spark, target.folder)
+    assert [row.title for row in written.collect()] == ["v1"]
+
+
+def test_sequence_numbers_longer_than_any_integer_keep_their_order(spark, source, target):
+    schema = (
+        "sequenceNumber string, data binary, streamName string, partitionKey string, "
+        "approximateArrivalTimestamp timestamp"
+    )
+    rows = [
+        (str(number), b'{"index": 1, "title": "%s"}' % title, "streaming-team-pin", "key", NOON)
+        for number, title in ((10**56, b"later"), (10**56 - 1, b"first"))
+    ]
+    arrive(spark.createDataFrame(rows, schema), source.path)
+    arrivals = kinesis_stream_records(spark.readStream.schema(schema).parquet(source.path))
+    finish(current.start_first_posts(arrivals, target))
+    assert_same_rows(current.read_first_posts(spark, target.folder).select("title"), [["first"]])
 
 
 def test_a_late_post_joins_two_sessions(spark, source, target):
@@ -190,16 +230,23 @@ def test_a_late_post_joins_two_sessions(spark, source, target):
     for batch in ([(1, "pin", 0, post), (2, "pin", 60, post)], [(3, "pin", 30, post)]):
         arrive(records(spark, *batch), source.path)
         finish(posters.start_sessions(source.stream_records(spark), target))
-        sessions.append([row.record_count for row in posters.read_sessions(spark, target.folder).collect()])
+        sessions.append(
+            [row.record_count for row in posters.read_sessions(spark, target.folder).collect()]
+        )
     assert sessions == [[1, 1], [3]]
 
 
 def test_a_lateness_bound_frees_the_state_of_the_join(spark, source, target):
     def run(*rows):
         arrive(records(spark, *rows), source.path)
-        query = linking.start_linking(source.stream_records(spark), target, max_lateness=timedelta(hours=1))
+        query = linking.start_linking(
+            source.stream_records(spark), target, max_lateness=timedelta(hours=1)
+        )
         finish(query)
-        return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
+        joins = query.lastProgress.stateOperators
+        assert all("rocksdbGetCount" in state.customMetrics for state in joins)
+        assert not any(spark.conf.get(key, None) for key in STATE_DEFAULTS)
+        return sum(state.numRowsTotal for state in joins)
 
     def triple(ind, minutes):
         return [(ind, topic, minutes, {"index": ind, "ind": ind}) for topic in TOPICS]

@@ -12,14 +12,16 @@ from postlake.operators.communities import communities
 from postlake.operators.cooccurrence import TagGraph, frequent_pairs
 from postlake.operators.pagerank import pagerank
 from postlake.plans import queries
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, dataset, sql_rows, table_rows, write_dataset
 
 USES = "ind bigint, tag string"
 
 
 def link_weights(data_dir):
     """Every link in both directions."""
-    posts = sql_rows(data_dir, "SELECT list(DISTINCT tag) FROM tag_uses WHERE ind IS NOT NULL GROUP BY ind")
+    posts = sql_rows(
+        data_dir, "SELECT list(DISTINCT tag) FROM tag_uses WHERE ind IS NOT NULL GROUP BY ind"
+    )
     return Counter(link for (tags,) in posts for link in permutations(tags, 2))
 
 
@@ -45,7 +47,9 @@ def test_pairs_do_not_depend_on_tiles_or_on_the_widest_posts(spark, min_posts, t
     posts = [sorted(random.sample(tags, width)) for width in [60, 55, 40, 40, *[1, 2, 3, 5] * 10]]
     alone = Counter(tag for post in posts for tag in post)
     together = Counter(pair for post in posts for pair in combinations(post, 2))
-    uses = spark.createDataFrame([(ind, tag) for ind, post in enumerate(posts) for tag in post], USES)
+    uses = spark.createDataFrame(
+        [(ind, tag) for ind, post in enumerate(posts) for tag in post], USES
+    )
     assert_same_rows(
         frequent_pairs(uses, min_posts, tags_per_chunk),
         [
@@ -72,12 +76,26 @@ def test_scores_are_within_a_thousandth_of_the_solution(spark, data_dir):
 
 
 def test_a_post_with_very_many_tags_is_not_expanded_into_pairs(spark):
-    uses = spark.range(100_000).select(F.lit(1).alias("ind"), F.col("id").cast("string").alias("tag"))
+    uses = spark.range(100_000).select(
+        F.lit(1).alias("ind"), F.col("id").cast("string").alias("tag")
+    )
     ranks = pagerank(TagGraph.of(uses))
-    assert_same_rows(ranks.groupBy("link_weight", F.round("score", 10)).count(), [(99_999, 1e-5, 100_000)])
+    alike = ranks.groupBy("link_weight", F.round("score", 10)).count()
+    assert_same_rows(alike, [(99_999, 1e-5, 100_000)])
 
 
 def test_communities_rival_the_split_by_category(spark, data_dir):
+    assert_communities_rival_categories(spark, data_dir)
+
+
+def test_a_post_with_a_third_of_all_rows_does_not_drown_the_communities(spark, tmp_path):
+    posts = table_rows(dataset("sf0.001"), "raw_posts")
+    for post in posts[::3]:
+        post["index"] = 7
+    assert_communities_rival_categories(spark, write_dataset(tmp_path, raw_posts=posts))
+
+
+def assert_communities_rival_categories(spark, data_dir):
     links = link_weights(data_dir)
     by_category = sql_rows(
         data_dir,
@@ -86,7 +104,7 @@ def test_communities_rival_the_split_by_category(spark, data_dir):
             PARTITION BY tag ORDER BY count(*) DESC, category NULLS FIRST)""",
     )
     rows = queries.tag_communities(spark, data_dir).collect()
-    assert sorted((row.tag, row.link_weight) for row in rows) == sorted(total_weights(links).items())
+    assert_same_rows([(row.tag, row.link_weight) for row in rows], total_weights(links).items())
     members = defaultdict(list)
     for row in rows:
         members[row.community].append(row.tag)
