@@ -8,7 +8,7 @@ close those gaps without leaving the JVM.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damaged",
 }
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# How the parser spells the numbers that it may have changed: fractions, overflows and minus zero.
+_RESPELLED = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"?-?Infinity"?|0)\z'
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
@@ -45,25 +47,42 @@ def parse_object(text: Column, object_type: str) -> Column:
         whole = outer["closed"] & outer["damaged"].isNull() & (F.size(outer["values"]) == 2)
         return F.when(whole, F.get(outer["values"], 0))
 
-    # Going through transform binds the parsed value once, however often it is used.
-    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), only_value), 0)
+    return _apply(only_value, F.from_json(wrapped, schema, _STRICT))
 
 
-def parse_text_fields(text: Column, fields: Sequence[str]) -> Column:
-    """A struct of the named top-level fields as text, with numbers spelled as they were written."""
-    names = "|".join(re.escape(field) for field in fields)
-    struct_type = ", ".join(f"`{field}`: string" for field in fields)
-    return parse_object(_quote_numbers(text, f'"(?:{names})"'), f"struct<{struct_type}>")
+def parse_text_fields(text: Column, fields: Sequence[str], numeric: Collection[str] = ()) -> Column:
+    """A struct of the named top-level fields as text, with numbers spelled as they were written.
 
+    Keeping a spelling costs more than the parse itself, so a record is only read again for it if a
+    value looks respelled. In ``numeric`` fields the parser's own spelling of a fraction will do.
+    """
+    struct_type = f"struct<{', '.join(f'`{field}`: string' for field in fields)}>"
+    parsed = parse_object(text, struct_type)
+    spelled = [field for field in fields if field not in numeric]
+    if not spelled:
+        return parsed
+    quoted = _quote_numbers(text, f'"(?:{"|".join(map(re.escape, spelled))})"')
 
-def mark_kinds(text: Column) -> Column:
-    """The same JSON with a mark opening each string, field name and numeric field value.
+    def as_written(record: Column) -> Column:
+        values = F.array(*(record[field] for field in spelled))
+        respelled = F.exists(values, lambda value: value.rlike(_RESPELLED))
+        return F.when(respelled, parse_object(quoted, struct_type)).otherwise(record)
+
+    return _apply(as_written, parsed)
+
+
+def mark_strings(text: Column) -> Column:
+    """The same JSON with a mark opening each string and field name.
 
     A value read as text loses its kind: the string ``"7"`` and the number 7 both give ``7``, and
     an object looks like a string that holds one. After marking, the first character tells.
     """
-    marked = F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{STRING_MARK}$1')
-    return _quote_numbers(marked, r'\w"', NUMBER_MARK)
+    return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{STRING_MARK}$1')
+
+
+def mark_kinds(text: Column) -> Column:
+    """Like :func:`mark_strings`, with numeric field values marked so as to keep their spelling."""
+    return _quote_numbers(mark_strings(text), r'"(?<=\w")', NUMBER_MARK)
 
 
 def unmark_kinds(marked: Column) -> Column:
@@ -78,6 +97,11 @@ def to_wire_json(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false", **formats})
 
 
+def _apply(function: Callable[[Column], Column], value: Column) -> Column:
+    """``function(value)`` with the value computed once, however often the function mentions it."""
+    return F.get(F.transform(F.array(value), function), 0)
+
+
 def _quote_numbers(text: Column, field_name: str, mark: str = "") -> Column:
     """Turn the numbers of matching fields into strings. Damaged JSON stays damaged."""
     numeric_field = rf"({field_name}\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])"

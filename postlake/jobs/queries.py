@@ -9,6 +9,7 @@ from postlake.entities import ENTITIES, LOCATIONS, POSTS, USERS, Entity
 from postlake.jobs import analysis, ingest, screening, tables
 from postlake.operators.cleaning import spread_coordinates
 from postlake.operators.combining import stack
+from postlake.operators.decoding import with_once
 from postlake.operators.envelopes import describe_record
 from postlake.plans.audience import distinct_posters
 from postlake.sources.delimited import read_delimited, write_delimited
@@ -63,13 +64,13 @@ def batch_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     landing_dir = scratch_folder(spark, "landing")
     sources = read_source_tables(spark, data_dir)
     store = ingest.publish_to_topics(spark, sources, scratch_folder(spark, "outbox"), landing_dir)
-    line = F.col("line")
+    fields = F.from_json("line", "map<string, string>")
     landed = stack(
-        read_lines(spark, landing_dir, entity.topic).select(
+        with_once(read_lines(spark, landing_dir, entity.topic), "fields", fields).select(
             F.lit(entity.topic).alias("topic"),
-            F.get_json_object(line, f"$.{entity.key}").cast("bigint").alias("ind"),
+            F.col("fields")[entity.key].cast("bigint").alias("ind"),
             "partition_id",
-            *describe_record(line),
+            *describe_record(F.col("fields")),
         )
         for entity in ENTITIES
     )

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.entities import ENTITIES, LINE_POSITION, TOPICS, Entity
-from postlake.functions.json_text import parse_text_fields
 from postlake.jobs.checks import require_equal
-from postlake.operators.decoding import KEY_FIELDS, record_number, with_once
+from postlake.operators.decoding import KEY_FIELDS, parse_record, record_number, with_once
 from postlake.operators.offsets import offset_words
 from postlake.plans.quality import broken_rules
 from postlake.sources.landing import is_blank
@@ -37,7 +36,7 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
         .when(record_number(topic, F.col("keys")).isNull(), "bad_key")
         .when(F.size(F.array_except(required, F.json_object_keys(line))) > 0, "missing_field")
     )
-    parsed = with_once(lines, "keys", parse_text_fields(line, KEY_FIELDS))
+    parsed = with_once(lines, "keys", parse_record(line, KEY_FIELDS))
     return with_once(parsed, "reason", reason).drop("keys")
 
 

@@ -13,6 +13,8 @@ from postlake.functions.values import parse_integer
 from postlake.operators.cleaning import clean_value, raw_fields_of
 
 KEY_FIELDS = (POSTS.key, USERS.key)
+# Fields that are only ever read as numbers.
+NUMERIC_FIELDS = (*KEY_FIELDS, "downloaded", "latitude", "longitude", "age")
 
 
 def with_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -24,9 +26,14 @@ def with_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode_outer(F.array(costly)).alias(name))
 
 
+def parse_record(payload: Column, fields: Sequence[str]) -> Column:
+    """A struct of a payload's fields as text; null unless it is one complete JSON object."""
+    return parse_text_fields(payload, fields, NUMERIC_FIELDS)
+
+
 def decode(rows: DataFrame, payload: Column, fields: Sequence[str]) -> DataFrame:
     """Add a payload's fields as text columns, all null unless it is one complete JSON object."""
-    decoded = with_once(rows, "decoded", parse_text_fields(payload, fields))
+    decoded = with_once(rows, "decoded", parse_record(payload, fields))
     return decoded.select(*rows.columns, "decoded.*")
 
 
@@ -68,7 +75,7 @@ def _with_clean_columns(
     fields = [*KEY_FIELDS, *(field for name in columns for field in raw_fields_of(name))]
     number = record_number(F.col(topic), F.col("decoded"))
     return (
-        with_once(rows, "decoded", parse_text_fields(payload, fields))
+        with_once(rows, "decoded", parse_record(payload, fields))
         .select(*rows.columns, number.alias("record_number"), "decoded.*")
         .select(
             *rows.columns,

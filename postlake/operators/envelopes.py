@@ -14,26 +14,33 @@ from postlake.functions.json_text import (
     STRING_MARK,
     mark_kinds,
     parse_object,
-    parse_text_fields,
     to_wire_json,
     unmark_kinds,
 )
-from postlake.operators.decoding import KEY_FIELDS, record_number, with_once
+from postlake.operators.decoding import KEY_FIELDS, parse_record, record_number, with_once
 
 STREAM_PREFIX = "streaming-"
+# What stands before and after the record in a topic envelope that is written here.
+_TOPIC_OPENING, _TOPIC_CLOSING = '{"records":[{"value":', "}]}"
 
 
 def topic_envelopes(source: DataFrame, entity: Entity, partitions: int) -> DataFrame:
     """One topic envelope per source row. A record and its partners share a partition number."""
-    records = F.array(F.struct(_record(entity).alias("value"))).alias("records")
+    record = to_wire_json(_record(entity))
     return source.select(
         F.lit(entity.topic).alias("topic"),
         F.col(entity.key).alias("ind"),
         F.pmod(F.xxhash64(entity.key), F.lit(partitions)).cast("int").alias("partition_id"),
-        to_wire_json(F.struct(records)).alias("envelope"),
+        F.concat(F.lit(_TOPIC_OPENING), record, F.lit(_TOPIC_CLOSING)).alias("envelope"),
     )
 
 
+def enclosed_record(envelope: Column) -> Column:
+    """The record of an envelope from :func:`topic_envelopes`, taken out without parsing it."""
+    length = F.length(envelope) - len(_TOPIC_OPENING + _TOPIC_CLOSING)
+    return F.substring(envelope, len(_TOPIC_OPENING) + 1, length)
+
+
 def stream_envelopes(source: DataFrame, entity: Entity, spread_keys: bool = False) -> DataFrame:
     """One stream envelope per source row, naming the entity's own stream.
 
@@ -53,12 +60,11 @@ def stream_envelopes(source: DataFrame, entity: Entity, spread_keys: bool = Fals
     )
 
 
-def describe_record(record: Column) -> list[Column]:
-    """The ``field_names`` of a JSON record in order, and its ``time_text`` if it has a time."""
-    times = (F.get_json_object(record, f"$.{field}") for field in ("timestamp", "date_joined"))
+def describe_record(fields: Column) -> list[Column]:
+    """From a record read as a map: its ``field_names`` in order, and its ``time_text`` if any."""
     return [
-        F.array_join(F.json_object_keys(record), ",").alias("field_names"),
-        F.coalesce(*times).alias("time_text"),
+        F.array_join(F.map_keys(fields), ",").alias("field_names"),
+        F.coalesce(fields["timestamp"], fields["date_joined"]).alias("time_text"),
     ]
 
 
@@ -110,7 +116,7 @@ def _with_record(rows: DataFrame, marked_value: Column) -> DataFrame:
     marked, record = F.col("marked"), F.col("record_json")
     objects = with_once(rows, "marked", marked_value).where(marked.startswith("{"))
     records = objects.withColumn("record_json", unmark_kinds(marked))
-    return with_once(records, "keys", parse_text_fields(record, KEY_FIELDS)).select(
+    return with_once(records, "keys", parse_record(record, KEY_FIELDS)).select(
         *rows.columns,
         record_number(F.col("topic"), F.col("keys")).alias("ind"),
         F.size(F.array_distinct(F.json_object_keys(record))).alias("field_count"),

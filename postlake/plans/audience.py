@@ -94,16 +94,23 @@ def cohort_activity(users: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def poster_sketches(posts: DataFrame, locations: DataFrame) -> DataFrame:
-    """A mergeable HyperLogLog ``sketch`` of the known posters of each country and year."""
-    posters = posts.where(known_poster(F.col("poster_name"))).select(
-        "ind", F.xxhash64("poster_name").alias("poster")
+    """A mergeable HyperLogLog ``sketch`` of the known posters of each country and year.
+
+    Each record number's posters are sketched before the join, so however many it was delivered
+    with, they meet each of its places as one row.
+    """
+    posters = (
+        keyed(posts)
+        .where(known_poster(F.col("poster_name")))
+        .groupBy("ind")
+        .agg(F.hll_sketch_agg("poster_name", SKETCH_LOG_REGISTERS).alias("sketch"))
     )
     return (
         versions(locations, ["country", "post_year"])
         .where(F.col("post_year").isNotNull())
-        .join(versions(posters, ["poster"]), "ind")
+        .join(posters, "ind")
         .groupBy("country", "post_year")
-        .agg(F.hll_sketch_agg("poster", SKETCH_LOG_REGISTERS).alias("sketch"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.entities import ENTITIES, LOCATIONS, POSTS, TOPICS, USERS
-from postlake.functions.json_text import NUMBER_MARK, STRING_MARK, mark_kinds, parse_object
+from postlake.functions.json_text import STRING_MARK, mark_strings, parse_object
 from postlake.functions.values import interval, null_if_any, parse_integer, row_digest
 from postlake.operators.decoding import decode, usable_lines, usable_records, with_once
 from postlake.operators.envelopes import STREAM_PREFIX, stream_requests
@@ -27,14 +27,10 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Unlike the JSON reader's inference this is a query: it covers all topics in one pass and also
     counts, so a rare new field or a drifting type shows.
     """
-    fields = parse_object(mark_kinds(F.col("line")), "map<string, string>")
-    # Of a name that is given twice, the last value counts, as it does when records are loaded.
-    entries, names = F.reverse(F.map_entries("fields")), F.reverse(F.map_keys("fields"))
+    fields = parse_object(mark_strings(F.col("line")), "map<string, string>")
     profile = (
         with_once(lines, "fields", fields)
-        .withColumn("names", names)
-        .select("topic", "names", F.posexplode(entries).alias("place", "field"))
-        .where(F.array_position("names", F.col("field.key")) == F.col("place") + 1)
+        .select("topic", F.explode(_last_of_each_name(F.col("fields"))).alias("field"))
         .groupBy("topic", "field.key")
         .agg(
             F.bit_or(_kind_bit(F.col("field.value"))).alias("kinds"),
@@ -54,14 +50,24 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_each_name(fields: Column) -> Column:
+    """A map's entries. Of a name given twice the last value counts, as when records are loaded."""
+    entries, names = F.map_entries(fields), F.map_keys(fields)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(fields) - place
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(fields)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
 def _kind_bit(marked: Column) -> Column:
-    whole_number = parse_integer(F.ltrim(marked, F.lit(NUMBER_MARK)))
     return (
         F.when(marked.startswith(STRING_MARK), _KIND_BITS["string"])
         .when(marked.startswith("{"), _KIND_BITS["struct"])
         .when(marked.startswith("["), _KIND_BITS["array"])
         .when(marked.isin("true", "false"), _KIND_BITS["boolean"])
-        .when(whole_number.isNotNull(), _KIND_BITS["bigint"])
+        .when(parse_integer(marked).isNotNull(), _KIND_BITS["bigint"])
         .when(marked.isNotNull(), _KIND_BITS["double"])
     )
 

@@ -75,18 +75,19 @@ def top_category_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follower_max_by_country_poster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poster's highest follower count in each country."""
+    reach = questions.poster_reach(*read_clean(spark, data_dir, POSTS, LOCATIONS))
     # Sorting by the poster as well lets a large country span several partitions.
-    return _poster_reach(spark, data_dir).orderBy("country", "poster_name")
+    return reach.orderBy("country", "poster_name")
 
 
 def most_followed_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single most-followed poster and their country."""
-    return questions.most_followed(_poster_reach(spark, data_dir))
+    return questions.most_followed(_leading_reach(spark, data_dir))
 
 
 def top_poster_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poster with the most followers in each country."""
-    return questions.top_posters(_poster_reach(spark, data_dir))
+    return questions.top_posters(_leading_reach(spark, data_dir))
 
 
 def category_counts_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +125,9 @@ def _category_counts(spark: SparkSession, data_dir: str, partner: Entity, by: st
     return questions.category_counts(*read_clean(spark, data_dir, POSTS, partner), by)
 
 
-def _poster_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return questions.poster_reach(*read_clean(spark, data_dir, POSTS, LOCATIONS))
+def _leading_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts, locations = read_clean(spark, data_dir, POSTS, LOCATIONS)
+    return questions.poster_reach(questions.leading_posters(posts), locations)
 
 
 def _median_followers(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:

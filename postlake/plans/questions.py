@@ -59,6 +59,17 @@ def poster_reach(posts: DataFrame, locations: DataFrame) -> DataFrame:
     return located.groupBy("country", "poster_name").agg(highest)
 
 
+def leading_posters(posts: DataFrame) -> DataFrame:
+    """Of the posters that a record number was delivered with, those with the most followers.
+
+    No other can lead a country, so :func:`most_followed` and :func:`top_posters` give the same from
+    these as from all posts, and a number with many posters and many countries does not multiply.
+    """
+    highest = F.max("follower_count").alias("follower_count")
+    per_record = keyed(posts).groupBy("ind", "poster_name").agg(highest)
+    return leaders(per_record, ["ind"], "follower_count")
+
+
 def most_followed(reach: DataFrame) -> DataFrame:
     """The one most-followed poster and their country, from :func:`poster_reach`."""
     tie_breakers = map(F.asc_nulls_last, ("country", "poster_name"))

@@ -25,7 +25,8 @@ def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {entity: stream_table(spark, data_dir, entity.source_table) for entity in ENTITIES}
     finish(*transport.start_publishing(sources, target))
     envelopes = stack(spark.read.parquet(target.table(STREAM_PREFIX + topic)) for topic in TOPICS)
-    return envelopes.select("*", *describe_record(F.get_json_object("envelope", "$.Data")))
+    opened = envelopes.withColumn("body", F.from_json("envelope", "Data map<string, string>"))
+    return opened.select(*envelopes.columns, *describe_record(F.col("body.Data")))
 
 
 def stream_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:

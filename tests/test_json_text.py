@@ -3,12 +3,15 @@
 import json
 from random import Random
 
+import pytest
+
 from postlake.functions.json_text import (
     mark_kinds,
     parse_object,
     parse_text_fields,
     unmark_kinds,
 )
+from postlake.functions.values import parse_decimal, parse_integer
 from tests.support import evaluate
 
 SAMPLES = [
@@ -59,6 +62,16 @@ def test_fields_agree_with_a_strict_parser(spark):
                 assert row[field] == expected.get(field), text
 
 
+@pytest.mark.parametrize("read", [parse_integer, parse_decimal])
+def test_numbers_keep_their_spelling_or_in_numeric_fields_their_value(spark, read):
+    numbers = ["7", "-0", "7.0", "1.50", "1e2", "-1E-2", "12345678.9", "0.1" + "23" * 20, "9" * 30]
+    numbers += ["1e999", "-1e999", "1e-999"]
+    texts = [f'{{"a": {number}}}' for number in numbers]
+    assert evaluate(spark, lambda text: parse_text_fields(text, ["a"])["a"], texts) == numbers
+    values = evaluate(spark, lambda text: read(parse_text_fields(text, ["a"], ["a"])["a"]), texts)
+    assert values == evaluate(spark, read, numbers)
+
+
 def test_marking_neither_repairs_nor_damages(spark):
     texts = [*SAMPLES, *EDGE_CASES, *damaged_texts()]
     parsed = evaluate(

@@ -14,7 +14,7 @@ from postlake.operators.components import connected_components
 from postlake.operators.pairing import count_pairs
 from postlake.operators.quantiles import weighted_quantiles
 from postlake.operators.sequences import split_large_keys, with_neighbours
-from postlake.plans import queries
+from postlake.plans import deliveries, queries
 from tests.support import assert_same_rows, plan_of, settings, table_rows
 
 
@@ -128,3 +128,10 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
         assert_same_rows(split, plain)
     assert "skew=true" in plan_of(split)
     assert "skew=true" not in plan_of(plain)
+
+
+def test_the_last_value_of_a_repeated_field_name_decides_its_type(spark):
+    lines = spark.createDataFrame([("pin", '{"a": "x", "b": null, "a": 1}')], ["topic", "line"])
+    assert_same_rows(
+        deliveries.infer_fields(lines), [("pin", "a", "bigint", 1, 0), ("pin", "b", "string", 1, 1)]
+    )

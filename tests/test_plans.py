@@ -70,7 +70,10 @@ def test_a_lookup_reaches_the_scan(plan):
 def test_a_payload_is_parsed_once_whatever_is_filtered(spark):
     lines = read_table(spark, dataset("sf0.001"), "topic_lines")
     posts = usable_lines(lines, [POSTS], POSTS.clean_columns).where("category = 'a' AND ind > 5")
-    assert plan_of(posts).count("from_json") == 1
+    [parsing] = [step for step in plan_of(posts).splitlines() if "from_json" in step]
+    # The only other parse is the one for records that hold a respelled number.
+    assert (parsing.count("from_json"), parsing.count("THEN transform(array(from_json")) == (2, 1)
+    assert plan_of(usable_lines(lines, [POSTS], []).where("ind > 5")).count("from_json") == 1
 
 
 def test_only_a_table_with_too_few_row_groups_is_spread_before_parsing(spark, monkeypatch):
