@@ -56,12 +56,12 @@ def parse_text_fields(text: Column, fields: Sequence[str], numeric: Collection[s
     Keeping a spelling costs more than the parse itself, so a record is only read again for it if a
     value looks respelled. In ``numeric`` fields the parser's own spelling of a fraction will do.
     """
-    struct_type = f"struct<{', '.join(f'`{field}`: string' for field in fields)}>"
+    struct_type = "struct<" + ", ".join(f"`{field}`: string" for field in fields) + ">"
     parsed = parse_object(text, struct_type)
     spelled = [field for field in fields if field not in numeric]
     if not spelled:
         return parsed
-    quoted = _quote_numbers(text, f'"(?:{"|".join(map(re.escape, spelled))})"')
+    quoted = _quote_numbers(text, '"(?:' + "|".join(map(re.escape, spelled)) + ')"')
 
     def as_written(record: Column) -> Column:
         values = F.array(*(record[field] for field in spelled))

@@ -8,12 +8,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.geo import cell_number, unit_vector
-from postlake.plans.places import CELL, points
+from postlake.functions.geo import unit_vector
+from postlake.plans.places import points
 
 AXES = ("x", "y", "z")
 MAX_PASSES = 100
 SEARCH_STEPS = 30
+# The cells of a one-degree grid. No finer grid is tried that could have more occupied ones.
+MAX_CELLS = 181 * 361
+ZOOM = 16
+MAX_ZOOMS = 5
 
 
 def learn_regions(
@@ -25,13 +29,13 @@ def learn_regions(
 ) -> DataFrame:
     """The centres of at most ``regions`` clusters of points, with the number of points of each.
 
-    One pass sums the points per one-degree cell. Those sums, at most 64,800, are enough to try many
+    One pass sums the points per map cell. Those sums, bounded in number, are enough to try many
     starts cheaply. Passes over all points then move the best start's centres until none is
     ``settled_degrees`` from the mean of its points, which rarely takes more than two.
     """
     vector = unit_vector(F.col("latitude"), F.col("longitude"))
     located = points(locations).withColumns(dict(zip(AXES, vector)))
-    _, counts, sums = _sum_by(located, cell_number(*map(F.col, CELL)))
+    counts, sums = _sum_by_cell(located)
     found = []
     if len(counts):
         random, cells = np.random.default_rng(seed), _directions(sums).round(9)
@@ -44,6 +48,19 @@ def learn_regions(
     )
 
 
+def _sum_by_cell(located: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Points and their sum per one-degree cell, or per finer cell if all lie close together."""
+    for zooms in range(MAX_ZOOMS + 1):
+        per_degree = ZOOM**zooms
+        row, column = (F.floor(F.col(name) * per_degree) for name in ("latitude", "longitude"))
+        _, counts, sums = _sum_by(located, row * 361 * per_degree + column)
+        spread_within_cells = counts.sum() - np.linalg.norm(sums, axis=1).sum()
+        spread = counts.sum() - np.linalg.norm(sums.sum(axis=0))
+        if spread_within_cells <= spread / 50 or len(counts) * ZOOM**2 > MAX_CELLS:
+            break
+    return counts, sums
+
+
 def _refine(
     located: DataFrame, centres: np.ndarray, settled_degrees: float
 ) -> list[tuple[np.ndarray, int]]:

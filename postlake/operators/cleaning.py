@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,18 +52,23 @@ def clean_value(name: str) -> Column:
             return null_if_any(*raw)
 
 
+def clean_values(raw: DataFrame, names: Iterable[str]) -> list[Column]:
+    """The named clean columns, ready to be selected from the raw rows."""
+    return [_named_value(raw.sparkSession, name) for name in names]
+
+
+@lru_cache(maxsize=64)
+def _named_value(_session: SparkSession, name: str) -> Column:
+    """Building a rule takes dozens of calls into a session's JVM, so each session does it once."""
+    return clean_value(name).alias(name)
+
+
 def clean(raw: DataFrame, entity: Entity) -> DataFrame:
     """One clean row per raw row; repeats and null keys stay. The key may be text or a number."""
     key = F.col(entity.key)
     is_text = isinstance(raw.schema[entity.key].dataType, StringType)
     number = parse_integer(key) if is_text else key.cast("bigint")
-    return raw.select(number.alias("ind"), *_clean_values(raw.sparkSession, entity))
-
-
-@lru_cache(maxsize=12)
-def _clean_values(_owner: SparkSession, entity: Entity) -> tuple[Column, ...]:
-    """Building the rules takes hundreds of calls into a session's JVM, so each does it once."""
-    return tuple(clean_value(name).alias(name) for name in entity.clean_columns)
+    return raw.select(number.alias("ind"), *clean_values(raw, entity.clean_columns))
 
 
 def clean_posts(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlake.entities import POSTS, USERS, Entity
 from postlake.functions.json_text import parse_text_fields, utf8_text
 from postlake.functions.values import parse_integer
-from postlake.operators.cleaning import clean_value, raw_fields_of
+from postlake.operators.cleaning import clean_values, raw_fields_of
 
 KEY_FIELDS = (POSTS.key, USERS.key)
 # Fields that are only ever read as numbers.
@@ -77,9 +77,5 @@ def _with_clean_columns(
     return (
         with_once(rows, "decoded", parse_record(payload, fields))
         .select(*rows.columns, number.alias("record_number"), "decoded.*")
-        .select(
-            *rows.columns,
-            F.col("record_number").alias("ind"),
-            *(clean_value(name).alias(name) for name in columns),
-        )
+        .select(*rows.columns, F.col("record_number").alias("ind"), *clean_values(rows, columns))
     )

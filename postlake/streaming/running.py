@@ -64,9 +64,10 @@ def maintain(
     a restart is either skipped or applied to the tables as they were before it.
     """
     spark = rows.sparkSession
+    # A failed batch ends the stream, so its unpublished changes never reach another batch.
+    store = TableStore(spark, target.folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(spark, target.folder)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if store.progress.get("stream_id", stream_id) != stream_id:
             raise ValueError(f"the tables under {target.folder} belong to another checkpoint")

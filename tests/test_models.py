@@ -51,6 +51,14 @@ def test_the_date_line_is_no_border_between_regions(spark):
     assert sorted(found) == [(-40, 0, 1), (10, 180, 2)]
 
 
+def test_regions_are_found_within_a_single_town(spark):
+    quarters = [(48.11, 11.52), (48.15, 11.58), (48.19, 11.52)]
+    pairs = [[north + step / 10_000, east] for north, east in quarters for step in range(-5, 6)]
+    locations = spark.createDataFrame(enumerate(pairs), "ind bigint, coordinates array<double>")
+    regions = learn_regions(locations, regions=3).collect()
+    assert [(round(row.latitude, 3), round(row.longitude, 3)) for row in regions] == quarters
+
+
 def test_every_post_gets_a_category_that_was_trained_on(spark, data_dir):
     rows = queries.predict_category(spark, data_dir).collect()
     assert_same_rows(
