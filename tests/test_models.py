@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -185,6 +186,24 @@ def test_each_post_has_a_mix_of_themes_that_refine_the_categories(spark, data_di
         assert len(homes) > 2 * len({category for category, _ in homes})
 
 
+def test_themes_planted_within_categories_are_told_apart_despite_filler(spark):
+    random = Random(8)
+
+    def post(ind):
+        own = [f"own{ind % 6}word{random.randrange(12)}" for _ in range(6)]
+        filler = [f"filler{random.randrange(30)}" for _ in range(14)]
+        return ind, None, " ".join(own + filler), f"category {ind % 3}"
+
+    schema = "ind bigint, title string, description string, category string"
+    mixes = theme_mixes(spark.createDataFrame(map(post, range(1200)), schema))
+    main = mixes.groupBy("ind").agg(F.max_by("theme_words", "share").alias("label"))
+    planted_by_label = defaultdict(Counter)
+    for ind, label in main.collect():
+        planted_by_label[label][ind % 6] += 1
+    assert sum(max(planted.values()) for planted in planted_by_label.values()) >= 0.95 * 1200
+    assert not any("filler" in label for label in planted_by_label)
+
+
 def test_themes_need_neither_categories_nor_text_in_every_post(spark):
     texts = ["oak plank saw", "flour yeast oven"] * 20 + [None, "unique"]
     posts = spark.createDataFrame(
