@@ -6,6 +6,7 @@ import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,10 +43,25 @@ RECORD_STREAM_JOBS = {
     "hourly-volume": reports.start_hourly_volume,
     "trending": reports.start_trending,
 }
+JOBS_THAT_CAN_FORGET = ("link", "hourly-volume")
+
+# Tables whose stored rows are not yet the result.
+READERS = {
+    tables.LATEST_POSTS: tables.read_latest_posts,
+    current.FIRST_POSTS: current.read_first_posts,
+    current.CURRENT_USERS: current.read_current_users,
+    linking.WAITING: linking.read_unmatched,
+    posters.SESSIONS: posters.read_sessions,
+    posters.FOLLOWER_STEPS: posters.read_follower_changes,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(arguments)
+    """Run the subcommand that the arguments name."""
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if getattr(args, "max_lateness", None) is not None and args.job not in JOBS_THAT_CAN_FORGET:
+        parser.error(f"--max-lateness only applies to {' and '.join(JOBS_THAT_CAN_FORGET)}")
     if args.command == "list":
         for name, function in QUERIES.items():
             print(f"{name:40}{function.__doc__}")
@@ -67,10 +83,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def show(spark: SparkSession, args: Namespace) -> None:
     """list the tables published under a folder, or show one"""
     store = TableStore(spark, args.output)
-    if args.table:
-        store.read(args.table).show(args.rows, truncate=60)
-    else:
+    if not args.table:
         print(*(store.unused_folders() if args.unused else store.table_names()), sep="\n")
+    elif args.table not in store:
+        raise SystemExit(f"{args.output} has no published table {args.table}")
+    else:
+        read = READERS.get(args.table)
+        rows = read(spark, args.output) if read else store.read(args.table)
+        rows.show(args.rows, truncate=60)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -151,7 +171,9 @@ def stream_clean(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """keep a table current from the record streams"""
-    finish(RECORD_STREAM_JOBS[args.job](_source(args).stream_records(spark), _target(args)))
+    bound = {} if args.max_lateness is None else {"max_lateness": args.max_lateness}
+    records = _source(args).stream_records(spark)
+    finish(RECORD_STREAM_JOBS[args.job](records, _target(args), **bound))
 
 
 def _source_tables(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]:
@@ -225,7 +247,12 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--spread-keys", action="store_true", help="partition by record number")
     _with_source(command(stream_land, "landing", "output"))
     _with_source(command(stream_clean, "output")).add_argument("--table-format", default="parquet")
-    _with_source(command(stream, "output")).add_argument("job", choices=RECORD_STREAM_JOBS)
+
+    sub = _with_source(command(stream, "output"))
+    sub.add_argument("job", choices=RECORD_STREAM_JOBS)
+    sub.add_argument(
+        "--max-lateness", type=_hours, metavar="HOURS", help="forget state that is older than this"
+    )
     return parser
 
 
@@ -248,6 +275,10 @@ def _add_pairs(parser: ArgumentParser, flag: str, meaning: str) -> None:
     )
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

@@ -26,9 +26,8 @@ from postlake.sources.tables import (
 
 def batch_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch path: land and clean the topics, publish the reports and list their rows."""
-    store = analysis.analyse(
-        spark, _land(spark, data_dir, *ENTITIES), scratch_folder(spark, "reports")
-    )
+    landing_dir = _land(spark, data_dir, *ENTITIES)
+    store = analysis.analyse(spark, landing_dir, scratch_folder(spark, "reports"))
     return analysis.report_digest(store)
 
 
@@ -91,9 +90,8 @@ def sample_linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, locations, users = (
         store.read(entity.source_table).withColumnRenamed(entity.key, "ind") for entity in ENTITIES
     )
-    return posts.join(locations, "ind").join(users, "ind").select(
-        "ind", "category", "country", "age"
-    )
+    linked = posts.join(locations, "ind").join(users, "ind")
+    return linked.select("ind", "category", "country", "age")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +122,5 @@ def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct posters per country and year, and over all years, from stored sketches."""
     clean = read_clean(spark, data_dir, POSTS, LOCATIONS)
-    return distinct_posters(
-        tables.publish_poster_sketches(*clean, scratch_folder(spark, "sketches"))
-    )
+    sketches = tables.publish_poster_sketches(*clean, scratch_folder(spark, "sketches"))
+    return distinct_posters(sketches)

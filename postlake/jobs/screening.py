@@ -50,12 +50,13 @@ def quarantine_lines(lines: DataFrame, output_dir: str) -> TableStore:
     bad = with_rejection_reason(lines).where(F.col("reason").isNotNull())
     quarantined = store.replace(QUARANTINE, bad.select(*LINE_POSITION, "reason", "line").distinct())
     # Going by position spares a second parse, and shares its shuffle with the dropping of copies.
-    good = lines.dropDuplicates(LINE_POSITION).join(
-        quarantined.select(*LINE_POSITION, "reason"), LINE_POSITION, "left"
-    )
-    accepted = store.replace(
-        ACCEPTED, good.where(F.col("reason").isNull()).drop("reason"), partition_by=["topic"]
+    good = (
+        lines.dropDuplicates(LINE_POSITION)
+        .join(quarantined.drop("line"), LINE_POSITION, "left")
+        .where(F.col("reason").isNull())
+        .drop("reason")
     )
+    accepted = store.replace(ACCEPTED, good, partition_by=["topic"])
 
     distinct_lines = offset_words(lines).agg(F.sum(F.bit_count("bits"))).first()[0] or 0
     require_equal("distinct lines", distinct_lines, accepted.count() + quarantined.count())

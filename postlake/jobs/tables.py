@@ -36,10 +36,9 @@ def publish_post_facts(
         .join(versions(locations, ["country", "timestamp", "post_year"]), "ind", "left")
         .join(versions(users, ["user_name", "age_group", "year_joined"]), "ind", "left")
         .withColumnRenamed("timestamp", "post_time")
+        .hint("rebalance", "post_year")
     )
-    return publish_table(
-        facts.hint("rebalance", "post_year"), output_dir, "post_facts", ["post_year"]
-    )
+    return publish_table(facts, output_dir, "post_facts", partition_by=["post_year"])
 
 
 def publish_poster_sketches(posts: DataFrame, locations: DataFrame, output_dir: str) -> DataFrame:
@@ -74,9 +73,8 @@ def publish_user_history(
     """Publish ``user_history``: a numbered row for each stretch in which a user's values held."""
     values = F.struct(*USERS.clean_columns)
     deliveries = materialize(usable_lines(lines, [USERS], USERS.clean_columns).distinct())
-    blocked = split_large_keys(
-        deliveries, "ind", epoch_seconds(F.col("produced_at")), rows_per_task
-    )
+    second = epoch_seconds(F.col("produced_at"))
+    blocked = split_large_keys(deliveries, "ind", second, rows_per_task)
     changes = (
         with_neighbours(blocked, ["ind"], LINE_ORDER, values)
         .where(~values.eqNullSafe(F.col("previous")))

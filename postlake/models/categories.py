@@ -30,9 +30,8 @@ def predict_categories(
     train = rows.where(F.col("split") == "train")
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(train)
     if indexer.labels:
-        model = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="").fit(
-            indexer.transform(train)
-        )
+        bayes = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="")
+        model = bayes.fit(indexer.transform(train))
         naming = IndexToString(
             inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -26,39 +27,37 @@ def predict_log_followers(posts: DataFrame, users: DataFrame, penalty: float = 0
     summed in one pass over the train rows.
     """
     label = F.log10(F.col("follower_count") + 1)
-    age = _within(F.col("age"), PLAUSIBLE_AGES)
-    joined = _within(F.year("date_joined") + F.dayofyear("date_joined") / 367, PLAUSIBLE_YEARS)
-    slopes = {"age": age - PLAUSIBLE_AGES[0], "joined": joined - PLAUSIBLE_YEARS[0]}
-    levels = {
-        "category": F.col("category"),
-        "age_group": age_group(age),
-        "year_joined": F.floor(joined),
-    }
+    slopes, levels = _features()
     can_train = (F.col("split") == "train") & (F.col("log_followers") < float("inf"))
     rows, measured = materialize_measuring(
         posts.join(users, "ind").select(
             "ind",
             split_name(F.col("ind"), label).alias("split"),
             label.alias("log_followers"),
-            *(F.zeroifnull(value).alias(name) for name, value in slopes.items()),
-            *(
-                F.coalesce(value.cast("string"), F.lit("")).alias(name)
-                for name, value in levels.items()
-            ),
+            *(value.alias(name) for name, value in (slopes | levels).items()),
         ),
         train_rows=F.count_if(can_train),
     )
     if measured["train_rows"]:
         hashing = FeatureHasher(inputCols=list(levels), outputCol="levels", numFeatures=LEVEL_SLOTS)
-        rows = VectorAssembler(inputCols=[*slopes, "levels"], outputCol="features").transform(
-            hashing.transform(rows)
-        )
+        assembly = VectorAssembler(inputCols=[*slopes, "levels"], outputCol="features")
         ridge = LinearRegression(labelCol="log_followers", regParam=penalty, solver="normal")
-        rows = ridge.fit(rows.where(can_train)).transform(rows)
+        model = Pipeline(stages=[hashing, assembly, ridge]).fit(rows.where(can_train))
+        rows = model.transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(None).cast("double"))
-    return rows.select(
-        "ind", "split", "log_followers", F.col("prediction").alias("predicted_log_followers")
+    return rows.selectExpr("ind", "split", "log_followers", "prediction AS predicted_log_followers")
+
+
+def _features() -> tuple[dict[str, Column], dict[str, Column]]:
+    """Numbers and labels. An unknown value is 0 as a number, and a level of its own as a label."""
+    age = _within(F.col("age"), PLAUSIBLE_AGES)
+    joined = _within(F.year("date_joined") + F.dayofyear("date_joined") / 367, PLAUSIBLE_YEARS)
+    numbers = {"age": age - PLAUSIBLE_AGES[0], "joined": joined - PLAUSIBLE_YEARS[0]}
+    labels = {"category": F.col("category"), "age_group": age_group(age), "year": F.floor(joined)}
+    return (
+        {name: F.zeroifnull(value) for name, value in numbers.items()},
+        {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in labels.items()},
     )
 
 

@@ -45,9 +45,8 @@ def offset_gaps(words: DataFrame) -> DataFrame:
         F.zeroifnull(F.length(F.array_max(inner_gaps))).alias("longest_gap"),
     )
     for shift in _WORD_SHIFTS:
-        stretches = _join_stretches(
-            stretches.withColumn("span", F.shiftright("word", shift)), "span"
-        )
+        spanned = stretches.withColumn("span", F.shiftright("word", shift))
+        stretches = _join_stretches(spanned, "span")
     return _join_stretches(stretches).drop("word")
 
 

@@ -58,9 +58,8 @@ def values_at_places(
     weight, place, total = F.col("weight"), F.col("place"), F.col("total")
 
     def count_buckets(rows: DataFrame, bucket: Column, *kept: str) -> DataFrame:
-        return rows.groupBy(*groups, *kept, bucket.alias("bucket")).agg(
-            F.sum(weight).alias("weight")
-        )
+        by_bucket = rows.groupBy(*groups, *kept, bucket.alias("bucket"))
+        return by_bucket.agg(F.sum(weight).alias("weight"))
 
     def choose_bucket(counts: DataFrame) -> DataFrame:
         ascending = Window.partitionBy(*groups, "place_name").orderBy("bucket")

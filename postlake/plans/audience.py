@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.posts import known_poster
@@ -84,10 +84,9 @@ def cohort_activity(users: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("year_joined", "post_year")
         .agg(F.count("*").alias("active_people"))
     )
+    cohort_size = F.max("active_people").over(Window.partitionBy("year_joined"))
     return (
-        people.withColumn(
-            "cohort_size", F.expr("max(active_people) OVER (PARTITION BY year_joined)")
-        )
+        people.withColumn("cohort_size", cohort_size)
         .where(F.col("post_year").isNotNull())
         .withColumn("active_share", F.col("active_people") / F.col("cohort_size"))
     )

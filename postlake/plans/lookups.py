@@ -34,14 +34,12 @@ def keys_at_offset(sources: Mapping[Entity, DataFrame], row_offset: int | None =
     if row_offset is None:
         row_offset = sources[POSTS].count() // 2
     keys = stack(
-        rows.select(F.lit(entity.source_table), entity.key, F.lit(1)).toDF(
-            "table_name", "ind", "weight"
-        )
+        rows.select(F.lit(entity.source_table).alias("table_name"), F.col(entity.key).alias("ind"))
         for entity, rows in sources.items()
     )
     offset = F.lit(row_offset).cast("bigint")
     found = values_at_places(
-        keys,
+        keys.withColumn("weight", F.lit(1)),
         ["table_name"],
         "ind",
         buckets=[F.shiftright("ind", shift) for shift in _KEY_SHIFTS],

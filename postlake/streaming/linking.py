@@ -19,7 +19,7 @@ from postlake.operators.combining import look_up
 from postlake.operators.decoding import usable_records
 from postlake.session import cached
 from postlake.sources.store import TableStore
-from postlake.streaming.running import Target, append_to_table, maintain, recall
+from postlake.streaming.running import Target, append_to_table, maintain, recall, with_slot
 
 LINKED = "linked_records"
 PARTNER_TIMES = "partner_times"
@@ -39,21 +39,16 @@ def link_records(
     By default the join keeps its state for good, so no record is too late. With ``max_lateness`` it
     forgets old slots, and records that come later than that may go unlinked.
     """
-    span = 2 * tolerance
 
     def side(entity: Entity, role: str, slot: Column) -> DataFrame:
-        slotted = usable_records(records, [entity], [_SHOWN[role]]).withColumn("slot", slot)
-        rows = slotted.select(
+        usable = usable_records(records, [entity], [_SHOWN[role]])
+        return with_slot(usable, slot, 2 * tolerance, max_lateness).select(
             "ind",
-            F.timestamp_seconds(F.col("slot") * int(span.total_seconds())).alias("slot"),
+            "slot",
             F.col("sequence_number").alias(f"{role}_sequence"),
             F.col("arrived_at").alias(f"{role}_arrival"),
             _SHOWN[role],
         )
-        if max_lateness is None:
-            return rows
-        delay = max_lateness + 2 * span
-        return rows.withWatermark("slot", f"{int(delay.total_seconds())} seconds")
 
     linked = side(POSTS, "post", _post_slot(tolerance))
     for role, entity in _PARTNERS.items():
@@ -73,6 +68,11 @@ def start_linking(
     return append_to_table(link_records(records, tolerance, max_lateness), target, LINKED)
 
 
+def read_linked(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows appended by :func:`start_linking`."""
+    return spark.read.parquet(Target(folder).table(LINKED))
+
+
 def start_unmatched(
     records: DataFrame, target: Target, tolerance: timedelta = TOLERANCE
 ) -> StreamingQuery:
@@ -87,9 +87,8 @@ def start_unmatched(
         with cached(batch):
             is_post = F.col("stream_name") == POSTS.topic
             posts = batch.where(is_post).select(*_POST, F.lit(False).alias("listed"))
-            times = store.merge(
-                PARTNER_TIMES, _partner_times(batch.where(~is_post), tolerance), _outermost
-            )
+            partners = _partner_times(batch.where(~is_post), tolerance)
+            times = store.merge(PARTNER_TIMES, partners, _outermost)
             if WAITING in store:
                 earlier = _latest_verdict(recall(store, WAITING, times, "ind"))
                 listed = earlier.where(_lacks_partner())
@@ -141,9 +140,8 @@ def _judge(posts: DataFrame, times: DataFrame, tolerance: timedelta) -> DataFram
         return (in_first_slot | in_second_slot).eqNullSafe(True).alias(f"has_{role}")
 
     slotted = posts.withColumn("slot", _post_slot(tolerance))
-    return look_up(slotted, times, "ind", "slot", how="left").select(
-        *posts.columns, *map(has_partner, _PARTNERS)
-    )
+    timed = look_up(slotted, times, "ind", "slot", how="left")
+    return timed.select(*posts.columns, *map(has_partner, _PARTNERS))
 
 
 def _latest_verdict(verdicts: DataFrame) -> DataFrame:

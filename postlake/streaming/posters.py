@@ -54,10 +54,8 @@ def start_sessions(
         )
         store.merge(SESSIONS, _join_sessions(slots, gap), partial(_join_sessions, gap=gap))
 
-    posts = usable_records(records, [POSTS], ["poster_name"]).where(
-        known_poster(F.col("poster_name"))
-    )
-    return maintain(posts.select("poster_name", arrival), target, SESSIONS, update)
+    posts = usable_records(records, [POSTS], ["poster_name"]).select("poster_name", arrival)
+    return maintain(posts.where(known_poster(F.col("poster_name"))), target, SESSIONS, update)
 
 
 def read_sessions(spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -93,11 +91,9 @@ def start_follower_changes(
     def update(store: TableStore, batch: DataFrame) -> None:
         with cached(batch):
             readings = _with_earlier_readings(store, batch) if LAST_READINGS in store else batch
-            blocked = split_large_keys(
-                readings, "poster_name", F.col("sequence_number"), rows_per_task
-            )
-            reading = F.struct("sequence_number", "follower_count")
-            steps = with_neighbours(blocked, ["poster_name"], ["sequence_number"], reading)
+            order, reading = F.col("sequence_number"), F.struct("sequence_number", "follower_count")
+            blocked = split_large_keys(readings, "poster_name", order, rows_per_task)
+            steps = with_neighbours(blocked, ["poster_name"], [order], reading)
             store.merge(FOLLOWER_STEPS, steps.select(*_READING, "previous"), _shortest_steps)
             store.merge(LAST_READINGS, _last_readings(batch), _last_readings)
 

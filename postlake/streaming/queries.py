@@ -54,16 +54,13 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each streamed user record."""
-    return current.read_current_users(
-        spark, _catch_up(spark, data_dir, current.start_current_users)
-    )
+    folder = _catch_up(spark, data_dir, current.start_current_users)
+    return current.read_current_users(spark, folder)
 
 
 def stream_link_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed post with the location and user records that arrive within ten minutes."""
-    return spark.read.parquet(
-        f"{_catch_up(spark, data_dir, linking.start_linking)}/{linking.LINKED}"
-    )
+    return linking.read_linked(spark, _catch_up(spark, data_dir, linking.start_linking))
 
 
 def stream_unmatched_posts(spark: SparkSession, data_dir: str) -> DataFrame:

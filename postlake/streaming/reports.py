@@ -1,24 +1,26 @@
 """Small result tables that are refreshed as records arrive.
 
-No watermark is set, so a record counts however late it is.
+No watermark is set unless one is asked for, so a record counts however late it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.entities import LOCATIONS, POSTS, USERS
+from postlake.functions.values import time_slot
 from postlake.operators.cleaning import with_dimensions
 from postlake.operators.decoding import decoded_records, usable_records
 from postlake.operators.ranking import first_places
 from postlake.plans import questions
 from postlake.sources.store import TableStore
 from postlake.streaming.pair_counts import add_pairs
-from postlake.streaming.running import Target, maintain
+from postlake.streaming.running import Target, maintain, with_slot
 
 TOP_CATEGORIES = "top_category_by_country"
 MEDIAN_FOLLOWERS = "median_followers_by_age"
@@ -43,9 +45,8 @@ def start_median_followers(records: DataFrame, target: Target) -> StreamingQuery
     """Keep the exact median follower count of each age group current, from a running histogram."""
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        histogram = add_pairs(
-            store, batch, "stream_name", {USERS: "age_group", POSTS: "follower_count"}
-        )
+        sides = {USERS: "age_group", POSTS: "follower_count"}
+        histogram = add_pairs(store, batch, "stream_name", sides)
         store.replace(MEDIAN_FOLLOWERS, questions.median_followers(histogram, ["age_group"]))
 
     usable = usable_records(records, [USERS, POSTS], ["age", "follower_count"])
@@ -60,14 +61,20 @@ def start_users_joined(records: DataFrame, target: Target) -> StreamingQuery:
     )
 
 
-def start_hourly_volume(records: DataFrame, target: Target) -> StreamingQuery:
-    """Keep each stream's records, bytes, unusable records and distinct keys per hour of arrival."""
-    hourly = decoded_records(records).withColumn(
-        "window_start", F.window("arrived_at", "1 hour")["start"]
+def start_hourly_volume(
+    records: DataFrame, target: Target, max_lateness: timedelta | None = None
+) -> StreamingQuery:
+    """Keep each stream's records, bytes, unusable records and distinct keys per hour of arrival.
+
+    With ``max_lateness``, the keys of older hours are forgotten and their totals become final.
+    """
+    hour = timedelta(hours=1)
+    hourly = with_slot(
+        decoded_records(records), time_slot(F.col("arrived_at"), hour), hour, max_lateness
     )
     return _start_totals(
-        hourly,
-        ["stream_name", "window_start"],
+        hourly.withColumn("window_start", F.window("arrived_at", "1 hour")["start"]),
+        ["stream_name", "window_start", "slot"],
         target,
         HOURLY_VOLUME,
         record_count=F.count("*"),
@@ -79,7 +86,7 @@ def start_hourly_volume(records: DataFrame, target: Target) -> StreamingQuery:
 def hourly_health(volume: DataFrame) -> DataFrame:
     """The hourly volume with the redeliveries, ``repeat_count``, in place of the distinct keys."""
     repeats = F.col("record_count") - F.col("unusable_count") - F.col("distinct_keys")
-    return volume.withColumn("repeat_count", repeats).drop("distinct_keys")
+    return volume.withColumn("repeat_count", repeats).drop("distinct_keys", "slot")
 
 
 def start_trending(
@@ -89,9 +96,8 @@ def start_trending(
 
     def update(store: TableStore, counts: DataFrame) -> None:
         order = [F.desc("record_count"), "category"]
-        store.replace(
-            TRENDING, first_places(counts, ["window_start"], order, places, "category_place")
-        )
+        leading = first_places(counts, ["window_start"], order, places, "category_place")
+        store.replace(TRENDING, leading)
 
     counts = (
         usable_records(records, [POSTS], ["category"])
@@ -126,8 +132,7 @@ def _start_totals(
     def update(store: TableStore, batch: DataFrame) -> None:
         known = store.read(name).unionByName(batch) if name in store else batch
         latest = (F.max(total_name).alias(total_name) for total_name in totals)
-        store.replace(
-            name, known.groupBy(*groups).agg(*latest, F.sum("distinct_keys").alias("distinct_keys"))
-        )
+        distinct_keys = F.sum("distinct_keys").alias("distinct_keys")
+        store.replace(name, known.groupBy(*groups).agg(*latest, distinct_keys))
 
     return maintain(touched, target, name, update, output_mode="update")

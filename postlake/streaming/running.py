@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -81,6 +82,24 @@ def maintain(
     return _start(rows, rows.writeStream.outputMode(output_mode).foreachBatch(apply), target, name)
 
 
+def with_slot(
+    rows: DataFrame, number: Column, length: timedelta, max_lateness: timedelta | None
+) -> DataFrame:
+    """Add the numbered time ``slot`` by which a stateful step can forget.
+
+    Without ``max_lateness`` state is kept for good, so no record is too late. With it, state that
+    has the slot in its key is dropped, and records that come later than that may be ignored.
+    """
+    seconds = int(length.total_seconds())
+    slotted = rows.withColumn("slot", number)
+    slotted = slotted.withColumn("slot", F.timestamp_seconds(F.col("slot") * seconds))
+    if max_lateness is None:
+        return slotted
+    # A record may be filed under the slot before its own, which starts up to two lengths earlier.
+    delay = int(max_lateness.total_seconds()) + 2 * seconds
+    return slotted.withWatermark("slot", f"{delay} seconds")
+
+
 def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows within the range of the batch's keys, as a filter that reaches the scan.
 

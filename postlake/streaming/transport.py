@@ -74,9 +74,8 @@ def start_landing(lines: DataFrame, landing_dir: str, target: Target) -> Streami
                 landed = recall(store, LANDED_OFFSETS, words, "word", *PARTITION)
                 fresh = without_offsets(fresh, merge_words(landed))
             # The version only moves on when the batch is published, so a replay has the same name.
-            land_lines(
-                fresh, landing_dir, f"{uuid5(NAMESPACE_URL, store.folder).hex}-{store.version}"
-            )
+            delivery = f"{uuid5(NAMESPACE_URL, store.folder).hex}-{store.version}"
+            land_lines(fresh, landing_dir, delivery)
             store.merge(LANDED_OFFSETS, words, merge_words)
 
     known = lines.where(F.col("topic").isin(*TOPICS)).select(*LINE_POSITION, "line")

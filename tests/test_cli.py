@@ -34,6 +34,23 @@ def test_a_streaming_job_catches_up_and_ends(spark, tmp_path):
     assert read_current_users(spark, str(tmp_path)).count() == users
 
 
+def test_a_merged_table_is_shown_with_one_row_per_key(spark, tmp_path, capsys):
+    output, shown = ["--output", str(tmp_path)], []
+    for _ in range(2):
+        main(["merge-posts", "--data", dataset("sf0.001"), *output])
+        main(["show", *output, "latest_posts", "--rows", "1000"])
+        shown.append(sorted(capsys.readouterr().out.splitlines()))
+    assert shown[0] == shown[1]
+    with pytest.raises(SystemExit, match="no published table"):
+        main(["show", *output, "other"])
+
+
+def test_a_lateness_bound_is_refused_for_a_job_that_cannot_forget(capsys):
+    with pytest.raises(SystemExit):
+        main(["stream", "sessions", "--output", "unused", "--max-lateness", "2"])
+    assert "only applies to link and hourly-volume" in capsys.readouterr().err
+
+
 def test_a_setting_without_a_value_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["--conf", "spark.sql.ansi.enabled", "list"])

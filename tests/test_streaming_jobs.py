@@ -254,3 +254,17 @@ def test_a_lateness_bound_frees_the_state_of_the_join(spark, source, target):
     early = run(*triple(1, 0), *triple(2, 0), *triple(3, 59))
     assert run(*triple(4, 0), *triple(5, 600)) < early
     assert spark.read.parquet(target.table(linking.LINKED)).count() == 5
+
+
+def test_a_lateness_bound_frees_old_hours_but_keeps_their_totals(spark, source, target):
+    def run(*rows):
+        arrive(records(spark, *rows), source.path)
+        arrivals = source.stream_records(spark)
+        query = reports.start_hourly_volume(arrivals, target, max_lateness=timedelta(hours=1))
+        finish(query)
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    early = run(*((ind, "geo", 0, {"ind": ind}) for ind in range(5)))
+    assert run((5, "geo", 1, {"ind": 0}), (6, "geo", 600, {"ind": 0})) < early
+    health = reports.hourly_health(table(reports.HOURLY_VOLUME)(spark, target.folder))
+    assert_same_rows(health.select("record_count", "repeat_count"), [(6, 1), (1, 0)])
