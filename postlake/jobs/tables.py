@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -98,24 +99,36 @@ def compact_locations(
     The new files take over only after their rows were found to be the same as the old ones.
     """
     store = TableStore(spark, folder)
-    old = store.read(table)
+    old = with_dimensions(store.read(table))
+    years = _fingerprints(old)
     stored_bytes = sum(map(Files(spark, folder).size, store.folders(table)))
-    # Files hold stretches of time. The row's place in the scan splits even a flood of equal rows.
-    compacted = (
-        with_dimensions(old)
-        .withColumn("scan_place", F.monotonically_increasing_id())
-        .repartitionByRange(
-            max(math.ceil(stored_bytes / target_file_bytes), 1), "timestamp", "scan_place"
-        )
-        .drop("scan_place")
-    )
-    new = store.replace(table, compacted, partition_by=["post_year"])
-    require_equal(f"rows of {table}", _fingerprint(old), _fingerprint(new.select(*old.columns)))
+    files_per_row = stored_bytes / target_file_bytes / max(sum(year.rows for year in years), 1)
+    files = {year.post_year: math.ceil(year.rows * files_per_row) for year in years}
+    new = store.replace(table, _task_per_file(old, files), partition_by=["post_year"])
+    require_equal(f"rows of {table}", years, _fingerprints(new))
     store.publish()
     return new
 
 
-def _fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and a checksum of them that does not depend on their order."""
+def _task_per_file(rows: DataFrame, files: Mapping[int | None, int]) -> DataFrame:
+    """Deal each post year's rows out over its number of files, in time order within a file."""
+    # Going by a row's place in the scan spreads even a flood of equal rows.
+    place = F.xxhash64(F.monotonically_increasing_id())
+    file_number, tasks = F.when(F.lit(False), 0), 0
+    for year, count in files.items():
+        in_year = F.col("post_year").eqNullSafe(year)
+        file_number = file_number.when(in_year, tasks + F.pmod("place", F.lit(count)))
+        tasks += count
+    return (
+        rows.withColumn("place", place)
+        .repartitionById(max(tasks, 1), file_number.cast("int"))
+        .drop("place")
+        .sortWithinPartitions("post_year", "timestamp")
+    )
+
+
+def _fingerprints(rows: DataFrame) -> set[Row]:
+    """Per four-digit year: its ``rows`` and a checksum of them that ignores their order."""
     digest = row_digest(*map(F.col, rows.columns)).cast("decimal(28,0)")
-    return rows.agg(F.count("*").alias("rows"), F.sum(digest).alias("checksum")).first()
+    per_year = rows.groupBy("post_year")
+    return set(per_year.agg(F.count("*").alias("rows"), F.sum(digest).alias("checksum")).collect())

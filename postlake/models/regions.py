@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,10 @@ MAX_CELLS = 181 * 361
 ZOOM = 16
 MAX_ZOOMS = 5
 
+_RESULT = pa.schema(
+    {"cluster_id": "int32", "latitude": "double", "longitude": "double", "point_count": "int64"}
+)
+
 
 def learn_regions(
     locations: DataFrame,
@@ -42,10 +47,11 @@ def learn_regions(
         starts = (_search(cells, counts, regions, random) for _ in range(restarts))
         best = max(starts, key=lambda centres: counts @ (cells @ centres.T).max(axis=1))
         found = _refine(located, best, settled_degrees)
-    return locations.sparkSession.createDataFrame(
-        [(number, *_degrees(centre), int(size)) for number, (centre, size) in enumerate(found)],
-        "cluster_id int, latitude double, longitude double, point_count bigint",
-    )
+    rows = [
+        dict(zip(_RESULT.names, (number, *_degrees(centre), size)))
+        for number, (centre, size) in enumerate(found)
+    ]
+    return locations.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
 
 
 def _sum_by_cell(located: DataFrame) -> tuple[np.ndarray, np.ndarray]:

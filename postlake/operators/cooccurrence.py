@@ -69,7 +69,8 @@ def frequent_pairs(
         .agg(F.count("*").alias("posts"), widest_posts.alias("widest"))
         .where(F.col("posts") >= min_posts)
     )
-    candidates = look_up(post_tags.where(~is_widest), frequent_tags, "tag").join(widths, "ind")
+    # After a plain join on ind, Spark would see no need to shuffle a post's tiles apart.
+    candidates = look_up(look_up(post_tags.where(~is_widest), frequent_tags, "tag"), widths, "ind")
     pairs = (
         _pairs_by_tile(candidates, tags_per_chunk)
         .selectExpr(

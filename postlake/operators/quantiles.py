@@ -81,7 +81,9 @@ def values_at_places(
     )
     for coarse, fine in zip(buckets, buckets[1:]):
         chosen = choose_bucket(count_buckets(rows_in(chosen, coarse), fine, *targets))
-    chosen = choose_bucket(rows_in(chosen, buckets[-1]).withColumn("bucket", F.col(value)))
+    # A group's few places share a task, so that callers can regroup them without a shuffle.
+    finalists = rows_in(chosen, buckets[-1]).repartition(*groups)
+    chosen = choose_bucket(finalists.withColumn("bucket", F.col(value)))
     return chosen.select(*groups, "total", "place_name", value)
 
 

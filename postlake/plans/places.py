@@ -10,7 +10,7 @@ from postlake.operators.components import connected_components
 from postlake.operators.decoding import with_once
 from postlake.operators.pairing import keyed, versions
 from postlake.operators.ranking import commonest
-from postlake.sources.scratch import materialize
+from postlake.sources.scratch import materialize_measuring
 
 CELL = ["cell_lat", "cell_lon"]
 
@@ -64,13 +64,13 @@ def hotspots(locations: DataFrame) -> DataFrame:
     most 64,800 rows, however many points there were.
     """
     row, column = map(F.col, CELL)
-    cells = points(locations).groupBy(*CELL).agg(F.count("*").alias("point_count"))
-    above_mean = F.expr("point_count * count(*) OVER () > sum(point_count) OVER ()")
-    busy = materialize(
-        cells.withColumn("is_busy", above_mean)
-        .where("is_busy")
-        .select(*CELL, "point_count", cell_number(row, column).alias("node"))
+    cells, totals = materialize_measuring(
+        points(locations).groupBy(*CELL).agg(F.count("*").alias("point_count")),
+        cells=F.count("*"),
+        points=F.sum("point_count"),
     )
+    above_mean = F.col("point_count") * totals["cells"] > totals["points"]
+    busy = cells.where(above_mean).withColumn("node", cell_number(row, column))
     around = F.array(
         *(cell_number(row + north, cell_column(column + east)) for north, east in _NEIGHBOUR_STEPS)
     )

@@ -16,7 +16,7 @@ from postlake.jobs.checks import IncompleteOutputError
 from postlake.operators.cleaning import clean_posts
 from postlake.sources.database import Database
 from postlake.sources.landing import land_lines, load_topic
-from postlake.sources.store import TableStore
+from postlake.sources.store import TableStore, publish_table
 from postlake.sources.tables import read_clean, read_source_tables, read_table
 from tests.support import (
     assert_matches_sql,
@@ -258,11 +258,19 @@ def test_compaction_keeps_every_row_in_a_file_per_year(spark, fragmented, output
     assert len(tables.compact_locations(spark, output, target_file_bytes=1000).inputFiles()) > years
 
 
+def test_compaction_spreads_a_flood_of_equal_rows_over_its_files(spark, output):
+    flood = spark.range(40_000).selectExpr("7L AS ind", "TIMESTAMP_NTZ '2020-01-01' AS timestamp")
+    publish_table(flood.repartition(8), output, "locations")
+    compacted = tables.compact_locations(spark, output, target_file_bytes=2000)
+    sizes = [row["count"] for row in compacted.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 2 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_compaction_that_changes_rows_is_not_published(spark, fragmented, output, monkeypatch):
-    def with_damage(rows):
-        return rows.withColumns({"post_year": F.year("timestamp"), "country": F.upper("country")})
+    def with_damage(rows, _):
+        return rows.withColumn("country", F.upper("country"))
 
-    monkeypatch.setattr(tables, "with_dimensions", with_damage)
+    monkeypatch.setattr(tables, "_task_per_file", with_damage)
     with pytest.raises(IncompleteOutputError):
         tables.compact_locations(spark, output)
     assert_same_rows(TableStore(spark, output).read("locations"), fragmented)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from postlake.entities import POSTS
+from postlake.operators.cooccurrence import frequent_pairs
 from postlake.operators.decoding import usable_lines
 from postlake.plans import queries
 from postlake.sources import tables
@@ -63,6 +64,13 @@ def test_each_table_is_scanned_once(plan, query, scans):
     assert plan(query).count("FileScan") == scans
 
 
+def test_the_tiles_of_a_wide_post_are_shuffled_apart(spark):
+    uses = spark.range(30).selectExpr("id % 3 AS ind", "string(id div 3) AS tag")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        text = plan_of(frequent_pairs(uses, min_posts=3))
+    assert re.search(r"hashpartitioning\(ind#\w+, [^,]+#\w+, [^,]+#\w+, \d+\)", text)
+
+
 def test_a_lookup_reaches_the_scan(plan):
     assert "EqualTo(unique_id,wanted)" in plan(queries.lookup_post, "wanted")
 

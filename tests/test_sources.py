@@ -31,6 +31,7 @@ def test_source_posts_survive_csv(spark, data_dir):
 
 @pytest.mark.parametrize(("header", "separator"), [(True, ","), (False, "\t"), (True, ";")])
 def test_any_text_survives_delimited_files(spark, tmp_path, header, separator):
+    # Made up for the test: everything that a writer or reader could take for syntax.
     pieces = [*'",;\\\t\r\n #\x00\ufeff\u2028🌿a', "\r\n", '""', "text", "null"]
     texts = [
         first + second + third for first in pieces for second in pieces for third in ("", '"', " ")

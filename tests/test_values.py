@@ -1,4 +1,4 @@
-"""The readers of single values and the cleaning rules, on literal input."""
+"""The readers of single values and the cleaning rules, on input made up for the test."""
 
 from datetime import datetime, timedelta
 
