@@ -62,7 +62,8 @@ def _leads(graph: TagGraph, labels: DataFrame) -> tuple[DataFrame, float]:
     others = F.sum(tags) - 1
     by_chance = others * F.sum(tags * (volume / graph.total_weight))
     leads, measured = materialize_measuring(
-        graph.uses.join(labels, "node")
+        graph.uses()
+        .join(labels, "node")
         .groupBy("ind", "community", "volume")
         .agg(F.count("*").alias("tags"))
         .groupBy("ind")
@@ -83,7 +84,7 @@ def _pulls(graph: TagGraph, labels: DataFrame, leads: DataFrame) -> DataFrame:
     chance = (F.col("target_volume") - itself * F.col("link_weight")) / graph.total_weight
     surplus = F.col("tags") - itself * F.col("posts") - F.col("others") * chance
     per_target = (
-        graph.uses.join(leads, "ind")
+        graph.uses(leads)
         .groupBy("node", "target", "target_volume")
         .agg(F.count("*").alias("posts"), *(F.sum(name).alias(name) for name in ("tags", "others")))
     )

@@ -16,14 +16,16 @@ from postlake.operators.combining import look_up
 from postlake.sources.scratch import materialize, materialize_measuring
 
 TAGS_PER_CHUNK = 256
+# The note on a tag is one integer, with a bit for each of the widest posts.
+NOTE_BITS = 63
 
 
 @dataclass(frozen=True)
 class TagGraph:
     """The link graph, held as the posts that make the links."""
 
-    uses: DataFrame
-    """``ind`` and the ``node`` of each of its tags, for the posts with at least two."""
+    chunks: DataFrame
+    """``ind`` and the ``nodes`` of its tags, if it has several. A wide post takes many rows."""
     tags: DataFrame
     """Per ``tag``: its ``node`` number, its number of those ``posts`` and its ``link_weight``."""
     tag_count: int
@@ -41,9 +43,18 @@ class TagGraph:
             tag_count=F.count("*"),
             total_weight=F.sum(F.col("link_weight").cast("double")),
         )
-        # Every pass reads the uses. Stored by post, they add up per post before any shuffle.
-        uses = linked.join(tags, "tag").select("ind", "node").hint("rebalance", "ind")
-        return cls(materialize(uses.sortWithinPartitions("ind")), tags, **measured)
+        # Every pass reads the chunks. With a post's tags in one row, it shuffles posts, not uses.
+        chunks = (
+            linked.join(tags, "tag")
+            .groupBy("ind", F.pmod(F.xxhash64("node"), F.ceil(F.col("others") / TAGS_PER_CHUNK)))
+            .agg(F.collect_list("node").alias("nodes"))
+        )
+        return cls(materialize(chunks.select("ind", "nodes")), tags, **measured)
+
+    def uses(self, per_post: DataFrame | None = None) -> DataFrame:
+        """A row per post and ``node``, with the columns of a table that has a row per ``ind``."""
+        chunks = self.chunks if per_post is None else look_up(self.chunks, per_post, "ind")
+        return chunks.withColumn("node", F.explode("nodes")).drop("nodes")
 
 
 def frequent_pairs(
@@ -51,37 +62,42 @@ def frequent_pairs(
 ) -> DataFrame:
     """The pairs of tags that at least ``min_posts`` posts share, with their counts and lift.
 
-    The result is exact, but three steps keep posts with very many tags from dominating the work.
+    The result is exact, but four steps keep posts with very many tags from dominating the work.
     Tags with too few posts go first. The ``min_posts - 1`` widest posts propose no pairs, since a
-    frequent pair also occurs in another post; their share is added from a note on each tag. And the
-    other wide posts are cut into tiles of bounded size, which spread over the cluster.
+    frequent pair also occurs in another post; their share is added from a note on each tag. The
+    other posts are cut into tiles of bounded size, which spread over the cluster. And equal tiles,
+    such as those of reposts, are counted and expanded once.
     """
     post_tags = materialize(post_tags)
     widths, measured = materialize_measuring(
         post_tags.groupBy("ind").agg(F.count("*").alias("width")), posts=F.count("*")
     )
-    widest = [row.ind for row in widths.orderBy(F.desc("width"), "ind").take(min_posts - 1)]
-    is_widest = F.col("ind").isin(widest)
+    widest = widths.orderBy(F.desc("width"), "ind").take(min(min_posts - 1, NOTE_BITS))
+    bits = (F.when(F.col("ind") == post.ind, 1 << place) for place, post in enumerate(widest))
+    own_bit = F.coalesce(*bits, F.lit(0))
 
-    widest_posts = F.collect_list(F.when(is_widest, F.col("ind")))
     frequent_tags = (
         post_tags.groupBy("tag")
-        .agg(F.count("*").alias("posts"), widest_posts.alias("widest"))
+        .agg(F.count("*").alias("posts"), F.bit_or(own_bit).alias("note"))
         .where(F.col("posts") >= min_posts)
     )
+    candidates = look_up(post_tags.where(own_bit == 0), frequent_tags, "tag")
     # After a plain join on ind, Spark would see no need to shuffle a post's tiles apart.
-    candidates = look_up(look_up(post_tags.where(~is_widest), frequent_tags, "tag"), widths, "ind")
+    tiles = _tiles(look_up(candidates, widths, "ind"), tags_per_chunk)
     pairs = (
-        _pairs_by_tile(candidates, tags_per_chunk)
+        tiles.withColumn("a", F.explode("members"))
+        .withColumn("b", F.explode("members"))
+        .where("a.tag < b.tag AND (one_chunk OR a.chunk != b.chunk)")
         .selectExpr(
             "a.tag AS tag_a",
             "b.tag AS tag_b",
             "a.posts AS posts_a",
             "b.posts AS posts_b",
-            "size(array_intersect(a.widest, b.widest)) AS in_widest",
+            "bit_count(a.note & b.note) AS in_widest",
+            "copies",
         )
         .groupBy("tag_a", "tag_b", "posts_a", "posts_b")
-        .agg((F.count("*") + F.max("in_widest")).alias("pair_posts"))
+        .agg((F.sum("copies") + F.max("in_widest")).alias("pair_posts"))
         .where(F.col("pair_posts") >= min_posts)
     )
     by_chance = F.col("posts_a").cast("double") * F.col("posts_b")
@@ -89,15 +105,15 @@ def frequent_pairs(
     return pairs.select("tag_a", "tag_b", "pair_posts", "posts_a", "posts_b", lift.alias("lift"))
 
 
-def _pairs_by_tile(candidates: DataFrame, tags_per_chunk: int) -> DataFrame:
-    """Each post's tags as structs ``a`` and ``b``. A tile pairs one chunk of them with another."""
+def _tiles(candidates: DataFrame, tags_per_chunk: int) -> DataFrame:
+    """The ``members`` of each chunk of a post's tags and of each two, with their ``copies``."""
     chunks, chunk, other = F.ceil(F.col("width") / tags_per_chunk), F.col("chunk"), F.col("other")
+    members = F.sort_array(F.collect_list(F.struct("tag", "posts", "note", "chunk")))
     return (
         candidates.withColumn("chunk", F.pmod(F.xxhash64("tag"), chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .groupBy("ind", F.least(chunk, other).alias("low"), F.greatest(chunk, other).alias("high"))
-        .agg(F.collect_list(F.struct("tag", "posts", "widest", "chunk")).alias("members"))
-        .withColumn("a", F.explode("members"))
-        .withColumn("b", F.explode("members"))
-        .where("a.tag < b.tag AND (low = high OR a.chunk != b.chunk)")
+        .agg(members.alias("members"))
+        .groupBy("members", (F.col("low") == F.col("high")).alias("one_chunk"))
+        .agg(F.count("*").alias("copies"))
     )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.combining import look_up
 from postlake.operators.cooccurrence import TagGraph
 from postlake.sources.scratch import materialize_measuring
 
@@ -60,15 +59,12 @@ def _with_image(graph: TagGraph, state: DataFrame, damping: float) -> DataFrame:
     """Add ``image = (D - damping * W) direction``, summing per post and then per tag."""
     direction = F.col("direction")
     per_post = (
-        graph.uses.join(state.select("node", direction), "node")
+        graph.uses()
+        .join(state.select("node", direction), "node")
         .groupBy("ind")
         .agg(F.sum(direction).alias("gathered"))
     )
-    per_tag = (
-        look_up(graph.uses, per_post, "ind")
-        .groupBy("node")
-        .agg(F.sum("gathered").alias("gathered"))
-    )
+    per_tag = graph.uses(per_post).groupBy("node").agg(F.sum("gathered").alias("gathered"))
     from_neighbours = F.col("gathered") - F.col("posts") * direction
     image = F.col("link_weight") * direction - damping * from_neighbours
     return per_tag.join(state, "node").withColumn("image", image).drop("gathered")

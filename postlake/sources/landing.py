@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postlake.entities import TOPICS, Entity
 from postlake.operators.cleaning import clean
 from postlake.operators.combining import stack
-from postlake.operators.decoding import decode
+from postlake.operators.decoding import decode, with_once
 from postlake.session import concurrently
 from postlake.sources.files import Files, escape_glob
 from postlake.sources.streams import short_topic
@@ -89,13 +89,13 @@ def _folder_pattern(*topics: str) -> str:
 
 
 def _write_line_files(lines: DataFrame, folder: str) -> None:
-    one_line = F.col("line")
-    for line_break in "\r\n":
-        one_line = F.replace(one_line, F.lit(line_break), F.lit(" "))
+    line = F.col("line")
+    has_break = line.contains("\n") | line.contains("\r")
+    one_line = F.when(has_break, F.translate(line, "\r\n", "  ")).otherwise(line)
     (
-        lines.where(F.col("topic").isin(*TOPICS))
-        .select("topic", F.col("partition_id").alias("partition"), one_line.alias("line"))
-        .where(~is_blank(F.col("line")))
+        with_once(lines.where(F.col("topic").isin(*TOPICS)), "one_line", one_line)
+        .where(~is_blank(F.col("one_line")))
+        .select("topic", F.col("partition_id").alias("partition"), "one_line")
         # Rebalancing gathers small partitions into few files and splits a busy one over many.
         .hint("rebalance", "topic", "partition")
         .write.partitionBy("topic", "partition")

@@ -60,6 +60,15 @@ def test_pairs_do_not_depend_on_tiles_or_on_the_widest_posts(spark, min_posts, t
     )
 
 
+def test_copies_of_a_wide_post_are_expanded_once(spark):
+    copies, width = 4000, 250
+    uses = spark.range(copies * width).selectExpr(
+        f"id div {width} ind", f"string(id % {width}) tag"
+    )
+    alike = frequent_pairs(uses, min_posts=3).groupBy("pair_posts", "lift").count()
+    assert_same_rows(alike, [(copies, 1.0, width * (width - 1) // 2)])
+
+
 def test_scores_are_within_a_thousandth_of_the_solution(spark, data_dir):
     links = link_weights(data_dir)
     totals = total_weights(links)
