@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from postlake.sources.store import TableStore, publish_table
 
 log = logging.getLogger(__name__)
 
+NamedTable = tuple[str, DataFrame]
+
 MEDIAN_REPORTS = {
     "median_followers_by_age": ["age_group"],
     "median_followers_by_join_year": ["year_joined"],
@@ -59,47 +61,45 @@ def analyse(
     """
     store = TableStore(spark, output_dir)
 
-    def write(tables: Mapping[str, DataFrame]) -> None:
-        def write_one(name: str) -> None:
-            store.replace(name, tables[name])
-            on_table(name)
-
-        concurrently(write_one, tables)
-
-    write({entity.name: load_topic(spark, landing_dir, entity) for entity in ENTITIES})
-    write(_summaries(*(store.read(entity.name) for entity in ENTITIES)))
-    write(_reports_from_summaries(store))
+    def write(table: NamedTable) -> DataFrame:
+        name, rows = table
+        written = store.replace(name, rows)
+        on_table(name)
+        return written
+
+    # The steps are generators, so a table is already being written while the next is planned.
+    loaded = ((entity.name, load_topic(spark, landing_dir, entity)) for entity in ENTITIES)
+    posts, locations, users = concurrently(write, loaded)
+    concurrently(write, _summaries(posts, locations, users))
+    concurrently(write, _reports_from_summaries(store))
     store.publish()
     return store
 
 
-def _summaries(posts: DataFrame, locations: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+def _summaries(posts: DataFrame, locations: DataFrame, users: DataFrame) -> Iterator[NamedTable]:
     """The tables that need the clean records themselves."""
     place, audience = ["country", "post_year"], ["age_group", "year_joined"]
-    return {
-        "pairs_by_place": count_pairs(locations, place, posts, ["category"]),
-        "pairs_by_audience": count_pairs(users, audience, posts, ["category", "follower_count"]),
-        "follower_max_by_country_poster": questions.poster_reach(posts, locations),
-        "users_joined_by_year": questions.users_joined(users),
-    }
+    yield "pairs_by_audience", count_pairs(users, audience, posts, ["category", "follower_count"])
+    yield "pairs_by_place", count_pairs(locations, place, posts, ["category"])
+    yield "follower_max_by_country_poster", questions.poster_reach(posts, locations)
+    yield "users_joined_by_year", questions.users_joined(users)
 
 
-def _reports_from_summaries(store: TableStore) -> dict[str, DataFrame]:
-    by_place, by_audience = store.read("pairs_by_place"), store.read("pairs_by_audience")
-    reach = store.read("follower_max_by_country_poster")
-    by_country = questions.as_category_counts(by_place, "country")
+def _reports_from_summaries(store: TableStore) -> Iterator[NamedTable]:
+    by_audience = store.read("pairs_by_audience")
+    for name, by in MEDIAN_REPORTS.items():
+        yield name, questions.median_followers(by_audience, by).drop("value_count")
     by_age = questions.as_category_counts(by_audience, "age_group")
-    return {
-        **{
-            name: questions.median_followers(by_audience, by).drop("value_count")
-            for name, by in MEDIAN_REPORTS.items()
-        },
-        "category_max_pair_by_country": questions.category_maxima(by_country, "country"),
-        "category_counts_by_year": questions.as_category_counts(by_place, "post_year"),
-        "most_followed_country": questions.most_followed(reach),
-        "category_counts_by_age": by_age,
-        "top_category_by_age": questions.top_categories_by_age(by_age),
-    }
+    yield "category_counts_by_age", by_age
+    yield "top_category_by_age", questions.top_categories_by_age(by_age)
+
+    by_place = store.read("pairs_by_place")
+    by_country = questions.as_category_counts(by_place, "country")
+    yield "category_max_pair_by_country", questions.category_maxima(by_country, "country")
+    yield "category_counts_by_year", questions.as_category_counts(by_place, "post_year")
+
+    reach = store.read("follower_max_by_country_poster")
+    yield "most_followed_country", questions.most_followed(reach)
 
 
 def refresh(

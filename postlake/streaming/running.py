@@ -91,6 +91,7 @@ def with_slot(
     has the slot in its key is dropped, and records that come later than that may be ignored.
     """
     seconds = int(length.total_seconds())
+    # The number may be an explode, which has to stand alone.
     slotted = rows.withColumn("slot", number)
     slotted = slotted.withColumn("slot", F.timestamp_seconds(F.col("slot") * seconds))
     if max_lateness is None:

@@ -1,11 +1,23 @@
 """The command line, from source tables to a shown report."""
 
+from uuid import uuid4
+
 import pytest
 
 from postlake.cli import main
+from postlake.sources.store import TableStore
+from postlake.sources.tables import read_source_tables
 from postlake.streaming.current import read_current_users
 from tests.support import dataset, sql_rows
 
+RECORDS = "--source {data} --option pathGlobFilter=stream_records.parquet"
+LINES = "--source {data} --option pathGlobFilter=topic_lines.parquet"
+
+
+def run(command, output, **places):
+    words = [word.format(data=dataset("sf0.001"), **places) for word in command.split()]
+    main([*words, "--output", str(output)])
+
 
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
@@ -22,14 +34,55 @@ def test_source_tables_are_published_analysed_and_shown(spark, tmp_path, capsys)
     assert "25-35" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("quarantine --data {data}", "accepted"),
+        ("validate --data {data}", "findings"),
+        ("facts --data {data}", "post_facts"),
+        ("user-history --data {data}", "user_history"),
+        (f"stream hourly-volume --max-lateness 1.5 {RECORDS}", "hourly_volume"),
+    ],
+)
+def test_a_job_publishes_its_table(spark, tmp_path, command, table):
+    run(command, tmp_path)
+    assert TableStore(spark, str(tmp_path)).read(table).count() > 0
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [("stream-publish --data {data}", "streaming-geo"), (f"stream-clean {RECORDS}", "locations")],
+)
+def test_a_stream_is_appended_in_the_chosen_format(spark, tmp_path, command, table):
+    run(f"{command} --table-format orc", tmp_path)
+    assert spark.read.orc(str(tmp_path / table)).count() > 0
+
+
+def test_streamed_lines_are_landed_and_counted(spark, tmp_path):
+    landing = tmp_path / "landing"
+    run(f"stream-land {LINES} --landing {{landing}}", tmp_path / "offsets", landing=landing)
+    run("count-categories --landing {landing}", tmp_path / "counts", landing=landing)
+    assert TableStore(spark, str(tmp_path / "counts")).read("category_counts").count() > 0
+
+
+def test_an_extract_logs_in_as_the_user_in_the_environment(spark, tmp_path, monkeypatch):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    # The user is made up for the test. Derby looks for tables in the schema of that name.
+    for entity, rows in read_source_tables(spark, dataset("sf0.001")).items():
+        rows.write.jdbc(url, entity.source_table, properties={"user": "analyst"})
+    monkeypatch.setenv("POSTLAKE_DB_USER", "analyst")
+    run("extract --url {url} --readers 2", tmp_path, url=url)
+    assert TableStore(spark, str(tmp_path)).read("source_users").count() > 0
+
+
 def test_a_query_is_written_as_parquet(spark, tmp_path):
     main(["query", "link_coverage", "--data", dataset("sf0.001"), "--output", f"{tmp_path}/out"])
     assert "key_count" in spark.read.parquet(f"{tmp_path}/out").columns
 
 
 def test_a_streaming_job_catches_up_and_ends(spark, tmp_path):
-    source = ["--source", dataset("sf0.001"), "--option", "pathGlobFilter=stream_records.parquet"]
-    main(["stream", "current-users", *source, "--output", str(tmp_path)])
+    run(f"stream current-users {RECORDS}", tmp_path)
     [(users,)] = sql_rows(dataset("sf0.001"), "SELECT count(DISTINCT ind) FROM streamed_users")
     assert read_current_users(spark, str(tmp_path)).count() == users
 
