@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,6 +22,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = Lock()
 
 
@@ -135,12 +136,20 @@ def _start(rows: DataFrame, writer: DataStreamWriter, target: Target, name: str)
     settings = rows.sparkSession.conf
     # A stream copies the settings as it starts, so the session has the defaults only that long.
     with _starting:
-        unset = [key for key in STATE_DEFAULTS if settings.get(key, None) is None]
-        lent = unset if STATE_STORE in unset else []
-        for key in lent:
-            settings.set(key, STATE_DEFAULTS[key])
+        lent = _missing_defaults(rows.sparkSession)
+        for key, value in lent.items():
+            settings.set(key, value)
         try:
             return writer.start()
         finally:
             for key in lent:
                 settings.unset(key)
+
+
+def _missing_defaults(spark: SparkSession) -> dict[str, str]:
+    """What a stream should run with, wherever the session has made no choice of its own."""
+    defaults = {} if spark.conf.get(STATE_STORE, None) else dict(STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and on one machine Spark's 200 only add commits.
+        defaults[PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

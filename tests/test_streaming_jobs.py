@@ -15,7 +15,7 @@ from postlake.sources.store import TableStore
 from postlake.sources.streams import StreamSource, kinesis_stream_records
 from postlake.sources.tables import read_table, stream_table
 from postlake.streaming import current, linking, posters, queries, reports, transport
-from postlake.streaming.running import STATE_DEFAULTS, Target, finish
+from postlake.streaming.running import PARTITIONS, STATE_DEFAULTS, Target, finish
 from tests.support import (
     Fetched,
     assert_matches_sql,
@@ -224,6 +224,20 @@ def test_sequence_numbers_longer_than_any_integer_keep_their_order(spark, source
     assert_same_rows(current.read_first_posts(spark, target.folder).select("title"), [["first"]])
 
 
+@pytest.mark.parametrize("chosen", [None, 3])
+def test_state_has_a_partition_per_core_unless_the_session_chooses(spark, source, target, chosen):
+    session = spark.newSession()
+    session.conf.unset(PARTITIONS)
+    if chosen:
+        session.conf.set(PARTITIONS, chosen)
+    arrive(records(spark, (1, "user", 0, {"ind": 1})), source.path)
+    query = reports.start_users_joined(source.stream_records(session), target)
+    finish(query)
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == (chosen or spark.sparkContext.defaultParallelism)
+    assert session.conf.get(PARTITIONS, None) == (chosen and str(chosen))
+
+
 def test_a_late_post_joins_two_sessions(spark, source, target):
     post = {"index": 1, "poster_name": "Ada"}
     sessions = []
