@@ -51,6 +51,10 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def remove_folder(self, folder: str) -> None:
+        """Only for a folder that the caller itself made, under a fresh name, in this run."""
+        self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         if self.exists(target):
             raise FileExistsError(target)

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from postlake.sources.files import Files, escape_glob
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a one-machine session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postlake-"))
-    return context.getCheckpointDir()
+    """The folder that every executor can reach; if none is named, one in the warehouse."""
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir')}/postlake-work").rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -27,20 +22,49 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+class Steps:
+    """The working tables of one run. It can remove those that it wrote, and no others."""
+
+    def __init__(self):
+        self._written: dict[str, DataFrame] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows to the shared folder and read them back.
+
+        This cuts the lineage and survives the loss of executors. Unlike a checkpoint, a written
+        table is columnar and has a known size, from which Spark decides whether to broadcast it.
+        """
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "step")
+        rows.write.parquet(folder)
+        self._written[folder] = spark.read.schema(rows.schema).parquet(escape_glob(folder))
+        return self._written[folder]
 
-    This cuts the lineage and survives the loss of executors. Unlike a checkpoint, a written table
-    is columnar and has a known size, from which Spark decides whether it may be broadcast.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    def store_measuring(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like :meth:`store`, also returning aggregates taken during the write."""
+        observation = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.store(rows.observe(observation, *named)), observation.get
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove every table stored through this object but these."""
+        for folder, table in list(self._written.items()):
+            if not any(table is other for other in needed):
+                Files(table.sparkSession, folder).remove_folder(folder)
+                del self._written[folder]
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store rows that take the place of all earlier steps."""
+        stored = self.store(rows)
+        self.keep_only(stored)
+        return stored
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store a single working table, as :meth:`Steps.store` does."""
+    return Steps().store(rows)
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also returning aggregates taken during the write."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return Steps().store_measuring(rows, **measures)

@@ -13,7 +13,7 @@ from postlake.sources import store as store_module
 from postlake.sources.delimited import read_delimited, write_delimited
 from postlake.sources.files import Files
 from postlake.sources.landing import land_lines, load_topic, read_lines
-from postlake.sources.scratch import materialize, shared_folder
+from postlake.sources.scratch import Steps, materialize, shared_folder
 from postlake.sources.store import TableStore, publish_table
 from postlake.sources.streams import kafka_stream_records, kafka_topic_lines
 from tests.support import assert_same_rows, table_rows
@@ -133,12 +133,21 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files) and files
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_without_a_named_folder_the_shared_warehouse_is_used():
     cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
     )
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+    assert shared_folder(cluster) == "hdfs:///warehouse/postlake-work"
+
+
+def test_a_run_frees_its_own_steps_and_no_others(spark):
+    steps, foreign = Steps(), materialize(spark.range(1))
+    first = steps.store(spark.range(3))
+    first_files = first.inputFiles()
+    second = steps.advance(first.where("id > 0"))
+    assert not any(Files(spark, file).exists(file) for file in first_files)
+    assert (second.count(), foreign.count()) == (2, 1)
 
 
 def test_kafka_messages_take_the_layouts_of_the_jobs(spark):
