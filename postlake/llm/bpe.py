@@ -106,19 +106,48 @@ class _Memo(dict):
         return value
 
 
+class _MergeOrder:
+    """Which two tokens each token was merged from, and when."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._made = [vocabulary.merges.get(n, (-1, n, n)) for n in range(len(vocabulary.tokens))]
+        self._ranks = {(left, right): rank for rank, left, right in vocabulary.merges.values()}
+
+    def stay_apart(self, pair: tuple[int, int], until_rank: float = math.inf) -> bool:
+        """Whether BPE builds two neighbouring tokens without a merge across their border.
+
+        Their merges are undone from the latest on. At each stage, the two parts at the border must
+        not merge before one of them is taken into a larger token. Of equal merges the leftmost is
+        made first.
+        """
+        left, right = pair
+        while self._ranks.get((left, right), math.inf) >= until_rank:
+            left_rank, _, left_edge = self._made[left]
+            right_rank, right_edge, _ = self._made[right]
+            if left_rank > right_rank:
+                left, until_rank = left_edge, left_rank
+            elif right_rank >= 0:
+                right, until_rank = right_edge, right_rank + 1
+            else:
+                return True
+        return False
+
+
 class PrefixTable:
-    """Encodes one piece of text by finding the last token of each of its prefixes."""
+    """Encodes one piece of text by finding the last token of each of its prefixes.
+
+    Nothing in it refers back to it, so a worker frees its tens of megabytes as soon as a task ends.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
+        order = _MergeOrder(vocabulary)
         self._sizes = [len(token) for token in vocabulary.tokens]
-        self._made = [vocabulary.merges.get(n, (-1, n, n)) for n in range(len(self._sizes))]
-        self._ranks = {(left, right): rank for rank, left, right in vocabulary.merges.values()}
-        self._compatible = _Memo(self._stay_apart)
+        self._compatible = _Memo(order.stay_apart)
 
         added = set(vocabulary.added_tokens.values())
         usable = {number for number, size in enumerate(self._sizes) if size == 1} - added
         for number, (rank, left, right) in vocabulary.merges.items():
-            if left in usable and right in usable and self._stay_apart((left, right), rank):
+            if left in usable and right in usable and order.stay_apart((left, right), rank):
                 usable.add(number)
         self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number in usable:
@@ -140,25 +169,6 @@ class PrefixTable:
         ids.reverse()
         return ids
 
-    def _stay_apart(self, pair: tuple[int, int], until_rank: float = math.inf) -> bool:
-        """Whether BPE builds two neighbouring tokens without a merge across their border.
-
-        Their merges are undone from the latest on. At each stage, the two parts at the border must
-        not merge before one of them is taken into a larger token. Of equal merges the leftmost is
-        made first.
-        """
-        left, right = pair
-        while self._ranks.get((left, right), math.inf) >= until_rank:
-            left_rank, _, left_edge = self._made[left]
-            right_rank, right_edge, _ = self._made[right]
-            if left_rank > right_rank:
-                left, until_rank = left_edge, left_rank
-            elif right_rank >= 0:
-                right, until_rank = right_edge, right_rank + 1
-            else:
-                return True
-        return False
-
 
 class _Encoder:
     """Splits texts into pieces and encodes each different piece once. Built up inside the task."""
