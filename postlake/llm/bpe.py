@@ -24,11 +24,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from tokenizers import Regex, pre_tokenizers
 
 from postlake.llm.arrays import offsets_of
-from postlake.llm.batches import arrow_function, strings
+from postlake.llm.batches import arrow_function, strings, with_computed
+from postlake.llm.columns import column
 
 _LAST_BASIC = 0xFFFF
 _BEYOND_BASIC = re.compile(f"[^\0-{chr(_LAST_BASIC)}]")
@@ -79,16 +80,25 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     A null array is empty, null and unknown ids are skipped, and bytes that are not UTF-8, as in a
     character that is cut short, become U+FFFD.
     """
-    tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+    return arrow_function(_Decoder(vocabulary), "string")(token_ids)
 
-    def decode_slice(id_lists: pa.Array) -> pa.Array:
-        ids, unknown = id_lists.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
-        pieces = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), tokens[unknown])
-        return pa.array(strings(joined), pa.string())
 
-    return arrow_function(decode_slice, "string")(token_ids)
+def with_round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text"
+) -> DataFrame:
+    """Add the ``token_ids`` of :func:`encode` and the ``decoded_text`` of :func:`decode`.
+
+    One call does both, so a task needs one Python worker instead of two. Every row stays, with all
+    its columns but those of these names.
+    """
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> dict:
+        ids = encoder(texts)
+        return {"token_ids": ids, "decoded_text": decoder(ids)}
+
+    schema = "token_ids array<int>, decoded_text string"
+    return with_computed(documents, there_and_back, [column(text_column)], schema)
 
 
 class _Memo(dict):
@@ -198,6 +208,20 @@ class _Encoder:
                 yield b"".join(map(self._packed_ids.__getitem__, pattern.findall(part)))
 
 
+class _Decoder:
+    """Joins the bytes of each list of ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+
+    def __call__(self, id_lists: pa.Array) -> pa.Array:
+        ids, unknown = id_lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        pieces = self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+        by_text = pa.LargeListArray.from_arrays(offsets, pieces)
+        return pa.array(strings(pc.binary_join(by_text, self._tokens[unknown])), pa.string())
+
+
 def _require_plain_byte_level(described: dict) -> None:
     model, splitter = described["model"], described["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -58,16 +58,12 @@ def token_round_trips(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoding."""
     vocabulary = bpe.read_vocabulary(tokenizer_path or default_tokenizer_path())
-    ids = F.col("token_ids")
-    return (
-        read_corpus_table(spark, data_dir, "documents")
-        .select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids"))
-        .select(
-            "doc_id",
-            F.size(ids).cast("bigint").alias("n_tokens"),
-            F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-            F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
-        )
+    documents, ids = read_corpus_table(spark, data_dir, "documents"), F.col("token_ids")
+    return bpe.with_round_trip(documents, vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from postlake.llm import bpe
 from postlake.llm.queries import token_round_trips
 from postlake.llm.tables import default_tokenizer_path
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import dataset, table_rows
 
 
@@ -92,5 +92,9 @@ def test_other_kinds_of_tokenizer_are_refused():
         bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_an_empty_table_stays_empty(spark, vocabulary):
-    assert not documents(spark, []).select(bpe.encode("text", vocabulary)).collect()
+def test_other_columns_stay_and_an_empty_table_stays_empty(spark, vocabulary):
+    rows = with_clashing_columns(documents(spark, [(None, None), (1, "a")]), "token_ids")
+    found = bpe.with_round_trip(rows, vocabulary).collect()
+    assert [(row.token_ids, row.decoded_text) for row in found] == [([], ""), ([64], "a")]
+    assert_clashing_columns_kept(found)
+    assert not bpe.with_round_trip(documents(spark, []), vocabulary).collect()
