@@ -57,15 +57,13 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts have no tokens.
     """
     vocabulary = bpe.read_vocabulary(default_tokenizer_path())
-    text, ids = F.coalesce("text", F.lit("")), F.col("token_ids")
-    digested = docs.select("doc_id", "lang", "source", "text", F.sha2(text, 256).alias("digest"))
-    return digested.withColumn("token_ids", bpe.encode(text, vocabulary)).select(
+    return bpe.with_round_trip(docs, vocabulary).select(
         "doc_id",
         "lang",
         "source",
-        ids,
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        (F.sha2(bpe.decode(ids, vocabulary), 256) == F.col("digest")).alias("round_trips"),
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 
