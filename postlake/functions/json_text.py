@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from postlake.functions.values import WIRE_TIME_FORMAT
 STRING_MARK = "'"
 NUMBER_MARK = "#"
 
+_SECRET = f"x{token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,16 +39,20 @@ def utf8_text(payload: Column) -> Column:
 def parse_object(text: Column, object_type: str) -> Column:
     """The text as a struct or map of the given type; null unless it is one complete JSON object.
 
-    The text is parsed as the content of an array inside an outer object. The parser must then get
-    past its end, so a second value, trailing text or a cut shows.
+    The text is parsed as the first element of an array in an outer object, and a marked object must
+    be the second. The parser must then get past the text's end, so a second value, trailing text or
+    a cut shows. No text can close the array itself, as none can know its name or the mark.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
-    schema = f"values array<{object_type}>, closed boolean, damaged string"
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":"1"}}]}}'))
+    is_struct = object_type.startswith("struct<")
+    marked_type = f"{object_type[:-1]}, {_SECRET}: string>" if is_struct else object_type
 
     def only_value(outer: Column) -> Column:
-        whole = outer["closed"] & outer["damaged"].isNull() & (F.size(outer["values"]) == 2)
-        return F.when(whole, F.get(outer["values"], 0))
+        value, closing = (F.get(outer[_SECRET], place) for place in (0, 1))
+        whole = closing[_SECRET].isNotNull() & outer["damaged"].isNull()
+        return F.when(whole, value.dropFields(_SECRET) if is_struct else value)
 
+    schema = f"{_SECRET} array<{marked_type}>, damaged string"
     return _apply(only_value, F.from_json(wrapped, schema, _STRICT))
 
 
@@ -81,8 +87,10 @@ def mark_strings(text: Column) -> Column:
 
 
 def mark_kinds(text: Column) -> Column:
-    """Like :func:`mark_strings`, with numeric field values marked so as to keep their spelling."""
-    return _quote_numbers(mark_strings(text), r'"(?<=\w")', NUMBER_MARK)
+    """Like :func:`mark_strings`, with every number a marked string so as to keep its spelling."""
+    # Each match starts where the last one ended and steps over whole strings.
+    next_number = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)({_NUMBER})(?=\s*+[,}}\]])'
+    return F.regexp_replace(mark_strings(text), next_number, f'$1"{NUMBER_MARK}$2"')
 
 
 def unmark_kinds(marked: Column) -> Column:
@@ -102,7 +110,7 @@ def _apply(function: Callable[[Column], Column], value: Column) -> Column:
     return F.get(F.transform(F.array(value), function), 0)
 
 
-def _quote_numbers(text: Column, field_name: str, mark: str = "") -> Column:
+def _quote_numbers(text: Column, field_name: str) -> Column:
     """Turn the numbers of matching fields into strings. Damaged JSON stays damaged."""
     numeric_field = rf"({field_name}\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])"
-    return F.regexp_replace(text, numeric_field, f'$1"{mark}$2"')
+    return F.regexp_replace(text, numeric_field, '$1"$2"')

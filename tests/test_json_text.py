@@ -12,6 +12,8 @@ from postlake.functions.json_text import (
     unmark_kinds,
 )
 from postlake.functions.values import parse_decimal, parse_integer
+from postlake.operators.envelopes import unwrap_stream_records, unwrap_topic_records
+from postlake.sources.tables import SCHEMAS
 from tests.support import evaluate
 
 SAMPLES = [
@@ -23,6 +25,10 @@ EDGE_CASES = [
     *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1},', '{"a":1}]', '[{"a":1}]'),
     *("{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":1.}', '{"a":+1}', '{"a":"x\ty"}'),
     *('{"a":"x\\q,"b":1}', '{"a":1}],"x":[1', '{"a":1,"a":2}', '{"A":1}', "{}", " {} "),
+    '{"index":1,"title":"a"},{"index":2}],"more":[1',
+    '{"index":3,"title":"b"},null],"closed":true} junk',
+    '{"records":[{"value":{"index":1}}]},{}],"x":[1',
+    *('{}],"values":[{"index":4}', '{},{}]}', '{},{}],"damaged":null,"x":[1', "{1:2}", "{1,2}"),
     *("null", "5", '""', "[]", "", " "),
 ]
 
@@ -85,3 +91,15 @@ def test_unmarking_restores_the_text(spark):
     long_and_escaped = json.dumps({"a": '\\"\n' * 50_000})
     texts = [text for text in [*SAMPLES, long_and_escaped, *damaged_texts()] if python_object(text)]
     assert evaluate(spark, lambda text: unmark_kinds(mark_kinds(text)), texts) == texts
+
+
+def test_unwrapping_keeps_every_number_as_it_was_written(spark):
+    record = '{"a":[1e999,0.12345678901234567890123,[-0]],"pré":1.50,"b c":{"":2E1},"s":"[1.0]"}'
+    bodies = [
+        ("POST", "/topics/pin", f'{{"records":[{{"value":{record}}}]}}'),
+        ("PUT", "/streams/pin/record", f'{{"Data":{record}}}'),
+    ]
+    rows = [(number, None, *body) for number, body in enumerate(bodies)]
+    requests = spark.createDataFrame(rows, SCHEMAS["gateway_requests"])
+    for unwrap in (unwrap_topic_records, unwrap_stream_records):
+        assert [row.record_json for row in unwrap(requests).collect()] == [record]
