@@ -8,14 +8,15 @@ a post that has nearly every tag pulls nowhere.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.combining import look_up
 from postlake.operators.cooccurrence import TagGraph
-from postlake.sources.scratch import materialize, materialize_measuring
+from postlake.sources.scratch import Steps
 
-MAX_SWEEPS = 40
 # A merge cannot be undone, so communities first get this many sweeps to take shape.
 SWEEPS_BEFORE_MERGING = 2
 
@@ -24,7 +25,8 @@ def communities(graph: TagGraph, min_growth: float = 0.05) -> DataFrame:
     """Each tag's ``community``, named after its smallest tag, and its ``link_weight``.
 
     Stops once a sweep with merges raises the modularity by less than the fraction ``min_growth``,
-    and keeps the best split seen. Nothing is random, so reruns agree.
+    and keeps the best split seen. Modularity cannot exceed 1, so that always happens. Nothing is
+    random, so reruns agree.
     """
     labels = graph.tags.select(
         "node",
@@ -32,26 +34,28 @@ def communities(graph: TagGraph, min_growth: float = 0.05) -> DataFrame:
         F.xxhash64("tag").alias("community"),
         F.col("link_weight").alias("volume"),
     )
-    best, best_modularity = labels, -1.0
-    for sweep in range(MAX_SWEEPS if graph.tag_count else 0):
-        leads, modularity = _leads(graph, labels)
+    steps, best, best_modularity = Steps(), labels, -1.0
+    for sweep in itertools.count() if graph.tag_count else ():
+        leads, modularity = _leads(graph, labels, steps)
         growth = modularity - best_modularity
         if growth > 0:
             best, best_modularity = labels, modularity
         if sweep > SWEEPS_BEFORE_MERGING and growth <= min_growth * abs(modularity):
             break
-        pulls = materialize(_pulls(graph, labels, leads))
+        pulls = steps.store(_pulls(graph, labels, leads))
         labels = _move_tags(pulls)
         if sweep >= SWEEPS_BEFORE_MERGING:
             labels = _merge_communities(labels, pulls)
-        labels = materialize(_with_total(labels, F.sum("link_weight").alias("volume")))
+        labels = steps.store(_with_total(labels, F.sum("link_weight").alias("volume")))
+        steps.keep_only(labels, best)
+    steps.keep_only(best)
 
     tags = best.join(graph.tags.select("node", "tag"), "node")
     named = _with_total(tags, F.min("tag").alias("name"))
     return named.select("tag", F.col("name").alias("community"), "link_weight")
 
 
-def _leads(graph: TagGraph, labels: DataFrame) -> tuple[DataFrame, float]:
+def _leads(graph: TagGraph, labels: DataFrame, steps: Steps) -> tuple[DataFrame, float]:
     """Each post's lead as ``target``, with its ``tags`` there; and the split's modularity."""
     tags, volume = F.col("tags"), F.col("volume")
     # Equally many tags say more in a smaller community. Lone tags gather around the largest.
@@ -61,7 +65,7 @@ def _leads(graph: TagGraph, labels: DataFrame) -> tuple[DataFrame, float]:
     )
     others = F.sum(tags) - 1
     by_chance = others * F.sum(tags * (volume / graph.total_weight))
-    leads, measured = materialize_measuring(
+    leads, measured = steps.store_measuring(
         graph.uses()
         .join(labels, "node")
         .groupBy("ind", "community", "volume")

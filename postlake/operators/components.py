@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.combining import look_up
-from postlake.sources.scratch import materialize, materialize_measuring
+from postlake.sources.scratch import Steps, materialize_measuring
 
 # Arrow batches that a task works on at once: two million edges at Spark's default batch size.
 BATCHES_AT_ONCE = 200
@@ -34,14 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are integers, and a component is named after one of its nodes.
     """
-    edges = materialize(edges.select(*(F.col(end).cast("bigint") for end in "ab")))
-    merges = []
+    steps, merges = Steps(), []
+    edges = steps.store(edges.select(*(F.col(end).cast("bigint") for end in "ab")))
     for seed in itertools.count():
         leaders, settled = _choose_leaders(edges, seed)
         merges.append(leaders)
         if settled:
             break
-        edges = materialize(_contract(edges, leaders))
+        edges = steps.advance(_contract(edges, leaders))
+    steps.keep_only()
 
     labels = merges.pop()
     for leaders in reversed(merges):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.cooccurrence import TagGraph
-from postlake.sources.scratch import materialize_measuring
+from postlake.sources.scratch import Steps
 
 MAX_PASSES = 200
 
@@ -36,8 +36,10 @@ def pagerank(graph: TagGraph, damping: float = 0.85, tolerance: float = 0.001) -
     state = graph.tags.drop("tag").withColumns(
         {"share": F.lit(0.0), "residual": F.lit(teleport), "direction": teleport / weight}
     )
+    steps = Steps()
     for _ in range(MAX_PASSES):
-        state, seen = materialize_measuring(_with_image(graph, state, damping), **measures)
+        state, seen = steps.store_measuring(_with_image(graph, state, damping), **measures)
+        steps.keep_only(state)
         if (seen["worst"] or 0) <= tolerance * teleport:
             solved = graph.tags.join(state.select("node", share), "node")
             return solved.select("tag", weight, (share * weight).alias("score"))
