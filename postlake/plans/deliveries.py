@@ -5,18 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.entities import ENTITIES, LOCATIONS, POSTS, TOPICS, USERS
+from postlake.entities import ENTITIES, LOCATIONS, POSTS, USERS
 from postlake.functions.json_text import STRING_MARK, mark_strings, parse_object
-from postlake.functions.values import interval, null_if_any, parse_integer, row_digest
+from postlake.functions.values import (
+    epoch_seconds,
+    interval,
+    null_if_any,
+    parse_integer,
+    row_digest,
+)
+from postlake.operators.combining import look_up
 from postlake.operators.decoding import decode, usable_lines, usable_records, with_once
 from postlake.operators.envelopes import STREAM_PREFIX, stream_requests
 from postlake.operators.offsets import offset_gaps, offset_words
+from postlake.sources.scratch import materialize
 
 WAITS_IN_SECONDS = (1, 10, 60, 600, 3600, 6 * 3600, 24 * 3600)
 
+_PARTNER_TOPICS = (LOCATIONS.topic, USERS.topic)
 _KINDS = ("bigint", "double", "boolean", "struct", "array", "string")
 _KIND_BITS = {kind: 1 << place for place, kind in enumerate(_KINDS)}
 
@@ -109,34 +118,60 @@ def audit_routes(requests: DataFrame) -> DataFrame:
 def partner_delays(records: DataFrame, waits: Sequence[int] = WAITS_IN_SECONDS) -> DataFrame:
     """How many streamed posts meet their location, and their user, within each number of seconds.
 
-    First deliveries are compared, whichever came earlier. The result shows what tolerance a job
-    that links the streams needs.
+    Every delivery of a post is compared with the nearest delivery of its partner, earlier or later,
+    just as the jobs that link the streams do. The result shows what tolerance they need.
     """
-
-    def first_arrival(topic: str) -> Column:
-        return F.min(F.when(F.col("stream_name") == topic, F.col("arrived_at"))).alias(topic)
+    if min(waits) < 1:
+        raise ValueError("waits are whole seconds, from 1")
+    arrivals = materialize(
+        usable_records(records, ENTITIES).select(
+            "ind", "stream_name", "arrived_at", epoch_seconds(F.col("arrived_at")).alias("second")
+        )
+    )
 
     def linked_within(topic: str, seconds: int) -> Column:
-        delay = F.abs(F.col(topic) - F.col(POSTS.topic))
-        linked = F.count_if(delay <= interval(timedelta(seconds=seconds)))
+        sides = (F.col(f"{topic}_{side}") - F.col("arrived_at") for side in ("before", "after"))
+        delay = F.least(*map(F.abs, sides))
         return F.struct(
             F.lit(topic).alias("partner_stream"),
             F.lit(seconds).alias("wait_seconds"),
-            linked.alias("linked_posts"),
+            F.count_if(delay <= interval(timedelta(seconds=seconds))).alias("linked_posts"),
         )
 
-    counts = (linked_within(side.topic, wait) for side in (LOCATIONS, USERS) for wait in waits)
+    posts = arrivals.where(F.col("stream_name") == POSTS.topic)
+    counts = (linked_within(topic, wait) for topic in _PARTNER_TOPICS for wait in waits)
     return (
-        usable_records(records, ENTITIES)
-        .groupBy("ind")
-        .agg(*map(first_arrival, TOPICS))
-        .select(F.inline(F.array(*counts)), F.count(POSTS.topic).alias("posts"))
+        look_up(posts, _nearest_partners(arrivals, max(waits)), "ind", "second")
+        .select(F.inline(F.array(*counts)), F.count("*").alias("posts"))
         .where(F.col("posts") > 0)
         .withColumn("linked_share", F.col("linked_posts") / F.col("posts"))
         .drop("posts")
     )
 
 
+def _nearest_partners(arrivals: DataFrame, reach: int) -> DataFrame:
+    """Per record number and second: each partner's last arrival up to it and first from it on.
+
+    Seconds are combined before the shuffle and put in order within stretches of three times the
+    reach, so a number that is delivered all the time is no large group.
+    """
+    second, nearest, outermost = F.col("second"), {}, []
+    stretch, home = Window.partitionBy("ind", "stretch"), F.floor(second / reach)
+    for topic in _PARTNER_TOPICS:
+        time = F.when(F.col("stream_name") == topic, F.col("arrived_at"))
+        for side, pick, order in (("before", F.max, second), ("after", F.min, second.desc())):
+            name = f"{topic}_{side}"
+            outermost.append(pick(time).alias(name))
+            nearest[name] = pick(name).over(stretch.orderBy(order))
+    return (
+        arrivals.groupBy("ind", second)
+        .agg(*outermost)
+        .withColumn("stretch", F.explode(F.sequence(home - 1, home + 1)))
+        .withColumns(nearest)
+        .where(F.col("stretch") == home)
+    )
+
+
 def reconcile_with_source(source_posts: DataFrame, raw_posts: DataFrame) -> DataFrame:
     """Posts that were never delivered, are unknown to the source or came with other values.
 
