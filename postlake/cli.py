@@ -6,13 +6,21 @@ import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.catalog import QUERIES
-from postlake.entities import ENTITIES, Entity
-from postlake.jobs import analysis, incremental, ingest, screening, tables
+from postlake.entities import ENTITIES, LOCATIONS, Entity
+from postlake.jobs import (
+    analysis,
+    compaction,
+    erasure,
+    gateway,
+    incremental,
+    ingest,
+    screening,
+    tables,
+)
 from postlake.session import build_session
 from postlake.sources.database import Database
 from postlake.sources.store import TableStore
@@ -43,7 +51,6 @@ RECORD_STREAM_JOBS = {
     "hourly-volume": reports.start_hourly_volume,
     "trending": reports.start_trending,
 }
-JOBS_THAT_CAN_FORGET = ("link", "hourly-volume")
 
 # Tables whose stored rows are not yet the result.
 READERS = {
@@ -53,15 +60,13 @@ READERS = {
     linking.WAITING: linking.read_unmatched,
     posters.SESSIONS: posters.read_sessions,
     posters.FOLLOWER_STEPS: posters.read_follower_changes,
+    reports.TRENDING: reports.read_trending,
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
-    parser = _parser()
-    args = parser.parse_args(arguments)
-    if getattr(args, "max_lateness", None) is not None and args.job not in JOBS_THAT_CAN_FORGET:
-        parser.error(f"--max-lateness only applies to {' and '.join(JOBS_THAT_CAN_FORGET)}")
+    args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, function in QUERIES.items():
             print(f"{name:40}{function.__doc__}")
@@ -72,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """run a ready-made query on a dataset folder"""
+    """run a ready-made query on a dataset folder or on stored clean tables"""
     result = QUERIES[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -148,8 +153,34 @@ def user_history(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """rewrite the published locations table as few files per post year"""
-    tables.compact_locations(spark, args.output, target_file_bytes=args.file_megabytes << 20)
+    """rewrite the small files of published or streamed clean tables as few large ones"""
+    for table in args.table or [entity.name for entity in ENTITIES]:
+        by_year = args.by_year and table == LOCATIONS.name
+        rewrite = compaction.compact_locations if by_year else compaction.compact_table
+        rewrite(spark, args.output, table, args.file_megabytes << 20)
+
+
+def answer(spark: SparkSession, args: Namespace) -> None:
+    """publish the answers to the eight questions from published or streamed clean tables"""
+    analysis.publish_answers(spark, args.data, args.output)
+
+
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """carry new gateway requests to landing files and streams, and on to clean tables"""
+    requests = read_table(spark, args.data, "gateway_requests")
+    gateway.deliver_requests(requests, gateway.GatewayFolders.under(args.output))
+
+
+def merge_routes(spark: SparkSession, args: Namespace) -> None:
+    """publish each record number's latest post, location and user from both paths"""
+    deliveries = (read_table(spark, args.data, name) for name in ("topic_lines", "stream_records"))
+    tables.publish_merged_records(*deliveries, args.output)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """delete chosen people, with their posts and locations, from stored clean tables"""
+    for table, count in erasure.erase_people(spark, args.output, args.where).items():
+        print(f"{table}: {count} rows deleted")
 
 
 def stream_publish(spark: SparkSession, args: Namespace) -> None:
@@ -171,9 +202,8 @@ def stream_clean(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """keep a table current from the record streams"""
-    bound = {} if args.max_lateness is None else {"max_lateness": args.max_lateness}
     records = _source(args).stream_records(spark)
-    finish(RECORD_STREAM_JOBS[args.job](records, _target(args), **bound))
+    finish(RECORD_STREAM_JOBS[args.job](records, _target(args)))
 
 
 def _source_tables(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]:
@@ -240,7 +270,14 @@ def _parser() -> ArgumentParser:
     command(count_categories, "landing", "output")
     for job in (quarantine, validate, facts, merge_posts, user_history):
         command(job, "data", "output")
-    command(compact, "output").add_argument("--file-megabytes", type=int, default=256)
+    for job in (answer, deliver, merge_routes):
+        command(job, "data", "output")
+    command(erase, "output").add_argument("--where", required=True, help="a condition on users")
+
+    sub = command(compact, "output")
+    sub.add_argument("--table", action="append", help="by default all three")
+    sub.add_argument("--file-megabytes", type=int, default=256)
+    sub.add_argument("--by-year", action="store_true", help="store published locations by year")
 
     sub = _with_trigger(command(stream_publish, "data", "output"))
     sub.add_argument("--table-format", default="parquet")
@@ -248,11 +285,7 @@ def _parser() -> ArgumentParser:
     _with_source(command(stream_land, "landing", "output"))
     _with_source(command(stream_clean, "output")).add_argument("--table-format", default="parquet")
 
-    sub = _with_source(command(stream, "output"))
-    sub.add_argument("job", choices=RECORD_STREAM_JOBS)
-    sub.add_argument(
-        "--max-lateness", type=_hours, metavar="HOURS", help="forget state that is older than this"
-    )
+    _with_source(command(stream, "output")).add_argument("job", choices=RECORD_STREAM_JOBS)
     return parser
 
 
@@ -275,10 +308,6 @@ def _add_pairs(parser: ArgumentParser, flag: str, meaning: str) -> None:
     )
 
 
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
-
-
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

@@ -102,6 +102,20 @@ COMMON_TABLES = {
     **_clean_tables_of("landed"),
     **_clean_tables_of("streamed"),
     "request_objects": f"SELECT *, {_json_object('body')} AS envelope FROM gateway_requests",
+    "requested_messages": f"""
+        SELECT *, {_record_number("topic")} AS ind FROM (
+            SELECT 'batch' AS route, request_id, url_path[9:] AS topic,
+                element.value -> '$.value' AS record
+            FROM request_objects, json_each(envelope -> '$.records') AS element
+            WHERE http_method = 'POST' AND regexp_full_match(url_path, '/topics/(pin|geo|user)')
+                AND json_type(envelope, '$.records') = 'ARRAY'
+            UNION ALL
+            SELECT 'stream', request_id, split_part(url_path, '/', 3), envelope -> '$.Data'
+            FROM request_objects
+            WHERE http_method = 'PUT'
+                AND regexp_full_match(url_path, '/streams/(pin|geo|user)/record')
+        ) WHERE json_type(record) = 'OBJECT'""",
+    **_clean_tables_of("requested"),
     "tag_uses": """
         SELECT * FROM (
             SELECT ind, category, unnest(list_distinct(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from postlake.operators.pairing import count_pairs
 from postlake.plans import questions
 from postlake.session import concurrently
 from postlake.sources.landing import load_topic
-from postlake.sources.store import TableStore, publish_table
+from postlake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +37,29 @@ REPORTS = (
     "users_joined_by_year",
     *MEDIAN_REPORTS,
 )
+# The report that answers each of the eight questions outright; the others above are listings.
+ANSWERS = (
+    "top_category_by_country",
+    "top_category_by_year",
+    "top_poster_by_country",
+    "top_category_by_age",
+    "users_joined_by_year",
+    *MEDIAN_REPORTS,
+)
 
 
 def log_table(name: str) -> None:
     log.info("wrote %s", name)
 
 
-def load_table(spark: SparkSession, landing_dir: str, output_dir: str, entity: Entity) -> DataFrame:
-    """Replace one entity's clean table by all its landed records, and return it as read back."""
-    return publish_table(load_topic(spark, landing_dir, entity), output_dir, entity.name)
+def load_tables(
+    spark: SparkSession, landing_dir: str, output_dir: str, entities: Sequence[Entity] = ENTITIES
+) -> TableStore:
+    """Replace the entities' clean tables, together, by all their landed records."""
+    store = TableStore(spark, output_dir)
+    concurrently(lambda own: store.replace(own.name, load_topic(spark, landing_dir, own)), entities)
+    store.publish()
+    return store
 
 
 def analyse(
@@ -56,7 +71,7 @@ def analyse(
     """Publish the three clean tables and all reports together, replacing those of the last run.
 
     The job runs in three steps, each reading the tables that the one before wrote. So the JSON is
-    parsed once, and three joins serve all ten reports. ``on_table`` hears of every table written,
+    parsed once, and three joins serve all reports. ``on_table`` hears of every table written,
     for progress reports or heartbeats.
     """
     store = TableStore(spark, output_dir)
@@ -70,8 +85,23 @@ def analyse(
     # The steps are generators, so a table is already being written while the next is planned.
     loaded = ((entity.name, load_topic(spark, landing_dir, entity)) for entity in ENTITIES)
     posts, locations, users = concurrently(write, loaded)
-    concurrently(write, _summaries(posts, locations, users))
-    concurrently(write, _reports_from_summaries(store))
+    concurrently(write, chain(_summaries(posts, locations, users), _reach(posts, locations)))
+    reach = store.read("follower_max_by_country_poster")
+    concurrently(write, chain(_answers(store, reach), _listings(store, reach)))
+    store.publish()
+    return store
+
+
+def publish_answers(spark: SparkSession, tables_dir: str, output_dir: str) -> TableStore:
+    """Answer the eight questions from the clean tables that a batch or streaming job has stored.
+
+    Each report is a table of its own. They replace those of the last run together.
+    """
+    source, store = TableStore(spark, tables_dir), TableStore(spark, output_dir)
+    posts, locations, users = (source.read(entity.name) for entity in ENTITIES)
+    concurrently(lambda table: store.replace(*table), _summaries(posts, locations, users))
+    answers = _answers(store, questions.leading_reach(posts, locations))
+    concurrently(lambda table: store.replace(*table), answers)
     store.publish()
     return store
 
@@ -81,24 +111,30 @@ def _summaries(posts: DataFrame, locations: DataFrame, users: DataFrame) -> Iter
     place, audience = ["country", "post_year"], ["age_group", "year_joined"]
     yield "pairs_by_audience", count_pairs(users, audience, posts, ["category", "follower_count"])
     yield "pairs_by_place", count_pairs(locations, place, posts, ["category"])
-    yield "follower_max_by_country_poster", questions.poster_reach(posts, locations)
     yield "users_joined_by_year", questions.users_joined(users)
 
 
-def _reports_from_summaries(store: TableStore) -> Iterator[NamedTable]:
-    by_audience = store.read("pairs_by_audience")
+def _reach(posts: DataFrame, locations: DataFrame) -> Iterator[NamedTable]:
+    yield "follower_max_by_country_poster", questions.poster_reach(posts, locations)
+
+
+def _answers(store: TableStore, reach: DataFrame) -> Iterator[NamedTable]:
+    by_audience, by_place = store.read("pairs_by_audience"), store.read("pairs_by_place")
     for name, by in MEDIAN_REPORTS.items():
         yield name, questions.median_followers(by_audience, by).drop("value_count")
+    yield "top_poster_by_country", questions.top_posters(reach)
     by_age = questions.as_category_counts(by_audience, "age_group")
-    yield "category_counts_by_age", by_age
     yield "top_category_by_age", questions.top_categories_by_age(by_age)
+    for name, by in (("top_category_by_country", "country"), ("top_category_by_year", "post_year")):
+        yield name, questions.top_categories(questions.as_category_counts(by_place, by), by)
+
 
-    by_place = store.read("pairs_by_place")
+def _listings(store: TableStore, reach: DataFrame) -> Iterator[NamedTable]:
+    by_audience, by_place = store.read("pairs_by_audience"), store.read("pairs_by_place")
     by_country = questions.as_category_counts(by_place, "country")
     yield "category_max_pair_by_country", questions.category_maxima(by_country, "country")
     yield "category_counts_by_year", questions.as_category_counts(by_place, "post_year")
-
-    reach = store.read("follower_max_by_country_poster")
+    yield "category_counts_by_age", questions.as_category_counts(by_audience, "age_group")
     yield "most_followed_country", questions.most_followed(reach)
 
 
@@ -124,8 +160,8 @@ def refresh(
     return analyse(spark, landing_dir, output_dir, on_table)
 
 
-def report_digest(store: TableStore) -> DataFrame:
-    """All published reports in one layout: the report, up to two labels as text, and its figure."""
+def report_digest(store: TableStore, reports: Sequence[str] = REPORTS) -> DataFrame:
+    """Published reports in one layout: the report, up to two labels as text, and its figure."""
 
     def digest(report: str) -> DataFrame:
         rows = store.read(report)
@@ -140,4 +176,4 @@ def report_digest(store: TableStore) -> DataFrame:
             F.when(is_median, figure).cast("double").alias("median_value"),
         )
 
-    return stack(map(digest, REPORTS))
+    return stack(map(digest, reports))

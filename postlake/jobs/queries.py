@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.entities import ENTITIES, LOCATIONS, POSTS, USERS, Entity
-from postlake.jobs import analysis, ingest, screening, tables
+from postlake.jobs import analysis, erasure, ingest, screening, tables
 from postlake.operators.cleaning import spread_coordinates
 from postlake.operators.combining import stack
 from postlake.operators.decoding import with_once
-from postlake.operators.envelopes import describe_record
+from postlake.operators.envelopes import describe_record, enclose_record
 from postlake.plans.audience import distinct_posters
+from postlake.session import concurrently
 from postlake.sources.delimited import read_delimited, write_delimited
 from postlake.sources.landing import land_lines, read_lines
 from postlake.sources.scratch import scratch_folder
+from postlake.sources.store import TableStore
 from postlake.sources.tables import (
     read_clean,
     read_raw_tables,
     read_source_tables,
     read_spread,
     read_table,
+    stream_table,
 )
+from postlake.streaming.running import Target, finish
+from postlake.streaming.transport import start_cleaning
 
 
 def batch_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,25 +60,26 @@ def _land(spark: SparkSession, data_dir: str, *entities: Entity) -> str:
 
 def _load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     landing_dir = _land(spark, data_dir, entity)
-    return analysis.load_table(spark, landing_dir, scratch_folder(spark, "clean"), entity)
+    store = analysis.load_tables(spark, landing_dir, scratch_folder(spark, "clean"), [entity])
+    return store.read(entity.name)
 
 
 def batch_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source tables published as topic envelopes, each with what its landed line holds."""
     landing_dir = scratch_folder(spark, "landing")
     sources = read_source_tables(spark, data_dir)
-    store = ingest.publish_to_topics(spark, sources, scratch_folder(spark, "outbox"), landing_dir)
+    ingest.publish_to_topics(spark, sources, scratch_folder(spark, "outbox"), landing_dir)
     fields = F.from_json("line", "map<string, string>")
-    landed = stack(
+    return stack(
         with_once(read_lines(spark, landing_dir, entity.topic), "fields", fields).select(
             F.lit(entity.topic).alias("topic"),
             F.col("fields")[entity.key].cast("bigint").alias("ind"),
             "partition_id",
+            enclose_record(F.col("line")).alias("envelope"),
             *describe_record(F.col("fields")),
         )
         for entity in ENTITIES
     )
-    return store.read(ingest.ENVELOPES).join(landed, ["topic", "ind", "partition_id"], "left")
 
 
 def csv_export_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +130,49 @@ def approx_distinct_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = read_clean(spark, data_dir, POSTS, LOCATIONS)
     sketches = tables.publish_poster_sketches(*clean, scratch_folder(spark, "sketches"))
     return distinct_posters(sketches)
+
+
+def answers_from_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the eight questions from the stored clean tables of each route."""
+
+    def answers(route: str) -> DataFrame:
+        tables_dir = scratch_folder(spark, route)
+        if route == "batch":
+            analysis.refresh(spark, _land(spark, data_dir, *ENTITIES), tables_dir, retries=0)
+        else:
+            records = stream_table(spark, data_dir, "stream_records")
+            finish(*start_cleaning(records, Target(tables_dir)))
+        store = analysis.publish_answers(spark, tables_dir, scratch_folder(spark, "answers"))
+        digest = analysis.report_digest(store, analysis.ANSWERS)
+        return digest.select(F.lit(route).alias("route"), "*")
+
+    return stack(concurrently(answers, ("batch", "stream")))
+
+
+def merge_batch_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record number's latest post, location and user, whichever path delivered them."""
+    deliveries = (read_spread(spark, data_dir, name) for name in ("topic_lines", "stream_records"))
+    return tables.publish_merged_records(*deliveries, scratch_folder(spark, "merged"))
+
+
+def erase_user_records(
+    spark: SparkSession, data_dir: str, condition: str = erasure.MINORS
+) -> DataFrame:
+    """The stored clean rows of each record number before and after chosen people are deleted."""
+    before = TableStore(spark, scratch_folder(spark, "clean"))
+    clean = zip((entity.name for entity in ENTITIES), read_clean(spark, data_dir, *ENTITIES))
+    concurrently(lambda table: before.replace(*table), clean)
+    before.publish()
+    erasure.erase_people(spark, before.folder, condition)
+
+    is_old = F.col("is_old")
+    keys = stack(
+        store.read(name).select(
+            F.lit(name).alias("table_name"), "ind", F.lit(store is before).alias("is_old")
+        )
+        for store in (before, TableStore(spark, before.folder))
+        for name in store.table_names()
+    )
+    return keys.groupBy("table_name", "ind").agg(
+        F.count_if(is_old).alias("rows_before"), F.count_if(~is_old).alias("rows_after")
+    )

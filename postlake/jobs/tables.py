@@ -1,45 +1,49 @@
-"""Derived tables that analyses reuse, and their upkeep."""
+"""Derived tables that analyses reuse."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.entities import POSTS, USERS
-from postlake.functions.values import epoch_seconds, row_digest
-from postlake.jobs.checks import require_equal
-from postlake.operators.cleaning import with_dimensions
-from postlake.operators.decoding import usable_lines
+from postlake.entities import ENTITIES, LOCATIONS, POSTS, USERS
+from postlake.operators.decoding import usable_lines, usable_records
 from postlake.operators.pairing import versions
 from postlake.operators.ranking import last_per_key
-from postlake.operators.sequences import ROWS_PER_TASK, split_large_keys, with_neighbours
+from postlake.operators.salting import spread_join
+from postlake.operators.sequences import split_in_order, with_neighbours
 from postlake.plans.audience import poster_sketches
-from postlake.sources.files import Files
-from postlake.sources.scratch import materialize
+from postlake.sources.scratch import Steps, materialize
 from postlake.sources.store import TableStore, publish_table
 
 LATEST_POSTS = "latest_posts"
+MERGED = "merged_records"
 LINE_ORDER = ["produced_at", "partition_id", "line_offset"]
 
+_MERGED_COLUMNS = {
+    ("post", POSTS.topic): ("title", "poster_name", "follower_count", "category"),
+    ("location", LOCATIONS.topic): ("country", "timestamp"),
+    ("user", USERS.topic): USERS.clean_columns,
+}
+
 
 def publish_post_facts(
     posts: DataFrame, locations: DataFrame, users: DataFrame, output_dir: str
 ) -> DataFrame:
     """Publish ``post_facts``: each version of a post with its locations and users, by post year.
 
-    Redeliveries collapse before the joins, so their result needs no deduplication.
+    Redeliveries collapse before the joins, so their result needs no deduplication. The versions of
+    a record number that has very many are multiplied out by many tasks.
     """
-    facts = (
-        versions(posts, ["poster_name", "category", "follower_count"])
-        .join(versions(locations, ["country", "timestamp", "post_year"]), "ind", "left")
-        .join(versions(users, ["user_name", "age_group", "year_joined"]), "ind", "left")
-        .withColumnRenamed("timestamp", "post_time")
-        .hint("rebalance", "post_year")
-    )
-    return publish_table(facts, output_dir, "post_facts", partition_by=["post_year"])
+    facts = versions(posts, ["poster_name", "category", "follower_count"])
+    places = versions(locations, ["country", "timestamp", "post_year"])
+    people = versions(users, ["user_name", "age_group", "year_joined"])
+    steps = Steps()
+    placed = steps.store(spread_join(facts, places, "ind", how="left", steps=steps))
+    facts = spread_join(placed, people, "ind", how="left", steps=steps)
+    facts = facts.withColumnRenamed("timestamp", "post_time").hint("rebalance", "post_year")
+    published = publish_table(facts, output_dir, "post_facts", partition_by=["post_year"])
+    steps.keep_only()
+    return published
 
 
 def publish_poster_sketches(posts: DataFrame, locations: DataFrame, output_dir: str) -> DataFrame:
@@ -68,14 +72,11 @@ def _latest(posts: DataFrame) -> DataFrame:
     return last_per_key(posts, "ind", LINE_ORDER)
 
 
-def publish_user_history(
-    lines: DataFrame, output_dir: str, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def publish_user_history(lines: DataFrame, output_dir: str, blocks: int | None = None) -> DataFrame:
     """Publish ``user_history``: a numbered row for each stretch in which a user's values held."""
     values = F.struct(*USERS.clean_columns)
     deliveries = materialize(usable_lines(lines, [USERS], USERS.clean_columns).distinct())
-    second = epoch_seconds(F.col("produced_at"))
-    blocked = split_large_keys(deliveries, "ind", second, rows_per_task)
+    blocked = split_in_order(deliveries, ["ind"], LINE_ORDER, blocks)
     changes = (
         with_neighbours(blocked, ["ind"], LINE_ORDER, values)
         .where(~values.eqNullSafe(F.col("previous")))
@@ -91,44 +92,28 @@ def publish_user_history(
     return publish_table(history, output_dir, "user_history")
 
 
-def compact_locations(
-    spark: SparkSession, folder: str, table: str = "locations", target_file_bytes: int = 256 << 20
-) -> DataFrame:
-    """Rewrite a table of clean locations as files of about the target size, by post year.
+def publish_merged_records(lines: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
+    """Publish ``merged_records``: each number's latest post, location and user from either path.
 
-    The new files take over only after their rows were found to be the same as the old ones.
+    The latest delivery of a kind wins whole, and its ``route`` says where it came from. Ties go to
+    the stream, and then to the later position. All three kinds are reduced in one aggregation, so
+    nothing is joined and repeats are combined before the shuffle.
     """
-    store = TableStore(spark, folder)
-    old = with_dimensions(store.read(table))
-    years = _fingerprints(old)
-    stored_bytes = sum(map(Files(spark, folder).size, store.folders(table)))
-    files_per_row = stored_bytes / target_file_bytes / max(sum(year.rows for year in years), 1)
-    files = {year.post_year: math.ceil(year.rows * files_per_row) for year in years}
-    new = store.replace(table, _task_per_file(old, files), partition_by=["post_year"])
-    require_equal(f"rows of {table}", years, _fingerprints(new))
-    store.publish()
-    return new
-
-
-def _task_per_file(rows: DataFrame, files: Mapping[int | None, int]) -> DataFrame:
-    """Deal each post year's rows out over its number of files, in time order within a file."""
-    # Going by a row's place in the scan spreads even a flood of equal rows.
-    place = F.xxhash64(F.monotonically_increasing_id())
-    file_number, tasks = F.when(F.lit(False), 0), 0
-    for year, count in files.items():
-        in_year = F.col("post_year").eqNullSafe(year)
-        file_number = file_number.when(in_year, tasks + F.pmod("place", F.lit(count)))
-        tasks += count
-    return (
-        rows.withColumn("place", place)
-        .repartitionById(max(tasks, 1), file_number.cast("int"))
-        .drop("place")
-        .sortWithinPartitions("post_year", "timestamp")
+    columns = [name for shown in _MERGED_COLUMNS.values() for name in shown]
+    landed = usable_lines(lines, ENTITIES, columns).selectExpr(
+        "ind", "topic", *columns, "produced_at", "'batch' AS route", "partition_id", "line_offset"
     )
-
-
-def _fingerprints(rows: DataFrame) -> set[Row]:
-    """Per four-digit year: its ``rows`` and a checksum of them that ignores their order."""
-    digest = row_digest(*map(F.col, rows.columns)).cast("decimal(28,0)")
-    per_year = rows.groupBy("post_year")
-    return set(per_year.agg(F.count("*").alias("rows"), F.sum(digest).alias("checksum")).collect())
+    streamed = usable_records(records, ENTITIES, columns).selectExpr(
+        "ind", "stream_name", *columns, "arrived_at", "'stream'", "0", "sequence_number"
+    )
+    order = F.struct("produced_at", "route", "partition_id", "line_offset")
+    winners = (
+        F.max_by(F.struct(*shown, "route"), F.when(F.col("topic") == topic, order)).alias(kind)
+        for (kind, topic), shown in _MERGED_COLUMNS.items()
+    )
+    merged = landed.union(streamed).groupBy("ind").agg(*winners).select(
+        "ind",
+        *(f"{kind}.{name}" for (kind, _), shown in _MERGED_COLUMNS.items() for name in shown),
+        *(F.col(f"{kind}.route").alias(f"{kind}_route") for kind, _ in _MERGED_COLUMNS),
+    )
+    return publish_table(merged.withColumnRenamed("timestamp", "post_time"), output_dir, MERGED)

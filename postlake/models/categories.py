@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from postlake.models.features import split_name, words
 
+# The model is gathered on one machine and sent to all; this many weights take 256 MB.
+MAX_WEIGHTS = 1 << 25
+
 
 def predict_categories(
     posts: DataFrame, features: int = 1 << 15, smoothing: float = 0.05
@@ -16,7 +19,8 @@ def predict_categories(
     """Each clean post's ``split``, own category and ``predicted_category``.
 
     Multinomial naive Bayes on the hashed words of title, description and tags trains in one pass
-    over the train rows. The model is categories x features numbers, however many posts there are.
+    over the train rows. The model is categories x features numbers, however many posts there are;
+    if those would be too many, this raises ``ValueError``.
     """
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
     rows = hashing.transform(
@@ -28,6 +32,9 @@ def predict_categories(
         )
     )
     train = rows.where(F.col("split") == "train")
+    categories = train.agg(F.approx_count_distinct("category")).first()[0]
+    if categories * features > MAX_WEIGHTS:
+        raise ValueError(f"about {categories} categories are too many for {features} features")
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(train)
     if indexer.labels:
         bayes = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="")

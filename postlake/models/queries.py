@@ -12,8 +12,8 @@ from postlake.models.followers import predict_log_followers
 from postlake.models.regions import learn_regions
 from postlake.models.suggestions import suggest_tags
 from postlake.models.themes import theme_mixes
-from postlake.operators.cleaning import clean_posts
-from postlake.sources.tables import read_clean, read_spread, read_table
+from postlake.operators.cleaning import clean_posts, clean_values
+from postlake.sources.tables import read_clean, read_spread, read_table, spread
 
 
 def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,14 @@ def recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's mix of themes, which are learned from the texts and finer than the categories."""
-    return theme_mixes(clean_posts(read_spread(spark, data_dir, POSTS.raw_table)))
+    return theme_mixes(spread(*read_clean(spark, data_dir, POSTS)))
+
+
+def themed_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mixes of themes in the separate delivery of posts that have only texts and a category."""
+    raw = read_spread(spark, data_dir, "themed_posts")
+    texts = clean_values(raw, ["title", "description", "category"])
+    return theme_mixes(raw.select(F.col(POSTS.key).alias("ind"), *texts))
 
 
 def _source_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from postlake.functions.geo import unit_vector
 from postlake.plans.places import points
+from postlake.sources.scratch import Steps
 
 AXES = ("x", "y", "z")
 MAX_PASSES = 100
-SEARCH_STEPS = 30
-# The cells of a one-degree grid. No finer grid is tried that could have more occupied ones.
-MAX_CELLS = 181 * 361
-ZOOM = 16
-MAX_ZOOMS = 5
+# The sphere passes through at most six times the square of this many cells.
+CELLS_PER_AXIS = 96
 
 _RESULT = pa.schema(
     {"cluster_id": "int32", "latitude": "double", "longitude": "double", "point_count": "int64"}
@@ -34,19 +32,25 @@ def learn_regions(
 ) -> DataFrame:
     """The centres of at most ``regions`` clusters of points, with the number of points of each.
 
-    One pass sums the points per map cell. Those sums, bounded in number, are enough to try many
+    One pass sums the points per grid cell. Those sums, bounded in number, are enough to try many
     starts cheaply. Passes over all points then move the best start's centres until none is
     ``settled_degrees`` from the mean of its points, which rarely takes more than two.
     """
     vector = unit_vector(F.col("latitude"), F.col("longitude"))
-    located = points(locations).withColumns(dict(zip(AXES, vector)))
-    counts, sums = _sum_by_cell(located)
+    steps = Steps()
+    located, extent = steps.store_measuring(
+        points(locations).select(*vector).toDF(*AXES),
+        variance=sum(map(F.var_pop, AXES)),
+        **{axis: F.avg(axis) for axis in AXES},
+    )
+    _, counts, sums = _sum_by(located, _cell(extent))
     found = []
     if len(counts):
         random, cells = np.random.default_rng(seed), _directions(sums).round(9)
         starts = (_search(cells, counts, regions, random) for _ in range(restarts))
         best = max(starts, key=lambda centres: counts @ (cells @ centres.T).max(axis=1))
         found = _refine(located, best, settled_degrees)
+    steps.keep_only()
     rows = [
         dict(zip(_RESULT.names, (number, *_degrees(centre), size)))
         for number, (centre, size) in enumerate(found)
@@ -54,17 +58,14 @@ def learn_regions(
     return locations.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
 
 
-def _sum_by_cell(located: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Points and their sum per one-degree cell, or per finer cell if all lie close together."""
-    for zooms in range(MAX_ZOOMS + 1):
-        per_degree = ZOOM**zooms
-        row, column = (F.floor(F.col(name) * per_degree) for name in ("latitude", "longitude"))
-        _, counts, sums = _sum_by(located, row * 361 * per_degree + column)
-        spread_within_cells = counts.sum() - np.linalg.norm(sums, axis=1).sum()
-        spread = counts.sum() - np.linalg.norm(sums.sum(axis=0))
-        if spread_within_cells <= spread / 50 or len(counts) * ZOOM**2 > MAX_CELLS:
-            break
-    return counts, sums
+def _cell(extent: dict) -> Column:
+    """A point's cell in a grid that is laid around the points' mean, as wide as they are spread."""
+    spread = float(f"{math.sqrt(extent['variance'] or 1):.3g}")
+    cell = F.lit(0)
+    for axis in AXES:
+        offset = (F.col(axis) - round(extent[axis] or 0, 9)) / spread
+        cell = cell * CELLS_PER_AXIS + F.floor(F.atan(offset) / math.pi * CELLS_PER_AXIS)
+    return cell
 
 
 def _refine(
@@ -104,16 +105,16 @@ def _sum_by(located: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray,
 def _search(
     cells: np.ndarray, counts: np.ndarray, regions: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Centres for weighted cells: a k-means++ draw, improved by repeated averaging."""
+    """Centres for weighted cells: a k-means++ draw, averaged until that no longer helps."""
     drawn, distance = [], np.full(len(cells), np.inf)
     odds = counts
     while len(drawn) < regions and odds.any():
         drawn.append(random.choice(cells, p=odds / odds.sum()))
         distance = np.minimum(distance, ((cells - drawn[-1]) ** 2).sum(axis=1))
         odds = counts * distance
-    centres = np.array(drawn)
-    for _ in range(SEARCH_STEPS):
-        nearest = (cells @ centres.T).argmax(axis=1)
+    centres, fit = np.array(drawn), -np.inf
+    while counts @ (closeness := cells @ centres.T).max(axis=1) > fit:
+        nearest, fit = closeness.argmax(axis=1), counts @ closeness.max(axis=1)
         sums = [np.bincount(nearest, counts * axis, len(centres)) for axis in cells.T]
         centres = _directions(np.column_stack(sums))
     return centres

@@ -1,9 +1,10 @@
-"""Suggesting tags to posters, from what posters with the same signature tags use.
+"""Suggesting tags to posters, from what posters with the same distinctive tags use.
 
-A poster's signature is the tags that set them apart, and everyone who shares a signature tag forms
-its audience. As in association rules, the model is the rules "this audience favours that tag" that
-have enough evidence. A tag scores by those rules plus its use overall, and the suggestions are the
-exact best of all unused tags by that score. Posters are never compared with each other.
+Each poster draws a few of their tags by weighted MinHash, so that similar posters tend to draw the
+same, and those who drew a tag form its audience (Das and others, "Google News personalization:
+scalable online collaborative filtering", 2007). An audience ranks all the tags of all its members
+and nominates for each the best that they lack. So every use of a tag counts, and the work is in
+proportion to the uses: posters meet neither each other nor all tags.
 """
 
 from __future__ import annotations
@@ -14,107 +15,93 @@ from pyspark.sql import functions as F
 from postlake.functions.posts import known_poster
 from postlake.operators.combining import look_up
 from postlake.operators.ranking import first_places
-from postlake.operators.sequences import with_neighbours
+from postlake.operators.sequences import split_in_order, with_neighbours
 from postlake.plans.tags import with_tags
-from postlake.sources.scratch import materialize, materialize_measuring
+from postlake.sources.scratch import Steps
 
-# Both are shares of a whole, so the rules that apply to one poster are few whatever the data.
-MIN_SIGNATURE_SHARE = 0.05
-MIN_AUDIENCE_SHARE = 0.01
-# Thin evidence is discounted: n posters of a tag, or n uses of an audience, by n / (n + doubt).
+# Thin evidence is discounted: n posters of a tag, or n uses in an audience, by n / (n + doubt).
 POSTER_DOUBT = 8
-AUDIENCE_DOUBT = 100
-# What use by all posters counts for, where a poster's audiences together count for 1.
+AUDIENCE_DOUBT = 300
+# What use by all posters counts for, where a poster's own audiences together count for 1.
 OVERALL_WEIGHT = 0.5
+# The audience of all posters. No tag is empty.
+EVERYONE = ""
 
+_MEMBER = ["poster_name", "audience", "share", "tags_used"]
 
-def suggest_tags(posts: DataFrame, suggestions: int = 5) -> DataFrame:
+
+def suggest_tags(posts: DataFrame, suggestions: int = 5, draws: int = 16) -> DataFrame:
     """For each known poster with a tag, the best tags that they have not used, by ``tag_place``.
 
     A poster gets fewer only if no more unused tags exist.
     """
-    own_posts = posts.where(known_poster(F.col("poster_name")))
-    uses = materialize(
-        with_tags(own_posts).groupBy("poster_name", "tag").agg(F.count("*").alias("posts"))
-    )
-    posters, totals = materialize_measuring(
-        uses.groupBy("poster_name").agg(F.count("*").alias("tags_used")),
-        posters=F.count("*"),
-        uses=F.sum("tags_used"),
-    )
-    tags = materialize(_by_popularity(uses))
-    rated_uses = uses.join(tags, "tag")
-
-    favoured = _audience_scores(_signatures(rated_uses, totals["posters"]), uses)
-    # Tags without a rule score by popularity alone, so only the first unused ones can win.
-    popular = _popular_positions(rated_uses, posters, suggestions).join(tags, "position")
-    unused = (
-        favoured.unionByName(popular.select("poster_name", "tag"), allowMissingColumns=True)
-        .unionByName(uses, allowMissingColumns=True)
-        .groupBy("poster_name", "tag")
-        .agg(F.zeroifnull(F.sum("score")).alias("score"), F.count("posts").alias("used"))
-        .where(F.col("used") == 0)
-        .join(tags, "tag")
-    )
-    score = F.round(F.col("score") + OVERALL_WEIGHT * F.col("posters") / totals["uses"], 12)
-    best = first_places(
-        unused, ["poster_name"], [score.desc(), "position"], suggestions, "tag_place"
+    steps, own_posts = Steps(), posts.where(known_poster(F.col("poster_name")))
+    uses, totals = steps.store_measuring(
+        with_tags(own_posts).groupBy("poster_name", "tag").agg(F.count("*").alias("posts")),
+        uses=F.count("*"),
     )
+    uses = steps.store(look_up(uses, uses.groupBy("tag").agg(F.count("*").alias("posters")), "tag"))
+    members = steps.store(_memberships(uses, draws))
+    audience_uses = uses.join(members, "poster_name")
+    rankings = steps.store(_rankings(audience_uses, steps))
+
+    used = audience_uses.join(rankings, ["audience", "tag"])
+    nominated = _first_gaps(used, members, suggestions).join(rankings, ["audience", "position"])
+    others_uses = F.col("whole") - F.col("tags_used")
+    score = F.sum(F.col("share") * F.col("count") / (others_uses + AUDIENCE_DOUBT))
+    score += OVERALL_WEIGHT * F.col("posters") / totals["uses"]
+    scored = nominated.groupBy("poster_name", "tag", "posters").agg(score.alias("score"))
+    order = [F.round("score", 12).desc(), "tag"]
+    best = first_places(scored, ["poster_name"], order, suggestions, "tag_place")
+    steps.keep_only(uses, members, rankings)
     return best.select("poster_name", "tag_place", "tag")
 
 
-def _by_popularity(uses: DataFrame) -> DataFrame:
-    """Each tag's number of ``posters`` and its ``position`` by that number."""
-    # Most tags tie at one poster. Ties go by a hash, whose top bits then cut them into blocks.
-    rarity, tie_breaker = -F.col("posters"), F.xxhash64("tag")
-    counts = (
-        uses.groupBy("tag")
-        .agg(F.count("*").alias("posters"))
-        .withColumn("block", rarity * 1024 + F.shiftright(tie_breaker, 54))
-    )
-    ranked = with_neighbours(counts, [], [rarity, tie_breaker, "tag"], F.col("tag"))
-    return ranked.select("tag", "posters", "position")
-
-
-def _signatures(rated_uses: DataFrame, poster_count: int) -> DataFrame:
-    """Each ``audience`` that a poster belongs to, with its ``share`` of what sets them apart."""
-    posters = F.col("posters")
-    trust = posters / (posters + POSTER_DOUBT)
-    distinctiveness = F.col("posts") * F.log(poster_count / posters) * trust
-    weighted = rated_uses.where(posters > 1).select(
-        "poster_name", F.col("tag").alias("audience"), distinctiveness.alias("weight")
-    )
-    return materialize(_shares_from(MIN_SIGNATURE_SHARE, weighted, "poster_name", F.sum("weight")))
-
-
-def _audience_scores(signatures: DataFrame, uses: DataFrame) -> DataFrame:
-    """What each rule of a poster's audiences adds to a tag's ``score``."""
-    usage = materialize(
-        uses.join(signatures, "poster_name")
-        .groupBy("audience", "tag")
-        .agg(F.count("*").alias("weight"))
+def _memberships(uses: DataFrame, draws: int) -> DataFrame:
+    """Each ``audience`` of a poster, with the ``share`` of the draws that it won."""
+    posters, all_posters = F.col("posters"), uses.select("poster_name").distinct().count()
+    trust = (posters - 1) / (posters - 1 + POSTER_DOUBT)
+    # Cubing lets a few telling tags outweigh very many incidental ones. None has no chance at all.
+    weight = (F.col("posts") * F.log(all_posters / posters) * trust) ** 3 + 1e-9
+
+    def draw(number: int) -> Column:
+        chance = (F.shiftrightunsigned(F.xxhash64(F.lit(number), "tag"), 12) + 0.5) / 2**52
+        return F.min_by("tag", -F.log(chance) / F.col("weight"))
+
+    audiences = F.array(F.lit(EVERYONE), *map(draw, range(draws)))
+    return (
+        uses.withColumn("weight", weight)
+        .groupBy("poster_name")
+        .agg(F.count("*").alias("tags_used"), audiences.alias("audiences"))
+        .withColumn("audience", F.explode("audiences"))
+        .groupBy("poster_name", "tags_used", "audience")
+        .agg((F.count_if(F.col("audience") != EVERYONE) / draws).alias("share"))
     )
-    rules = _shares_from(MIN_AUDIENCE_SHARE, usage, "audience", F.sum("weight") + AUDIENCE_DOUBT)
-    applied = signatures.join(rules.withColumnRenamed("share", "confidence"), "audience")
-    score = F.col("share") * F.col("confidence")
-    return applied.select("poster_name", "tag", score.alias("score"))
 
 
-def _shares_from(min_share: float, rows: DataFrame, key: str, whole: Column) -> DataFrame:
-    """The rows whose ``weight`` is a large enough ``share`` of an aggregate over their key."""
-    wholes = rows.groupBy(key).agg(whole.alias("whole"))
-    shares = look_up(rows, wholes, key).withColumn("share", F.try_divide("weight", "whole"))
-    return shares.where(F.col("share") >= min_share).drop("weight", "whole")
+def _rankings(audience_uses: DataFrame, steps: Steps) -> DataFrame:
+    """Each tag's ``position`` in an audience, from 1, and its ``count`` of the ``whole``."""
+    usage = steps.store(audience_uses.groupBy("audience", "tag", "posters").count())
+    wholes = usage.groupBy("audience").agg(F.sum("count").alias("whole"))
+    order = [F.desc("count"), F.desc("posters"), "tag"]
+    blocked = split_in_order(usage, ["audience"], order)
+    ranked = with_neighbours(blocked, ["audience"], order, F.col("tag"))
+    return look_up(ranked.select(*usage.columns, "position"), wholes, "audience")
 
 
-def _popular_positions(rated_uses: DataFrame, posters: DataFrame, suggestions: int) -> DataFrame:
-    """Positions by popularity that are sure to include each poster's first unused ones.
+def _first_gaps(used: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The first positions in each of a poster's audiences whose tags they have not used.
 
-    Those lie at the top or just after a used tag, and no further down than the poster has tags.
+    Those lie at the top or closely after a used one, and no further down than the poster has tags.
     """
     position = F.col("position")
-    near_top = rated_uses.join(posters, "poster_name").where(
-        position < F.col("tags_used") + suggestions
+    gaps = (
+        used.where(position <= F.col("tags_used") + count)
+        .select(*_MEMBER, position)
+        .union(members.select(*_MEMBER, F.lit(0)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
+        .groupBy(*_MEMBER, (position + F.col("step")).alias("position"))
+        .agg(F.min("step").alias("step"))
+        .where(F.col("step") > 0)
     )
-    after = near_top.select("poster_name", position).union(posters.select("poster_name", F.lit(0)))
-    return after.withColumn("position", F.explode(F.sequence(position + 1, position + suggestions)))
+    return first_places(gaps, ["poster_name", "audience"], [position], count, "gap")

@@ -31,10 +31,15 @@ def topic_envelopes(source: DataFrame, entity: Entity, partitions: int) -> DataF
         F.lit(entity.topic).alias("topic"),
         F.col(entity.key).alias("ind"),
         F.pmod(F.xxhash64(entity.key), F.lit(partitions)).cast("int").alias("partition_id"),
-        F.concat(F.lit(_TOPIC_OPENING), record, F.lit(_TOPIC_CLOSING)).alias("envelope"),
+        enclose_record(record).alias("envelope"),
     )
 
 
+def enclose_record(record: Column) -> Column:
+    """The topic envelope of a record's JSON text."""
+    return F.concat(F.lit(_TOPIC_OPENING), record, F.lit(_TOPIC_CLOSING))
+
+
 def enclosed_record(envelope: Column) -> Column:
     """The record of an envelope from :func:`topic_envelopes`, taken out without parsing it."""
     length = F.length(envelope) - len(_TOPIC_OPENING + _TOPIC_CLOSING)

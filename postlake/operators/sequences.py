@@ -2,34 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 250_000
-MAX_BLOCKS = 4096
 
-
-def split_large_keys(
-    rows: DataFrame, key: str, progress: Column, rows_per_task: int = ROWS_PER_TASK
+def split_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], blocks: int | None = None
 ) -> DataFrame:
-    """Add a ``block`` for :func:`with_neighbours` if some key has too many rows for one task.
+    """Add a ``block`` for :func:`with_neighbours`: equal stretches of the order by key and within.
 
-    ``progress`` is a number that never falls along a key's order; blocks are its quantiles. This
-    runs up to two jobs over the rows, so they should be cached or stored.
+    Every column of the order takes part, so a key is cut even inside a burst of one instant. By
+    default there is a block for each shuffle partition. The rows are sampled first, so they should
+    be cached or stored.
     """
-    largest, total = rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) <= rows_per_task:
-        return rows
-    blocks = min(math.ceil(total / rows_per_task), MAX_BLOCKS)
-    quantiles = QuantileDiscretizer(
-        numBuckets=blocks, relativeError=0.25 / blocks, inputCol="progress", outputCol="block"
-    )
-    measured = rows.withColumn("progress", progress.cast("double"))
-    return quantiles.fit(measured).transform(measured).drop("progress")
+    count = () if blocks is None else (blocks,)
+    ranged = rows.repartitionByRange(*count, *keys, *order)
+    return ranged.withColumn("block", F.spark_partition_id())
 
 
 def with_neighbours(
@@ -37,13 +27,10 @@ def with_neighbours(
 ) -> DataFrame:
     """Add the ``previous`` and ``next`` row's value and the row's ``position``, from 1, per key.
 
-    If the rows have a ``block`` column that never falls along the order, each block is sorted by
-    itself and only the first and last row of each meet to bridge the borders. Spark leaves out the
-    steps behind columns that go unused.
+    The rows have a ``block`` that never falls along the order. Each block is sorted by itself, and
+    only the first and last row of each meet to bridge the borders. Spark leaves out the steps
+    behind columns that go unused.
     """
-    if "block" not in rows.columns:
-        return rows.withColumns(_neighbours(value, Window.partitionBy(*keys).orderBy(*order)))
-
     block = Window.partitionBy(*keys, "block")
     in_block = block.orderBy(*order)
     is_first, is_last = F.col("is_first"), F.col("is_last")

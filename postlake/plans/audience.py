@@ -11,6 +11,7 @@ from postlake.functions.posts import known_poster
 from postlake.operators.pairing import keyed, versions
 from postlake.operators.quantiles import weighted_quantiles
 from postlake.operators.ranking import commonest
+from postlake.operators.salting import spread_join
 from postlake.plans.questions import follower_histogram
 
 QUARTILES = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
@@ -57,8 +58,7 @@ def poster_summaries(posts: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(F.min("timestamp").alias("first_post"), F.max("timestamp").alias("last_post"))
     )
     whereabouts = (
-        versions(own_posts, ["poster_name"])
-        .join(visits, "ind")
+        spread_join(versions(own_posts, ["poster_name"]), visits, "ind")
         .groupBy("poster_name")
         .agg(
             F.count_distinct("country").alias("country_count"),

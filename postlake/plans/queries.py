@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.entities import LOCATIONS, POSTS, USERS, Entity
-from postlake.operators.cleaning import clean, spread_coordinates
+from postlake.operators.cleaning import spread_coordinates
 from postlake.operators.communities import communities
 from postlake.operators.cooccurrence import TagGraph, frequent_pairs
 from postlake.operators.envelopes import unwrap_stream_records, unwrap_topic_records
@@ -27,6 +27,7 @@ from postlake.sources.tables import (
     read_source_tables,
     read_spread,
     read_table,
+    spread,
 )
 
 # Cleaning
@@ -126,8 +127,7 @@ def _category_counts(spark: SparkSession, data_dir: str, partner: Entity, by: st
 
 
 def _leading_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts, locations = read_clean(spark, data_dir, POSTS, LOCATIONS)
-    return questions.poster_reach(questions.leading_posters(posts), locations)
+    return questions.leading_reach(*read_clean(spark, data_dir, POSTS, LOCATIONS))
 
 
 def _median_followers(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
@@ -312,7 +312,7 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_spread(spark, data_dir, POSTS.raw_table), POSTS)
+    return spread(*read_clean(spark, data_dir, POSTS))
 
 
 # Places

@@ -18,6 +18,7 @@ from postlake.operators.cleaning import with_dimensions
 from postlake.operators.pairing import count_pairs, keyed, sum_weights, versions
 from postlake.operators.quantiles import weighted_quantiles
 from postlake.operators.ranking import leaders
+from postlake.operators.salting import spread_join
 
 
 def category_counts(posts: DataFrame, partners: DataFrame, by: str) -> DataFrame:
@@ -53,21 +54,23 @@ def category_maxima(counts: DataFrame, by: str) -> DataFrame:
 
 def poster_reach(posts: DataFrame, locations: DataFrame) -> DataFrame:
     """Each poster's highest follower count in each country."""
-    highest = F.max("follower_count").alias("follower_count")
-    per_record = keyed(posts).groupBy("ind", "poster_name").agg(highest)
-    located = per_record.join(versions(locations, ["country"]), "ind")
-    return located.groupBy("country", "poster_name").agg(highest)
+    per_record = _highest_followers(keyed(posts), "ind")
+    located = spread_join(per_record, versions(locations, ["country"]), "ind")
+    return _highest_followers(located, "country")
 
 
-def leading_posters(posts: DataFrame) -> DataFrame:
-    """Of the posters that a record number was delivered with, those with the most followers.
+def leading_reach(posts: DataFrame, locations: DataFrame) -> DataFrame:
+    """:func:`poster_reach` for just those of a record number's posters with the most followers.
 
     No other can lead a country, so :func:`most_followed` and :func:`top_posters` give the same from
     these as from all posts, and a number with many posters and many countries does not multiply.
     """
-    highest = F.max("follower_count").alias("follower_count")
-    per_record = keyed(posts).groupBy("ind", "poster_name").agg(highest)
-    return leaders(per_record, ["ind"], "follower_count")
+    leading = leaders(_highest_followers(keyed(posts), "ind"), ["ind"], "follower_count")
+    return _highest_followers(leading.join(versions(locations, ["country"]), "ind"), "country")
+
+
+def _highest_followers(posts: DataFrame, by: str) -> DataFrame:
+    return posts.groupBy(by, "poster_name").agg(F.max("follower_count").alias("follower_count"))
 
 
 def most_followed(reach: DataFrame) -> DataFrame:

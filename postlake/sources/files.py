@@ -18,19 +18,15 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, folder: str) -> int:
-        """The bytes of all files under a folder."""
-        return self._system.getContentSummary(self._path(folder)).getLength()
+    def measure(self, folder: str) -> tuple[int, int]:
+        """The bytes and the number of all files under a folder."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getLength(), summary.getFileCount()
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._glob(folder, pattern)]
 
-    def last_matching(self, folder: str, pattern: str) -> str | None:
-        """The last of :meth:`matching`, without fetching the others from the JVM."""
-        statuses = self._glob(folder, pattern)
-        return statuses[len(statuses) - 1].getPath().toString() if len(statuses) else None
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

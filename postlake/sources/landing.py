@@ -5,8 +5,7 @@ Readers also take a topic's folder with a prefix, such as ``team.pin`` for ``pin
 
 from __future__ import annotations
 
-import re
-from uuid import uuid4
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from postlake.entities import TOPICS, Entity
 from postlake.operators.cleaning import clean
 from postlake.operators.combining import stack
 from postlake.operators.decoding import decode, with_once
-from postlake.session import concurrently
 from postlake.sources.files import Files, escape_glob
+from postlake.sources.handover import hand_over
 from postlake.sources.streams import short_topic
 
-_STAGED_FILE = re.compile(r".*/topic=([^/]+)/(partition=[^/]+)/([^/]+)\.txt")
+_STAGED_TO_LANDED = (r"^topic=(.*)\.txt$", "topics/$1.json")
 
 
 def is_blank(line: Column) -> Column:
@@ -30,25 +29,11 @@ def is_blank(line: Column) -> Column:
 def land_lines(lines: DataFrame, landing_dir: str, delivery: str) -> None:
     """Write rows of ``topic``, ``partition_id`` and ``line`` as landing files, once per delivery.
 
-    Line breaks inside a line become spaces; blank lines and unknown topics are left out. Spark
-    writes the files beside the topics, from where they are moved into place, so readers never meet
-    half a file. Calling again with the same delivery name only finishes the moves.
+    Line breaks inside a line become spaces; blank lines and unknown topics are left out. Readers
+    never meet half a file, and calling again with the same delivery name only finishes it.
     """
-    files = Files(lines.sparkSession, landing_dir)
-    staging = f"{landing_dir}/_deliveries/{delivery}"
-    if not files.exists(f"{staging}/written"):
-        attempt = uuid4().hex
-        _write_line_files(lines, f"{staging}/{attempt}")
-        files.create_text(f"{staging}/written", attempt)
-    attempt = files.read_text(f"{staging}/written")
-
-    def move_into_place(staged: str) -> None:
-        topic, partition, name = _STAGED_FILE.fullmatch(staged).groups()
-        folder = f"{landing_dir}/topics/{topic}/{partition}"
-        files.make_folder(folder)
-        files.move(staged, f"{folder}/{name}.json")
-
-    concurrently(move_into_place, files.matching(f"{staging}/{attempt}", "topic=*/*/*.txt"))
+    write = partial(_write_line_files, lines)
+    hand_over(lines.sparkSession, landing_dir, delivery, write, _STAGED_TO_LANDED)
 
 
 def read_lines(spark: SparkSession, landing_dir: str, topic: str) -> DataFrame:

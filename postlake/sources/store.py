@@ -10,8 +10,10 @@ they were, several tables change together, and no file is ever overwritten or de
 
 from __future__ import annotations
 
+import itertools
 import json
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Container, Sequence
 from functools import reduce
 from uuid import uuid4
 
@@ -27,22 +29,27 @@ Fold = Callable[[DataFrame], DataFrame]
 PARTS_PER_COMPACTION = 8
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The fold of a table that only gathers rows."""
+    return rows
+
+
 class TableStore:
     """The tables under one folder as last published, plus this object's unpublished changes.
 
-    Changes to different tables may be made from different threads. If another writer publishes
-    first, :meth:`publish` raises ``FileExistsError``.
+    Changes to different tables may be made from different threads. If another writer has published
+    first, :meth:`publish` raises ``FileExistsError``. Two that publish in the same instant are only
+    told apart where a rename refuses an existing target, as on HDFS.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._files = Files(spark, folder)
-        newest = self._files.last_matching(f"{self.folder}/_manifests", "*.json")
-        manifest = json.loads(self._files.read_text(newest)) if newest else {}
-        self.version: int = manifest.get("version", 0)
-        self.progress: dict = manifest.get("progress", {})
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+        self.version = self._newest_version()
+        text = self._files.read_text(self._manifest(self.version)) if self.version else "{}"
+        self.progress: dict = json.loads(text).get("progress", {})
+        self._tables: dict[str, dict] = json.loads(text).get("tables", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -51,16 +58,19 @@ class TableStore:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table."""
+        """The folders that make up a table."""
         return [self._path(part) for part in self._tables[name]["parts"]]
 
-    def read(self, name: str, fold: Fold | None = None) -> DataFrame:
-        """A table. Pass the fold of one that is kept by :meth:`merge` to get one row per key."""
+    def read(
+        self, name: str, fold: Fold | None = None, folders: Container[str] | None = None
+    ) -> DataFrame:
+        """A table, or some of its folders. The fold of a merged table gives one row per key."""
         if name not in self:
             raise KeyError(f"no table {name} has been published under {self.folder}")
         table = self._tables[name]
-        rows = self._scan(table, table["parts"])
-        return fold(rows) if fold and len(table["parts"]) > 1 else rows
+        parts = [part for part in table["parts"] if folders is None or self._path(part) in folders]
+        rows = self._scan(table, parts)
+        return fold(rows) if fold and len(parts) > 1 else rows
 
     def newest_part(self, name: str) -> tuple[str, DataFrame]:
         """The unique name and the rows of the part that was last added to a table."""
@@ -68,45 +78,69 @@ class TableStore:
         part = table["parts"][-1]
         return part["path"].rpartition("/")[2], self._scan(table, [part])
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: object
-    ) -> DataFrame:
+    def declare(
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ) -> None:
+        """Start a table afresh, without rows."""
+        layout = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
+        self._tables[name] = {**layout, "format": file_format, "parts": []}
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the whole content of a table, and return them as read back."""
-        table = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
-        self._tables[name] = {**table, "parts": [self._write(name, table, rows, **options)]}
-        return self.read(name)
+        self.declare(name, rows.schema, partition_by)
+        return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows that have the table's columns, and return just those as read back."""
         if name not in self:
-            return self.replace(name, rows)
+            self.declare(name, rows.schema)
         table = self._tables[name]
         table["parts"].append(self._write(name, table, rows))
         return self._scan(table, table["parts"][-1:])
 
-    def merge(self, name: str, folded_rows: DataFrame, fold: Fold) -> DataFrame:
+    def rewrite(self, name: str, change: Fold, folders: Container[str] | None = None) -> DataFrame:
+        """Put changed rows in the place of a table or some folders; return those as read back."""
+        written = self.append(name, change(self.read(name, folders=folders)))
+        *old, new = self._tables[name]["parts"]
+        kept = [part for part in old if folders is not None and self._path(part) not in folders]
+        self._tables[name]["parts"] = [*kept, new]
+        return written
+
+    def merge(
+        self, name: str, folded_rows: DataFrame, fold: Fold, sort_by: str | None = None
+    ) -> DataFrame:
         """Upsert already folded rows at a cost that follows their size, not the table's.
 
-        The rows are appended, and :meth:`read` folds them into the older ones. Whenever enough
-        parts of one generation have gathered they are folded into one of the next, so a row is
-        rewritten a logarithmic number of times.
+        The rows are appended, and :meth:`read` folds them into the older ones. In files that are
+        sorted by a key, a scan for some of its values skips most pages.
         """
-        written = self.append(name, folded_rows)
-        table = self._tables[name]
-        parts, tail = table["parts"], slice(-PARTS_PER_COMPACTION, None)
-        while [part["generation"] for part in parts[tail]].count(
-            generation := parts[-1]["generation"]
-        ) == PARTS_PER_COMPACTION:
-            combined = fold(self._scan(table, parts[tail]))
-            parts[tail] = [{**self._write(name, table, combined), "generation": generation + 1}]
+        order = (lambda rows: rows.sortWithinPartitions(sort_by)) if sort_by else unchanged
+        written = self.append(name, order(folded_rows))
+        self.consolidate(name, lambda rows: order(fold(rows)))
         return written
 
+    def consolidate(self, name: str, fold: Fold = unchanged) -> None:
+        """Whenever enough parts of one generation have gathered, fold them into one of the next.
+
+        So a table has few parts, and a row is rewritten a logarithmic number of times.
+        """
+        tail = slice(-PARTS_PER_COMPACTION, None)
+        for generation in itertools.count():
+            generations = [part["generation"] for part in self._tables[name]["parts"][tail]]
+            if generations != [generation] * PARTS_PER_COMPACTION:
+                return
+            self.rewrite(name, fold, self.folders(name)[tail])
+            self._tables[name]["parts"][-1]["generation"] = generation + 1
+
     def publish(self, **progress: object) -> None:
         """Show all changes to readers at once, noting how far the writer has got."""
         self.progress = {**self.progress, **progress}
-        manifest = {"version": self.version + 1, "progress": self.progress, "tables": self._tables}
-        path = f"{self.folder}/_manifests/{manifest['version']:012d}.json"
-        self._files.create_text(path, json.dumps(manifest))
+        manifest = {"progress": self.progress, "tables": self._tables}
+        self._files.create_text(self._manifest(self.version + 1), json.dumps(manifest))
         self.version += 1
 
     def unused_folders(self) -> list[str]:
@@ -118,20 +152,32 @@ class TableStore:
     def _path(self, part: dict) -> str:
         return f"{self.folder}/{part['path']}"
 
-    def _write(self, name: str, table: dict, rows: DataFrame, **options: object) -> dict:
+    def _manifest(self, version: int) -> str:
+        return f"{self.folder}/_manifests/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest(version))
+
+        beyond = next(filter(is_missing, (1 << bit for bit in itertools.count())))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _write(self, name: str, table: dict, rows: DataFrame) -> dict:
         part = {"path": f"{name}/part-{uuid4().hex}", "generation": 0}
-        columns = StructType.fromJson(table["schema"]).fieldNames()
-        writer = rows.select(*columns).write.options(**options)
-        writer.parquet(self._path(part), partitionBy=table["partition_by"] or None)
+        writer = rows.select(*StructType.fromJson(table["schema"]).fieldNames()).write
+        writer = writer.format(table.get("format", "parquet"))
+        writer.save(self._path(part), partitionBy=table["partition_by"] or None)
         return part
 
     def _scan(self, table: dict, parts: Sequence[dict]) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
+        reader = self.spark.read.schema(schema).format(table.get("format", "parquet"))
         paths = [escape_glob(self._path(part)) for part in parts]
-        if not table["partition_by"]:
-            return self.spark.read.schema(schema).parquet(*paths)
-        scans = [self.spark.read.schema(schema).parquet(path) for path in paths]
-        return reduce(DataFrame.union, scans).select(*schema.fieldNames())
+        if not (table["partition_by"] and paths):
+            return reader.load(paths)
+        return reduce(DataFrame.union, map(reader.load, paths)).select(*schema.fieldNames())
 
 
 def publish_table(

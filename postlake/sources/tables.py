@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.entities import ENTITIES, STREAM_RECORD_SCHEMA, TOPIC_LINE_SCHEMA, Entity
 from postlake.operators.cleaning import clean
-from postlake.sources.files import Files, escape_glob
+from postlake.sources.files import escape_glob
+from postlake.sources.store import TableStore
 
-# Stored bytes: the usual size of a row group, and the least that is worth a task of heavy work.
-ROW_GROUP_BYTES = 128 << 20
-MIN_TASK_BYTES = 512 << 10
+# For inputs that are too few files to keep the cores busy: the tasks to deal their rows out to.
+SPREAD_SETTING = "spark.postlake.spreadTasks"
 
 # Raw tables hold everything but the key as text; source tables have these types instead.
 _SOURCE_TYPES = {
@@ -33,6 +31,7 @@ def _record_schema(entity: Entity, types: dict[str, str]) -> str:
 SCHEMAS = {
     **{entity.raw_table: _record_schema(entity, {}) for entity in ENTITIES},
     **{entity.source_table: _record_schema(entity, _SOURCE_TYPES) for entity in ENTITIES},
+    "themed_posts": "index bigint, title string, description string, category string",
     "topic_lines": TOPIC_LINE_SCHEMA,
     "stream_records": STREAM_RECORD_SCHEMA,
     "gateway_requests": (
@@ -47,18 +46,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table for heavy work per row, such as parsing JSON or splitting text.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out before heavy work on each, if the session's ``SPREAD_SETTING`` asks for it."""
+    tasks = rows.sparkSession.conf.get(SPREAD_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks else rows
+
 
-    A row group is read by one task. A table with so few that three cores in four would idle is
-    dealt out over the cores first; a larger one is not shuffled.
-    """
-    return _spread(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table for heavy work per row, such as parsing JSON or splitting text."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def read_clean(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
-    """The cleaned raw table of each entity."""
-    return [clean(read_table(spark, data_dir, entity.raw_table), entity) for entity in entities]
+    """Each entity's clean table: as a job stored it in the folder, or the raw one cleaned."""
+    store = TableStore(spark, data_dir)
+    return [
+        store.read(entity.name).select("ind", *entity.clean_columns)
+        if entity.name in store
+        else clean(read_table(spark, data_dir, entity.raw_table), entity)
+        for entity in entities
+    ]
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[Entity, DataFrame]:
@@ -81,12 +88,4 @@ def stream_table(
         .option("maxBytesPerTrigger", max_batch_bytes)
         .parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
     )
-    return _spread(rows, f"{data_dir}/{name}.parquet")
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    stored_bytes = Files(spark, path).size(path)
-    scan_tasks = math.ceil(stored_bytes / ROW_GROUP_BYTES) or 1
-    tasks = min(stored_bytes // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks >= 4 * scan_tasks else rows
+    return spread(rows)

@@ -26,14 +26,15 @@ def start_first_posts(records: DataFrame, target: Target) -> StreamingQuery:
 
     def update(store: TableStore, batch: DataFrame) -> None:
         if FIRST_POSTS not in store:
-            store.merge(FIRST_POSTS, _first(batch), _first)
+            store.merge(FIRST_POSTS, _first(batch), _first, sort_by="ind")
             return
         with cached(_first(batch)) as firsts:
             kept = recall(store, FIRST_POSTS, firsts, "ind").selectExpr(
                 "ind AS kept_ind", "sequence_number AS kept_sequence"
             )
             redelivered = F.expr("ind = kept_ind AND sequence_number >= kept_sequence")
-            store.merge(FIRST_POSTS, firsts.join(kept, redelivered, "left_anti"), _first)
+            unseen = firsts.join(kept, redelivered, "left_anti")
+            store.merge(FIRST_POSTS, unseen, _first, sort_by="ind")
 
     posts = usable_records(records, [POSTS], POSTS.clean_columns)
     columns = ["ind", "sequence_number", "arrived_at", *POSTS.clean_columns]

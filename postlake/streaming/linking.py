@@ -13,64 +13,98 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlake.entities import ENTITIES, LOCATIONS, POSTS, USERS, Entity
+from postlake.entities import ENTITIES, LOCATIONS, POSTS, USERS
 from postlake.functions.values import interval, time_slot
 from postlake.operators.combining import look_up
 from postlake.operators.decoding import usable_records
+from postlake.operators.salting import spread_join
 from postlake.session import cached
-from postlake.sources.store import TableStore
-from postlake.streaming.running import Target, append_to_table, maintain, recall, with_slot
+from postlake.sources.scratch import Steps
+from postlake.sources.store import TableStore, unchanged
+from postlake.streaming.running import Target, maintain, near_keys, recall
 
+ARRIVALS = "arrivals"
 LINKED = "linked_records"
 PARTNER_TIMES = "partner_times"
 WAITING = "waiting_posts"
 
 TOLERANCE = timedelta(minutes=10)
 _PARTNERS = {"location": LOCATIONS, "user": USERS}
-_SHOWN = {"post": "category", "location": "country", "user": "user_name"}
+_SHOWN = {
+    "post": (POSTS.topic, "category"),
+    "location": (LOCATIONS.topic, "country"),
+    "user": (USERS.topic, "user_name"),
+}
 _POST = ["sequence_number", "ind", "arrived_at"]
 
 
-def link_records(
-    records: DataFrame, tolerance: timedelta = TOLERANCE, max_lateness: timedelta | None = None
-) -> DataFrame:
-    """Every combination of a post with a location and a user that arrive within the tolerance.
+def start_linking(
+    records: DataFrame, target: Target, tolerance: timedelta = TOLERANCE
+) -> StreamingQuery:
+    """Append every combination of a post with a location and a user within the tolerance.
 
-    By default the join keeps its state for good, so no record is too late. With ``max_lateness`` it
-    forgets old slots, and records that come later than that may go unlinked.
+    Arrivals are kept in a table sorted by slot, and a batch reads only the slots that it touches.
+    So no record is too late, while a stream join would have to hold all of them as state for that.
     """
 
-    def side(entity: Entity, role: str, slot: Column) -> DataFrame:
-        usable = usable_records(records, [entity], [_SHOWN[role]])
-        return with_slot(usable, slot, 2 * tolerance, max_lateness).select(
+    def update(store: TableStore, batch: DataFrame) -> None:
+        earlier = store.read(ARRIVALS) if ARRIVALS in store else None
+        arrived = store.merge(ARRIVALS, batch, unchanged, sort_by="slot")
+        candidates = _in_meeting_slots(arrived).withColumn("is_new", F.lit(True))
+        if earlier is not None:
+            touched = candidates.select("ind", "slot").distinct()
+            filed = touched.select(F.explode(F.array("slot", F.col("slot") + 1)).alias("slot"))
+            nearby = _in_meeting_slots(near_keys(earlier, filed, "slot"))
+            recalled = look_up(nearby, touched, "ind", "slot", how="left_semi")
+            candidates = candidates.unionByName(recalled.withColumn("is_new", F.lit(False)))
+        steps = Steps()
+        store.merge(LINKED, _new_links(steps.store(candidates), tolerance, steps), unchanged)
+        steps.keep_only()
+
+    is_post = F.col("stream_name") == POSTS.topic
+    own_slot = time_slot(F.col("arrived_at"), 2 * tolerance)
+    shown = (F.when(F.col("stream_name") == topic, F.col(name)) for topic, name in _SHOWN.values())
+    arrivals = usable_records(records, ENTITIES, [name for _, name in _SHOWN.values()]).select(
+        F.when(is_post, _post_slot(tolerance)).otherwise(own_slot).alias("slot"),
+        "stream_name",
+        *_POST,
+        F.coalesce(*shown).alias("shown"),
+    )
+    return maintain(arrivals, target, LINKED, update)
+
+
+def read_linked(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows appended by :func:`start_linking`."""
+    return TableStore(spark, folder).read(LINKED)
+
+
+def _in_meeting_slots(arrivals: DataFrame) -> DataFrame:
+    slot = F.col("slot")
+    first = F.when(F.col("stream_name") == POSTS.topic, slot).otherwise(slot - 1)
+    return arrivals.withColumn("slot", F.explode(F.sequence(first, slot)))
+
+
+def _new_links(candidates: DataFrame, tolerance: timedelta, steps: Steps) -> DataFrame:
+    """The combinations in time of which at least one record is new."""
+
+    def side(role: str) -> DataFrame:
+        topic, shown = _SHOWN[role]
+        return candidates.where(F.col("stream_name") == topic).select(
             "ind",
             "slot",
             F.col("sequence_number").alias(f"{role}_sequence"),
             F.col("arrived_at").alias(f"{role}_arrival"),
-            _SHOWN[role],
+            F.col("is_new").alias(f"{role}_is_new"),
+            F.col("shown").alias(shown),
         )
 
-    linked = side(POSTS, "post", _post_slot(tolerance))
-    for role, entity in _PARTNERS.items():
-        partners = side(entity, role, _partner_slots(tolerance))
+    linked = side("post")
+    for role in _PARTNERS:
         in_time = F.abs(F.col(f"{role}_arrival") - F.col("post_arrival")) <= interval(tolerance)
-        linked = linked.join(partners, ["ind", "slot"]).where(in_time)
-    return linked.select(*(f"{role}_sequence" for role in _SHOWN), "ind", *_SHOWN.values())
-
-
-def start_linking(
-    records: DataFrame,
-    target: Target,
-    tolerance: timedelta = TOLERANCE,
-    max_lateness: timedelta | None = None,
-) -> StreamingQuery:
-    """Append the rows of :func:`link_records` to a table."""
-    return append_to_table(link_records(records, tolerance, max_lateness), target, LINKED)
-
-
-def read_linked(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows appended by :func:`start_linking`."""
-    return spark.read.parquet(Target(folder).table(LINKED))
+        linked = spread_join(linked, side(role), "ind", "slot", steps=steps).where(in_time)
+    return linked.where(F.greatest(*(f"{role}_is_new" for role in _SHOWN))).select(
+        *(f"{role}_sequence" for role in _SHOWN), "ind", *(name for _, name in _SHOWN.values())
+    )
 
 
 def start_unmatched(
@@ -88,14 +122,14 @@ def start_unmatched(
             is_post = F.col("stream_name") == POSTS.topic
             posts = batch.where(is_post).select(*_POST, F.lit(False).alias("listed"))
             partners = _partner_times(batch.where(~is_post), tolerance)
-            times = store.merge(PARTNER_TIMES, partners, _outermost)
+            times = store.merge(PARTNER_TIMES, partners, _outermost, sort_by="ind")
             if WAITING in store:
                 earlier = _latest_verdict(recall(store, WAITING, times, "ind"))
                 listed = earlier.where(_lacks_partner())
                 posts = listed.select(*_POST, F.lit(True).alias("listed")).union(posts)
                 times = _outermost(recall(store, PARTNER_TIMES, batch, "ind"))
             verdicts = _judge(posts, times, tolerance).where(F.col("listed") | _lacks_partner())
-            store.merge(WAITING, verdicts.drop("listed"), _latest_verdict)
+            store.merge(WAITING, verdicts.drop("listed"), _latest_verdict, sort_by="ind")
 
     return maintain(usable_records(records, ENTITIES), target, WAITING, update)
 

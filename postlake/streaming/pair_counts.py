@@ -16,7 +16,7 @@ from postlake.entities import Entity
 from postlake.operators.combining import stack
 from postlake.operators.pairing import pair_tallies, sum_weights, tally
 from postlake.sources.store import TableStore
-from postlake.streaming.running import in_key_range
+from postlake.streaming.running import near_keys
 
 PARTNERS = "partners"
 PAIR_COUNTS = "pair_counts"
@@ -37,20 +37,12 @@ def add_pairs(
         ]
 
     stored = store.read(PARTNERS) if PARTNERS in store else None
-    arrived = store.merge(PARTNERS, _by_key(tally(batch, [topic, *sides.values()])), _fold_partners)
+    tallies = tally(batch, [topic, *sides.values()])
+    arrived = store.merge(PARTNERS, tallies, sum_weights, sort_by="ind")
     new_left, new_right = split(arrived)
     completed = [pair_tallies(new_left, new_right)]
     if stored is not None:
-        old_left, old_right = split(in_key_range(stored, arrived, "ind"))
+        old_left, old_right = split(near_keys(stored, arrived, "ind"))
         completed += [pair_tallies(new_left, old_right), pair_tallies(old_left, new_right)]
     store.merge(PAIR_COUNTS, sum_weights(stack(completed)), sum_weights)
     return store.read(PAIR_COUNTS, sum_weights)
-
-
-def _fold_partners(partners: DataFrame) -> DataFrame:
-    return _by_key(sum_weights(partners))
-
-
-def _by_key(partners: DataFrame) -> DataFrame:
-    """Sorted files let a scan for a range of keys skip row groups."""
-    return partners.sortWithinPartitions("ind")

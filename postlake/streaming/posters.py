@@ -19,19 +19,21 @@ from postlake.functions.values import (
     parse_scaled_count,
     time_slot,
 )
+from postlake.operators.combining import look_up
 from postlake.operators.decoding import decode, usable_records
 from postlake.operators.ranking import last_per_key
-from postlake.operators.sequences import ROWS_PER_TASK, split_large_keys, with_neighbours
+from postlake.operators.sequences import split_in_order, with_neighbours
 from postlake.session import cached
 from postlake.sources.store import TableStore
-from postlake.streaming.running import Target, maintain, recall
+from postlake.streaming.running import Target, maintain, near_keys, recall
 
 SESSIONS = "poster_sessions"
 FOLLOWER_STEPS = "follower_steps"
 LAST_READINGS = "last_follower_readings"
 
 SESSION_GAP = timedelta(minutes=30)
-_READING = ["poster_name", "sequence_number", "follower_count"]
+_POSTER = ["bucket", "poster_name"]
+_READING = [*_POSTER, "sequence_number", "follower_count"]
 
 
 def start_sessions(
@@ -80,22 +82,25 @@ def _join_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def start_follower_changes(
-    records: DataFrame, target: Target, rows_per_task: int = ROWS_PER_TASK
+    records: DataFrame, target: Target, blocks: int | None = None
 ) -> StreamingQuery:
     """Compare each readable follower count with the poster's one before, in sequence order.
 
-    A batch normally needs only its posters' last readings. If one of a poster's records comes out
-    of sequence, their stored steps are worked out again and the corrected ones take over.
+    A batch normally needs only its posters' last readings. For a record that comes out of sequence
+    it also looks up the stored step that the record falls into, and only the steps to and from new
+    records are written. Both tables are sorted by a hash of the poster, so lookups skip the others.
     """
 
     def update(store: TableStore, batch: DataFrame) -> None:
         with cached(batch):
-            readings = _with_earlier_readings(store, batch) if LAST_READINGS in store else batch
-            order, reading = F.col("sequence_number"), F.struct("sequence_number", "follower_count")
-            blocked = split_large_keys(readings, "poster_name", order, rows_per_task)
-            steps = with_neighbours(blocked, ["poster_name"], [order], reading)
-            store.merge(FOLLOWER_STEPS, steps.select(*_READING, "previous"), _shortest_steps)
-            store.merge(LAST_READINGS, _last_readings(batch), _last_readings)
+            readings = batch.withColumn("is_new", F.lit(True))
+            if LAST_READINGS in store:
+                neighbours = _stored_neighbours(store, batch).withColumn("is_new", F.lit(False))
+                readings = readings.unionByName(neighbours)
+            with cached(readings):
+                steps = _new_steps(readings, blocks)
+                store.merge(FOLLOWER_STEPS, steps, _shortest_steps, sort_by="bucket")
+            store.merge(LAST_READINGS, _last_readings(batch), _last_readings, sort_by="bucket")
 
     own = records.where(F.col("stream_name") == POSTS.topic)
     posts = decode(own, utf8_text(F.col("data")), [POSTS.key, "poster_name", "follower_count"])
@@ -104,7 +109,8 @@ def start_follower_changes(
         & known_poster(F.col("poster_name"))
         & parse_scaled_count(F.col("follower_count")).isNotNull()
     )
-    return maintain(readable.select(*_READING), target, FOLLOWER_STEPS, update)
+    readings = readable.withColumn("bucket", F.xxhash64("poster_name")).select(*_READING)
+    return maintain(readings, target, FOLLOWER_STEPS, update)
 
 
 def read_follower_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,14 +126,33 @@ def read_follower_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _with_earlier_readings(store: TableStore, batch: DataFrame) -> DataFrame:
-    last = _last_readings(recall(store, LAST_READINGS, batch, "poster_name"))
-    starts = batch.groupBy("poster_name").agg(F.min("sequence_number").alias("start"))
-    overtaken = last.join(starts, "poster_name").where("start < sequence_number")
-    if not overtaken.isEmpty():
-        history = recall(store, FOLLOWER_STEPS, overtaken, "poster_name").select(*_READING)
-        last = last.unionByName(history).distinct()
-    return last.unionByName(batch)
+def _new_steps(readings: DataFrame, blocks: int | None) -> DataFrame:
+    key, order = ["poster_name"], ["sequence_number"]
+    reading = F.struct("sequence_number", "follower_count", "is_new")
+    return (
+        with_neighbours(split_in_order(readings, key, order, blocks), key, order, reading)
+        .where(F.col("is_new") | F.col("previous.is_new"))
+        .select(*_READING, F.col("previous").dropFields("is_new").alias("previous"))
+    )
+
+
+def _stored_neighbours(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Stored readings that include the ones just before and after each record of the batch."""
+    last = _last_readings(recall(store, LAST_READINGS, batch, *_POSTER))
+    late = (
+        look_up(batch, last.selectExpr(*_POSTER, "sequence_number AS newest"), *_POSTER)
+        .where("sequence_number < newest")
+        .groupBy(*_POSTER)
+        .agg(F.min("sequence_number").alias("start"), F.max("sequence_number").alias("end"))
+    )
+    stored = near_keys(store.read(FOLLOWER_STEPS), late, "bucket")
+    ends = F.array(F.struct("sequence_number", "follower_count"), "previous")
+    around_late = (
+        look_up(stored, late, *_POSTER)
+        .where("sequence_number > start AND (previous IS NULL OR previous.sequence_number < end)")
+        .select(*_POSTER, F.inline(F.array_compact(ends)))
+    )
+    return last.unionByName(around_late).distinct()
 
 
 def _last_readings(readings: DataFrame) -> DataFrame:

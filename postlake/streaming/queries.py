@@ -94,8 +94,7 @@ def stream_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading categories of every six hours that start at a full hour."""
-    folder = _catch_up(spark, data_dir, reports.start_trending)
-    return TableStore(spark, folder).read(reports.TRENDING)
+    return reports.read_trending(spark, _catch_up(spark, data_dir, reports.start_trending))
 
 
 def stream_poster_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +121,4 @@ def _clean_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFram
     target = Target(scratch_folder(spark, "clean"))
     records = stream_table(spark, data_dir, "stream_records")
     finish(*transport.start_cleaning(records, target, entities=[entity]))
-    return spark.read.parquet(target.table(entity.name))
+    return TableStore(spark, target.folder).read(entity.name)

@@ -1,31 +1,32 @@
 """Small result tables that are refreshed as records arrive.
 
-No watermark is set unless one is asked for, so a record counts however late it is.
+No watermark is set, so a record counts however late it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.entities import LOCATIONS, POSTS, USERS
-from postlake.functions.values import time_slot
 from postlake.operators.cleaning import with_dimensions
 from postlake.operators.decoding import decoded_records, usable_records
 from postlake.operators.ranking import first_places
 from postlake.plans import questions
-from postlake.sources.store import TableStore
+from postlake.session import cached
+from postlake.sources.store import TableStore, unchanged
 from postlake.streaming.pair_counts import add_pairs
-from postlake.streaming.running import Target, maintain, with_slot
+from postlake.streaming.running import Target, maintain, near_keys
 
 TOP_CATEGORIES = "top_category_by_country"
 MEDIAN_FOLLOWERS = "median_followers_by_age"
 USERS_JOINED = "users_joined_by_year"
 HOURLY_VOLUME = "hourly_volume"
+SEEN_KEYS = "seen_keys"
 TRENDING = "trending_categories"
 
 
@@ -61,24 +62,21 @@ def start_users_joined(records: DataFrame, target: Target) -> StreamingQuery:
     )
 
 
-def start_hourly_volume(
-    records: DataFrame, target: Target, max_lateness: timedelta | None = None
-) -> StreamingQuery:
-    """Keep each stream's records, bytes, unusable records and distinct keys per hour of arrival.
-
-    With ``max_lateness``, the keys of older hours are forgotten and their totals become final.
-    """
-    hour = timedelta(hours=1)
-    hourly = with_slot(
-        decoded_records(records), time_slot(F.col("arrived_at"), hour), hour, max_lateness
+def start_hourly_volume(records: DataFrame, target: Target) -> StreamingQuery:
+    """Keep each stream's records, bytes, unusable records and distinct keys per hour of arrival."""
+    hourly = decoded_records(records).select(
+        "stream_name",
+        F.window("arrived_at", "1 hour")["start"].alias("window_start"),
+        "ind",
+        F.octet_length("data").alias("bytes"),
     )
     return _start_totals(
-        hourly.withColumn("window_start", F.window("arrived_at", "1 hour")["start"]),
-        ["stream_name", "window_start", "slot"],
+        hourly,
+        ["stream_name", "window_start"],
         target,
         HOURLY_VOLUME,
         record_count=F.count("*"),
-        byte_count=F.sum(F.octet_length("data")),
+        byte_count=F.sum("bytes"),
         unusable_count=F.count_if(F.col("ind").isNull()),
     )
 
@@ -86,18 +84,21 @@ def start_hourly_volume(
 def hourly_health(volume: DataFrame) -> DataFrame:
     """The hourly volume with the redeliveries, ``repeat_count``, in place of the distinct keys."""
     repeats = F.col("record_count") - F.col("unusable_count") - F.col("distinct_keys")
-    return volume.withColumn("repeat_count", repeats).drop("distinct_keys", "slot")
+    return volume.withColumn("repeat_count", repeats).drop("distinct_keys")
 
 
 def start_trending(
     records: DataFrame, target: Target, hours: int = 6, places: int = 3
 ) -> StreamingQuery:
-    """Keep the leading categories of the windows of some hours that start at every full hour."""
+    """Keep the leading categories of the windows of some hours that start at every full hour.
+
+    Spark keeps the counts and emits those that a batch changed. Counts only grow, so a category can
+    only take a place in a batch that emits it, and the stored leaders need no others to be updated.
+    """
+    fold = partial(_leading_categories, places=places)
 
     def update(store: TableStore, counts: DataFrame) -> None:
-        order = [F.desc("record_count"), "category"]
-        leading = first_places(counts, ["window_start"], order, places, "category_place")
-        store.replace(TRENDING, leading)
+        store.merge(TRENDING, fold(counts), fold)
 
     counts = (
         usable_records(records, [POSTS], ["category"])
@@ -106,33 +107,45 @@ def start_trending(
         .agg(F.count("*").alias("record_count"))
         .select(F.col("window.start").alias("window_start"), "category", "record_count")
     )
-    return maintain(counts, target, TRENDING, update, output_mode="complete")
+    return maintain(counts, target, TRENDING, update, output_mode="update")
+
+
+def read_trending(spark: SparkSession, folder: str, places: int = 3) -> DataFrame:
+    """The leading categories kept by :func:`start_trending` with as many places."""
+    return TableStore(spark, folder).read(TRENDING, partial(_leading_categories, places=places))
+
+
+def _leading_categories(counts: DataFrame, places: int) -> DataFrame:
+    latest = counts.groupBy("window_start", "category").agg(
+        F.max("record_count").alias("record_count")
+    )
+    order = [F.desc("record_count"), "category"]
+    return first_places(latest, ["window_start"], order, places, "category_place")
 
 
 def _start_totals(
     rows: DataFrame, groups: Sequence[str], target: Target, name: str, **totals: Column
 ) -> StreamingQuery:
-    """Keep totals that only grow, and the exact ``distinct_keys``, per group.
+    """Keep sums and the exact ``distinct_keys`` per group.
 
-    A stream cannot count distinct values. So one aggregation keeps state for each group and for
-    each of its keys, and emits what a batch touched. A key is new if it was first seen in this very
-    batch. Unlike ``dropDuplicates``, the aggregation combines a hot key's rows before the shuffle.
+    A stream cannot count distinct values, so the keys seen in each group are kept in a table, and a
+    batch counts those that it adds to it.
     """
-    is_new_key = F.col("ind").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
-    touched = (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupingSets([groups, [*groups, "ind"]], *groups, "ind")
-        .agg(
-            *(total.alias(total_name) for total_name, total in totals.items()),
-            is_new_key.cast("bigint").alias("distinct_keys"),
-        )
-        .drop("ind")
-    )
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        known = store.read(name).unionByName(batch) if name in store else batch
-        latest = (F.max(total_name).alias(total_name) for total_name in totals)
-        distinct_keys = F.sum("distinct_keys").alias("distinct_keys")
-        store.replace(name, known.groupBy(*groups).agg(*latest, distinct_keys))
-
-    return maintain(touched, target, name, update, output_mode="update")
+        with cached(batch):
+            # As fields of a struct, null groups are equal to each other.
+            keys = batch.where(F.col("ind").isNotNull())
+            keys = keys.select("ind", F.struct(*groups).alias("group")).distinct()
+            if SEEN_KEYS in store:
+                seen = near_keys(store.read(SEEN_KEYS), batch, "ind")
+                keys = keys.join(seen, ["ind", "group"], "left_anti")
+            added = store.merge(SEEN_KEYS, keys, unchanged, sort_by="ind")
+            parts = batch.groupBy(*groups).agg(*(own.alias(total) for total, own in totals.items()))
+            parts = parts.unionByName(added.selectExpr("group.*", "1L AS distinct_keys"), True)
+            if name in store:
+                parts = parts.unionByName(store.read(name))
+            sums = (F.zeroifnull(F.sum(total)).alias(total) for total in [*totals, "distinct_keys"])
+            store.replace(name, parts.groupBy(*groups).agg(*sums))
+
+    return maintain(rows, target, name, update)

@@ -4,26 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
-from threading import Lock
+from heapq import nlargest
+from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlake.operators.combining import look_up
 from postlake.sources.store import TableStore
 
-# State outgrows the heap, so it is kept in RocksDB unless the session names a store itself. A batch
-# then uploads only its changes, and a join opens one database per partition instead of four.
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-STATE_DEFAULTS = {
-    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = Lock()
+# A batch's keys are summed up in 2**12 stretches, and a scan is told of this many ranges of them.
+_STRETCH_BITS = 12
+_SCAN_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -50,7 +43,7 @@ def append_to_table(
 ) -> StreamingQuery:
     """Append a stream to ``target.table(name)``. The sink's own log makes that exactly once."""
     writer = rows.writeStream.format(table_format).option("path", target.table(name))
-    return _start(rows, writer, target, name)
+    return _start(writer, target, name)
 
 
 def maintain(
@@ -66,10 +59,10 @@ def maintain(
     a restart is either skipped or applied to the tables as they were before it.
     """
     spark = rows.sparkSession
-    # A failed batch ends the stream, so its unpublished changes never reach another batch.
-    store = TableStore(spark, target.folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # Opened for each batch, so that it builds on a compaction or deletion since the last.
+        store = TableStore(spark, target.folder)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if store.progress.get("stream_id", stream_id) != stream_id:
             raise ValueError(f"the tables under {target.folder} belong to another checkpoint")
@@ -80,41 +73,34 @@ def maintain(
             # Stateful operators only save their state for a batch that is read to its end.
             batch.write.format("noop").mode("append").save()
 
-    return _start(rows, rows.writeStream.outputMode(output_mode).foreachBatch(apply), target, name)
+    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(apply), target, name)
 
 
-def with_slot(
-    rows: DataFrame, number: Column, length: timedelta, max_lateness: timedelta | None
-) -> DataFrame:
-    """Add the numbered time ``slot`` by which a stateful step can forget.
+def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer key is close to one of the batch's, as a filter for the scan.
 
-    Without ``max_lateness`` state is kept for good, so no record is too late. With it, state that
-    has the slot in its key is dropped, and records that come later than that may be ignored.
-    """
-    seconds = int(length.total_seconds())
-    # The number may be an explode, which has to stand alone.
-    slotted = rows.withColumn("slot", number)
-    slotted = slotted.withColumn("slot", F.timestamp_seconds(F.col("slot") * seconds))
-    if max_lateness is None:
-        return slotted
-    # A record may be filed under the slot before its own, which starts up to two lengths earlier.
-    delay = int(max_lateness.total_seconds()) + 2 * seconds
-    return slotted.withWatermark("slot", f"{delay} seconds")
-
-
-def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows within the range of the batch's keys, as a filter that reaches the scan.
-
-    Record numbers and offsets grow with time, so this skips most of what older batches wrote. The
-    batch is read once more and should be cached or stored.
+    The batch's keys are covered by ranges that leave out the widest gaps between them, so a late
+    record adds only its own place to what is read. The batch should be cached or stored.
     """
+    batch = batch.where(F.col(key).isNotNull())
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest))
+    if lowest is None:
+        return stored.where(F.lit(False))
+    shift = max((highest - lowest).bit_length() - _STRETCH_BITS, 0)
+    stretches = batch.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    gaps = [(before[2], after[1]) for before, after in pairwise(sorted(stretches))]
+    widest = sorted(nlargest(_SCAN_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [lowest, *chain.from_iterable(widest), highest]
+    ranges = (f"{key} >= {low}L AND {key} <= {high}L" for low, high in zip(ends[::2], ends[1::2]))
+    return stored.where(" OR ".join(ranges))
 
 
 def recall(store: TableStore, name: str, batch: DataFrame, *keys: str) -> DataFrame:
-    """The rows of a table, not yet folded, that share their keys with a row of the batch."""
-    nearby = in_key_range(store.read(name), batch, keys[0])
+    """The rows of a table, not yet folded, that share their keys with a row of the batch.
+
+    The first key is an integer by which the table's files are sorted.
+    """
+    nearby = near_keys(store.read(name), batch, keys[0])
     return look_up(nearby, batch.select(*keys).distinct(), *keys, how="left_semi")
 
 
@@ -130,26 +116,6 @@ def finish(*queries: StreamingQuery) -> None:
                 query.stop()
 
 
-def _start(rows: DataFrame, writer: DataStreamWriter, target: Target, name: str) -> StreamingQuery:
+def _start(writer: DataStreamWriter, target: Target, name: str) -> StreamingQuery:
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", target.checkpoint(name)).trigger(**trigger)
-    settings = rows.sparkSession.conf
-    # A stream copies the settings as it starts, so the session has the defaults only that long.
-    with _starting:
-        lent = _missing_defaults(rows.sparkSession)
-        for key, value in lent.items():
-            settings.set(key, value)
-        try:
-            return writer.start()
-        finally:
-            for key in lent:
-                settings.unset(key)
-
-
-def _missing_defaults(spark: SparkSession) -> dict[str, str]:
-    """What a stream should run with, wherever the session has made no choice of its own."""
-    defaults = {} if spark.conf.get(STATE_STORE, None) else dict(STATE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and on one machine Spark's 200 only add commits.
-        defaults[PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return writer.option("checkpointLocation", target.checkpoint(name)).trigger(**trigger).start()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,14 @@ from postlake.operators.cleaning import clean
 from postlake.operators.decoding import decode
 from postlake.operators.envelopes import STREAM_PREFIX, stream_envelopes
 from postlake.operators.offsets import PARTITION, merge_words, offset_words, without_offsets
-from postlake.session import cached
+from postlake.session import cached, concurrently
 from postlake.sources.landing import land_lines
 from postlake.sources.store import TableStore
 from postlake.streaming.running import Target, append_to_table, maintain, recall
 
+CLEAN_TABLES = "clean_tables"
 LANDED_OFFSETS = "landed_offsets"
+FILE_FORMATS = ("parquet", "orc")
 
 
 def start_publishing(
@@ -53,11 +56,30 @@ def start_cleaning(
     table_format: str = "parquet",
     entities: Sequence[Entity] = ENTITIES,
 ) -> list[StreamingQuery]:
-    """Clean each stream by the batch rules and append it to its table, with its own checkpoint."""
-    return [
-        append_to_table(clean_stream(records, entity), target, entity.name, table_format)
-        for entity in entities
-    ]
+    """Clean each stream by the batch rules and append it to its table.
+
+    Tables of Parquet or ORC files are published under their names, all from one read of the source,
+    and can be analysed, compacted and erased from like those of the batch job. Any other format,
+    such as Delta, keeps its own log, and each table is then a stream into its folder.
+    """
+    if table_format not in FILE_FORMATS:
+        return [
+            append_to_table(clean_stream(records, entity), target, entity.name, table_format)
+            for entity in entities
+        ]
+
+    published = TableStore(records.sparkSession, target.folder)
+    if missing := [entity for entity in entities if entity.name not in published]:
+        for entity in missing:
+            published.declare(entity.name, clean_stream(records, entity).schema, (), table_format)
+        published.publish()
+
+    def update(store: TableStore, batch: DataFrame) -> None:
+        with cached(batch) if len(entities) > 1 else nullcontext():
+            concurrently(lambda own: store.append(own.name, clean_stream(batch, own)), entities)
+
+    wanted = records.where(F.col("stream_name").isin([entity.topic for entity in entities]))
+    return [maintain(wanted.select("stream_name", "data"), target, CLEAN_TABLES, update)]
 
 
 def start_landing(lines: DataFrame, landing_dir: str, target: Target) -> StreamingQuery:
@@ -76,7 +98,7 @@ def start_landing(lines: DataFrame, landing_dir: str, target: Target) -> Streami
             # The version only moves on when the batch is published, so a replay has the same name.
             delivery = f"{uuid5(NAMESPACE_URL, store.folder).hex}-{store.version}"
             land_lines(fresh, landing_dir, delivery)
-            store.merge(LANDED_OFFSETS, words, merge_words)
+            store.merge(LANDED_OFFSETS, words, merge_words, sort_by="word")
 
     known = lines.where(F.col("topic").isin(*TOPICS)).select(*LINE_POSITION, "line")
     return maintain(known, target, LANDED_OFFSETS, update)

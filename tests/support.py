@@ -74,6 +74,8 @@ def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[Call
 
 def dataset(name: str) -> str:
     """The folder of one of the shared datasets, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -188,6 +190,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute a DataFrame that only filters one table, and tell how many rows its scan read."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _counted(rows: Rows) -> Counter:
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(map(_comparable, row)) for row in listed)

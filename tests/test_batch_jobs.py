@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.crosscheck import expected_sql
 from postlake.entities import ENTITIES, LOCATIONS, POSTS
-from postlake.jobs import analysis, incremental, ingest, queries, screening, tables
+from postlake.jobs import analysis, compaction, incremental, ingest, queries, screening, tables
 from postlake.jobs.checks import IncompleteOutputError
 from postlake.operators.cleaning import clean_posts
 from postlake.sources.database import Database
@@ -65,6 +65,7 @@ def test_a_refresh_retries_while_readers_keep_the_last_tables(
     store = TableStore(spark, output)
     assert seen_meanwhile == [published, published]
     assert {"posts", "locations", "users", *analysis.REPORTS} <= set(store.table_names())
+    assert set(analysis.ANSWERS) <= set(store.table_names())
     assert store.read("locations").columns == ["ind", "country", "coordinates", "timestamp"]
     assert_matches_sql(analysis.report_digest(store), awkward_dir, STATEMENTS["batch_analysis_job"])
 
@@ -87,8 +88,8 @@ def test_a_refresh_gives_up_after_three_retries_two_minutes_apart(
 
 def test_loading_twice_replaces_the_table(spark, lines, landing, output):
     land_lines(lines, landing, "all")
-    first = analysis.load_table(spark, landing, output, POSTS)
-    analysis.load_table(spark, landing, output, POSTS)
+    first = analysis.load_tables(spark, landing, output, [POSTS]).read("posts")
+    analysis.load_tables(spark, landing, output, [POSTS])
     assert_same_rows(TableStore(spark, output).read("posts"), first)
 
 
@@ -199,7 +200,7 @@ def test_latest_posts_do_not_depend_on_the_order_of_instalments(spark, awkward_d
 
 
 def test_user_history_is_the_same_when_a_hot_record_is_split(awkward_dir, lines, output):
-    history = tables.publish_user_history(lines, output, rows_per_task=10)
+    history = tables.publish_user_history(lines, output, blocks=20)
     assert_matches_sql(history, awkward_dir, STATEMENTS["user_version_history"])
 
 
@@ -251,17 +252,18 @@ def fragmented(spark, awkward_dir, output):
 
 
 def test_compaction_keeps_every_row_in_a_file_per_year(spark, fragmented, output):
-    compacted = tables.compact_locations(spark, output)
+    compacted = compaction.compact_locations(spark, output)
     assert_same_rows(TableStore(spark, output).read("locations").drop("post_year"), fragmented)
     years = compacted.select("post_year").distinct().count()
     assert len(compacted.inputFiles()) == years < len(fragmented.inputFiles())
-    assert len(tables.compact_locations(spark, output, target_file_bytes=1000).inputFiles()) > years
+    finer = compaction.compact_locations(spark, output, target_file_bytes=1000)
+    assert len(finer.inputFiles()) > years
 
 
 def test_compaction_spreads_a_flood_of_equal_rows_over_its_files(spark, output):
     flood = spark.range(40_000).selectExpr("7L AS ind", "TIMESTAMP_NTZ '2020-01-01' AS timestamp")
     publish_table(flood.repartition(8), output, "locations")
-    compacted = tables.compact_locations(spark, output, target_file_bytes=2000)
+    compacted = compaction.compact_locations(spark, output, target_file_bytes=2000)
     sizes = [row["count"] for row in compacted.groupBy(F.input_file_name()).count().collect()]
     assert len(sizes) > 2 and max(sizes) < 1.2 * min(sizes)
 
@@ -270,7 +272,7 @@ def test_compaction_that_changes_rows_is_not_published(spark, fragmented, output
     def with_damage(rows, _):
         return rows.withColumn("country", F.upper("country"))
 
-    monkeypatch.setattr(tables, "_task_per_file", with_damage)
+    monkeypatch.setattr(compaction, "_task_per_file", with_damage)
     with pytest.raises(IncompleteOutputError):
-        tables.compact_locations(spark, output)
+        compaction.compact_locations(spark, output)
     assert_same_rows(TableStore(spark, output).read("locations"), fragmented)

@@ -29,7 +29,7 @@ def test_source_tables_are_published_analysed_and_shown(spark, tmp_path, capsys)
     main(["sample", "--data", dataset("sf0.001"), "--fraction", "1", "--output", f"{tmp_path}/all"])
     main(["publish", "--data", f"{tmp_path}/all", *landing, "--output", f"{tmp_path}/outbox"])
     main(["refresh", *landing, *reports, "--retries", "0"])
-    main(["compact", *reports])
+    main(["compact", *reports, "--by-year"])
     main(["show", *reports, "top_category_by_age"])
     assert "25-35" in capsys.readouterr().out
 
@@ -40,8 +40,9 @@ def test_source_tables_are_published_analysed_and_shown(spark, tmp_path, capsys)
         ("quarantine --data {data}", "accepted"),
         ("validate --data {data}", "findings"),
         ("facts --data {data}", "post_facts"),
+        ("merge-routes --data {data}", "merged_records"),
         ("user-history --data {data}", "user_history"),
-        (f"stream hourly-volume --max-lateness 1.5 {RECORDS}", "hourly_volume"),
+        (f"stream hourly-volume {RECORDS}", "hourly_volume"),
     ],
 )
 def test_a_job_publishes_its_table(spark, tmp_path, command, table):
@@ -49,13 +50,27 @@ def test_a_job_publishes_its_table(spark, tmp_path, command, table):
     assert TableStore(spark, str(tmp_path)).read(table).count() > 0
 
 
-@pytest.mark.parametrize(
-    ("command", "table"),
-    [("stream-publish --data {data}", "streaming-geo"), (f"stream-clean {RECORDS}", "locations")],
-)
-def test_a_stream_is_appended_in_the_chosen_format(spark, tmp_path, command, table):
-    run(f"{command} --table-format orc", tmp_path)
-    assert spark.read.orc(str(tmp_path / table)).count() > 0
+def test_a_stream_is_appended_in_the_chosen_format(spark, tmp_path):
+    run("stream-publish --data {data} --table-format orc", tmp_path)
+    assert spark.read.orc(str(tmp_path / "streaming-geo")).count() > 0
+
+
+def test_streamed_tables_are_compacted_erased_from_queried_and_shown(spark, tmp_path, capsys):
+    live = tmp_path / "live"
+    for command in (f"stream-clean {RECORDS}", "compact", "erase --where age>50", "show users"):
+        run(command, live)
+    shown = capsys.readouterr().out
+    assert "rows deleted" in shown and "user_name" in shown
+    main(["query", "top_category_by_age", "--data", str(live)])
+    shown = capsys.readouterr().out
+    assert "25-35" in shown and "50+" not in shown
+    run("answer --data {live}", tmp_path / "answers", live=live)
+    assert "top_poster_by_country" in TableStore(spark, str(tmp_path / "answers"))
+
+
+def test_gateway_requests_are_delivered(spark, tmp_path):
+    run("deliver --data {data}", tmp_path)
+    assert TableStore(spark, str(tmp_path / "stream_tables")).read("posts").count() > 0
 
 
 def test_streamed_lines_are_landed_and_counted(spark, tmp_path):
@@ -98,12 +113,6 @@ def test_a_merged_table_is_shown_with_one_row_per_key(spark, tmp_path, capsys):
         main(["show", *output, "other"])
 
 
-def test_a_lateness_bound_is_refused_for_a_job_that_cannot_forget(capsys):
-    with pytest.raises(SystemExit):
-        main(["stream", "sessions", "--output", "unused", "--max-lateness", "2"])
-    assert "only applies to link and hourly-volume" in capsys.readouterr().err
-
-
 def test_a_setting_without_a_value_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["--conf", "spark.sql.ansi.enabled", "list"])

@@ -4,9 +4,13 @@ Joined row by row, the tables here would make ten billion pairs.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
+from postlake.jobs.tables import publish_post_facts
+from postlake.operators.salting import spread_join
+from postlake.operators.sequences import split_in_order
 from postlake.plans import audience, questions
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 VERSIONS = 100_000
 COUNTRIES = 1000
@@ -38,7 +42,7 @@ def test_category_counts(posts, locations):
 
 
 def test_top_posters(posts, locations):
-    reach = questions.poster_reach(questions.leading_posters(posts), locations)
+    reach = questions.leading_reach(posts, locations)
     assert reach.count() == COUNTRIES
     leaders = questions.top_posters(reach).groupBy("poster_name").count()
     assert_same_rows(leaders, [(str(VERSIONS - 1), COUNTRIES)])
@@ -55,3 +59,36 @@ def test_distinct_posters(posts, locations):
     rows = audience.distinct_posters(audience.poster_sketches(posts, locations)).collect()
     assert len(rows) == 2 * COUNTRIES
     assert all(abs(row.poster_count - VERSIONS) <= 0.05 * VERSIONS for row in rows)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(900, 600), (300, 330)])
+def test_the_pairs_of_a_number_with_a_third_of_the_rows_are_shared_out(
+    spark, how, left_rows, right_rows
+):
+    number = "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 2 THEN id END AS ind"
+    left = spark.range(left_rows).selectExpr(number, "id AS a")
+    right = spark.range(right_rows).selectExpr(number, "id AS b")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = spread_join(left, right, "ind", how=how)
+        assert_same_rows(joined, left.join(right, "ind", how))
+        shares = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 8 and max(shares) < 2.5 * sum(shares) / 8
+
+
+def test_reports_that_multiply_versions_keep_every_pair(spark, posts, locations, tmp_path):
+    posts, locations = posts.where("follower_count < 200"), locations.where("int(country) < 100")
+    users = spark.range(3).selectExpr(
+        "7L AS ind", "string(id) AS user_name", "30 AS age", "TIMESTAMP_NTZ '2020' AS date_joined"
+    )
+    assert questions.poster_reach(posts, locations).count() == 200 * 100
+    profiles = audience.poster_summaries(posts, locations)
+    assert_same_rows(profiles.groupBy("country_count").count(), [(100, 200)])
+    facts = publish_post_facts(posts, locations, users, str(tmp_path))
+    assert facts.count() == facts.distinct().count() == 200 * 100 * 3
+
+
+def test_a_burst_within_one_instant_is_cut_into_blocks(spark):
+    burst = spark.range(VERSIONS).selectExpr("7L AS ind", "0 AS time", "lpad(id, 60, '0') AS place")
+    blocks = split_in_order(burst, ["ind"], ["time", "place"], blocks=8).groupBy("block").count()
+    assert max(row["count"] for row in blocks.collect()) < 2 * VERSIONS / 8

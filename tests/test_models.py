@@ -1,7 +1,9 @@
 """The models by their accuracy on held-out rows, and their behaviour on odd ones."""
 
 import math
+import re
 from collections import Counter, defaultdict
+from itertools import starmap
 from random import Random
 
 import numpy as np
@@ -81,8 +83,15 @@ def test_every_post_gets_a_category_that_was_trained_on(spark, data_dir):
 
 def test_follower_estimates_are_finite_and_beat_the_mean(spark, data_dir):
     rows = queries.predict_followers(spark, data_dir).collect()
-    linked = sql_rows(data_dir, "SELECT ind FROM source_posts JOIN source_users ON ind = index")
-    assert_same_rows([row[:1] for row in rows], linked)
+    statement = "SELECT ind, follower_count FROM source_posts JOIN source_users ON ind = index"
+    expected = []
+    for ind, text in sql_rows(data_dir, statement):
+        if re.fullmatch("[0-9]+([.][0-9]+)?[kM]?", text or ""):
+            followers = float(text.replace("k", "e3").replace("M", "e6"))
+            expected.append((ind, "train" if ind % 5 else "test", math.log10(1 + followers)))
+        else:
+            expected.append((ind, "unlabelled", None))
+    assert_same_rows([row[:3] for row in rows], expected)
     assert all(math.isfinite(row.predicted_log_followers) for row in rows)
     mean = np.mean([row.log_followers for row in rows if row.split == "train"])
     actual, predicted = np.array([row[2:] for row in rows if row.split == "test"]).T
@@ -168,12 +177,26 @@ def test_suggestions_run_out_only_with_the_tags(spark):
     assert_same_rows(counts, [("all but two", 2), ("all but nine", 5), ("few", 5)])
 
 
+def test_a_poster_with_many_evenly_used_tags_gets_personal_suggestions(spark):
+    random = Random(9)
+
+    def poster(number):
+        taste = "rare" if number % 4 == 0 else "common"
+        return str(number), ",".join(f"{taste}{tag}" for tag in random.sample(range(210), 40))
+
+    broad = ("broad", ",".join(f"rare{tag}" for tag in range(200)))
+    rows = [broad, *map(poster, range(200))]
+    suggested = suggest_tags(spark.createDataFrame(rows, "poster_name string, tag_list string"))
+    tags = [row.tag for row in suggested.where("poster_name = 'broad'").collect()]
+    assert len(tags) == 5 and all(tag.startswith("rare20") for tag in tags)
+
+
 def test_each_post_has_a_mix_of_themes_that_refine_the_categories(spark, data_dir):
     statement = "SELECT ind, max(category) FROM cleaned_posts WHERE ind IS NOT NULL GROUP BY ind"
     categories = dict(sql_rows(data_dir, statement))
     mixes = defaultdict(dict)
     for row in queries.post_topics(spark, data_dir).collect():
-        mixes[row.ind][row.theme] = row.share
+        mixes[row.ind][None if row.theme is None else (row.category, row.theme)] = row.share
     assert mixes.keys() == categories.keys()
     by_theme = defaultdict(Counter)
     for ind, mix in mixes.items():
@@ -204,6 +227,22 @@ def test_themes_planted_within_categories_are_told_apart_despite_filler(spark):
     assert not any("filler" in label for label in planted_by_label)
 
 
+def test_themes_are_found_among_very_many_words_and_in_the_smallest_of_many_categories(spark):
+    random = Random(10)
+    categories = [0] * 30 + [1 + number // 200 for number in range(7_800)]
+
+    def post(ind, category):
+        own = [f"c{category}t{ind % 2}w{word}" for word in random.sample(range(14), 8)]
+        rare = [f"rare{ind}x{word}" for word in range(7)]
+        return ind, None, " ".join(own + rare), f"category {category}"
+
+    schema = "ind bigint, title string, description string, category string"
+    mixes = theme_mixes(spark.createDataFrame(starmap(post, enumerate(categories)), schema))
+    main = mixes.groupBy("ind").agg(F.max_by("theme_words", "share")).collect()
+    right = {ind for ind, label in main if label.startswith(f"c{categories[ind]}t{ind % 2}w")}
+    assert len(right) > 0.95 * len(categories) and right >= set(range(30))
+
+
 def test_themes_need_neither_categories_nor_text_in_every_post(spark):
     texts = ["oak plank saw", "flour yeast oven"] * 20 + [None, "unique"]
     posts = spark.createDataFrame(

@@ -13,7 +13,7 @@ from postlake.operators.combining import look_up
 from postlake.operators.components import connected_components
 from postlake.operators.pairing import count_pairs
 from postlake.operators.quantiles import weighted_quantiles
-from postlake.operators.sequences import split_large_keys, with_neighbours
+from postlake.operators.sequences import split_in_order, with_neighbours
 from postlake.plans import deliveries, queries
 from tests.support import assert_same_rows, plan_of, settings, table_rows
 
@@ -67,8 +67,8 @@ def test_the_key_at_an_offset_is_found_anywhere_in_64_bits(spark, awkward_dir, r
     )
 
 
-@pytest.mark.parametrize("rows_per_task", [1, 25, 10_000])
-def test_neighbours_do_not_depend_on_blocks(spark, rows_per_task):
+@pytest.mark.parametrize("blocks", [1, 16, 400])
+def test_neighbours_do_not_depend_on_blocks(spark, blocks):
     random = Random(4)
     rows = [
         (
@@ -90,8 +90,7 @@ def test_neighbours_do_not_depend_on_blocks(spark, rows_per_task):
     ]
 
     frame = spark.createDataFrame(rows, "key string, time int, step int, value int")
-    blocked = split_large_keys(frame, "key", F.col("time"), rows_per_task)
-    assert ("block" in blocked.columns) == (rows_per_task < 10_000)
+    blocked = split_in_order(frame, ["key"], ["time", "step"], blocks)
     result = with_neighbours(blocked, ["key"], ["time", "step"], F.col("value"))
     assert_same_rows(result.select("step", "previous", "next", "position"), expected)
 

@@ -84,13 +84,11 @@ def test_a_payload_is_parsed_once_whatever_is_filtered(spark):
     assert plan_of(usable_lines(lines, [POSTS], []).where("ind > 5")).count("from_json") == 1
 
 
-def test_only_a_table_with_too_few_row_groups_is_spread_before_parsing(spark, monkeypatch):
+def test_a_table_is_only_spread_before_parsing_if_the_session_asks(spark):
     def parsing():
         lines = read_spread(spark, dataset("sf0.01"), "topic_lines")
         return plan_of(usable_lines(lines, [POSTS], ["title"]))
 
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    monkeypatch.setattr(tables, "MIN_TASK_BYTES", 1000)
-    assert re.search(r"from_json.*RoundRobin.*EqualTo\(topic,pin\)", parsing(), re.DOTALL)
-    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 10_000)
+    with settings(spark, {tables.SPREAD_SETTING: 8}):
+        assert re.search(r"from_json.*RoundRobin.*EqualTo\(topic,pin\)", parsing(), re.DOTALL)
     assert "Exchange" not in parsing()

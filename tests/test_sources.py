@@ -70,19 +70,16 @@ def test_a_topic_folder_may_carry_a_prefix(spark, tmp_path):
     assert_same_rows(load_topic(spark, str(tmp_path), USERS).select("ind"), [(1,)])
 
 
-def test_a_delivery_that_is_cut_short_lands_once_when_repeated(spark, tmp_path, monkeypatch):
+def test_a_delivery_that_is_cut_short_lands_once_when_repeated(spark, tmp_path_factory):
+    tmp_path = tmp_path_factory.mktemp("odd [name] 100%")
     lines = spark.createDataFrame([("pin", number, "line") for number in range(6)], LINES)
-    move = Files.move
-
-    def fail_for_one_partition(files, source, target):
-        if "partition=3" in target:
-            raise OSError("stopped")
-        move(files, source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Files, "move", fail_for_one_partition)
+    obstacle = tmp_path / "topics/pin/partition=3"
+    obstacle.parent.mkdir(parents=True)
+    obstacle.touch()
+    with pytest.raises(Exception, match="partition=3"):
         land_lines(lines, str(tmp_path), "delivery")
-    assert read_lines(spark, str(tmp_path), "pin").count() == 5
+    assert read_lines(spark, str(tmp_path), "pin").count() < 6
+    obstacle.unlink()
     for _ in range(2):
         land_lines(lines, str(tmp_path), "delivery")
         assert_same_rows(read_lines(spark, str(tmp_path), "pin"), lines.drop("topic"))
@@ -111,6 +108,13 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
         second.publish()
 
 
+def test_the_newest_version_is_found_whatever_their_number(spark, tmp_path):
+    for version in range(18):
+        store = TableStore(spark, str(tmp_path))
+        assert (store.version, store.progress.get("runs", 0)) == (version, version)
+        store.publish(runs=version + 1)
+
+
 def test_merged_parts_are_compacted_by_generation(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "PARTS_PER_COMPACTION", 3)
     part_counts = []

@@ -9,17 +9,21 @@ import pytest
 
 from postlake.crosscheck import expected_sql
 from postlake.entities import ENTITIES, POSTS, STREAM_RECORD_SCHEMA, TOPICS
+from postlake.jobs.compaction import compact_table
 from postlake.operators.cleaning import spread_coordinates
+from postlake.plans.queries import partner_delay_profile
 from postlake.sources.landing import read_lines
-from postlake.sources.store import TableStore
+from postlake.sources.store import TableStore, unchanged
 from postlake.sources.streams import StreamSource, kinesis_stream_records
 from postlake.sources.tables import read_table, stream_table
 from postlake.streaming import current, linking, posters, queries, reports, transport
-from postlake.streaming.running import PARTITIONS, STATE_DEFAULTS, Target, finish
+from postlake.streaming.running import Target, finish, near_keys
 from tests.support import (
     Fetched,
     assert_matches_sql,
     assert_same_rows,
+    dataset,
+    rows_scanned,
     scattered,
     sent_records,
     side_by_side,
@@ -42,10 +46,7 @@ JOBS = {
         lambda *place: current.read_first_posts(*place).select(SHOWN_OF_A_POST.split()),
     ),
     "stream_upsert_users": (current.start_current_users, current.read_current_users),
-    "stream_link_records": (
-        linking.start_linking,
-        lambda spark, folder: spark.read.parquet(f"{folder}/{linking.LINKED}"),
-    ),
+    "stream_link_records": (linking.start_linking, linking.read_linked),
     "stream_unmatched_posts": (linking.start_unmatched, linking.read_unmatched),
     "stream_top_category_by_country": (reports.start_top_categories, table(reports.TOP_CATEGORIES)),
     "stream_users_joined_by_year": (reports.start_users_joined, table(reports.USERS_JOINED)),
@@ -57,10 +58,10 @@ JOBS = {
         reports.start_hourly_volume,
         lambda *place: reports.hourly_health(table(reports.HOURLY_VOLUME)(*place)),
     ),
-    "stream_trending_categories": (reports.start_trending, table(reports.TRENDING)),
+    "stream_trending_categories": (reports.start_trending, reports.read_trending),
     "stream_poster_sessions": (posters.start_sessions, posters.read_sessions),
     "stream_follower_changes": (
-        partial(posters.start_follower_changes, rows_per_task=5),
+        partial(posters.start_follower_changes, blocks=20),
         posters.read_follower_changes,
     ),
 }
@@ -144,21 +145,25 @@ def test_tables_refuse_a_stream_with_another_checkpoint(spark, source, target):
         finish(current.start_current_users(source.stream_records(spark), Target(target.folder)))
 
 
-def test_cleaning_is_stopped_and_resumed_without_loss_or_doubling(
+def test_cleaning_is_stopped_compacted_and_resumed_without_loss_or_doubling(
     spark, awkward_dir, source, target
 ):
     first, second = scattered(read_table(spark, awkward_dir, "stream_records"), 2)
-    arrive(first, source.path)
+    arrive(first.repartition(4), source.path)
     continuous = Target(target.folder, target.checkpoint_dir, interval="1 second")
     for query in transport.start_cleaning(source.stream_records(spark), continuous, "orc"):
         query.processAllAvailable()
         query.stop()
     forget_last_commits(target)
+    for entity in ENTITIES:
+        assert len(table(entity.name)(spark, target.folder).inputFiles()) > 1
+        assert len(compact_table(spark, target.folder, entity.name).inputFiles()) == 1
     arrive(second, source.path)
     for _ in range(2):
         finish(*transport.start_cleaning(source.stream_records(spark), target, "orc"))
     for entity in ENTITIES:
-        written = spread_coordinates(spark.read.orc(target.table(entity.name)))
+        written = spread_coordinates(table(entity.name)(spark, target.folder))
+        assert all(file.endswith(".orc") for file in written.inputFiles())
         assert_matches_sql(written, awkward_dir, STATEMENTS[f"stream_clean_{entity.name}"])
 
 
@@ -224,18 +229,17 @@ def test_sequence_numbers_longer_than_any_integer_keep_their_order(spark, source
     assert_same_rows(current.read_first_posts(spark, target.folder).select("title"), [["first"]])
 
 
-@pytest.mark.parametrize("chosen", [None, 3])
-def test_state_has_a_partition_per_core_unless_the_session_chooses(spark, source, target, chosen):
-    session = spark.newSession()
-    session.conf.unset(PARTITIONS)
-    if chosen:
-        session.conf.set(PARTITIONS, chosen)
-    arrive(records(spark, (1, "user", 0, {"ind": 1})), source.path)
-    query = reports.start_users_joined(source.stream_records(session), target)
-    finish(query)
-    [state] = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == (chosen or spark.sparkContext.defaultParallelism)
-    assert session.conf.get(PARTITIONS, None) == (chosen and str(chosen))
+def test_the_delay_profile_agrees_with_the_unmatched_posts(spark):
+    data_dir = dataset("sf0.01")
+    unmatched = queries.stream_unmatched_posts(spark, data_dir).collect()
+    profile = partner_delay_profile(spark, data_dir).where("wait_seconds = 600").collect()
+    assert {
+        row.partner_stream: round(row.linked_posts / row.linked_share) - row.linked_posts
+        for row in profile
+    } == {
+        "geo": sum(not post.has_location for post in unmatched),
+        "user": sum(not post.has_user for post in unmatched),
+    }
 
 
 def test_a_late_post_joins_two_sessions(spark, source, target):
@@ -250,35 +254,58 @@ def test_a_late_post_joins_two_sessions(spark, source, target):
     assert sessions == [[1, 1], [3]]
 
 
-def test_a_lateness_bound_frees_the_state_of_the_join(spark, source, target):
+def test_one_old_key_in_a_batch_adds_only_its_own_page_to_a_scan(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    shuffled = spark.range(0, 500_000, 1, 1).selectExpr("id * 7 % 500000 AS slot")
+    stored = store.merge("arrivals", shuffled, unchanged, sort_by="slot")
+    batch = spark.range(499_000, 500_100).union(spark.range(3, 4)).toDF("slot")
+    nearby = near_keys(stored, batch, "slot")
+    assert nearby.count() == 1_001 and rows_scanned(nearby) <= 50_000
+
+
+def test_a_late_record_meets_only_its_own_slots(spark, source, target, monkeypatch):
+    def triple(hour, topics):
+        return [(hour, topic, 60 * hour, {"index": 1, "ind": 1}) for topic in topics]
+
     def run(*rows):
         arrive(records(spark, *rows), source.path)
-        query = linking.start_linking(
-            source.stream_records(spark), target, max_lateness=timedelta(hours=1)
-        )
-        finish(query)
-        joins = query.lastProgress.stateOperators
-        assert all("rocksdbGetCount" in state.customMetrics for state in joins)
-        assert not any(spark.conf.get(key, None) for key in STATE_DEFAULTS)
-        return sum(state.numRowsTotal for state in joins)
-
-    def triple(ind, minutes):
-        return [(ind, topic, minutes, {"index": ind, "ind": ind}) for topic in TOPICS]
+        finish(linking.start_linking(source.stream_records(spark), target))
+        return linking.read_linked(spark, target.folder).count()
 
-    early = run(*triple(1, 0), *triple(2, 0), *triple(3, 59))
-    assert run(*triple(4, 0), *triple(5, 600)) < early
-    assert spark.read.parquet(target.table(linking.LINKED)).count() == 5
+    complete = [row for hour in range(1, 20) for row in triple(hour, TOPICS)]
+    assert run(*triple(0, ["pin", "geo"]), *complete) == 19
+    read = note_rows_read(monkeypatch, linking)
+    assert run(*triple(0, ["user"]), *triple(20, TOPICS)) == 21
+    assert read == [2]
 
 
-def test_a_lateness_bound_frees_old_hours_but_keeps_their_totals(spark, source, target):
-    def run(*rows):
+def test_a_late_reading_reads_its_own_poster_and_rewrites_only_its_neighbours(
+    spark, source, target, monkeypatch
+):
+    def run(*numbers):
+        rows = [
+            (n, "pin", 0, {"index": 1, "poster_name": "AB"[n % 2], "follower_count": str(n)})
+            for n in numbers
+        ]
         arrive(records(spark, *rows), source.path)
-        arrivals = source.stream_records(spark)
-        query = reports.start_hourly_volume(arrivals, target, max_lateness=timedelta(hours=1))
-        finish(query)
-        return query.lastProgress.stateOperators[0].numRowsTotal
-
-    early = run(*((ind, "geo", 0, {"ind": ind}) for ind in range(5)))
-    assert run((5, "geo", 1, {"ind": 0}), (6, "geo", 600, {"ind": 0})) < early
-    health = reports.hourly_health(table(reports.HOURLY_VOLUME)(spark, target.folder))
-    assert_same_rows(health.select("record_count", "repeat_count"), [(6, 1), (1, 0)])
+        finish(posters.start_follower_changes(source.stream_records(spark), target))
+
+    run(*(number for number in range(100) if number != 50))
+    read = note_rows_read(monkeypatch, posters)
+    run(50)
+    _, written = TableStore(spark, target.folder).newest_part(posters.FOLLOWER_STEPS)
+    steps = written.select("previous.sequence_number", "sequence_number")
+    assert_same_rows(steps, [(48, 50), (50, 52)])
+    assert read == [49]
+
+
+def note_rows_read(monkeypatch, job):
+    counts = []
+
+    def counting(*arguments):
+        rows = near_keys(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(job, "near_keys", counting)
+    return counts
