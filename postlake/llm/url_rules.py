@@ -14,6 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.llm.batches import arrow_schema, table_of
 from postlake.llm.columns import attach, column, let
 from postlake.operators.combining import look_up
 from postlake.sources.scratch import materialize_measuring
@@ -26,7 +27,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of (verdict, host, path) as a table for :func:`judge_urls`."""
-    return spark.createDataFrame(list(rules), RULE_SCHEMA).coalesce(1)
+    return spark.createDataFrame(table_of(rules, arrow_schema(RULE_SCHEMA)))
 
 
 def judge_urls(
