@@ -21,9 +21,7 @@ from postlake.sources.scratch import Steps
 
 # Thin evidence is discounted: n posters of a tag, or n uses in an audience, by n / (n + doubt).
 POSTER_DOUBT = 8
-AUDIENCE_DOUBT = 300
-# What use by all posters counts for, where a poster's own audiences together count for 1.
-OVERALL_WEIGHT = 0.5
+AUDIENCE_DOUBT = 100
 # The audience of all posters. No tag is empty.
 EVERYONE = ""
 
@@ -47,10 +45,7 @@ def suggest_tags(posts: DataFrame, suggestions: int = 5, draws: int = 16) -> Dat
 
     used = audience_uses.join(rankings, ["audience", "tag"])
     nominated = _first_gaps(used, members, suggestions).join(rankings, ["audience", "position"])
-    others_uses = F.col("whole") - F.col("tags_used")
-    score = F.sum(F.col("share") * F.col("count") / (others_uses + AUDIENCE_DOUBT))
-    score += OVERALL_WEIGHT * F.col("posters") / totals["uses"]
-    scored = nominated.groupBy("poster_name", "tag", "posters").agg(score.alias("score"))
+    scored = _scores(nominated, members, rankings, totals["uses"])
     order = [F.round("score", 12).desc(), "tag"]
     best = first_places(scored, ["poster_name"], order, suggestions, "tag_place")
     steps.keep_only(uses, members, rankings)
@@ -89,6 +84,27 @@ def _rankings(audience_uses: DataFrame, steps: Steps) -> DataFrame:
     return look_up(ranked.select(*usage.columns, "position"), wholes, "audience")
 
 
+def _scores(
+    nominated: DataFrame, members: DataFrame, rankings: DataFrame, all_uses: int
+) -> DataFrame:
+    """A tag's ``score`` is its share of what the others in a poster's audiences use.
+
+    Whatever weight those audiences lose for being thin goes to the tag's share of all uses.
+    """
+    per_use = F.col("share") / (F.col("whole") - F.col("tags_used") + AUDIENCE_DOUBT)
+    doubts = (
+        look_up(members, rankings.where(F.col("position") == 1), "audience")
+        .groupBy("poster_name")
+        .agg(F.sum(AUDIENCE_DOUBT * per_use).alias("doubt"))
+    )
+    return (
+        nominated.groupBy("poster_name", "tag", "posters")
+        .agg(F.sum(F.col("count") * per_use).alias("score"))
+        .join(doubts, "poster_name")
+        .withColumn("score", F.col("score") + F.col("doubt") * F.col("posters") / all_uses)
+    )
+
+
 def _first_gaps(used: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """The first positions in each of a poster's audiences whose tags they have not used.
 
