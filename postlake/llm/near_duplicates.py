@@ -123,9 +123,7 @@ def _classes_of_texts(
         matching.weighting,
         matching.threshold,
     )
-    vectors = steps.store(
-        vectors.withColumns({"bands": _bands(matching), "node": F.monotonically_increasing_id()})
-    )
+    vectors = steps.store(vectors.withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(_verified_links(vectors, matching, steps))
 
     linked = vectors.select("node", "digest").join(components, "node").drop("node")
@@ -140,7 +138,9 @@ def _classes_of_texts(
     return steps.advance(texts.where(~is_linked).select(*grouped.columns).union(grouped))
 
 
-def _bands(matching: Matching) -> Column:
+def _signatures(vectors: DataFrame, matching: Matching) -> DataFrame:
+    """Each vector's ``bands``, its ``bytes`` in a chunk and its ``rank`` as a pivot."""
+
     def keys(shingles: bytes, weights: bytes, digest: bytes, private: int) -> np.ndarray:
         features, values = unpack_sorted(shingles), unpack(weights)
         if private:
@@ -154,26 +154,27 @@ def _bands(matching: Matching) -> Column:
         return pa.array(map(keys, *(part.to_pylist() for part in vectors)), pa.list_(pa.int64()))
 
     private = F.col("total") - F.col("shared")
-    return arrow_function(sample_slice, "array<bigint>")("shingles", "weights", "digest", private)
+    bands = arrow_function(sample_slice, "array<bigint>")("shingles", "weights", "digest", private)
+    return vectors.select(
+        bands.alias("bands"),
+        F.greatest(F.octet_length("shingles"), F.lit(_LEAST_MEMBER_BYTES)).alias("bytes"),
+        F.struct((private / F.col("total")).alias("own_share"), "digest", "node").alias("rank"),
+    )
 
 
 def _verified_links(vectors: DataFrame, matching: Matching, steps: Steps) -> DataFrame:
     """Edges ``a``, ``b`` that connect what the links between all candidates would."""
-    members = steps.store(_neighbourhoods(vectors))
+    signatures = steps.store(_signatures(vectors, matching))
+    members = steps.store(_neighbourhoods(signatures))
     within = steps.store(_verify(_chunks(members, matching), vectors, matching.threshold))
     across = _verify(_chunk_pairs(within, matching), vectors, matching.threshold)
     edges = within.union(across).select(F.col("node").alias("a"), F.col("group").alias("b"))
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
-def _neighbourhoods(vectors: DataFrame) -> DataFrame:
+def _neighbourhoods(signatures: DataFrame) -> DataFrame:
     """Each ``pivot`` with every other ``node`` of its buckets, and that node's ``bytes``."""
-    own_share = 1 - F.col("shared") / F.col("total")
-    entries = vectors.select(
-        F.explode("bands").alias("bucket"),
-        F.struct(own_share.alias("own_share"), "digest", "node").alias("rank"),
-        F.greatest(F.octet_length("shingles"), F.lit(_LEAST_MEMBER_BYTES)).alias("bytes"),
-    )
+    entries = signatures.withColumn("bucket", F.explode("bands"))
     pivots = (
         entries.groupBy("bucket")
         .agg(F.min("rank")["node"].alias("pivot"), F.count("*").alias("members"))
