@@ -109,12 +109,12 @@ def _classes_of_texts(
     texts, corpus = steps.store_measuring(
         documents.select(
             _identity(id_column, text_column).alias("row"),
-            F.octet_length(column(text_column)).alias("bytes"),
+            F.zeroifnull(F.octet_length(column(text_column))).alias("bytes"),
         )
         .groupBy("row.digest", "bytes")
         .agg(F.min("row").alias("first"), F.count("*").alias("size")),
         texts=F.count("*"),
-        bytes=F.sum(F.coalesce("bytes", F.lit(0)) + F.octet_length("digest")),
+        bytes=F.sum(F.col("bytes") + F.octet_length("digest")),
     )
     vectors = weighted_shingles(
         documents.select(_digest(text_column).alias("digest"), column(text_column).alias("text")),
