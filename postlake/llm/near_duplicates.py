@@ -6,8 +6,8 @@ class is everything that links connect. Exact copies are one text throughout.
 Bands of consistent weighted samples put candidates into common buckets. Each bucket has a pivot,
 its member with the least text of its own, and the buckets of one pivot form a neighbourhood. Tasks
 verify a neighbourhood in chunks of bounded size and report only who is connected to whom, so pairs
-never become rows. Members that do not connect to their pivot then meet all the other chunks, which
-loses no link and costs nothing for a family that hangs together, however large.
+never become rows. Members that this leaves outside the neighbourhood's largest class then meet all
+the other chunks, which loses no link and costs nothing for a family that hangs together.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from postlake.sources.scratch import Steps
 
 # Comparing costs time for each member, so even a short vector counts as this much of a chunk.
 _LEAST_MEMBER_BYTES = 8 << 10
-_TILE_SCHEMA = "pivot bigint, tile bigint, node bigint, bytes int, group bigint"
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -158,91 +158,104 @@ def _signatures(vectors: DataFrame, matching: Matching) -> DataFrame:
     return vectors.select(
         bands.alias("bands"),
         F.greatest(F.octet_length("shingles"), F.lit(_LEAST_MEMBER_BYTES)).alias("bytes"),
-        F.struct((private / F.col("total")).alias("own_share"), "digest", "node").alias("rank"),
+        F.struct((private / F.col("shared")).alias("oddity"), "digest", "node").alias("rank"),
     )
 
 
 def _verified_links(vectors: DataFrame, matching: Matching, steps: Steps) -> DataFrame:
     """Edges ``a``, ``b`` that connect what the links between all candidates would."""
+
+    def edges(tiles: DataFrame) -> DataFrame:
+        verified = _verify(tiles, vectors, matching.threshold).toDF("a", "b")
+        return verified.where(F.col("a") != F.col("b")).distinct()
+
     signatures = steps.store(_signatures(vectors, matching))
-    members = steps.store(_neighbourhoods(signatures))
-    within = steps.store(_verify(_chunks(members, matching), vectors, matching.threshold))
-    across = _verify(_chunk_pairs(within, matching), vectors, matching.threshold)
-    edges = within.union(across).select(F.col("node").alias("a"), F.col("group").alias("b"))
-    return edges.where(F.col("a") != F.col("b")).distinct()
+    members = steps.store(_neighbourhoods(signatures, matching.threshold))
+    components = steps.store(connected_components(edges(_chunks(members, matching))))
+    group = F.coalesce("component", "node")
+    grouped = steps.store(members.join(components, "node", "left").withColumn("group", group))
+    return components.toDF("a", "b").union(edges(_chunk_pairs(grouped, matching)))
+
 
+def _neighbourhoods(signatures: DataFrame, threshold: float) -> DataFrame:
+    """Each ``pivot`` with the other nodes of its buckets that could have a link there.
 
-def _neighbourhoods(signatures: DataFrame) -> DataFrame:
-    """Each ``pivot`` with every other ``node`` of its buckets, and that node's ``bytes``."""
-    entries = signatures.withColumn("bucket", F.explode("bands"))
+    Two texts' similarity is at most ``1 / (1 + oddity + oddity)``, where a text's oddity is its
+    private weight over its shared one, and no member of a bucket has less than the pivot. So pages
+    that only have a long template in common drop out here.
+    """
+    entries = signatures.select(F.explode("bands").alias("bucket"), "rank.*", "bytes")
     pivots = (
         entries.groupBy("bucket")
-        .agg(F.min("rank")["node"].alias("pivot"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
+        .agg(F.min(F.struct("oddity", "digest", "node")).alias("best"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+        .selectExpr("bucket", "best.node AS pivot", "best.oddity AS least_oddity")
     )
+    most_similar = 1 / (1 + F.col("oddity") + F.col("least_oddity"))
     return (
-        look_up(entries.select("bucket", "rank.node", "bytes"), pivots, "bucket")
-        .where(F.col("node") != F.col("pivot"))
+        look_up(entries, pivots, "bucket")
+        .where((F.col("node") != F.col("pivot")) & (most_similar > threshold - _ROUNDING))
         .select("pivot", "node", "bytes")
         .distinct()
     )
 
 
-def _chunk_count(matching: Matching, condition: Column) -> Column:
-    total = F.sum(F.when(condition, F.col("bytes")).otherwise(0))
-    return F.ceil(total / matching.chunk_bytes)
+def _chunk_count(matching: Matching, total_bytes: Column) -> Column:
+    return F.ceil(total_bytes / matching.chunk_bytes)
 
 
 def _chunk_number(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.greatest(count, F.lit(1)))
+    return F.pmod(F.xxhash64("pivot", "node"), F.greatest(count, F.lit(1)))
 
 
 def _chunks(members: DataFrame, matching: Matching) -> DataFrame:
     """The members dealt into one ``tile`` per chunk, each with the pivot, all still apart."""
-    counts = members.groupBy("pivot").agg(_chunk_count(matching, F.lit(True)).alias("chunks"))
+    counts = members.groupBy("pivot").agg(_chunk_count(matching, F.sum("bytes")).alias("chunks"))
     dealt = look_up(members, counts, "pivot").select(
-        "pivot", _chunk_number("chunks").alias("tile"), "node", "bytes"
-    )
-    pivots = counts.select(
-        "pivot", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "pivot", F.lit(0)
+        "pivot", _chunk_number("chunks").alias("tile"), "node"
     )
+    pivots = counts.select("pivot", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "pivot")
     return dealt.union(pivots).withColumn("group", F.col("node"))
 
 
-def _chunk_pairs(verified: DataFrame, matching: Matching) -> DataFrame:
-    """The tiles in which members outside their pivot's group meet those of other chunks.
+def _chunk_pairs(members: DataFrame, matching: Matching) -> DataFrame:
+    """The tiles in which members outside a neighbourhood's largest group meet all the others.
 
     Outsiders and insiders are cut into chunks separately, the outsiders' numbered first. A tile is
-    a pair of chunks of which at least one holds outsiders.
+    a pair of chunks of which at least one holds outsiders. A neighbourhood that was verified in one
+    piece needs none.
     """
-    members = verified.where(F.col("node") != F.col("pivot"))
-    outside = F.col("group") != F.col("pivot")
-    outer, inner, own, other = map(F.col, ("outer", "inner", "own", "other"))
+    size, outer, inner, own, other = map(F.col, ("bytes", "outer", "inner", "own", "other"))
     unsettled = (
-        members.groupBy("pivot")
+        members.groupBy("pivot", "group")
+        .agg(F.sum(size).alias("bytes"))
+        .groupBy("pivot")
         .agg(
-            _chunk_count(matching, outside).alias("outer"),
-            _chunk_count(matching, ~outside).alias("inner"),
-            (F.min("tile") < F.max("tile")).alias("was_cut"),
+            F.max(F.struct(size, "group"))["group"].alias("largest"),
+            _chunk_count(matching, F.sum(size) - F.max(size)).alias("outer"),
+            _chunk_count(matching, F.max(size)).alias("inner"),
+            _chunk_count(matching, F.sum(size)).alias("chunks"),
         )
-        .where(F.col("was_cut") & (outer > 0))
+        .where((F.col("chunks") > 1) & (outer > 0))
     )
+    outside = F.col("group") != F.col("largest")
     chunk = F.when(outside, _chunk_number("outer")).otherwise(outer + _chunk_number("inner"))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     tile = F.least(own, other) * (outer + inner) + F.greatest(own, other)
     return (
         look_up(members, unsettled, "pivot")
         .select("*", chunk.alias("own"), F.explode(partners).alias("other"))
-        .where((own != other) | (outer + inner == 1))
-        .select("pivot", tile.alias("tile"), "node", "bytes", "group")
+        .where(own != other)
+        .select("pivot", tile.alias("tile"), "node", "group")
     )
 
 
 def _verify(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The same rows, with the ``group`` of a tile's members merged where they are similar."""
+    """Each ``node`` of a tile with its ``group``, merged with others where members are similar."""
 
     def merge_groups(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_pivot", "descending"), ("node", "ascending")])
+        # The most central go first, since they join the most and spare the others' comparisons.
+        tile = tile.sort_by([("centrality", "descending"), ("node", "ascending")])
         groups = join_similar(
             [unpack_sorted(packed) for packed in tile["shingles"].to_pylist()],
             [unpack(packed) for packed in tile["weights"].to_pylist()],
@@ -250,11 +263,11 @@ def _verify(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame
             tile["group"].to_numpy(),
             threshold,
         )
-        return tile.select(["pivot", "tile", "node", "bytes"]).append_column("group", [groups])
+        return pa.table({"node": tile["node"], "group": groups})
 
     return (
-        tiles.join(vectors.select("node", "shingles", "weights", "total"), "node")
-        .withColumn("is_pivot", F.col("node") == F.col("pivot"))
+        tiles.join(vectors.drop("digest"), "node")
+        .withColumn("centrality", F.col("shared") / F.col("total"))
         .groupBy("pivot", "tile")
-        .applyInArrow(merge_groups, _TILE_SCHEMA)
+        .applyInArrow(merge_groups, "node bigint, group bigint")
     )

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from postlake.llm import near_duplicates as near_duplicate_module
 from postlake.llm.arrays import mix
 from postlake.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from postlake.llm.queries import near_duplicates
@@ -88,6 +89,26 @@ def test_a_family_with_a_third_of_the_rows_stays_together(spark):
     }
 
 
+@pytest.mark.parametrize("own_words", [2, 9])
+def test_a_common_template_takes_work_in_proportion_to_its_pages(spark, monkeypatch, own_words):
+    verify, tile_rows = near_duplicate_module._verify, []
+
+    def counting(tiles, *others):
+        tile_rows.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_duplicate_module, "_verify", counting)
+    template = made_up_words("template", 100)
+    texts = [" ".join([*template, *(f"own{n}x{k}" for k in range(own_words))]) for n in range(300)]
+    if own_words == 2:
+        # An excerpt has no text of its own, so it is a pivot although it is like none of them.
+        texts.append(" ".join(template[:78]))
+    rows = list(enumerate(texts))
+    found = near_duplicate_classes(documents(spark, rows), Matching(chunk_bytes=80_000))
+    assert_same_rows(found.select("doc_id", "class_id"), by_comparing_all_pairs(rows))
+    assert tile_rows[0] < 10 * len(rows) and tile_rows[1] == 0
+
+
 def test_odd_rows_get_their_defined_results(spark):
     long = prose("long", 200_000)
     cases = [
