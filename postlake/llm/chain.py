@@ -51,7 +51,7 @@ def _sweep(odds: np.ndarray, bonus: float, continues: np.ndarray) -> np.ndarray:
     """Each token's odds given the tokens up to it.
 
     The recurrence is applied to all positions at once, and again wherever its input has changed.
-    It is a contraction, so a few rounds reach the sequential result whatever a chain's length.
+    It is a contraction, so a few passes reach the sequential result whatever a chain's length.
     """
     messages, has_next = odds.copy(), np.append(continues, False)
     senders = np.flatnonzero(continues)

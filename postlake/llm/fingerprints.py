@@ -141,7 +141,7 @@ def _tables(digest_sets: Sequence[set[int]], width: int) -> np.ndarray:
 def _peel(tables: np.ndarray) -> list[dict[int, list[int]]]:
     """Empty the tables as far as possible. For each, the digests taken out, by their sign."""
     found = [{1: [], -1: []} for _ in tables]
-    # Each round empties a cell for good, unless the table was not made from two sets.
+    # Each pass empties a cell for good, unless the table was not made from two sets.
     for _ in range(tables[0].size):
         peeled = 0
         for section in range(SECTIONS):
