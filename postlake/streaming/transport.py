@@ -69,10 +69,13 @@ def start_cleaning(
         ]
 
     published = TableStore(records.sparkSession, target.folder)
-    if missing := [entity for entity in entities if entity.name not in published]:
-        for entity in missing:
+    if not published.table_names():
+        for entity in entities:
             published.declare(entity.name, clean_stream(records, entity).schema, (), table_format)
         published.publish()
+    elif published.table_names() != sorted(entity.name for entity in entities):
+        # They share a checkpoint, so a table that joined or sat out a run would miss records.
+        raise ValueError(f"{target.folder} holds other tables: {published.table_names()}")
 
     def update(store: TableStore, batch: DataFrame) -> None:
         with cached(batch) if len(entities) > 1 else nullcontext():

@@ -167,6 +167,18 @@ def test_cleaning_is_stopped_compacted_and_resumed_without_loss_or_doubling(
         assert_matches_sql(written, awkward_dir, STATEMENTS[f"stream_clean_{entity.name}"])
 
 
+def test_other_formats_get_a_stream_per_table_and_a_folder_keeps_its_tables(spark, source, target):
+    arrive(records(spark, (1, "pin", 0, {"index": 7})), source.path)
+    arrivals = source.stream_records(spark)
+    finish(*transport.start_cleaning(arrivals, target, "json", [POSTS]))
+    assert spark.read.json(target.table(POSTS.name)).first().ind == 7
+
+    published = Target(target.table("published"))
+    finish(*transport.start_cleaning(arrivals, published, entities=[POSTS]))
+    with pytest.raises(ValueError, match="other tables"):
+        transport.start_cleaning(arrivals, published)
+
+
 def test_each_offset_lands_once_across_batches_and_crashes(
     spark, awkward_dir, source, target, monkeypatch
 ):

@@ -42,7 +42,7 @@ def test_requests_are_delivered_once_over_stopped_and_repeated_runs(
 
 @pytest.fixture
 def clean_tables(spark, tmp_path):
-    """Made-up people: the minor Ada, who is also on record as an adult, and others like her."""
+    """Made-up people: the minor Ada, who is also on record as an adult, and near misses."""
     users = [
         (1, "Ada", 17, JOINED),
         (2, "Ada", 40, JOINED),
