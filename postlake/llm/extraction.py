@@ -19,7 +19,7 @@ from postlake.llm.batches import streaming_function, strings
 from postlake.llm.columns import attach, column, unused_name
 from postlake.llm.furniture import is_article, is_furniture, remove_furniture
 from postlake.llm.markup import HEADINGS, Element, Page, Text
-from postlake.llm.wrappers import Slot, Wrapper, label_of
+from postlake.llm.wrappers import Slot, Wrapper
 from postlake.sources.scratch import materialize
 
 # Elements that are only ever a part of an article.
@@ -119,7 +119,7 @@ class _Reader:
             self._weigh(root, root)
 
     def article(self, root: Element) -> Iterator[str]:
-        path = max(_container_paths([root]), key=lambda own: self._promise(self._slots[own[-1]]))
+        path = max(_container_paths([root]), key=lambda own: self._promise(own[-1]))
         core = self._slots[path[-1]]
         while len(path) > 1 and _belongs_to_parent(path):
             path.pop()
@@ -133,14 +133,25 @@ class _Reader:
         for child in element.children:
             if isinstance(child, Element):
                 self._weigh(child, element)
-            elif slot.texts[child.value] >= max(2, self._induction.template_share * slot.pages):
+            elif self._is_constant(slot, child):
                 self._constant[container] += len(child.value) - child.linked
             else:
                 self._varying[container] += len(child.value) - child.linked
 
-    def _promise(self, slot: Slot) -> float:
-        """A slot's prose per page, discounted where few pages have the slot."""
-        return (self._varying[slot] + _TEMPLATE_WEIGHT * self._constant[slot]) / (slot.pages + 2)
+    def _is_constant(self, slot: Slot, text: Text) -> bool:
+        return slot.texts[text.value] >= max(2, self._induction.template_share * slot.pages)
+
+    def _promise(self, element: Element) -> tuple[float, int]:
+        """Its slot's prose per page, discounted where few pages have it; then its own prose."""
+        slot = self._slots[element]
+        own = sum(
+            len(text.value) - text.linked
+            for block in (element, *element.elements())
+            for text in block.children
+            if isinstance(text, Text) and not self._is_constant(self._slots[block], text)
+        )
+        prose = self._varying[slot] + _TEMPLATE_WEIGHT * self._constant[slot]
+        return prose / (slot.pages + 2), own
 
     def _content(self, element: Element, compared_pages: int, keeps_links: bool) -> Iterator[str]:
         for child in element.children:
@@ -175,11 +186,17 @@ def _belongs_to_parent(path: list[Element]) -> bool:
         return True
     if is_article(element):
         return False
-    label, siblings = label_of(element), [own for own in parent.elements() if own is not element]
-    has_headline = element.contains("h1")
-    if any(label_of(own) == label for own in siblings) and label not in ("div", "td"):
+    siblings = [own for own in parent.elements() if own is not element]
+    # Right below the body, elements of one kind are more likely the page's columns or rows.
+    if len(path) > 2 and any(own.tag == "p" or _are_of_a_kind(own, element) for own in siblings):
         return True
-    return not has_headline and (element.tag in _PARTS or any(map(_is_headline, siblings)))
+    is_part = element.tag in _PARTS or any(map(_is_headline, siblings))
+    return is_part and not element.contains("h1")
+
+
+def _are_of_a_kind(one: Element, other: Element) -> bool:
+    kinds = {(own.tag, own.attributes.get("class")) for own in (one, other)}
+    return len(kinds) == 1 and kinds.isdisjoint({("div", None), ("td", None)})
 
 
 def _is_headline(element: Element) -> bool:

@@ -20,7 +20,8 @@ from postlake.llm.markup import Element, Text
 # An element's label, followed by the different shapes among its children.
 Shape = tuple[str, tuple["Shape", ...]]
 
-_DIGITS = re.compile(r"\d+")
+# The part of a name such as post-1234 that differs from page to page.
+_SERIAL = re.compile(r"[-_]\d+|\d{3,}")
 
 
 @dataclass(eq=False)
@@ -83,9 +84,9 @@ class Wrapper:
 
 
 def label_of(element: Element) -> str:
-    """What must agree for two elements to match: the tag and first class or id, without numbers."""
+    """What must agree for two elements to match: the tag and the first class or the id."""
     names = (element.attributes.get("class") or element.attributes.get("id") or "").split()
-    return f"{element.tag}.{_DIGITS.sub('', names[0])}" if names else element.tag
+    return f"{element.tag}.{_SERIAL.sub('', names[0])}" if names else element.tag
 
 
 def match_trees(slots: Sequence[Slot], shapes: Sequence[Shape]) -> tuple[int, dict[int, int]]:

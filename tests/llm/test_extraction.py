@@ -27,6 +27,12 @@ LAYOUTS = {
     "headline apart": """<form><div class="page has-sidebar"><div class=c1><h1>{headline}</h1>
         <div class=c2>{body}</div><ul><li><a href=/1>{other}</a><li><a href=/2>More</a></ul></div>
         <div class=box><p>{standing}</p></div></div></form>""",
+    "numbered classes": """<div class=w><div class=c1><p>{other}</p></div><div class=c2>
+        <h1>{headline}</h1>{body}</div><div class=c3><div><p>{other}</div></div></div>""",
+    "look-alikes": """<div class=box><h2>About</h2><p>{standing}</div>
+        <div class=box><h2>{headline}</h2>{body}</div><div class=box><h2>Also</h2><p>{other}""",
+    "sections": """<div class=x><section><h1>{headline}</h1></section><section>{body}</section>
+        </div><div class=y>{other}</div>""",
     "table": """<table><tr><td colspan=2>The Site<tr><td><p>{standing}<td><h1>{headline}</h2>{body}
         <tr><td>{other}</table>""",
 }
