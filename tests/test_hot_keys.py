@@ -73,7 +73,7 @@ def test_the_pairs_of_a_number_with_a_third_of_the_rows_are_shared_out(
         joined = spread_join(left, right, "ind", how=how)
         assert_same_rows(joined, left.join(right, "ind", how))
         shares = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(shares) == 8 and max(shares) < 2.5 * sum(shares) / 8
+    assert len(shares) == 8 and max(shares) < 2 * sum(shares) / 8
 
 
 def test_reports_that_multiply_versions_keep_every_pair(spark, posts, locations, tmp_path):
