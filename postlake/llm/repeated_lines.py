@@ -41,9 +41,9 @@ def remove_repeated_windows(
     document = F.struct(
         identifier.isNull().alias("unnamed"), identifier.alias("id"), F.xxhash64(text).alias("text")
     )
-    windows = materialize(
-        documents.select(document.alias("document"), F.inline(_windows(text, window_lines)))
-    )
+    # Beside the generator, the text's hash would be worked out again for each of its windows.
+    texts = documents.select(document.alias("document"), text.alias("text"))
+    windows = materialize(texts.select("document", F.inline(_windows(F.col("text"), window_lines))))
     spans = (
         _later_occurrences(windows)
         .groupBy("document")
