@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.combining import look_up
-from postlake.sources.scratch import Steps, materialize_measuring
+from postlake.sources.scratch import Steps
 
 # Arrow batches that a task works on at once: two million edges at Spark's default batch size.
 BATCHES_AT_ONCE = 200
@@ -29,20 +29,21 @@ BATCHES_AT_ONCE = 200
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, steps: Steps | None = None) -> DataFrame:
     """Give each ``node`` of the undirected edges ``a``, ``b`` its ``component``.
 
-    Nodes are integers, and a component is named after one of its nodes.
+    Nodes are integers, and a component is named after one of its nodes. The result reads a table
+    for each pass; those are stored among ``steps``, so that the caller can free them.
     """
-    steps, merges = Steps(), []
-    edges = steps.store(edges.select(*(F.col(end).cast("bigint") for end in "ab")))
+    steps, contractions, merges = steps or Steps(), Steps(), []
+    edges = contractions.store(edges.select(*(F.col(end).cast("bigint") for end in "ab")))
     for seed in itertools.count():
-        leaders, settled = _choose_leaders(edges, seed)
+        leaders, settled = _choose_leaders(edges, seed, steps)
         merges.append(leaders)
         if settled:
             break
-        edges = steps.advance(_contract(edges, leaders))
-    steps.keep_only()
+        edges = contractions.advance(_contract(edges, leaders))
+    contractions.keep_only()
 
     labels = merges.pop()
     for leaders in reversed(merges):
@@ -52,13 +53,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> tuple[DataFrame, bool]:
+def _choose_leaders(edges: DataFrame, seed: int, steps: Steps) -> tuple[DataFrame, bool]:
     """Each node's ``leader``, and whether all tasks agreed, so that no edge joins two leaders."""
     priorities = (F.xxhash64(F.lit(seed), end).alias(f"priority_{end}") for end in "ab")
     proposals = edges.select("a", "b", *priorities).mapInArrow(
         _propose_leaders, "node bigint, leader bigint, priority bigint"
     )
-    leaders, measured = materialize_measuring(
+    leaders, measured = steps.store_measuring(
         proposals.groupBy("node").agg(
             F.min_by("leader", "priority").alias("leader"),
             (F.min("leader") != F.max("leader")).alias("disputed"),
