@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from contextlib import suppress
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,14 +37,17 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all."""
+        """Create a file that appears whole or not at all, or raise ``FileExistsError``."""
         unfinished = f"{path}.{uuid4().hex}.tmp"
         stream = self._system.create(self._path(unfinished), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.move(unfinished, path)
+        try:
+            self._give_name(unfinished, path)
+        finally:
+            self._system.delete(self._path(unfinished), False)
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
@@ -51,10 +56,20 @@ class Files:
         """Only for a folder that the caller itself made, under a fresh name, in this run."""
         self._system.delete(self._path(folder), True)
 
-    def move(self, source: str, target: str) -> None:
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._system.rename(self._path(source), self._path(target)):
+    def _give_name(self, source: str, target: str) -> None:
+        """Make a file known under a name that is still free.
+
+        A rename on HDFS refuses a name that is taken. On a disk it would replace the other file, so
+        a hard link goes first there, unless the disk has none.
+        """
+        paths = [self._system.makeQualified(self._path(path)) for path in (source, target)]
+        if self._system.getUri().getScheme() == "file":
+            with suppress(OSError):
+                os.link(*(path.toUri().getPath() for path in paths))
+                return
+        if self.exists(target) or not self._system.rename(*paths):
+            if self.exists(target):
+                raise FileExistsError(target)
             raise OSError(f"could not move {source} to {target}")
 
     def _glob(self, folder: str, pattern: str):

@@ -38,8 +38,8 @@ class TableStore:
     """The tables under one folder as last published, plus this object's unpublished changes.
 
     Changes to different tables may be made from different threads. If another writer has published
-    first, :meth:`publish` raises ``FileExistsError``. Two that publish in the same instant are only
-    told apart where a rename refuses an existing target, as on HDFS.
+    first, :meth:`publish` raises ``FileExistsError``. On HDFS and on disks with hard links that
+    holds even for two that publish in the same instant; on an object store, keep to one writer.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

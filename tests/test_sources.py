@@ -1,6 +1,7 @@
 """Readers and writers: exact round trips, and what readers see when a writer is stopped."""
 
 from datetime import datetime
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from postlake.entities import USERS
 from postlake.jobs.queries import csv_export_and_scan
 from postlake.operators.pairing import sum_weights
+from postlake.session import concurrently
 from postlake.sources import store as store_module
 from postlake.sources.delimited import read_delimited, write_delimited
 from postlake.sources.files import Files
@@ -108,6 +110,34 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
         second.publish()
 
 
+def test_only_one_of_several_writers_in_the_same_instant_publishes(spark, tmp_path):
+    together = Barrier(6, timeout=60)
+
+    def publishes(writer):
+        store = TableStore(spark, str(tmp_path))
+        together.wait()
+        try:
+            store.publish(writer=writer)
+        except FileExistsError:
+            return False
+        return True
+
+    for _ in range(20):
+        outcomes = concurrently(publishes, range(together.parties))
+        assert sum(outcomes) == 1
+        assert outcomes[TableStore(spark, str(tmp_path)).progress["writer"]]
+    assert not list(tmp_path.glob("_manifests/*.tmp"))
+
+
+def test_a_disk_without_hard_links_can_be_published_to(spark, tmp_path, monkeypatch):
+    def refuse(*paths):
+        raise PermissionError(paths)
+
+    monkeypatch.setattr("os.link", refuse)
+    test_the_second_of_two_writers_is_refused(spark, tmp_path)
+    assert TableStore(spark, str(tmp_path)).version == 1
+
+
 def test_the_newest_version_is_found_whatever_their_number(spark, tmp_path):
     for version in range(18):
         store = TableStore(spark, str(tmp_path))
