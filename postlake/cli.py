@@ -206,6 +206,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     finish(RECORD_STREAM_JOBS[args.job](records, _target(args)))
 
 
+def add_session_options(parser: ArgumentParser) -> None:
+    """Add ``--master`` and ``--conf``, the arguments of :func:`build_session`."""
+    parser.add_argument(
+        "--master", help="Spark master; by default the one that Spark is set up with"
+    )
+    _add_pairs(parser, "--conf", "a Spark setting")
+
+
 def _source_tables(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]:
     """The source tables that ``extract`` or ``sample`` published, or those of a dataset folder."""
     store = TableStore(spark, folder)
@@ -224,10 +232,7 @@ def _target(args: Namespace) -> Target:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="postlake", description="Analytics over social-media posts.")
-    parser.add_argument(
-        "--master", help="Spark master; by default the one that Spark is set up with"
-    )
-    _add_pairs(parser, "--conf", "a Spark setting")
+    add_session_options(parser)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the ready-made queries")
     folders = {
