@@ -1,7 +1,8 @@
 """Finding and removing benchmark passages in training documents.
 
 The items are compiled into a suffix automaton that travels to the documents, so the corpus is read
-once and never shuffled.
+once and never shuffled. A benchmark too large for one automaton takes a pass for each share of it;
+only the hits are stored in between, and they join the documents once, before the last pass.
 """
 
 from __future__ import annotations
@@ -12,20 +13,22 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import RunHasher
 from postlake.llm.batches import strings, with_computed
-from postlake.llm.columns import column, unused_name
+from postlake.llm.columns import attach, column, unused_name
 from postlake.llm.suffix_automaton import WindowAutomaton
 from postlake.llm.words import BREAK, Words
+from postlake.operators.combining import stack
 from postlake.sources.scratch import Steps
 
-_OVERLAP_TYPE = (
-    "struct<n_hit: bigint, longest_match: bigint, item_ids: array<string>, remainder: string, "
-    "hit_spans: array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>>"
+_HIT_FIELDS = (
+    "longest_match: bigint, item_ids: array<string>, "
+    "hit_spans: array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
 )
+_OVERLAP_TYPE = f"struct<n_hit: bigint, remainder: string, {_HIT_FIELDS}>"
 _PROBE_WORDS = 3
 _PROBE_CELLS_PER_WORD = 16
 
@@ -63,17 +66,21 @@ def find_overlaps(
 
     name = unused_name(documents, "overlap")
     text, overlap = column(text_column), F.col(name)
-    rows, steps = documents.withColumn(name, F.lit(None).cast(_OVERLAP_TYPE)), Steps()
-    for number in range(passes):
-        if number:
-            rows = steps.advance(rows)
+
+    def scan(rows: DataFrame, number: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         scanner = _Scanner(share.collect(), window_words, name)
         schema = f"n_words bigint, {name} {_OVERLAP_TYPE}"
-        rows = with_computed(rows, scanner, [text, overlap], schema)
+        return with_computed(rows, scanner, [text, overlap], schema)
+
+    rows = documents.withColumn(name, F.lit(None).cast(f"struct<{_HIT_FIELDS}>"))
+    if passes > 1:
+        digest = F.unhex(F.sha2(text, 256))
+        earlier = _gather_hits((scan(rows, number) for number in range(1, passes)), digest, overlap)
+        rows = attach(documents, digest, earlier, lambda hits: {name: hits})
 
     covered = F.try_divide(overlap["n_hit"], "n_words") >= max_coverage
-    return rows.withColumns(
+    return scan(rows, 0).withColumns(
         {
             "n_hit": F.coalesce(overlap["n_hit"], F.lit(0)),
             "longest_match": F.coalesce(overlap["longest_match"], F.lit(0)),
@@ -97,6 +104,22 @@ def decontaminate(
     return kept.withColumn(text_column, F.col("clean_text")).drop("clean_text", "contaminated")
 
 
+def _gather_hits(passes: Iterable[DataFrame], digest: Column, overlap: Column) -> DataFrame:
+    """The hits of all passes by their text's digest. Copies count once, so a group has few rows."""
+    steps = Steps()
+    hits = stack(
+        steps.store(
+            scanned.where(overlap.isNotNull())
+            .select(digest.alias("digest"), overlap.dropFields("remainder").alias("hits"))
+            .distinct()
+        )
+        for scanned in passes
+    )
+    lists = (F.flatten(F.collect_list(f"hits.{of}")).alias(of) for of in ("item_ids", "hit_spans"))
+    gathered = F.struct(F.max("hits.longest_match").alias("longest_match"), *lists)
+    return steps.advance(hits.groupBy("digest").agg(gathered.alias("hits")))
+
+
 def _fold(character: str) -> str:
     if not character.isascii():
         return character
@@ -121,20 +144,21 @@ class _Scanner:
         self._output = output
 
     def __call__(self, texts: pa.Array, earlier: pa.Array) -> dict:
-        texts, overlaps = strings(texts), earlier.to_pylist()
+        texts = strings(texts)
         words = Words(texts, _fold)
         found = defaultdict(list)
         for first, last in self._stretches(words):
             for start, end, length, ids in self._automaton.occurrences(words.spell(first, last)):
                 found[words.owners[first]].append((first + start, first + end, length, ids))
-        for owner, hits in found.items():
-            origin = int(words.first[owner])
-            if known := overlaps[owner]:
-                ids = frozenset(known["item_ids"])
+        for owner, known in enumerate(earlier.to_pylist()):
+            if known:
+                length, ids = known["longest_match"], frozenset(known["item_ids"])
                 for span in known["hit_spans"]:
-                    start = origin + span["first_word"]
-                    hits.append((start, start + span["n_words"], known["longest_match"], ids))
-            overlaps[owner] = _describe(texts[owner], words, origin, hits)
+                    start = int(words.first[owner]) + span["first_word"]
+                    found[owner].append((start, start + span["n_words"], length, ids))
+        overlaps = [None] * len(texts)
+        for owner, hits in found.items():
+            overlaps[owner] = _describe(texts[owner], words, int(words.first[owner]), hits)
         return {"n_words": words.counts, self._output: overlaps}
 
     def _probes(self, words: Words) -> np.ndarray:
