@@ -124,7 +124,7 @@ def _classes_of_texts(
         matching.threshold,
     )
     vectors = steps.store(vectors.withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(_verified_links(vectors, matching, steps))
+    components = connected_components(_verified_links(vectors, matching, steps), steps)
 
     linked = vectors.select("node", "digest").join(components, "node").drop("node")
     texts = steps.store(texts.join(linked, "digest", "left"))
@@ -171,7 +171,7 @@ def _verified_links(vectors: DataFrame, matching: Matching, steps: Steps) -> Dat
 
     signatures = steps.store(_signatures(vectors, matching))
     members = steps.store(_neighbourhoods(signatures, matching.threshold))
-    components = steps.store(connected_components(edges(_chunks(members, matching))))
+    components = steps.store(connected_components(edges(_chunks(members, matching)), steps))
     group = F.coalesce("component", "node")
     grouped = steps.store(members.join(components, "node", "left").withColumn("group", group))
     return components.toDF("a", "b").union(edges(_chunk_pairs(grouped, matching)))
