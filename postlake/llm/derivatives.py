@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postlake.llm.batches import arrow_schema, slices, strings
 from postlake.llm.markup import Page
-from postlake.llm.responses import Response, UnreadableError
+from postlake.llm.responses import HTML_TYPES, Response, UnreadableError
 from postlake.llm.warc import Fields, digest_matches, labelled_digest, record_head, write_records
 
 METADATA, CONVERSION = "metadata", "conversion"
@@ -27,7 +27,6 @@ DERIVED_SCHEMA = (
 )
 
 _CONTENT_TYPES = {METADATA: "application/json", CONVERSION: "text/plain; charset=utf-8"}
-_HTML_TYPES = ("", "application/xhtml+xml", "text/html")
 
 
 def derive_records(records: DataFrame, max_unpacked_bytes: int = 1 << 27) -> DataFrame:
@@ -125,7 +124,7 @@ def _plain_text(response: Response, max_bytes: int) -> tuple[str, Page | None]:
         raise UnreadableError("not an HTTP response")
     if response.media_type == "text/plain":
         return response.characters(max_bytes), None
-    if response.media_type not in _HTML_TYPES:
+    if response.media_type not in HTML_TYPES:
         raise UnreadableError(f"no text in {response.media_type}")
     page = Page(response.characters(max_bytes))
     return "\n".join(text.value for text in page.root.texts()), page

@@ -9,6 +9,9 @@ from contextlib import suppress
 
 from postlake.llm.warc import Fields
 
+# A response that names no media type is taken for a page too.
+HTML_TYPES = ("", "application/xhtml+xml", "text/html")
+
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15}) *(?:;[^\r\n]*)?\r?\n")

@@ -6,6 +6,7 @@ Archives stream through Spark's text reader and writer, so a task holds records,
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from base64 import b32encode
 from collections import deque
@@ -17,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.batches import SLICE_BYTES, SLICE_ROWS, arrow_schema, slices, table_of
+from postlake.llm.batches import (
+    SLICE_BYTES,
+    SLICE_ROWS,
+    arrow_function,
+    arrow_schema,
+    slices,
+    table_of,
+)
+from postlake.sources.files import Files
+from postlake.sources.handover import hand_over
 
 VERSION = "WARC/1.1"
 LINE_END = "\r\n"
@@ -26,6 +36,8 @@ RECORD_SCHEMA = "archive string, head string, block binary, intact boolean"
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_START = b"WARC/1."
 _RECORD_START = b"\n" + _VERSION_START
+# A gzip member ends with the high byte of its size, which is zero below 16 MiB.
+_MEMBER_END = b"\0"
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -66,11 +78,24 @@ def read_records(spark: SparkSession, path: str, max_record_bytes: int = 1 << 28
 
 
 def write_records(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write each task's records as one archive in a new folder. Rows without a head are skipped."""
+    """Write each task's records as one archive in a new folder. Rows without a head are skipped.
+
+    ``compression`` is ``gzip`` or ``none``. In the ``.warc.gz`` files every record is a gzip member
+    of its own, as the standard recommends, so that a reader can start at any record's offset.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"archives are written with gzip or none, not {compression}")
+    spark = records.sparkSession
+    if Files(spark, folder).exists(folder):
+        raise FileExistsError(folder)
     head, block = F.col("head").cast("binary"), F.coalesce("block", F.lit(b""))
-    framed = F.concat(head, F.lit(_BLANK_LINE), block).cast("string")
-    writer = records.where(head.isNotNull()).select(framed).write
-    writer.text(folder, compression=compression, lineSep=_BLANK_LINE.decode())
+    framed, records = F.concat(head, F.lit(_BLANK_LINE), block), records.where(head.isNotNull())
+    if compression == "none":
+        records.select(framed.cast("string")).write.text(folder, lineSep=_BLANK_LINE.decode())
+        return
+    members = records.select(arrow_function(_gzip_members, "binary")(framed).cast("string"))
+    write = members.write.option("lineSep", _MEMBER_END.decode()).text
+    hand_over(spark, folder, "records", write, renaming=(r"\.txt$", ".warc.gz"))
 
 
 class Fields:
@@ -112,6 +137,18 @@ def digest_matches(declared: str | None, data: bytes) -> bool | None:
     return value == digest.hex().upper() or value == b32encode(digest).decode().rstrip("=")
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record compressed, less the last byte, which the text writer adds as a separator."""
+
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record + _BLANK_LINE, compresslevel=6, mtime=0)
+        if not packed.endswith(_MEMBER_END):
+            packed += gzip.compress(b"", mtime=0)
+        return packed.removesuffix(_MEMBER_END)
+
+    return pa.array(map(member, records.to_pylist()), pa.binary())
+
+
 def _records(pieces: Iterator[bytes], max_bytes: int) -> Iterator[tuple[str, bytes, bool]]:
     """The head, block and soundness of each record, from the pieces between the cuts."""
     unread: deque[bytes] = deque()

@@ -4,10 +4,12 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
 from postlake.llm.derivatives import derive_records, write_derivatives
+from postlake.llm.pages import html_pages
 from postlake.llm.warc import Fields, read_records, write_records
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, settings
@@ -108,6 +110,23 @@ def test_a_changed_payload_is_reported_and_repeats_give_the_same_records(spark):
     assert found[0].source_payload_digest == digest(b"right")
 
 
+def test_only_successful_html_responses_are_pages(spark):
+    head, block = page = response(1, gzip.compress(PAGE.encode()), "Content-Encoding: gzip")
+    others = [
+        (head, block.replace(b"200 OK", b"404 Not Found")),
+        response(2, b"words", "Content-Type: text/plain"),
+        response(3, b"\xff not gzip", "Content-Encoding: gzip"),
+        record(4, block, "revisit"),
+        (head, None),
+        (None, block),
+    ]
+    rows = records(spark, [page, *others, page, record(5, b"HTTP/1.1 200 OK\r\n\r\n")])
+    expected = [("<urn:example:1>", "http://a.example/1", PAGE)] * 2
+    found = html_pages(with_clashing_columns(rows, "html"))
+    assert_same_rows(found, [*expected, ("<urn:example:5>", None, "")])
+    assert html_pages(rows.selectExpr("*", "false AS intact")).isEmpty()
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_records_survive_writing_and_reading(spark, tmp_path, compression):
     quoting = b"\r\n" + framed(*record(8, b"inner")) * 2
@@ -117,6 +136,28 @@ def test_records_survive_writing_and_reading(spark, tmp_path, compression):
     assert_same_rows(listed(read_records(spark, str(tmp_path / "out")).where("intact")), written)
 
 
+def test_every_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    written = [record(n, block) for n, block in enumerate([b"", b"a", bytes(1 << 24), b"\0", b"z"])]
+    write_records(records(spark, written), str(tmp_path / "out"))
+    members = []
+    for archive in (tmp_path / "out").glob("*.warc.gz"):
+        rest = archive.read_bytes()
+        while rest:
+            unpacker = zlib.decompressobj(wbits=31)
+            members.append(unpacker.decompress(rest))
+            assert unpacker.eof
+            rest = unpacker.unused_data
+    assert sorted(filter(None, members)) == [framed(*own) for own in written]
+    assert read_records(spark, str(tmp_path / "out")).where("intact").count() == len(written)
+
+
+def test_an_existing_folder_and_an_unknown_compression_are_refused(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_records(records(spark, []), str(tmp_path))
+    with pytest.raises(ValueError, match="snappy"):
+        write_records(records(spark, []), str(tmp_path / "out"), "snappy")
+
+
 def test_a_plain_archive_is_split_between_tasks_without_loss(spark, tmp_path):
     written = [response(number, prose(number, 40).encode()) for number in range(200)]
     (tmp_path / "a.warc").write_bytes(b"".join(framed(*own) for own in written))
