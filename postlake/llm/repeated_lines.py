@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.llm.columns import attach, column, let
 from postlake.operators.combining import look_up
-from postlake.sources.scratch import materialize
+from postlake.sources.scratch import Steps
 
 # Two independent 64-bit hashes, since among 10^11 windows one alone would collide.
 _HASHES = ("high", "low")
@@ -43,8 +43,9 @@ def remove_repeated_windows(
     )
     # Beside the generator, the text's hash would be worked out again for each of its windows.
     texts = documents.select(document.alias("document"), text.alias("text"))
-    windows = materialize(texts.select("document", F.inline(_windows(F.col("text"), window_lines))))
-    spans = (
+    steps = Steps()
+    windows = steps.store(texts.select("document", F.inline(_windows(F.col("text"), window_lines))))
+    spans = steps.advance(
         _later_occurrences(windows)
         .groupBy("document")
         .agg(let(F.sort_array(F.collect_set(F.struct("start", "end"))), _merged).alias("spans"))
@@ -57,7 +58,8 @@ def remove_repeated_windows(
             "n_removed_lines": F.coalesce(removed, F.lit(0)).cast("bigint"),
         }
 
-    return attach(documents, document, spans, cut)
+    # The spans grow with the corpus, so they are not broadcast however small their files are.
+    return attach(documents, document, spans.hint("merge"), cut)
 
 
 def _windows(text: Column, size: int) -> Column:

@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from postlake.llm.tables import DOCUMENT_COLUMNS, SCHEMAS, default_tokenizer_path
+from postlake.sources import scratch
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -61,5 +64,15 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path):
             assert result.where(F.col("n_chars") != F.length("text")).isEmpty()
 
 
+def test_only_the_result_and_the_dedup_decisions_stay_in_the_shared_folder(spark, tmp_path):
+    original = prose("original", 300)
+    texts = {1: lines(1, 4), 2: lines(1, 4), 3: original, 4: f"{original} with an ending"}
+    data_dir, shared = write_corpus(spark, tmp_path, texts), tmp_path / "shared"
+    with patch.object(scratch, "shared_folder", return_value=str(shared)):
+        result = corpus_pipeline.run(spark, data_dir)
+    left = sorted(spark.read.parquet(str(folder)).columns for folder in shared.iterdir())
+    assert left == [["digest", "first", "size"], result.columns, ["document", "spans"]]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert not corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).collect()
