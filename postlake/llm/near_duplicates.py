@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from postlake.llm.arrays import unpack, unpack_sorted
 from postlake.llm.batches import arrow_function
 from postlake.llm.columns import attach, column, unused_name
+from postlake.llm.frequencies import Butterfly
 from postlake.llm.shingle_weights import Weighting, weighted_shingles
 from postlake.llm.weighted_minhash import band_keys, join_similar, weighted_samples
 from postlake.operators.combining import look_up
@@ -40,7 +41,8 @@ class Matching:
 
     A pair of similarity ``s`` is missed with probability ``(1 - s ** band_samples) ** bands``: by
     default one in 20,000 at the threshold, and one in two million at 0.85. ``block_bytes`` of text
-    and ``chunk_bytes`` of shingles are what a task holds at once.
+    and ``chunk_bytes`` of shingles are what a task holds at once. To count shingles, a block
+    exchanges lists with up to ``max_partners`` others at a time. These three change no result.
     """
 
     threshold: float = 0.8
@@ -49,6 +51,7 @@ class Matching:
     band_samples: int = 5
     block_bytes: int = 4 << 20
     chunk_bytes: int = 2 << 20
+    max_partners: int = 8192
 
 
 def near_duplicate_classes(
@@ -116,10 +119,11 @@ def _classes_of_texts(
         texts=F.count("*"),
         bytes=F.sum(F.col("bytes") + F.octet_length("digest")),
     )
+    blocks = math.ceil((corpus["bytes"] or 1) / matching.block_bytes)
     vectors = weighted_shingles(
         documents.select(_digest(text_column).alias("digest"), column(text_column).alias("text")),
         corpus["texts"],
-        math.ceil((corpus["bytes"] or 1) / matching.block_bytes),
+        Butterfly.joining(blocks, matching.max_partners),
         matching.weighting,
         matching.threshold,
     )

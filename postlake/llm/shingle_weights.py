@@ -1,9 +1,7 @@
 """TF-IDF weights of word shingles, with document frequencies counted over the whole corpus.
 
-A row per shingle would be shuffled twice at many times the size of the text. Instead the texts are
-dealt into blocks of a few megabytes. Each block counts its own shingles and sends every range of
-hash values one packed row. The ranges add the counts up and answer only for shingles that several
-texts have. So a shingle costs about six bytes, and even the commonest is one entry per block.
+The texts are dealt into blocks of a few megabytes, in one shuffle that is read twice: first to count
+each block's shingles, and then to weigh them by the totals that come back.
 """
 
 from __future__ import annotations
@@ -16,15 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.arrays import offsets_of, pack, pack_sorted, unpack, unpack_sorted
+from postlake.llm.arrays import pack, pack_sorted
 from postlake.llm.batches import arrow_schema, slices, strings, table_of
+from postlake.llm.frequencies import Butterfly, Totals, count_features
 from postlake.llm.words import Words
 
 # Weights are whole multiples of 1/1024, so that their sums do not depend on the order.
 WEIGHT_UNIT = 1024
 
-_COUNTS = "hash_range int, block int, shingles binary, counts binary"
-_FREQUENCIES = "block int, shingles binary, counts binary"
 _VECTORS = "digest binary, shingles binary, weights binary, shared bigint, total bigint"
 
 
@@ -46,7 +43,7 @@ class Weighting:
 
 
 def weighted_shingles(
-    texts: DataFrame, text_count: int, blocks: int, weighting: Weighting, min_shared: float
+    texts: DataFrame, text_count: int, butterfly: Butterfly, weighting: Weighting, min_shared: float
 ) -> DataFrame:
     """The vector of each distinct ``text`` among rows that also have its ``digest``.
 
@@ -54,33 +51,21 @@ def weighted_shingles(
     those, ``shared``. The others only add to its ``total``. A text is left out if it has no words
     or shares less than the fraction ``min_shared``, which bounds its similarity to any other.
     """
-    counts_schema, frequency_schema, vector_schema = map(
-        arrow_schema, (_COUNTS, _FREQUENCIES, _VECTORS)
-    )
+    schema = arrow_schema(_VECTORS)
 
-    def count(block: pa.Table) -> pa.Table:
-        rows = _count_block(block, blocks, weighting.shingle_words)
-        return table_of(rows, counts_schema)
+    def shingles_of(block: pa.Table) -> np.ndarray:
+        listed = _term_frequencies(block, weighting.shingle_words)
+        return np.concatenate([shingles for _, shingles, _ in listed])
 
-    def add_up(hash_range: pa.Table) -> pa.Table:
-        return table_of(_add_up_range(hash_range), frequency_schema)
-
-    def weigh(block: pa.Table, frequencies: pa.Table) -> pa.Table:
-        rows = _weigh_block(block, frequencies, text_count, weighting, min_shared)
-        return table_of(rows, vector_schema)
+    def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _weigh_block(block, Totals(answers), text_count, weighting, min_shared)
+        return table_of(rows, schema)
 
     first_copy = F.arrow_udf(_is_first, "boolean").asNondeterministic()
-    by_block = (
-        texts.where(first_copy("digest"))
-        .select(F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int").alias("block"), "*")
-        .groupBy("block")
-    )
-    frequencies = (
-        by_block.applyInArrow(count, _COUNTS)
-        .groupBy("hash_range")
-        .applyInArrow(add_up, _FREQUENCIES)
-    )
-    return by_block.cogroup(frequencies.groupBy("block")).applyInArrow(weigh, _VECTORS)
+    number = F.pmod(F.xxhash64("digest"), F.lit(butterfly.blocks)).cast("int")
+    by_block = texts.where(first_copy("digest")).select(number.alias("block"), "*").groupBy("block")
+    frequencies = count_features(by_block, shingles_of, butterfly)
+    return by_block.cogroup(frequencies).applyInArrow(weigh, _VECTORS)
 
 
 def _is_first(digests: pa.Array) -> pa.Array:
@@ -100,46 +85,12 @@ def _term_frequencies(block: pa.Table, shingle_words: int):
                 yield digest, *np.unique(own, return_counts=True)
 
 
-def _count_block(block: pa.Table, ranges: int, shingle_words: int):
-    listed = np.concatenate([own for _, own, _ in _term_frequencies(block, shingle_words)])
-    shingles, counts = np.unique(listed, return_counts=True)
-    high_bits = shingles >> np.uint64(32)
-    numbers, sizes = np.unique(high_bits * np.uint64(ranges) >> np.uint64(32), return_counts=True)
-    own_number = block["block"][0].as_py()
-    for number, start, size in zip(numbers.tolist(), offsets_of(sizes), sizes):
-        part = slice(start, start + size)
-        yield number, own_number, pack_sorted(shingles[part]), pack(counts[part])
-
-
-def _unpack_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingles and counts of all rows, and where each row's start."""
-    shingles = [unpack_sorted(packed) for packed in rows["shingles"].to_pylist() or [b""]]
-    counts = [unpack(packed) for packed in rows["counts"].to_pylist() or [b""]]
-    return np.concatenate(shingles), np.concatenate(counts), offsets_of(list(map(len, counts)))
-
-
-def _add_up_range(rows: pa.Table):
-    shingles, counts, offsets = _unpack_counts(rows)
-    places = np.unique(shingles, return_inverse=True)[1]
-    totals = np.bincount(places, counts)[places]
-    for block, start, end in zip(rows["block"].to_pylist(), offsets, offsets[1:]):
-        shared = start + np.flatnonzero(totals[start:end] > 1)
-        if shared.size:
-            yield block, pack_sorted(shingles[shared]), pack(totals[shared])
-
-
 def _weigh_block(
-    block: pa.Table, frequencies: pa.Table, text_count: int, weighting: Weighting, min_shared: float
+    block: pa.Table, frequencies: Totals, text_count: int, weighting: Weighting, min_shared: float
 ):
-    known, known_counts, _ = _unpack_counts(frequencies)
-    if not known.size:
-        return
-    order = np.argsort(known)
-    known, known_counts = known[order], known_counts[order]
     for digest, shingles, tf in _term_frequencies(block, weighting.shingle_words):
-        places = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        is_shared = known[places] == shingles
-        weights = weighting.weights(tf, np.where(is_shared, known_counts[places], 1), text_count)
+        df = frequencies.of(shingles)
+        weights, is_shared = weighting.weights(tf, df, text_count), df > 1
         shared, total = int(weights[is_shared].sum()), int(weights.sum())
         if shared and shared / total >= min_shared:
             yield digest, pack_sorted(shingles[is_shared]), pack(weights[is_shared]), shared, total

@@ -69,7 +69,14 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(features):
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.025)
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=9_000, chunk_bytes=30_000)])
+@pytest.mark.parametrize(
+    "matching",
+    [
+        Matching(),
+        Matching(block_bytes=9_000, chunk_bytes=30_000),
+        Matching(block_bytes=4_000, max_partners=3),
+    ],
+)
 def test_no_link_is_lost_however_the_work_is_cut(spark, matching):
     texts = [*drifting_family(1, 120), *drifting_family(2, 30), *(prose(n, 60) for n in range(40))]
     rows = list(enumerate(random.Random(0).choices(texts, k=400)))
