@@ -6,32 +6,40 @@ digest reveals it; taking that out of its other cells reveals more (Eppstein, Go
 Varghese, "What's the difference?", 2011). A table resolves about two differences per three cells.
 
 A paragraph is a line without its outer white space, unless that leaves nothing. Its digest equals
-Spark's ``xxhash64`` of it, so that recovered digests can be joined back to the paragraphs.
+Spark's ``xxhash64`` of it, so that recovered digests can be joined back to the paragraphs. With its
+digest, a paragraph enters its length and a few MinHash samples of its words. Peeling recovers those
+too, which tells a paragraph that was touched up from one that was replaced.
 """
 
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from xxhash import xxh64_intdigest
 
-from postlake.llm.arrays import mix
-from postlake.llm.batches import arrow_function, arrow_schema, strings, with_computed
+from postlake.llm.arrays import mix, offsets_of
+from postlake.llm.batches import arrow_function, arrow_schema, slices, strings, with_computed
 from postlake.llm.columns import column
+from postlake.llm.words import Words
 
 # A digest goes to one cell in each of three sections.
 SECTIONS = 3
 DEFAULT_CELLS = 36
 DIFFERENCE_TYPE = (
-    "struct<removed: array<bigint>, added: array<bigint>, similarity: double, cells: int>"
+    "struct<removed: array<bigint>, added: array<bigint>, similarity: double, likeness: double, "
+    "cells: int>"
 )
 
-_CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u4")])
+_SAMPLES = 8
+_SHINGLE_WORDS = 5
+# A cell holds the sums of its paragraphs' first two fields and the XOR of their others.
+_SUMMED = [("count", "<i4"), ("length", "<i4")]
+_XORED = [("digest", "<u8"), ("check", "<u4"), ("samples", ("<u2", _SAMPLES))]
+_CELL = np.dtype(_SUMMED + _XORED)
 _SPARK_HASH_SEED = 42
 
 
@@ -40,7 +48,7 @@ def fingerprint(text: Column, cells: int = DEFAULT_CELLS) -> Column:
     width = _section_width(cells)
 
     def sketch(texts: pa.Array) -> pa.Array:
-        return pa.array(_spell(_tables(_paragraph_digests(texts), width)), pa.string())
+        return pa.array(_spell(_tables(_entries(texts), width)), pa.string())
 
     return arrow_function(sketch, "string")(text)
 
@@ -49,8 +57,10 @@ def fingerprint_difference(old: Column, new: Column) -> Column:
     """What changed between two fingerprints, without their texts.
 
     The result has the sorted digests ``removed`` and ``added``, the ``cells`` that resolved them
-    and the Jaccard ``similarity`` of the two sets of paragraphs, which is 1 if both are empty. It
-    is null if the tables are too small for the change, of different sizes, null or unreadable.
+    and the exact Jaccard ``similarity`` of the two sets of paragraphs. ``likeness`` weighs them by
+    their length and adds an estimate of the wording that the removed and the added ones share. Both
+    are 1 for two empty texts. The result is null if the tables are too small for the change, of
+    different sizes, null or unreadable.
     """
     result_type = arrow_schema(f"difference {DIFFERENCE_TYPE}")[0].type
 
@@ -86,10 +96,10 @@ def compare_versions(
     width, names = _section_width(cells), list(versions)
 
     def compare(texts: pa.Array, *others: pa.Array) -> dict:
-        old = _paragraph_digests(texts)
+        old = _entries(texts)
         old_tables = _tables(old, width)
         columns = {"fingerprint": _spell(old_tables)}
-        for name, new in zip(names, map(_paragraph_digests, others)):
+        for name, new in zip(names, map(_entries, others)):
             new_tables = _tables(new, width)
             columns[f"{name}_fingerprint"] = _spell(new_tables)
             columns[f"{name}_difference"] = _resolve(old, new, old_tables, new_tables)
@@ -106,9 +116,28 @@ def _section_width(cells: int) -> int:
     return cells // SECTIONS
 
 
-def _paragraph_digests(texts: pa.Array) -> list[set[int]]:
-    paragraphs = (filter(None, map(str.strip, text.split("\n"))) for text in strings(texts))
-    return [{xxh64_intdigest(one.encode(), _SPARK_HASH_SEED) for one in own} for own in paragraphs]
+def _entries(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, a cell for each of its distinct paragraphs that holds only that one."""
+    by_text = [set(map(str.strip, text.split("\n"))) - {""} for text in strings(texts)]
+    paragraphs = [paragraph for own in by_text for paragraph in own]
+    entries = np.ones(len(paragraphs), _CELL)
+    entries["length"] = list(map(len, paragraphs))
+    entries["digest"] = [xxh64_intdigest(one.encode(), _SPARK_HASH_SEED) for one in paragraphs]
+    entries["check"] = _check(entries["digest"])
+    for part in slices(pa.array(paragraphs, pa.large_string())):
+        entries["samples"][part] = _samples(paragraphs[part], entries["digest"][part])
+    return np.split(entries, offsets_of(list(map(len, by_text)))[1:-1])
+
+
+def _samples(paragraphs: Sequence[str], digests: np.ndarray) -> np.ndarray:
+    """Each paragraph's least shingle in several orders. One without words has only its digest."""
+    shingles, counts = Words(paragraphs).flat_shingles(_SHINGLE_WORDS)
+    worded, starts = counts > 0, offsets_of(counts)[:-1]
+    least = np.stack([mix(digests, seed) for seed in range(_SAMPLES)], axis=1)
+    for seed in range(_SAMPLES):
+        least[worded, seed] = np.minimum.reduceat(mix(shingles, seed), starts[worded])
+    # Half-precision floats keep the order, and tell the tiny minima of long texts apart.
+    return (least * 2.0**-49).astype(np.float16).view(np.uint16)
 
 
 def _spell(tables: np.ndarray) -> list[str]:
@@ -119,67 +148,99 @@ def _check(digests: np.ndarray) -> np.ndarray:
     return mix(digests, seed=-2).astype(np.uint32)
 
 
-def _enter(tables: np.ndarray, owners: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> None:
-    """Add digests to their owners' tables or take them out. Each width places them anew."""
-    width, checks, cells = tables.shape[2], _check(digests), tables.reshape(-1)
+def _negated(cells: np.ndarray) -> np.ndarray:
+    negated = cells.copy()
+    for name, _ in _SUMMED:
+        negated[name] *= -1
+    return negated
+
+
+def _enter(tables: np.ndarray, owners: np.ndarray, entries: np.ndarray) -> None:
+    """Add entries to their owners' tables; negated ones are taken out. Each width places anew."""
+    width, cells = tables.shape[2], tables.reshape(-1)
     for section in range(SECTIONS):
-        place = mix(digests, seed=width * SECTIONS + section) % np.uint64(width)
+        place = mix(entries["digest"], seed=width * SECTIONS + section) % np.uint64(width)
         index = (owners * SECTIONS + section) * width + place.astype(np.intp)
-        np.add.at(cells["count"], index, signs)
-        np.bitwise_xor.at(cells["digests"], index, digests)
-        np.bitwise_xor.at(cells["checks"], index, checks)
+        for name, _ in _SUMMED:
+            np.add.at(cells[name], index, entries[name])
+        for name, _ in _XORED:
+            np.bitwise_xor.at(cells[name], index, entries[name])
 
 
-def _tables(digest_sets: Sequence[set[int]], width: int) -> np.ndarray:
-    tables = np.zeros((len(digest_sets), SECTIONS, width), _CELL)
-    owners = np.repeat(np.arange(len(tables)), [len(own) for own in digest_sets])
-    digests = np.fromiter(chain.from_iterable(digest_sets), np.uint64)
-    _enter(tables, owners, digests, np.ones(len(digests), np.int32))
+def _tables(entries: Sequence[np.ndarray], width: int) -> np.ndarray:
+    tables = np.zeros((len(entries), SECTIONS, width), _CELL)
+    owners = np.repeat(np.arange(len(tables)), list(map(len, entries)))
+    _enter(tables, owners, np.concatenate(entries, dtype=_CELL))
     return tables
 
 
-def _peel(tables: np.ndarray) -> list[dict[int, list[int]]]:
-    """Empty the tables as far as possible. For each, the digests taken out, by their sign."""
-    found = [{1: [], -1: []} for _ in tables]
+def _subtracted(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    rest = old.copy()
+    for name, _ in _SUMMED:
+        rest[name] -= new[name]
+    for name, _ in _XORED:
+        rest[name] ^= new[name]
+    return rest
+
+
+def _peel(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Empty the tables as far as possible. Returns each entry's table, and the signed entries."""
+    found_owners, found_entries = [], []
     # Each pass empties a cell for good, unless the table was not made from two sets.
     for _ in range(tables[0].size):
-        peeled = 0
         for section in range(SECTIONS):
             owners, places = np.nonzero(np.abs(tables["count"][:, section]) == 1)
             cells = tables[owners, section, places]
-            pure = cells["checks"] == _check(cells["digests"])
-            owners, digests, signs = owners[pure], cells["digests"][pure], cells["count"][pure]
-            _enter(tables, owners, digests, -signs)
-            signed = digests.view(np.int64).tolist()
-            for owner, sign, digest in zip(owners.tolist(), signs.tolist(), signed):
-                found[owner][sign].append(digest)
-            peeled += len(owners)
-        if not peeled:
+            pure = cells["check"] == _check(cells["digest"])
+            _enter(tables, owners[pure], _negated(cells[pure]))
+            found_owners.append(owners[pure])
+            found_entries.append(cells[pure])
+        if not any(map(len, found_owners[-SECTIONS:])):
             break
-    return found
+    return np.concatenate(found_owners), np.concatenate(found_entries, dtype=_CELL)
+
+
+def _likeness(old_lengths: np.ndarray, sides: tuple, entries: np.ndarray) -> np.ndarray:
+    """The share of each two versions' characters that both have, from the entries that differ."""
+    lengths = np.zeros((2, len(old_lengths)))
+    least = np.full((*lengths.shape, _SAMPLES), np.iinfo(np.uint16).max, np.uint16)
+    np.add.at(lengths, sides, np.abs(entries["length"]))
+    np.minimum.at(least, sides, entries["samples"])
+    (removed, added), jaccard = lengths, (least[0] == least[1]).mean(axis=1)
+    reused = np.minimum((removed + added) * jaccard / (1 + jaccard), lengths.min(axis=0))
+    in_both, in_either = old_lengths - removed + reused, old_lengths + added - reused
+    return np.divide(in_both, in_either, out=np.ones(len(in_both)), where=in_either > 0)
 
 
 def _differences(old: np.ndarray, new: np.ndarray) -> list[dict | None]:
     """The difference between each two tables, or None where peeling stalls."""
-    rest = np.empty_like(old)
-    rest["count"] = old["count"] - new["count"]
-    rest["digests"] = old["digests"] ^ new["digests"]
-    rest["checks"] = old["checks"] ^ new["checks"]
-    found = _peel(rest)
+    rest = _subtracted(old, new)
+    owners, entries = _peel(rest)
     stalled = rest.view(np.uint8).reshape(len(rest), -1).any(axis=1)
-
-    def describe(by_sign: dict[int, list[int]], old_size: int) -> dict:
-        removed, added = sorted(by_sign[1]), sorted(by_sign[-1])
-        in_either = old_size + len(added)
-        similarity = (old_size - len(removed)) / in_either if in_either else 1.0
-        return {"removed": removed, "added": added, "similarity": similarity, "cells": old[0].size}
-
-    old_sizes = old["count"][:, 0].sum(axis=1).tolist()
-    return [None if stuck else describe(*own) for stuck, *own in zip(stalled, found, old_sizes)]
+    is_added = (entries["count"] < 0).astype(np.intp)
+    likenesses = _likeness(old["length"][:, 0].sum(axis=1), (is_added, owners), entries).tolist()
+    digests = [([], []) for _ in rest]
+    signed = entries["digest"].astype(np.int64).tolist()
+    for owner, side, digest in zip(owners.tolist(), is_added.tolist(), signed):
+        digests[owner][side].append(digest)
+
+    def describe(sides: tuple[list[int], list[int]], old_count: int, likeness: float) -> dict:
+        removed, added = map(sorted, sides)
+        in_either = old_count + len(added)
+        return {
+            "removed": removed,
+            "added": added,
+            "similarity": (old_count - len(removed)) / in_either if in_either else 1.0,
+            "likeness": likeness,
+            "cells": old[0].size,
+        }
+
+    rows = zip(stalled, digests, old["count"][:, 0].sum(axis=1).tolist(), likenesses)
+    return [None if stuck else describe(*own) for stuck, *own in rows]
 
 
 def _resolve(
-    old: Sequence[set[int]], new: Sequence[set[int]], old_tables: np.ndarray, new_tables: np.ndarray
+    old: list[np.ndarray], new: list[np.ndarray], old_tables: np.ndarray, new_tables: np.ndarray
 ) -> list[dict]:
     differences, width = _differences(old_tables, new_tables), old_tables.shape[2]
     while stalled := [row for row, difference in enumerate(differences) if difference is None]:

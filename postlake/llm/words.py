@@ -48,10 +48,15 @@ class Words:
 
     def shingles(self, size: int) -> list[np.ndarray]:
         """For each text, the hash of every run of so many words. Fewer words make one shingle."""
+        hashes, counts = self.flat_shingles(size)
+        return np.split(hashes, np.cumsum(counts))[:-1]
+
+    def flat_shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of :meth:`shingles` in one array, and how many each text has."""
         counts = np.maximum(self.counts - size + 1, np.minimum(self.counts, 1))
         starts = concatenated_ranges(self.first[:-1], counts)
         ends = starts + np.repeat(np.minimum(self.counts, size), counts)
-        return np.split(RunHasher(self.hashes)(starts, ends), np.cumsum(counts))[:-1]
+        return RunHasher(self.hashes)(starts, ends), counts
 
     def spell(self, start: int, end: int) -> list[str]:
         """The folded words from number ``start`` up to ``end``."""

@@ -1,10 +1,11 @@
 import random
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from postlake.llm.fingerprints import compare_versions, fingerprint, fingerprint_difference
-from tests.llm.corpus import assert_clashing_columns_kept, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_kept, prose, with_clashing_columns
 
 
 def versions(spark, pairs):
@@ -28,7 +29,9 @@ def test_peeling_recovers_exactly_the_changed_paragraphs_retrying_where_it_must(
     ]
     rows = versions(spark, [tuple(map(paragraphs, pair)) for pair in sets])
     found = compare_versions(rows, {"new": F.col("new")}).select(
-        "new_difference.*", digests_only_in("text", "new"), digests_only_in("new", "text")
+        *(f"new_difference.{field}" for field in ("removed", "added", "similarity", "cells")),
+        digests_only_in("text", "new"),
+        digests_only_in("new", "text"),
     )
     found = found.collect()
     for (old, new), (removed, added, similarity, _, *expected) in zip(sets, found, strict=True):
@@ -41,8 +44,8 @@ def test_fingerprints_alone_resolve_a_small_change_in_a_long_text(spark):
     long = paragraphs(range(100_000))
     rows = versions(spark, [(long, paragraphs(range(2, 100_003))), (long, paragraphs(range(9)))])
     stored = rows.select(fingerprint("text").alias("a"), fingerprint("new").alias("b")).collect()
-    assert len(stored[0].a) == 768
-    odd = [(None, stored[0].a), ("not Base64", "AAAA"), (stored[0].a, "A" * 64), ("", "")]
+    assert len(stored[0].a) == 1728
+    odd = [(None, stored[0].a), ("not Base64", "AAAA"), (stored[0].a, "A" * 144), ("", "")]
     pairs = versions(spark, [*map(tuple, stored), *odd])
     differences = pairs.select(fingerprint_difference("text", "new")).collect()
     small, *others = [row[0] for row in differences]
@@ -50,6 +53,36 @@ def test_fingerprints_alone_resolve_a_small_change_in_a_long_text(spark):
     assert others == [None] * 5
 
 
+def likenesses(spark, pairs):
+    compared = compare_versions(versions(spark, pairs), {"new": F.col("new")})
+    return [row.likeness for row in compared.select("new_difference.likeness").collect()]
+
+
+@pytest.mark.parametrize("kept_words", [0, 100, 200, 290])
+def test_likeness_follows_the_wording_that_a_changed_paragraph_keeps(spark, kept_words):
+    pairs = [
+        tuple(f"{prose(n, kept_words)} {prose((n, side), 300 - kept_words)}" for side in "ab")
+        for n in range(300)
+    ]
+    shared = max(kept_words - 4, 0)
+    assert mean(likenesses(spark, pairs)) == pytest.approx(shared / (2 * 296 - shared), abs=0.03)
+
+
+def test_likeness_weighs_paragraphs_by_length_and_sees_through_new_line_breaks(spark):
+    body, parts = prose("body", 500), [prose(n, 400) for n in range(5)]
+    footnoted, rewrapped, unrelated, wordless = likenesses(
+        spark,
+        [
+            (body, f"{body}\nnote"),
+            ("\n".join(parts), " ".join(parts)),
+            (prose("one", 100_000), prose("other", 100_000)),
+            ("***\n?!", "---\n?!"),
+        ],
+    )
+    assert footnoted == len(body) / (len(body) + len("note"))
+    assert rewrapped > 0.8 and unrelated == 0 and wordless == 2 / 8
+
+
 def test_odd_rows_get_their_defined_results(spark):
     cases = [
         (None, "", 1.0),
@@ -61,7 +94,7 @@ def test_odd_rows_get_their_defined_results(spark):
     rows = with_clashing_columns(versions(spark, [case[:2] for case in cases]), "fingerprint")
     found = compare_versions(rows, {"new": F.col("new")}).collect()
     for row, (_, _, similarity) in zip(found, cases, strict=True):
-        assert row.new_difference.similarity == similarity
+        assert row.new_difference.similarity == row.new_difference.likeness == similarity
         assert (row.fingerprint == row.new_fingerprint) == (similarity == 1)
     assert_clashing_columns_kept(found)
 
