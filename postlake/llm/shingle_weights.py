@@ -1,7 +1,7 @@
 """TF-IDF weights of word shingles, with document frequencies counted over the whole corpus.
 
-The texts are dealt into blocks of a few megabytes, in one shuffle that is read twice: first to count
-each block's shingles, and then to weigh them by the totals that come back.
+The texts are dealt into blocks of a few megabytes, in one shuffle that is read twice: first to
+count each block's shingles, and then to weigh them by the totals that come back.
 """
 
 from __future__ import annotations
