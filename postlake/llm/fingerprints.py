@@ -35,10 +35,12 @@ DIFFERENCE_TYPE = (
 )
 
 _SAMPLES = 8
+_SAMPLE_ORDERS = mix(np.arange(_SAMPLES, dtype=np.uint64)) | np.uint64(1)
 _SHINGLE_WORDS = 5
-# A cell holds the sums of its paragraphs' first two fields and the XOR of their others.
+# A cell holds the sums of its paragraphs' first two fields and the XOR of their others. Samples
+# have 16 bits and are packed four to a number.
 _SUMMED = [("count", "<i4"), ("length", "<i4")]
-_XORED = [("digest", "<u8"), ("check", "<u4"), ("samples", ("<u2", _SAMPLES))]
+_XORED = [("digest", "<u8"), ("check", "<u4"), ("samples", ("<u8", _SAMPLES // 4))]
 _CELL = np.dtype(_SUMMED + _XORED)
 _SPARK_HASH_SEED = 42
 
@@ -48,7 +50,7 @@ def fingerprint(text: Column, cells: int = DEFAULT_CELLS) -> Column:
     width = _section_width(cells)
 
     def sketch(texts: pa.Array) -> pa.Array:
-        return pa.array(_spell(_tables(_entries(texts), width)), pa.string())
+        return pa.array(_spell(_tables(_entries(strings(texts)), width)), pa.string())
 
     return arrow_function(sketch, "string")(text)
 
@@ -95,11 +97,12 @@ def compare_versions(
     """
     width, names = _section_width(cells), list(versions)
 
-    def compare(texts: pa.Array, *others: pa.Array) -> dict:
-        old = _entries(texts)
+    def compare(*sides: pa.Array) -> dict:
+        entries, rows = _entries([text for side in sides for text in strings(side)]), len(sides[0])
+        old, *others = (entries[start : start + rows] for start in range(0, len(entries), rows))
         old_tables = _tables(old, width)
         columns = {"fingerprint": _spell(old_tables)}
-        for name, new in zip(names, map(_entries, others)):
+        for name, new in zip(names, others):
             new_tables = _tables(new, width)
             columns[f"{name}_fingerprint"] = _spell(new_tables)
             columns[f"{name}_difference"] = _resolve(old, new, old_tables, new_tables)
@@ -116,28 +119,33 @@ def _section_width(cells: int) -> int:
     return cells // SECTIONS
 
 
-def _entries(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, a cell for each of its distinct paragraphs that holds only that one."""
-    by_text = [set(map(str.strip, text.split("\n"))) - {""} for text in strings(texts)]
-    paragraphs = [paragraph for own in by_text for paragraph in own]
+def _entries(texts: Sequence[str]) -> list[np.ndarray]:
+    """For each text, a cell for each of its distinct paragraphs that holds only that one.
+
+    A paragraph is read once, however many of the texts have it.
+    """
+    by_text = [set(map(str.strip, text.split("\n"))) - {""} for text in texts]
+    numbers: dict[str, int] = {}
+    uses = [numbers.setdefault(paragraph, len(numbers)) for own in by_text for paragraph in own]
+    paragraphs = list(numbers)
     entries = np.ones(len(paragraphs), _CELL)
     entries["length"] = list(map(len, paragraphs))
     entries["digest"] = [xxh64_intdigest(one.encode(), _SPARK_HASH_SEED) for one in paragraphs]
     entries["check"] = _check(entries["digest"])
     for part in slices(pa.array(paragraphs, pa.large_string())):
         entries["samples"][part] = _samples(paragraphs[part], entries["digest"][part])
-    return np.split(entries, offsets_of(list(map(len, by_text)))[1:-1])
+    return np.split(entries[uses], offsets_of(list(map(len, by_text)))[1:-1])
 
 
 def _samples(paragraphs: Sequence[str], digests: np.ndarray) -> np.ndarray:
     """Each paragraph's least shingle in several orders. One without words has only its digest."""
     shingles, counts = Words(paragraphs).flat_shingles(_SHINGLE_WORDS)
     worded, starts = counts > 0, offsets_of(counts)[:-1]
-    least = np.stack([mix(digests, seed) for seed in range(_SAMPLES)], axis=1)
-    for seed in range(_SAMPLES):
-        least[worded, seed] = np.minimum.reduceat(mix(shingles, seed), starts[worded])
+    least = digests[:, None] * _SAMPLE_ORDERS
+    for number, order in enumerate(_SAMPLE_ORDERS):
+        least[worded, number] = np.minimum.reduceat(shingles * order, starts[worded])
     # Half-precision floats keep the order, and tell the tiny minima of long texts apart.
-    return (least * 2.0**-49).astype(np.float16).view(np.uint16)
+    return (least * 2.0**-49).astype("<f2").view("<u8")
 
 
 def _spell(tables: np.ndarray) -> list[str]:
@@ -205,7 +213,7 @@ def _likeness(old_lengths: np.ndarray, sides: tuple, entries: np.ndarray) -> np.
     lengths = np.zeros((2, len(old_lengths)))
     least = np.full((*lengths.shape, _SAMPLES), np.iinfo(np.uint16).max, np.uint16)
     np.add.at(lengths, sides, np.abs(entries["length"]))
-    np.minimum.at(least, sides, entries["samples"])
+    np.minimum.at(least, sides, entries["samples"].copy().view("<u2"))
     (removed, added), jaccard = lengths, (least[0] == least[1]).mean(axis=1)
     reused = np.minimum((removed + added) * jaccard / (1 + jaccard), lengths.min(axis=0))
     in_both, in_either = old_lengths - removed + reused, old_lengths + added - reused
