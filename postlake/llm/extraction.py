@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.batches import streaming_function, strings
+from postlake.llm.batches import arrow_function, streaming_function, strings
 from postlake.llm.columns import attach, column, unused_name
 from postlake.llm.furniture import is_article, is_furniture, remove_furniture
 from postlake.llm.markup import HEADINGS, Element, Page, Text
-from postlake.llm.wrappers import Slot, Wrapper
+from postlake.llm.wrappers import Slot, Wrapper, wording_of
 from postlake.sources.scratch import materialize
 
 # Elements that are only ever a part of an article.
@@ -58,17 +58,18 @@ def extract_main_text(
     """
     url, html = column(url_column), column(html_column)
     host = F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
+    cohort, wording = unused_name(pages, "cohort"), unused_name(pages, "wording")
+    worded = pages.withColumn(wording, arrow_function(_wordings, "long")(html))
     large_hosts = materialize(
-        pages.groupBy(host.alias("host"))
-        .agg(F.ceil(F.count("*") / induction.cohort_pages).alias("cohorts"))
+        worded.groupBy(host.alias("host"))
+        .agg(F.ceil(F.count_distinct(wording) / induction.cohort_pages).alias("cohorts"))
         .where(F.col("cohorts") > 1)
     )
-    cohort = unused_name(pages, "cohort")
     dealt = attach(
-        pages,
+        worded,
         host,
         large_hosts,
-        lambda cohorts: {cohort: F.concat_ws("/", host, F.pmod(F.xxhash64(url, html), cohorts))},
+        lambda cohorts: {cohort: F.concat_ws("/", host, F.pmod(F.col(wording), cohorts))},
     )
 
     def extract(inputs: Iterator[list[pa.Array]]) -> Iterator[pa.Array]:
@@ -77,22 +78,30 @@ def extract_main_text(
 
     return (
         dealt.repartition(cohort)
-        .sortWithinPartitions(cohort, F.xxhash64(html))
+        .sortWithinPartitions(cohort, wording, F.xxhash64(html))
         .withColumn("text", streaming_function(extract, "string")(cohort, html))
-        .drop(cohort)
+        .drop(cohort, wording)
     )
 
 
 def main_texts(pages: Sequence[str], induction: Induction = Induction()) -> list[str]:
     """The article of each of some pages of one host."""
-    roots = {html: Page(html, skip=is_furniture).root for html in dict.fromkeys(pages)}
-    for root in roots.values():
-        remove_furniture(root)
+    roots = {html: _tree(html) for html in dict.fromkeys(pages)}
     reader = _Reader(Wrapper(roots.values()), induction)
     texts = {html: "\n".join(reader.article(root)) for html, root in roots.items()}
     return [texts[html] for html in pages]
 
 
+def _tree(html: str) -> Element:
+    root = Page(html, skip=is_furniture).root
+    remove_furniture(root)
+    return root
+
+
+def _wordings(pages: pa.Array) -> pa.Array:
+    return pa.array([wording_of(_tree(html)) for html in strings(pages)], pa.int64())
+
+
 def _cohorts(inputs: Iterator[list[pa.Array]], induction: Induction) -> Iterator[list[str]]:
     """The pages of each cohort in turn. One that is too large, as copies can make it, is cut."""
     rows = (row for names, pages in inputs for row in zip(strings(names), strings(pages)))

@@ -15,6 +15,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from operator import itemgetter
 
+from xxhash import xxh3_64_intdigest
+
 from postlake.llm.markup import Element, Text
 
 # An element's label, followed by the different shapes among its children.
@@ -45,7 +47,7 @@ class Wrapper:
         self._shapes: dict[Element, Shape] = {}
         seen = set()
         for root in roots:
-            content = tuple(text.value for text in root.texts())
+            content = wording_of(root)
             self._note_shapes(root)
             self._align(self.root, [root], counts=content not in seen)
             if content not in seen:
@@ -83,6 +85,12 @@ class Wrapper:
             self._align(slot.children[place], children, counts)
 
 
+def wording_of(root: Element) -> int:
+    """A 63-bit digest of a page's texts. Pages that agree in it are copies."""
+    wording = "\n".join(text.value for text in root.texts())
+    return xxh3_64_intdigest(wording.encode(errors="surrogatepass")) >> 1
+
+
 def label_of(element: Element) -> str:
     """What must agree for two elements to match: the tag and the first class or the id."""
     names = (element.attributes.get("class") or element.attributes.get("id") or "").split()

@@ -127,6 +127,16 @@ def test_a_large_host_is_spread_and_read_alike(spark):
     assert len({row.task for row in found}) >= 6
 
 
+@pytest.mark.parametrize("ending", ["", "<!-- {0} --><aside>Visitor {0}</aside>"], ids=range(2))
+def test_copies_do_not_take_the_partners_of_other_pages(spark, ending):
+    copied, *others = (site_page("unnamed", number) for number in range(101))
+    rows = [(f"http://a.example/{n}", markup) for n, (markup, _) in enumerate(others)]
+    expected = {url: article for (url, _), (_, article) in zip(rows, others)}
+    rows += [("http://a.example/copy", copied[0] + ending.format(n)) for n in range(6_000)]
+    found = dict(extract_main_text(pages(spark, rows)).select("url", "text").collect())
+    assert sum(found[url] != article for url, article in expected.items()) == 0
+
+
 def test_odd_rows_get_their_defined_results(spark):
     long = [prose(n, 10) for n in range(30_000)]
     cases = [
