@@ -1,38 +1,58 @@
 """The main text of web pages, found by comparing each page with others of its host.
 
-A host's pages are dealt into cohorts of a few dozen, and each cohort induces a wrapper from all its
-pages. So a page is shuffled and parsed once, and a host of any size spreads over the cluster.
+A host's different pages are dealt into cohorts of a few dozen, and each cohort induces one wrapper
+from all its pages. The articles are then joined back to the rows. So a page is extracted once
+however often it comes, and a host of any size spreads over the cluster.
+
+A page has three digests: ``page`` of its host and HTML, ``form`` of its host and its tree without
+furniture, and ``wording`` of that tree's texts alone. Pages of one form share their article. Pages
+of one wording are copies: they meet in one cohort and count once.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import groupby
+from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.batches import arrow_function, streaming_function, strings
+from postlake.llm.batches import (
+    SLICE_BYTES,
+    SLICE_ROWS,
+    arrow_schema,
+    slices,
+    streaming_function,
+    table_of,
+)
 from postlake.llm.columns import attach, column, unused_name
 from postlake.llm.furniture import is_article, is_furniture, remove_furniture
 from postlake.llm.markup import HEADINGS, Element, Page, Text
-from postlake.llm.wrappers import Slot, Wrapper, wording_of
+from postlake.llm.packing import pack_text, tree_json, unpack_text, unpack_tree
+from postlake.llm.wrappers import Alignment, Slot, Wrapper, wording_of
 from postlake.sources.scratch import materialize
 
 # Elements that are only ever a part of an article.
 _PARTS = frozenset("blockquote dd details dl figure li ol section table tbody thead tr ul".split())
 # What template text counts for when the article is sought: enough to decide if nothing varies.
 _TEMPLATE_WEIGHT = 0.01
+_DIGEST_BYTES = 16
+# How many digests a task remembers to skip repeats early. Any others go after the shuffle.
+_REMEMBERED = 1 << 18
 
 
 @dataclass(frozen=True)
 class Induction:
     """How wrappers are induced.
 
-    A cohort has about ``cohort_pages`` pages and ends early at ``cohort_characters``. A text is
+    A cohort has about ``cohort_pages`` different pages. If they pack into more bytes than
+    ``cohort_characters``, they wait in a temporary file, which changes no result. A text is
     template if it fills its slot on ``template_share`` of the different pages. Inside the article
     it must also do so on ``min_pages`` of them, or twice as many if the slot holds other texts too.
     """
@@ -56,39 +76,44 @@ def extract_main_text(
     Pages without a host are compared with each other; a page with no other to compare with has no
     template. Copies count once. Every row stays, with all its columns but one named ``text``.
     """
-    url, html = column(url_column), column(html_column)
+    url, html = column(url_column), F.coalesce(column(html_column), F.lit(""))
     host = F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
-    cohort, wording = unused_name(pages, "cohort"), unused_name(pages, "wording")
-    worded = pages.withColumn(wording, arrow_function(_wordings, "long")(html))
+    page = F.substring(F.unhex(F.sha2(F.concat_ws("/", host, html), 256)), 1, _DIGEST_BYTES)
+    sources = pages.select(page, host.cast("binary"), html.cast("binary"))
+    sources = sources.toDF("page", "host", "html")
+
+    # Pages are parsed once to be counted and once to be dealt, which spares storing their trees.
+    digests = materialize(
+        _map_rows(sources, _digests, "page binary, host binary, wording long, form binary")
+    )
     large_hosts = materialize(
-        worded.groupBy(host.alias("host"))
-        .agg(F.ceil(F.count_distinct(wording) / induction.cohort_pages).alias("cohorts"))
+        digests.groupBy("host")
+        .agg(F.ceil(F.count_distinct("wording") / induction.cohort_pages).alias("cohorts"))
         .where(F.col("cohorts") > 1)
     )
     dealt = attach(
-        worded,
-        host,
+        _map_rows(sources, _packed_trees, "host binary, wording long, form binary, tree binary"),
+        F.col("host"),
         large_hosts,
-        lambda cohorts: {cohort: F.concat_ws("/", host, F.pmod(F.col(wording), cohorts))},
+        lambda cohorts: {"cohort": F.pmod("wording", F.coalesce(cohorts, F.lit(1)))},
     )
-
-    def extract(inputs: Iterator[list[pa.Array]]) -> Iterator[pa.Array]:
-        for members in _cohorts(inputs, induction):
-            yield pa.array(main_texts(members, induction), pa.string())
-
-    return (
-        dealt.repartition(cohort)
-        .sortWithinPartitions(cohort, wording, F.xxhash64(html))
-        .withColumn("text", streaming_function(extract, "string")(cohort, html))
-        .drop(cohort, wording)
+    articles = _map_rows(
+        dealt.select("host", "cohort", "form", "tree")
+        .repartition("host", "cohort")
+        .sortWithinPartitions("host", "cohort", "form"),
+        lambda rows: _packed_articles(rows, induction),
+        "form binary, article binary",
     )
 
+    form, unpacked = unused_name(pages, "form"), streaming_function(_unpacked, "string")
+    formed = attach(pages, page, digests.select("page", "form").distinct(), lambda own: {form: own})
+    return attach(formed, F.col(form), articles, lambda own: {"text": unpacked(own)}).drop(form)
+
 
 def main_texts(pages: Sequence[str], induction: Induction = Induction()) -> list[str]:
     """The article of each of some pages of one host."""
     roots = {html: _tree(html) for html in dict.fromkeys(pages)}
-    reader = _Reader(Wrapper(roots.values()), induction)
-    texts = {html: "\n".join(reader.article(root)) for html, root in roots.items()}
+    texts = dict(zip(roots, _articles(roots.values, induction)))
     return [texts[html] for html in pages]
 
 
@@ -98,36 +123,115 @@ def _tree(html: str) -> Element:
     return root
 
 
-def _wordings(pages: pa.Array) -> pa.Array:
-    return pa.array([wording_of(_tree(html)) for html in strings(pages)], pa.int64())
+def _articles(roots: Callable[[], Iterable[Element]], induction: Induction) -> Iterator[str]:
+    """The article of each tree. They are gone through three times: to align, weigh and read."""
+    alignments = Wrapper(roots()).alignments
+    reader = _Reader(zip(roots(), alignments), induction)
+    for root, alignment in zip(roots(), alignments):
+        yield "\n".join(reader.article(root, alignment))
+
+
+def _parsed(sources: Iterable[tuple]) -> Iterator[tuple]:
+    for page, host, html in _with_fewer_repeats(sources):
+        root = _tree(html.decode(errors="replace"))
+        tree = tree_json(root)
+        form = sha256(host + b"/" + tree.encode()).digest()[:_DIGEST_BYTES]
+        yield form, page, host, wording_of(root), tree
+
+
+def _digests(sources: Iterable[tuple]) -> Iterator[tuple]:
+    for form, page, host, wording, _ in _parsed(sources):
+        yield page, host, wording, form
+
+
+def _packed_trees(sources: Iterable[tuple]) -> Iterator[tuple]:
+    for form, _, host, wording, tree in _with_fewer_repeats(_parsed(sources)):
+        yield host, wording, form, pack_text(tree)
 
 
-def _cohorts(inputs: Iterator[list[pa.Array]], induction: Induction) -> Iterator[list[str]]:
-    """The pages of each cohort in turn. One that is too large, as copies can make it, is cut."""
-    rows = (row for names, pages in inputs for row in zip(strings(names), strings(pages)))
-    for _, cohort in groupby(rows, key=lambda row: row[0]):
-        held, characters = [], 0
-        for _, html in cohort:
-            if len(held) >= 4 * induction.cohort_pages or characters >= induction.cohort_characters:
-                yield held
-                held, characters = [], 0
-            held.append(html)
-            characters += len(html)
+def _with_fewer_repeats(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Skip the rows whose first value is remembered from an earlier row."""
+    seen = set()
+    for row in rows:
+        if row[0] not in seen:
+            if len(seen) >= _REMEMBERED:
+                seen.clear()
+            seen.add(row[0])
+            yield row
+
+
+def _packed_articles(rows: Iterable[tuple], induction: Induction) -> Iterator[tuple]:
+    """Each form once with its article, from sorted rows of host, cohort, form and tree."""
+    for _, cohort in groupby(rows, key=itemgetter(0, 1)):
+        yield from _read_cohort(map(itemgetter(2, 3), cohort), induction)
+
+
+def _read_cohort(trees: Iterable[tuple[bytes, bytes]], induction: Induction) -> Iterator[tuple]:
+    with SpooledTemporaryFile(induction.cohort_characters) as held:
+        sizes = {}
+        for form, tree in trees:
+            if form not in sizes:
+                sizes[form] = held.write(tree)
+
+        def roots() -> Iterator[Element]:
+            held.seek(0)
+            for size in sizes.values():
+                yield unpack_tree(held.read(size))
+
+        yield from zip(sizes, map(pack_text, _articles(roots, induction)))
+
+
+def _unpacked(inputs: Iterator[list[pa.Array]]) -> Iterator[pa.Array]:
+    for (packed,) in inputs:
+        for rows in _batched((unpack_text(own),) for own in packed.to_pylist()):
+            yield pa.array([text for (text,) in rows], pa.string())
+
+
+def _map_rows(
+    rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Turn each task's rows into others. On both sides, the last column is the long one."""
+    fields = arrow_schema(schema)
+
+    def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[part] for batch in batches for part in slices(batch.columns[-1]))
+        inputs = (row for part in parts for row in zip(*part.to_pydict().values()))
+        for results in _batched(compute(inputs)):
+            yield from table_of(results, fields).to_batches()
+
+    return rows.mapInArrow(compute_batches, schema)
+
+
+def _batched(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Rows in lists of about a slice, by the length of their last value."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1])
+        if len(held) >= SLICE_ROWS or size >= SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
         yield held
 
 
 class _Reader:
     """Reads the pages of a wrapper."""
 
-    def __init__(self, wrapper: Wrapper, induction: Induction):
-        self._slots, self._induction = wrapper.slots, induction
+    def __init__(self, pages: Iterable[tuple[Element, Alignment]], induction: Induction):
+        self._induction = induction
+        # The slots of the page at hand.
+        self._slots: dict[Element, Slot] = {}
         # Characters of prose right inside a slot or its innermost blocks, over all pages.
         self._varying: Counter[Slot] = Counter()
         self._constant: Counter[Slot] = Counter()
-        for root in wrapper.distinct_roots:
-            self._weigh(root, root)
+        for root, alignment in pages:
+            if not alignment.is_copy:
+                self._slots = alignment.slots_of(root)
+                self._weigh(root, root)
 
-    def article(self, root: Element) -> Iterator[str]:
+    def article(self, root: Element, alignment: Alignment) -> Iterator[str]:
+        self._slots = alignment.slots_of(root)
         path = max(_container_paths([root]), key=lambda own: self._promise(own[-1]))
         core = self._slots[path[-1]]
         while len(path) > 1 and _belongs_to_parent(path):
@@ -148,7 +252,7 @@ class _Reader:
                 self._varying[container] += len(child.value) - child.linked
 
     def _is_constant(self, slot: Slot, text: Text) -> bool:
-        return slot.texts[text.value] >= max(2, self._induction.template_share * slot.pages)
+        return slot.pages_with(text.value) >= max(2, self._induction.template_share * slot.pages)
 
     def _promise(self, element: Element) -> tuple[float, int]:
         """Its slot's prose per page, discounted where few pages have it; then its own prose."""
@@ -175,7 +279,7 @@ class _Reader:
     def _is_template(self, slot: Slot, text: str, compared_pages: int) -> bool:
         least = self._induction.min_pages * (1 if len(slot.texts) == 1 else 2)
         share = self._induction.template_share * compared_pages
-        return compared_pages > 0 and slot.texts[text] >= max(least, share)
+        return compared_pages > 0 and slot.pages_with(text) >= max(least, share)
 
 
 def _container_paths(path: list[Element]) -> Iterator[list[Element]]:

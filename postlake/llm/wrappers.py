@@ -33,26 +33,41 @@ class Slot:
     label: str
     children: list[Slot] = field(default_factory=list)
     pages: int = 0
-    texts: Counter[str] = field(default_factory=Counter)
+    # By the hash of each text, so that a wrapper does not hold its pages' prose.
+    texts: Counter[int] = field(default_factory=Counter)
+
+    def pages_with(self, text: str) -> int:
+        return self.texts[hash(text)]
+
+
+@dataclass(frozen=True)
+class Alignment:
+    """The slots of a page's elements in page order, and whether it repeats an earlier page."""
+
+    slots: list[Slot]
+    is_copy: bool
+
+    def slots_of(self, root: Element) -> dict[Element, Slot]:
+        return dict(zip(_in_order(root), self.slots, strict=True))
 
 
 class Wrapper:
-    """The wrapper of some pages. ``slots`` has the slot of each of their elements."""
+    """The wrapper of some pages, with their ``alignments``. It holds one page's tree at a time."""
 
     def __init__(self, roots: Iterable[Element]):
         self.root = Slot("body")
-        self.slots: dict[Element, Slot] = {}
-        # Copies of a page are aligned like any other, but must not make its content look constant.
-        self.distinct_roots: list[Element] = []
+        self.alignments: list[Alignment] = []
+        self._slots: dict[Element, Slot] = {}
         self._shapes: dict[Element, Shape] = {}
         seen = set()
         for root in roots:
-            content = wording_of(root)
+            # Copies are aligned like any other page, but must not make its content look constant.
+            is_copy = (wording := wording_of(root)) in seen
+            seen.add(wording)
             self._note_shapes(root)
-            self._align(self.root, [root], counts=content not in seen)
-            if content not in seen:
-                seen.add(content)
-                self.distinct_roots.append(root)
+            self._align(self.root, [root], counts=not is_copy)
+            self.alignments.append(Alignment(list(map(self._slots.pop, _in_order(root))), is_copy))
+            self._shapes.clear()
 
     def _note_shapes(self, element: Element) -> Shape:
         inner = dict.fromkeys(map(self._note_shapes, element.elements()))
@@ -64,10 +79,10 @@ class Wrapper:
         by_shape: dict[Shape, list[Element]] = defaultdict(list)
         texts = set()
         for element in elements:
-            self.slots[element] = slot
+            self._slots[element] = slot
             for child in element.children:
                 if isinstance(child, Text):
-                    texts.add(child.value)
+                    texts.add(hash(child.value))
                 else:
                     by_shape[self._shapes[child]].append(child)
         if counts:
@@ -85,6 +100,12 @@ class Wrapper:
             self._align(slot.children[place], children, counts)
 
 
+def _in_order(element: Element) -> Iterator[Element]:
+    yield element
+    for child in element.elements():
+        yield from _in_order(child)
+
+
 def wording_of(root: Element) -> int:
     """A 63-bit digest of a page's texts. Pages that agree in it are copies."""
     wording = "\n".join(text.value for text in root.texts())

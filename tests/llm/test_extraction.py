@@ -1,5 +1,6 @@
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -137,6 +138,27 @@ def test_copies_do_not_take_the_partners_of_other_pages(spark, ending):
     assert sum(found[url] != article for url, article in expected.items()) == 0
 
 
+def test_every_repeat_of_a_page_gets_its_article(spark):
+    made = [site_page("unnamed", number) for number in range(20)]
+    rows = [(f"http://a.example/{n}", markup) for n, (markup, _) in enumerate(made)]
+    expected = {url: article for (url, _), (_, article) in zip(rows, made)}
+    # Alone on another host, the same page has no template however often it comes.
+    lone = ("http://b.example/", made[0][0])
+    expected[lone[0]] = main_texts([lone[1]])[0]
+    rows += [rows[0]] * 4_999 + [lone] * 5
+    found = extract_main_text(pages(spark, rows)).select("url", "text").collect()
+    assert Counter(row.url for row in found) == Counter(url for url, _ in rows)
+    assert sum(row.text != expected[row.url] for row in found) == 0
+
+
+def test_a_cohort_that_outgrows_its_memory_keeps_one_wrapper(spark):
+    articles = dict(site_page("unnamed", number) for number in range(12))
+    rows = pages(spark, [("http://a.example/", markup) for markup in articles])
+    found = extract_main_text(rows, Induction(cohort_characters=1_000)).collect()
+    assert len(found) == len(articles)
+    assert sum(row.text != articles[row.html] for row in found) == 0
+
+
 def test_odd_rows_get_their_defined_results(spark):
     long = [prose(n, 10) for n in range(30_000)]
     cases = [
