@@ -3,17 +3,19 @@
 Each poster draws a few of their tags by weighted MinHash, so that similar posters tend to draw the
 same, and those who drew a tag form its audience (Das and others, "Google News personalization:
 scalable online collaborative filtering", 2007). An audience ranks all the tags of all its members
-and nominates for each the best that they lack. So every use of a tag counts, and the work is in
-proportion to the uses: posters meet neither each other nor all tags.
+and nominates for each the best that they lack. Nominees are scored over all of a poster's
+audiences, which nominate more until no other tag could win (Fagin and others, "Optimal aggregation
+algorithms for middleware", 2001). So every use of a tag counts and the best tags are exact, while
+posters never meet each other and meet only as many tags as it takes to be sure.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.posts import known_poster
-from postlake.operators.combining import look_up
+from postlake.operators.combining import look_up, stack
 from postlake.operators.ranking import first_places
 from postlake.operators.sequences import split_in_order, with_neighbours
 from postlake.plans.tags import with_tags
@@ -25,7 +27,7 @@ AUDIENCE_DOUBT = 100
 # The audience of all posters. No tag is empty.
 EVERYONE = ""
 
-_MEMBER = ["poster_name", "audience", "share", "tags_used"]
+_MEMBER = ["poster_name", "audience"]
 
 
 def suggest_tags(posts: DataFrame, suggestions: int = 5, draws: int = 16) -> DataFrame:
@@ -43,13 +45,28 @@ def suggest_tags(posts: DataFrame, suggestions: int = 5, draws: int = 16) -> Dat
     audience_uses = uses.join(members, "poster_name")
     rankings = steps.store(_rankings(audience_uses, steps))
 
-    used = audience_uses.join(rankings, ["audience", "tag"])
-    nominated = _first_gaps(used, members, suggestions).join(rankings, ["audience", "position"])
-    scored = _scores(nominated, members, rankings, totals["uses"])
-    order = [F.round("score", 12).desc(), "tag"]
-    best = first_places(scored, ["poster_name"], order, suggestions, "tag_place")
-    steps.keep_only(uses, members, rankings)
-    return best.select("poster_name", "tag_place", "tag")
+    used = steps.store(
+        audience_uses.join(rankings, ["audience", "tag"]).select(*_MEMBER, "tags_used", "position")
+    )
+    pending = steps.store(_weighted(members, rankings, totals["uses"]))
+    order, depth, passes = [F.desc("score"), "tag"], 2 * max(suggestions, 1), []
+    while True:
+        steps.keep_only(rankings, used, pending, *passes)
+        gaps = _first_gaps(used, pending, depth)
+        nominated = steps.store(look_up(gaps, rankings, "audience", "position"))
+        scored = _scores(nominated, pending, rankings)
+        best = first_places(scored, ["poster_name"], order, suggestions, "tag_place")
+        best, counts = steps.store_measuring(
+            _with_settled(best, nominated.where(F.col("gap") == depth), pending),
+            unsettled=F.count_if(~F.col("settled")),
+        )
+        passes.append(best)
+        if not counts["unsettled"]:
+            break
+        pending = steps.store(pending.join(best.where(~F.col("settled")), "poster_name", "semi"))
+        depth *= 4
+    steps.keep_only(*passes)
+    return stack(passes).where("settled").select("poster_name", "tag_place", "tag")
 
 
 def _memberships(uses: DataFrame, draws: int) -> DataFrame:
@@ -84,40 +101,67 @@ def _rankings(audience_uses: DataFrame, steps: Steps) -> DataFrame:
     return look_up(ranked.select(*usage.columns, "position"), wholes, "audience")
 
 
-def _scores(
-    nominated: DataFrame, members: DataFrame, rankings: DataFrame, all_uses: int
-) -> DataFrame:
-    """A tag's ``score`` is its share of what the others in a poster's audiences use.
+def _weighted(members: DataFrame, rankings: DataFrame, all_uses: int) -> DataFrame:
+    """The ``weight`` that one use of a tag in an audience has for a member.
 
-    Whatever weight those audiences lose for being thin goes to the tag's share of all uses.
+    A tag's score is its share of what the others in a poster's audiences use. Whatever weight those
+    audiences lose for being thin goes to the tag's share of all uses.
     """
     per_use = F.col("share") / (F.col("whole") - F.col("tags_used") + AUDIENCE_DOUBT)
-    doubts = (
-        look_up(members, rankings.where(F.col("position") == 1), "audience")
+    doubt = F.sum(AUDIENCE_DOUBT * per_use).over(Window.partitionBy("poster_name"))
+    weight = F.when(F.col("audience") == EVERYONE, doubt / all_uses).otherwise(per_use)
+    wholes = rankings.where(F.col("position") == 1)
+    return look_up(members, wholes, "audience").select(*_MEMBER, weight.alias("weight"))
+
+
+def _score() -> Column:
+    return F.round(F.sum(F.col("count") * F.col("weight")), 12)
+
+
+def _scores(nominated: DataFrame, members: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Each nominee's ``score`` over all of the poster's audiences, whichever nominated it."""
+    asked = nominated.select("poster_name", "tag").distinct().join(members, "poster_name")
+    counted = look_up(asked, rankings, "audience", "tag")
+    return counted.groupBy("poster_name", "tag").agg(_score().alias("score"))
+
+
+def _with_settled(best: DataFrame, last_nominees: DataFrame, members: DataFrame) -> DataFrame:
+    """Add whether a poster is ``settled``: their best tags beat any that was not nominated.
+
+    In no audience is such a tag used more than the last nominee. If it ties with all of those, its
+    name comes after that of everyone's last. An audience that has run out has no last nominee.
+    """
+    bounds = (
+        last_nominees.join(members, _MEMBER)
         .groupBy("poster_name")
-        .agg(F.sum(AUDIENCE_DOUBT * per_use).alias("doubt"))
-    )
-    return (
-        nominated.groupBy("poster_name", "tag", "posters")
-        .agg(F.sum(F.col("count") * per_use).alias("score"))
-        .join(doubts, "poster_name")
-        .withColumn("score", F.col("score") + F.col("doubt") * F.col("posters") / all_uses)
+        .agg(
+            _score().alias("bound"),
+            F.max(F.when(F.col("audience") == EVERYONE, F.col("tag"))).alias("last_tag"),
+        )
     )
+    score, bound, last_tag = F.col("score"), F.col("bound"), F.col("last_tag")
+    wins = last_tag.isNull() | (score > bound) | ((score == bound) & (F.col("tag") <= last_tag))
+    settled = F.bool_and(wins).over(Window.partitionBy("poster_name"))
+    return best.join(bounds, "poster_name", "left").withColumn("settled", settled)
 
 
 def _first_gaps(used: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """The first positions in each of a poster's audiences whose tags they have not used.
 
     Those lie at the top or closely after a used one, and no further down than the poster has tags.
+    Used positions are taken in blocks of ``count``, so that each does not list that many others.
     """
     position = F.col("position")
-    gaps = (
+    taken = (
         used.where(position <= F.col("tags_used") + count)
+        .join(members, _MEMBER, "semi")
         .select(*_MEMBER, position)
-        .union(members.select(*_MEMBER, F.lit(0)))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy(*_MEMBER, (position + F.col("step")).alias("position"))
-        .agg(F.min("step").alias("step"))
-        .where(F.col("step") > 0)
     )
-    return first_places(gaps, ["poster_name", "audience"], [position], count, "gap")
+    gaps = (
+        taken.union(members.select(*_MEMBER, F.lit(0)))
+        .withColumn("position", position - position % count)
+        .distinct()
+        .withColumn("position", F.explode(F.sequence(position + 1, position + 2 * count)))
+        .subtract(taken)
+    )
+    return first_places(gaps, _MEMBER, [position], count, "gap")

@@ -14,7 +14,7 @@ from postlake.models import queries
 from postlake.models.categories import predict_categories
 from postlake.models.followers import predict_log_followers
 from postlake.models.regions import learn_regions
-from postlake.models.suggestions import suggest_tags
+from postlake.models.suggestions import AUDIENCE_DOUBT, _memberships, suggest_tags
 from postlake.models.themes import theme_mixes
 from postlake.operators.cleaning import clean_posts
 from postlake.sources.tables import read_table
@@ -191,6 +191,35 @@ def test_a_poster_with_many_evenly_used_tags_gets_personal_suggestions(spark):
     assert len(tags) == 5 and all(tag.startswith("rare20") for tag in tags)
 
 
+def best_of_all_tags(spark, uses):
+    """Each poster's five best tags, by scoring every tag. ``uses`` counts by poster and tag."""
+    posters, tags_of = Counter(tag for _, tag in uses), defaultdict(set)
+    for poster, tag in uses:
+        tags_of[poster].add(tag)
+    rows = [(poster, tag, posts, posters[tag]) for (poster, tag), posts in uses.items()]
+    table = spark.createDataFrame(rows, "poster_name string, tag string, posts long, posters long")
+    shares, counts = defaultdict(dict), defaultdict(Counter)
+    for member in _memberships(table, 16).collect():
+        shares[member.poster_name][member.audience] = member.share
+        counts[member.audience].update(tags_of[member.poster_name])
+    for poster, own in tags_of.items():
+        scores, doubt = Counter(), 0
+        for audience, share in shares[poster].items():
+            per_use = share / (counts[audience].total() - len(own) + AUDIENCE_DOUBT)
+            scores.update({tag: count * per_use for tag, count in counts[audience].items()})
+            doubt += AUDIENCE_DOUBT * per_use
+        scores.update({tag: doubt * count / len(uses) for tag, count in posters.items()})
+        ranked = sorted((-round(scores[tag], 12), tag) for tag in posters.keys() - own)
+        yield from ((poster, place, tag) for place, (_, tag) in enumerate(ranked[:5], 1))
+
+
+def test_suggestions_are_the_best_of_all_tags_over_all_audiences(spark):
+    random = Random(4)
+    uses = Counter((f"p{n}", f"t{tag}") for n in range(80) for tag in random.sample(range(150), 15))
+    posts = spark.createDataFrame(list(uses), "poster_name string, tag_list string")
+    assert_same_rows(suggest_tags(posts), list(best_of_all_tags(spark, uses)))
+
+
 def test_each_post_has_a_mix_of_themes_that_refine_the_categories(spark, data_dir):
     statement = "SELECT ind, max(category) FROM cleaned_posts WHERE ind IS NOT NULL GROUP BY ind"
     categories = dict(sql_rows(data_dir, statement))
