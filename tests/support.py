@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from postlake.crosscheck import with_common_tables
 from postlake.entities import ENTITIES
+from postlake.sources.scratch import Steps
 from postlake.sources.tables import SCHEMAS
 
 Rows = DataFrame | Iterable[Sequence]
@@ -197,6 +198,31 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(compute: Callable[[], DataFrame]) -> int:
+    """How many rows a result, and all the steps stored for it, send through shuffles."""
+    counts, store = [], Steps.store
+
+    def within(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return within(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return within(plan.plan())
+        own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = sum(within(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
+        counts.append(within(execution.executedPlan()))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Steps, "store", lambda steps, rows: store(steps, counted(rows)))
+        counted(compute())
+    return sum(counts)
+
+
 def _counted(rows: Rows) -> Counter:
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(map(_comparable, row)) for row in listed)
