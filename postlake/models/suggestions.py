@@ -2,21 +2,27 @@
 
 Each poster draws a few of their tags by weighted MinHash, so that similar posters tend to draw the
 same, and those who drew a tag form its audience (Das and others, "Google News personalization:
-scalable online collaborative filtering", 2007). An audience ranks all the tags of all its members
-and nominates for each the best that they lack. Nominees are scored over all of a poster's
-audiences, which nominate more until no other tag could win (Fagin and others, "Optimal aggregation
-algorithms for middleware", 2001). So every use of a tag counts and the best tags are exact, while
-posters never meet each other and meet only as many tags as it takes to be sure.
+scalable online collaborative filtering", 2007). An audience ranks all the tags of all its members.
+The heads of a poster's rankings bound the score of every tag from both sides, and are read deeper
+until no tag beyond them could win (Fagin and others, "Optimal aggregation algorithms for
+middleware", 2001). Only the tags that the bounds leave in contention have their other counts looked
+up. So every use of a tag counts and the best tags are exact, while posters never meet each other
+and a head travels once per block of posters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.posts import known_poster
+from postlake.models.blocks import block_count, by_block
+from postlake.models.contenders import ALL_POSTERS, CONTENDERS, DIGITS, UNSETTLED, find_contenders
 from postlake.operators.combining import look_up, stack
 from postlake.operators.ranking import first_places
+from postlake.operators.salting import spread_join
 from postlake.operators.sequences import split_in_order, with_neighbours
 from postlake.plans.tags import with_tags
 from postlake.sources.scratch import Steps
@@ -26,6 +32,12 @@ POSTER_DOUBT = 8
 AUDIENCE_DOUBT = 100
 # The audience of all posters. No tag is empty.
 EVERYONE = ""
+# How far rankings are read at first for each suggestion, and how many times further in each pass.
+FIRST_DEPTH = 16
+DEEPENING = 8
+# No task holds a longer head. Posters who need more are joined to their whole rankings instead.
+LONGEST_HEAD = 50_000
+TAGS_PER_BLOCK = 8_000_000
 
 _MEMBER = ["poster_name", "audience"]
 
@@ -40,33 +52,30 @@ def suggest_tags(posts: DataFrame, suggestions: int = 5, draws: int = 16) -> Dat
         with_tags(own_posts).groupBy("poster_name", "tag").agg(F.count("*").alias("posts")),
         uses=F.count("*"),
     )
-    uses = steps.store(look_up(uses, uses.groupBy("tag").agg(F.count("*").alias("posters")), "tag"))
-    members = steps.store(_memberships(uses, draws))
-    audience_uses = uses.join(members, "poster_name")
-    rankings = steps.store(_rankings(audience_uses, steps))
-
-    used = steps.store(
-        audience_uses.join(rankings, ["audience", "tag"]).select(*_MEMBER, "tags_used", "position")
+    tags = steps.store(_numbered_tags(uses))
+    uses = steps.store(look_up(uses, tags, "tag"))
+    audiences = tags.select(F.col("tag").alias("audience"), "number")
+    members = steps.store(
+        look_up(_memberships(uses, draws), audiences, "audience", how="left")
+        .withColumn("audience", F.coalesce("number", F.lit(ALL_POSTERS)))
+        .drop("number")
     )
-    pending = steps.store(_weighted(members, rankings, totals["uses"]))
-    order, depth, passes = [F.desc("score"), "tag"], 2 * max(suggestions, 1), []
-    while True:
-        steps.keep_only(rankings, used, pending, *passes)
-        gaps = _first_gaps(used, pending, depth)
-        nominated = steps.store(look_up(gaps, rankings, "audience", "position"))
-        scored = _scores(nominated, pending, rankings)
-        best = first_places(scored, ["poster_name"], order, suggestions, "tag_place")
-        best, counts = steps.store_measuring(
-            _with_settled(best, nominated.where(F.col("gap") == depth), pending),
-            unsettled=F.count_if(~F.col("settled")),
-        )
-        passes.append(best)
-        if not counts["unsettled"]:
-            break
-        pending = steps.store(pending.join(best.where(~F.col("settled")), "poster_name", "semi"))
-        depth *= 4
-    steps.keep_only(*passes)
-    return stack(passes).where("settled").select("poster_name", "tag_place", "tag")
+    uses = uses.select("poster_name", F.col("number").alias("tag"), "posters")
+    rankings = steps.store(_rankings(uses.join(members, "poster_name"), steps))
+
+    posters = _posters(uses, _weighted(members, rankings, totals["uses"]))
+    contenders = stack(_contenders(posters, rankings, max(suggestions, 1), steps))
+    order = [F.desc("score"), "tag"]
+    scores = _scores(contenders, rankings)
+    best = first_places(scores, ["poster_name"], order, suggestions, "tag_place")
+    named = look_up(best.withColumnRenamed("tag", "number"), tags, "number")
+    return steps.advance(named.select("poster_name", "tag_place", "tag"))
+
+
+def _numbered_tags(uses: DataFrame) -> DataFrame:
+    """Each ``tag`` with its ``posters`` and a ``number``, which sorts like it and is shorter."""
+    counted = uses.groupBy("tag").agg(F.count("*").alias("posters"))
+    return counted.orderBy("tag").withColumn("number", F.monotonically_increasing_id())
 
 
 def _memberships(uses: DataFrame, draws: int) -> DataFrame:
@@ -109,59 +118,81 @@ def _weighted(members: DataFrame, rankings: DataFrame, all_uses: int) -> DataFra
     """
     per_use = F.col("share") / (F.col("whole") - F.col("tags_used") + AUDIENCE_DOUBT)
     doubt = F.sum(AUDIENCE_DOUBT * per_use).over(Window.partitionBy("poster_name"))
-    weight = F.when(F.col("audience") == EVERYONE, doubt / all_uses).otherwise(per_use)
+    weight = F.when(F.col("audience") == ALL_POSTERS, doubt / all_uses).otherwise(per_use)
     wholes = rankings.where(F.col("position") == 1)
     return look_up(members, wholes, "audience").select(*_MEMBER, weight.alias("weight"))
 
 
-def _score() -> Column:
-    return F.round(F.sum(F.col("count") * F.col("weight")), 12)
-
-
-def _scores(nominated: DataFrame, members: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Each nominee's ``score`` over all of the poster's audiences, whichever nominated it."""
-    asked = nominated.select("poster_name", "tag").distinct().join(members, "poster_name")
-    counted = look_up(asked, rankings, "audience", "tag")
-    return counted.groupBy("poster_name", "tag").agg(_score().alias("score"))
+def _posters(uses: DataFrame, members: DataFrame) -> DataFrame:
+    """Each poster's ``used`` tags and weighted ``audiences``, that of all posters first."""
+    audiences = F.sort_array(F.collect_list(F.struct("audience", "weight"))).alias("audiences")
+    used = uses.groupBy("poster_name").agg(F.collect_list("tag").alias("used"))
+    return members.groupBy("poster_name").agg(audiences).join(used, "poster_name")
 
 
-def _with_settled(best: DataFrame, last_nominees: DataFrame, members: DataFrame) -> DataFrame:
-    """Add whether a poster is ``settled``: their best tags beat any that was not nominated.
-
-    In no audience is such a tag used more than the last nominee. If it ties with all of those, its
-    name comes after that of everyone's last. An audience that has run out has no last nominee.
-    """
-    bounds = (
-        last_nominees.join(members, _MEMBER)
-        .groupBy("poster_name")
-        .agg(
-            _score().alias("bound"),
-            F.max(F.when(F.col("audience") == EVERYONE, F.col("tag"))).alias("last_tag"),
+def _contenders(
+    posters: DataFrame, rankings: DataFrame, places: int, steps: Steps
+) -> Iterator[DataFrame]:
+    """For each depth that the rankings are read to, the contenders of the posters settled there."""
+    depth, is_unsettled = FIRST_DEPTH * places, F.col("tag") == UNSETTLED
+    while depth <= LONGEST_HEAD:
+        posters, sizes = steps.store_measuring(
+            posters, tags=F.sum(F.size("audiences").cast("bigint") * depth + F.size("used"))
         )
+        blocks = block_count(posters.sparkSession, sizes["tags"] or 0, TAGS_PER_BLOCK)
+        found, counts = steps.store_measuring(
+            _read_heads(posters, rankings, places, depth, blocks, steps),
+            unsettled=F.count_if(is_unsettled),
+        )
+        yield found.where(~is_unsettled)
+        if not counts["unsettled"]:
+            return
+        posters = posters.join(found.where(is_unsettled), "poster_name", "semi")
+        depth *= DEEPENING
+    yield _all_unused(posters, rankings, steps)
+
+
+def _read_heads(
+    posters: DataFrame, rankings: DataFrame, places: int, depth: int, blocks: int, steps: Steps
+) -> DataFrame:
+    """Deal posters into blocks, and find their contenders in the heads that each block needs."""
+    dealt = posters.withColumn("block", F.pmod(F.hash("poster_name"), F.lit(blocks)))
+    wanted = steps.store(
+        dealt.select("block", F.explode("audiences.audience").alias("audience")).distinct()
+    )
+    heads = (
+        rankings.where(F.col("position") <= depth)
+        .join(wanted, "audience", "semi")
+        .groupBy("audience")
+        .agg(F.collect_list(F.struct("tag", "count", "posters")).alias("head"))
+        .select("audience", "head.tag", "head.count", "head.posters")
+    )
+    return (
+        by_block(dealt, blocks)
+        .cogroup(by_block(wanted.join(heads, "audience"), blocks))
+        .applyInArrow(lambda own, heads: find_contenders(own, heads, places, depth), CONTENDERS)
     )
-    score, bound, last_tag = F.col("score"), F.col("bound"), F.col("last_tag")
-    wins = last_tag.isNull() | (score > bound) | ((score == bound) & (F.col("tag") <= last_tag))
-    settled = F.bool_and(wins).over(Window.partitionBy("poster_name"))
-    return best.join(bounds, "poster_name", "left").withColumn("settled", settled)
-
 
-def _first_gaps(used: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """The first positions in each of a poster's audiences whose tags they have not used.
 
-    Those lie at the top or closely after a used one, and no further down than the poster has tags.
-    Used positions are taken in blocks of ``count``, so that each does not list that many others.
-    """
-    position = F.col("position")
-    taken = (
-        used.where(position <= F.col("tags_used") + count)
-        .join(members, _MEMBER, "semi")
-        .select(*_MEMBER, position)
+def _all_unused(posters: DataFrame, rankings: DataFrame, steps: Steps) -> DataFrame:
+    """Every tag that a poster lacks as a contender, with a known part for each of its audiences."""
+    members = posters.select("poster_name", F.inline("audiences"))
+    used = posters.select("poster_name", F.explode("used").alias("tag"))
+    return (
+        spread_join(rankings.select("audience", "tag", "count"), members, "audience", steps=steps)
+        .join(used, ["poster_name", "tag"], "anti")
+        .selectExpr("poster_name", "tag", f"{ALL_POSTERS} AS audience", "count * weight AS weight")
     )
-    gaps = (
-        taken.union(members.select(*_MEMBER, F.lit(0)))
-        .withColumn("position", position - position % count)
-        .distinct()
-        .withColumn("position", F.explode(F.sequence(position + 1, position + 2 * count)))
-        .subtract(taken)
+
+
+def _scores(contenders: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Each contender's ``score``: the part known from the heads, and its uses beyond them."""
+    is_known = F.col("audience") == ALL_POSTERS
+    beyond = look_up(contenders.where(~is_known), rankings, "audience", "tag")
+    return (
+        contenders.where(is_known)
+        .select("poster_name", "tag", F.col("weight").alias("part"))
+        .union(beyond.select("poster_name", "tag", F.col("count") * F.col("weight")))
+        .groupBy("poster_name", "tag")
+        .agg(F.round(F.sum("part"), DIGITS).alias("score"))
     )
-    return first_places(gaps, _MEMBER, [position], count, "gap")
