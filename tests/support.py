@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from postlake.crosscheck import with_common_tables
 from postlake.entities import ENTITIES
-from postlake.sources.scratch import Steps
 from postlake.sources.tables import SCHEMAS
 
 Rows = DataFrame | Iterable[Sequence]
@@ -199,28 +199,41 @@ def rows_scanned(rows: DataFrame) -> int:
 
 
 def rows_shuffled(compute: Callable[[], DataFrame]) -> int:
-    """How many rows a result, and all the steps stored for it, send through shuffles."""
-    counts, store = [], Steps.store
-
-    def within(plan) -> int:
-        if plan.nodeName() == "AdaptiveSparkPlan":
-            return within(plan.executedPlan())
-        if plan.nodeName().endswith("QueryStage"):
-            return within(plan.plan())
-        own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
-        below = sum(within(children.apply(number)) for number in range(children.size()))
-        return below + (own.get().value() if own.isDefined() else 0)
-
-    def counted(rows: DataFrame) -> DataFrame:
-        execution = rows._jdf.queryExecution()
-        execution.toRdd().count()
-        counts.append(within(execution.executedPlan()))
-        return rows
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Steps, "store", lambda steps, rows: store(steps, counted(rows)))
-        counted(compute())
-    return sum(counts)
+    """How many rows a result, and all the steps taken for it, send through shuffles."""
+    tasks = _task_metrics(compute)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def bytes_moved(compute: Callable[[], DataFrame]) -> int:
+    """How many bytes a result, and all the steps taken for it, shuffle, spill and write."""
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for task in _task_metrics(compute)
+    )
+
+
+def _task_metrics(compute: Callable[[], DataFrame]) -> list[dict]:
+    """The metrics of every task behind a result, from an event log that is kept meanwhile."""
+    spark = SparkSession.active()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "measured", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            compute().write.format("noop").mode("append").save()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        lines = b"".join(file.read_bytes() for file in Path(folder).rglob("events_*")).splitlines()
+    return [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
 
 
 def _counted(rows: Rows) -> Counter:
