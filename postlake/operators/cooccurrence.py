tag_pair_affinity: count pairs on tag numbers, not texts

Symptom: tag_pair_affinity shuffled 136 MB for 0.03 GB of posts.
Evidence: Every use of a tag was shuffled to fetch its tag's count (15 MB) and its post's width (26 MB), and texts and counts then rode along in the tiles (43 MB) and pairs (29 MB).
Fix: Tiles and pairs hold tag numbers, and only frequent pairs are named. Numbers and the widths of wide posts come from stored tables, which Spark broadcasts only while they are small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 369 -> 349 s, shuffle 1.19 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.19 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 126 -> 101 MB; at 6 GB of input CPU 1018 -> 904 s, shuffle 6.36 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.24 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 313 -> 382 s, shuffle 1.19 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 126 -> 101 MB.

@@ -63,57 +63,85 @@ def frequent_pairs(
     """The pairs of tags that at least ``min_posts`` posts share, with their counts and lift.
 
     The result is exact, but four steps keep posts with very many tags from dominating the work.
-    Tags with too few posts go first. The ``min_posts - 1`` widest posts propose no pairs, since a
-    frequent pair also occurs in another post; their share is added from a note on each tag. The
-    other posts are cut into tiles of bounded size, which spread over the cluster. And equal tiles,
-    such as those of reposts, are counted and expanded once.
+    Tags with too few posts go first. Of the posts wider than a chunk, the ``min_posts - 1`` widest
+    propose no pairs, since a frequent pair also occurs in another post; their share is added from a
+    note on each tag. The other posts are cut into tiles of bounded size, which spread over the
+    cluster. And equal tiles, such as those of reposts, are counted and expanded once.
+
+    Tiles and pairs hold tags as numbers. Only the frequent pairs get their tags' texts and counts.
     """
     post_tags = materialize(post_tags)
     widths, measured = materialize_measuring(
         post_tags.groupBy("ind").agg(F.count("*").alias("width")), posts=F.count("*")
     )
-    widest = widths.orderBy(F.desc("width"), "ind").take(min(min_posts - 1, NOTE_BITS))
+    # The tables to look up are stored, so that Spark broadcasts them only if they are small.
+    wide = materialize(widths.where(F.col("width") > tags_per_chunk))
+    widest = wide.orderBy(F.desc("width"), "ind").take(min(min_posts - 1, NOTE_BITS))
     bits = (F.when(F.col("ind") == post.ind, 1 << place) for place, post in enumerate(widest))
     own_bit = F.coalesce(*bits, F.lit(0))
-
-    frequent_tags = (
+    frequent_tags = materialize(
         post_tags.groupBy("tag")
         .agg(F.count("*").alias("posts"), F.bit_or(own_bit).alias("note"))
         .where(F.col("posts") >= min_posts)
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = look_up(post_tags.where(own_bit == 0), frequent_tags, "tag")
-    # After a plain join on ind, Spark would see no need to shuffle a post's tiles apart.
-    tiles = _tiles(look_up(candidates, widths, "ind"), tags_per_chunk)
+
+    proposing = post_tags.where(F.col("ind").isNotNull() & (own_bit == 0))
+    candidates = look_up(proposing, frequent_tags, "tag")
+    tiles = _tiles(look_up(candidates, wide, "ind", how="left"), tags_per_chunk)
     pairs = (
         tiles.withColumn("a", F.explode("members"))
         .withColumn("b", F.explode("members"))
-        .where("a.tag < b.tag AND (one_chunk OR a.chunk != b.chunk)")
+        .where("a.node < b.node AND (one_chunk OR a.chunk != b.chunk)")
         .selectExpr(
-            "a.tag AS tag_a",
-            "b.tag AS tag_b",
-            "a.posts AS posts_a",
-            "b.posts AS posts_b",
+            "a.node AS node_a",
+            "b.node AS node_b",
             "bit_count(a.note & b.note) AS in_widest",
             "copies",
         )
-        .groupBy("tag_a", "tag_b", "posts_a", "posts_b")
+        .groupBy("node_a", "node_b")
         .agg((F.sum("copies") + F.max("in_widest")).alias("pair_posts"))
         .where(F.col("pair_posts") >= min_posts)
     )
     by_chance = F.col("posts_a").cast("double") * F.col("posts_b")
     lift = F.col("pair_posts") * float(measured["posts"]) / by_chance
-    return pairs.select("tag_a", "tag_b", "pair_posts", "posts_a", "posts_b", lift.alias("lift"))
+    return _named(pairs, frequent_tags).withColumn("lift", lift)
 
 
 def _tiles(candidates: DataFrame, tags_per_chunk: int) -> DataFrame:
-    """The ``members`` of each chunk of a post's tags and of each two, with their ``copies``."""
-    chunks, chunk, other = F.ceil(F.col("width") / tags_per_chunk), F.col("chunk"), F.col("other")
-    members = F.sort_array(F.collect_list(F.struct("tag", "posts", "note", "chunk")))
+    """The ``members`` of each chunk of a post's tags and of each two, with their ``copies``.
+
+    A post without a ``width`` is one chunk.
+    """
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = F.coalesce(F.ceil(F.col("width") / tags_per_chunk), F.lit(1))
+    chunk, other = F.col("chunk"), F.col("other")
+    members = F.sort_array(F.collect_list(F.struct("node", "note", "chunk")))
     return (
-        candidates.withColumn("chunk", F.pmod(F.xxhash64("tag"), chunks))
+        candidates.withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .groupBy("ind", F.least(chunk, other).alias("low"), F.greatest(chunk, other).alias("high"))
+        .withColumns({"low": F.least(chunk, other), "high": F.greatest(chunk, other)})
+        # A tile's members lie scattered, and as plain rows they are smaller than as partial lists.
+        .repartition(tasks, "ind", "low", "high")
+        .groupBy("ind", "low", "high")
         .agg(members.alias("members"))
         .groupBy("members", (F.col("low") == F.col("high")).alias("one_chunk"))
         .agg(F.count("*").alias("copies"))
+        # Tiles have few bytes for their pairs, so Spark would leave each task too many to expand.
+        .repartition(tasks, "members")
+    )
+
+
+def _named(pairs: DataFrame, tags: DataFrame) -> DataFrame:
+    """Pairs of nodes as pairs of tags in text order, with the number of posts of each."""
+    for end in ("a", "b"):
+        node = F.col("node").alias(f"node_{end}")
+        pairs = pairs.join(tags.select(node, F.struct("tag", "posts").alias(end)), f"node_{end}")
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    return pairs.select(
+        first["tag"].alias("tag_a"),
+        second["tag"].alias("tag_b"),
+        "pair_posts",
+        first["posts"].alias("posts_a"),
+        second["posts"].alias("posts_b"),
     )

@@ -12,7 +12,15 @@ from postlake.operators.communities import communities
 from postlake.operators.cooccurrence import TagGraph, frequent_pairs
 from postlake.operators.pagerank import pagerank
 from postlake.plans import queries
-from tests.support import assert_same_rows, dataset, sql_rows, table_rows, write_dataset
+from tests.support import (
+    assert_same_rows,
+    bytes_moved,
+    dataset,
+    settings,
+    sql_rows,
+    table_rows,
+    write_dataset,
+)
 
 USES = "ind bigint, tag string"
 
@@ -69,6 +77,25 @@ def test_copies_of_a_wide_post_are_expanded_once(spark):
     assert_same_rows(alike, [(copies, 1.0, width * (width - 1) // 2)])
 
 
+def test_the_texts_of_tags_do_not_travel_with_their_pairs(spark):
+    def moved(spelling):
+        uses = spark.range(40_000, numPartitions=1).selectExpr(
+            "id div 8 AS ind", "string(id % 8 * 30 + pmod(hash(id), 30)) AS tag"
+        )
+        return bytes_moved(lambda: frequent_pairs(uses.withColumn("tag", spelling), min_posts=3))
+
+    assert moved(F.sha2("tag", 256)) < 1.2 * moved(F.col("tag"))
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_pairs_are_in_byte_order_and_need_a_post_and_two_tags(spark, broadcast_limit):
+    tags = ["", "Z", "a", "é", "\uff5e", "🌿"]
+    uses = [(ind, tag) for ind in (1, 2, 3, None) for tag in [*tags, None]] + [(4, "lone")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        pairs = frequent_pairs(spark.createDataFrame(uses, USES), min_posts=3)
+        assert_same_rows(pairs, [(a, b, 3, 4, 4, 3 * 5 / 16) for a, b in combinations(tags, 2)])
+
+
 def test_scores_are_within_a_thousandth_of_the_solution(spark, data_dir):
     links = link_weights(data_dir)
     totals = total_weights(links)
