dedupe_posts: shuffle whole posts once instead of twice

Symptom: dedupe_posts shuffled 126 MB for 0.03 GB of posts.
Evidence: Whole rows were shuffled by all their columns to count copies (65 MB), and again by record number to choose a version (61 MB).
Fix: Rows are shuffled once by record number, and one sort serves both steps. A narrow count keeps the two-step route for hot record numbers, and for tables that are mostly repeats, so no task is crowded.
Effect: at 1 GB of input CPU 224 -> 215 s, shuffle 1.26 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 143 MB; at 6 GB of input CPU 586 -> 558 s, shuffle 7.53 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.79 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 252 -> 143 MB; with hot keys, at 1 GB of input CPU 224 -> 218 s, shuffle 1.34 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.30 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 218 -> 143 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.entities import LOCATIONS, POSTS, USERS, Entity
@@ -150,18 +150,55 @@ def one_per_record(rows: DataFrame) -> DataFrame:
 
     The version delivered most often wins and ties go to the greatest values, so the choice depends
     neither on row order nor on partitioning.
+
+    Rows are shuffled once, by record number. Those that would crowd a task that way have their
+    copies merged first, which takes a second shuffle but shares a record out over all tasks.
     """
     columns = [name for name in rows.columns if name != "ind"]
-    copies = rows.where(F.col("ind").isNotNull()).groupBy("ind", *columns).count()
-    return (
-        copies.groupBy("ind")
-        .agg(
-            F.max(F.struct("count", *columns)).alias("chosen"),
-            F.sum("count").alias("deliveries"),
-            F.count("*").alias("versions"),
+    numbered = rows.where(F.col("ind").isNotNull())
+    crowding = _crowding(numbered)
+
+    def choose(copies: DataFrame) -> DataFrame:
+        return (
+            copies.groupBy("ind")
+            .agg(
+                F.max(F.struct("count", *columns)).alias("chosen"),
+                F.sum("count").alias("deliveries"),
+                F.count("*").alias("versions"),
+            )
+            .select("ind", *(f"chosen.{name}" for name in columns), "deliveries", "versions")
         )
-        .select("ind", *(f"chosen.{name}" for name in columns), "deliveries", "versions")
+
+    # A window counts in the sort that the choice needs anyway; a grouping would add hash tables.
+    version = Window.partitionBy("ind", *columns).orderBy("ind")
+    all_copies = version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = (
+        numbered.where(~crowding)
+        .repartition("ind")
+        .withColumns({"count": F.count("*").over(all_copies), "copy": F.row_number().over(version)})
+        .where(F.col("copy") == 1)
     )
+    merged = numbered.where(crowding).groupBy("ind", *columns).count()
+    return stack(map(choose, (gathered, merged)))
+
+
+def _crowding(rows: DataFrame) -> Column:
+    """Whether a row's record number has more than half of a task's even share of the rows.
+
+    If the other numbers average over two rows, this is true of all: two shuffles of merged copies
+    can then be smaller than one of every copy.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy("ind").count()
+    numbers, total, most = counts.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    if not numbers:
+        return F.lit(False)
+    # Fewer than 2 * tasks numbers can pass the limit, however many rows there are.
+    limit = total / (2 * tasks)
+    hot = dict(counts.where(F.col("count") > limit).collect()) if most > limit else {}
+    if total - sum(hot.values()) > 2 * (numbers - len(hot)):
+        return F.lit(True)
+    return F.col("ind").isin(*hot)
 
 
 def redeliveries(raw: Mapping[Entity, DataFrame]) -> DataFrame:

@@ -204,6 +204,13 @@ def rows_shuffled(compute: Callable[[], DataFrame]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def most_rows_in_a_task(compute: Callable[[], DataFrame]) -> int:
+    """The most shuffled rows that any task behind a result reads, if small ones are not merged."""
+    with settings(SparkSession.active(), {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        tasks = _task_metrics(compute)
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
 def bytes_moved(compute: Callable[[], DataFrame]) -> int:
     """How many bytes a result, and all the steps taken for it, shuffle, spill and write."""
     return sum(
