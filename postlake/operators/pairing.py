@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.cleaning import with_dimensions
@@ -20,8 +20,14 @@ def keyed(rows: DataFrame) -> DataFrame:
     return with_dimensions(rows).where(F.col("ind").isNotNull())
 
 
-def versions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct values that each record number was delivered with."""
+def versions(rows: DataFrame, columns: Sequence[str], *totals: Column) -> DataFrame:
+    """The distinct values that each record number was delivered with.
+
+    ``totals`` are aggregates over the deliveries of each version, taken in the same shuffle.
+    """
+    if totals:
+        # Aggregates that sort then leave equal values side by side, where they compress better.
+        return keyed(rows).groupBy(*columns, "ind").agg(*totals)
     return keyed(rows).select("ind", *columns).distinct()
 
 

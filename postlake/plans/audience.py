@@ -13,6 +13,7 @@ from postlake.operators.quantiles import weighted_quantiles
 from postlake.operators.ranking import commonest
 from postlake.operators.salting import spread_join
 from postlake.plans.questions import follower_histogram
+from postlake.sources.scratch import materialize
 
 QUARTILES = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -39,26 +40,38 @@ def follower_percentiles(posts: DataFrame, accuracy: int = 20_000) -> DataFrame:
 def poster_summaries(posts: DataFrame, locations: DataFrame) -> DataFrame:
     """Per poster: distinct posts, highest followers, main category, countries and time active."""
     own_posts = keyed(posts).where(known_poster(F.col("poster_name")))
-    # One aggregation gives each poster's total and their count in every category.
+    # Redeliveries are merged once and stored, since the join alone reads both sides twice.
+    records = materialize(
+        versions(
+            own_posts,
+            ["poster_name"],
+            F.max("follower_count").alias("followers"),
+            F.collect_set("category").alias("categories"),
+        )
+    )
+    visits = materialize(
+        keyed(locations)
+        .groupBy("ind", "country")
+        .agg(F.min("timestamp").alias("first_post"), F.max("timestamp").alias("last_post"))
+    )
+    # A post counts in each of its categories, but only once in its poster's total.
     content = (
-        own_posts.groupingSets(
-            [["poster_name"], ["poster_name", "category"]], "poster_name", "category"
+        records.select("*", F.posexplode_outer("categories").alias("place", "category"))
+        .groupBy("poster_name", "category")
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_if(F.col("place") > 0).alias("counted_before"),
+            F.max("followers").alias("followers"),
         )
-        .agg(F.count_distinct("ind").alias("posts"), F.max("follower_count").alias("followers"))
         .groupBy("poster_name")
         .agg(
-            F.max("posts").alias("post_count"),
+            F.sum(F.col("posts") - F.col("counted_before")).alias("post_count"),
             F.max("followers").alias("max_followers"),
             commonest("category", "posts").alias("main_category"),
         )
     )
-    visits = (
-        keyed(locations)
-        .groupBy("ind", "country")
-        .agg(F.min("timestamp").alias("first_post"), F.max("timestamp").alias("last_post"))
-    )
     whereabouts = (
-        spread_join(versions(own_posts, ["poster_name"]), visits, "ind")
+        spread_join(records.select("ind", "poster_name"), visits, "ind")
         .groupBy("poster_name")
         .agg(
             F.count_distinct("country").alias("country_count"),
