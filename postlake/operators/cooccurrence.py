tag_pair_affinity: look up the commonest tags without a shuffle

Symptom: tag_pair_affinity shuffled 779 MB for 3.1 million post rows, against 54 MB for a tenth as many.
Evidence: Once the table of frequent tags outgrew the broadcast limit, every use of a tag was shuffled just to fetch its tag's number (159 MB).
Fix: The 50,000 commonest tags of at most 64 bytes are broadcast, a fixed bound at any data size. Only the uses of the other tags are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 369 -> 349 s, shuffle 1.19 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.19 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 126 -> 101 MB; at 6 GB of input CPU 1018 -> 904 s, shuffle 6.36 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.24 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 313 -> 382 s, shuffle 1.19 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 126 -> 101 MB.

@@ -12,12 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.combining import look_up
+from postlake.operators.combining import look_up, stack
 from postlake.sources.scratch import materialize, materialize_measuring
 
 TAGS_PER_CHUNK = 256
 # The note on a tag is one integer, with a bit for each of the widest posts.
 NOTE_BITS = 63
+# So many tags of at most this length are broadcast: a few megabytes, however many tags there are.
+COMMON_TAGS = 50_000
+COMMON_TAG_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,7 @@ def frequent_pairs(
     )
 
     proposing = post_tags.where(F.col("ind").isNotNull() & (own_bit == 0))
-    candidates = look_up(proposing, frequent_tags, "tag")
+    candidates = _numbered(proposing, frequent_tags)
     tiles = _tiles(look_up(candidates, wide, "ind", how="left"), tags_per_chunk)
     pairs = (
         tiles.withColumn("a", F.explode("members"))
@@ -108,6 +111,17 @@ def frequent_pairs(
     return _named(pairs, frequent_tags).withColumn("lift", lift)
 
 
+def _numbered(uses: DataFrame, tags: DataFrame) -> DataFrame:
+    """The uses of the given tags, each with its tag's ``node`` and ``note``.
+
+    The commonest tags are broadcast, so only the uses of the others are shuffled to meet theirs.
+    """
+    short = tags.where(F.octet_length("tag") <= COMMON_TAG_BYTES)
+    common = F.broadcast(materialize(short.orderBy(F.desc("posts"), "tag").limit(COMMON_TAGS)))
+    other_uses, other_tags = (rows.join(common, "tag", "anti") for rows in (uses, tags))
+    return stack([uses.join(common, "tag"), look_up(other_uses, other_tags, "tag")])
+
+
 def _tiles(candidates: DataFrame, tags_per_chunk: int) -> DataFrame:
     """The ``members`` of each chunk of a post's tags and of each two, with their ``copies``.
 

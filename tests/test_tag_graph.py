@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postlake.operators import cooccurrence
 from postlake.operators.communities import communities
 from postlake.operators.cooccurrence import TagGraph, frequent_pairs
 from postlake.operators.pagerank import pagerank
@@ -16,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     bytes_moved,
     dataset,
+    rows_shuffled,
     settings,
     sql_rows,
     table_rows,
@@ -96,6 +98,30 @@ def test_pairs_are_in_byte_order_and_need_a_post_and_two_tags(spark, broadcast_l
         assert_same_rows(pairs, [(a, b, 3, 4, 4, 3 * 5 / 16) for a, b in combinations(tags, 2)])
 
 
+def test_only_the_commonest_short_tags_are_looked_up_without_a_shuffle(spark, monkeypatch):
+    # A long tag has half of the uses, a short one a quarter, and 25 others share the rest.
+    tag = "if(id % 2 = 0, repeat('é', 40), if(id % 4 = 1, 'art', string(id % 100)))"
+    uses = spark.range(8000, numPartitions=1).selectExpr("id AS ind", f"{tag} AS tag")
+
+    def shuffled(common_tags):
+        monkeypatch.setattr(cooccurrence, "COMMON_TAGS", common_tags)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            return rows_shuffled(lambda: frequent_pairs(uses, min_posts=3))
+
+    assert shuffled(0) - shuffled(1) == pytest.approx(2000, abs=50)
+
+
+@pytest.mark.parametrize("common_tags", [0, 2, 100])
+def test_pairs_do_not_depend_on_which_tags_are_broadcast(spark, monkeypatch, common_tags):
+    monkeypatch.setattr(cooccurrence, "COMMON_TAGS", common_tags)
+    tags = ["", "a", "b", "c", "long" * 50]
+    uses = [(ind, tag) for ind in (1, 2, 3, None) for tag in [*tags, None]] + [(4, "lone")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = frequent_pairs(spark.createDataFrame(uses, USES), min_posts=3, tags_per_chunk=4)
+        assert_same_rows(pairs, [(a, b, 3, 4, 4, 3 * 5 / 16) for a, b in combinations(tags, 2)])
+        assert not frequent_pairs(spark.createDataFrame([], USES), min_posts=3).collect()
+
+
 def test_scores_are_within_a_thousandth_of_the_solution(spark, data_dir):
     links = link_weights(data_dir)
     totals = total_weights(links)
