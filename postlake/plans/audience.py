poster_profiles: record the gain of merging deliveries once

Symptom: poster_profiles shuffled 75 MB for 0.04 GB of posts and locations.
Evidence: Grouping sets doubled the post rows before a distinct count (17 MB, then 8 MB), and the join merged the deliveries of each side twice, once to size its keys and once to join.
Fix: Each side's deliveries are merged once and stored, and the counts per poster reuse them. That code is in 9aed103; this commit adds its figures, a test for empty inputs and a comment on the size of its group state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 331 -> 354 s, shuffle 0.80 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 134 -> 105 MB; at 6 GB of input CPU 861 -> 728 s, shuffle 4.79 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 671 -> 168 MB; with hot keys, at 1 GB of input CPU 324 -> 309 s, shuffle 0.77 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.20 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 105 MB.

@@ -41,6 +41,7 @@ def poster_summaries(posts: DataFrame, locations: DataFrame) -> DataFrame:
     """Per poster: distinct posts, highest followers, main category, countries and time active."""
     own_posts = keyed(posts).where(known_poster(F.col("poster_name")))
     # Redeliveries are merged once and stored, since the join alone reads both sides twice.
+    # A set holds the categories of a single post, so it does not grow with a poster's posts.
     records = materialize(
         versions(
             own_posts,

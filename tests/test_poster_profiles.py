@@ -61,3 +61,15 @@ def test_missing_values_and_posts_with_several_versions(spark, copies):
             ("no country", 1, 2.0, "art", 0, late, late),
         ],
     )
+
+
+def test_without_locations_posters_stay_and_without_posts_there_are_none(spark):
+    posts = spark.range(2).selectExpr(
+        "id AS ind", "'a' AS poster_name", "'art' AS category", "1D AS follower_count"
+    )
+    locations = spark.range(2).selectExpr(
+        "id AS ind", "'Peru' AS country", "TIMESTAMP_NTZ '2020' AS timestamp"
+    )
+    nowhere = poster_summaries(posts, locations.limit(0))
+    assert_same_rows(nowhere, [("a", 2, 1.0, "art", 0, None, None)])
+    assert not poster_summaries(posts.limit(0), locations).collect()
